@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from tillcards import catalog
-from tillcards.periods import DAY
-from tillcards.plans.report.daily import run_daily_report
+from tillcards.periods import DAY, Span
+from tillcards.plans.report.daily import Stage, run_daily_report
 from tillcards.session import build_session
 from tillcards.settings import Settings
 from tillcards.sinks.card_files import export_card_files
@@ -41,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="the folder for cards and the outbox")
     daily.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     daily.add_argument("--settings", help="a TOML file of business settings")
+    daily.add_argument("--start-at", type=Stage, choices=list(Stage), default=Stage.STORES)
+    daily.add_argument("--stop-after", type=Stage, choices=list(Stage), default=Stage.OUTBOX)
     daily.set_defaults(command=_daily)
 
     send = commands.add_parser("send", help="hand the queued messages to a sender")
@@ -66,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="the folder for the tables that the job keeps")
     job.add_argument("--report-date", type=date.fromisoformat, help="default: yesterday")
     job.add_argument("--settings", help="a TOML file of business settings")
+    job.add_argument("--inbox", help="where a stream's files land; default: replay the source")
+    job.add_argument("--first-date", type=date.fromisoformat, help="where a backfill starts")
+    job.add_argument("--last-date", type=date.fromisoformat, help="where a backfill ends")
     job.add_argument("--save", help="a new Parquet folder for the result; default: show its top")
     job.set_defaults(command=_job)
 
@@ -74,18 +81,23 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _daily(options: argparse.Namespace) -> None:
-    run_date = options.run_date or date.today()
     summary = run_daily_report(
-        build_session(), run_date, _source(options), options.output, _settings(options)
+        build_session(),
+        options.run_date or date.today(),
+        _source(options),
+        options.output,
+        _settings(options),
+        options.start_at,
+        options.stop_after,
     )
-    summary.groupBy("status").count().orderBy("status").show()
+    if summary is not None:
+        _show_statuses(summary)
 
 
 def _send(options: argparse.Namespace) -> None:
     spark, sender = build_session(), pkgutil.resolve_name(options.sender)
     dispatch(spark, options.output, options.report_date, sender, options.tasks)
-    log = send_log(spark, options.output, options.report_date)
-    log.groupBy("status").count().orderBy("status").show()
+    _show_statuses(send_log(spark, options.output, options.report_date))
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -100,9 +112,14 @@ def _card(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    job = catalog.jobs()[options.name]
-    report_date = options.report_date or date.today() - DAY
-    offered = {"settings": _settings(options).on(report_date), "output": options.output}
+    job, today = catalog.jobs()[options.name], date.today()
+    offered = {
+        "settings": _settings(options).on(options.report_date or today - DAY),
+        "output": options.output,
+        "inbox": options.inbox,
+        "dates": Span(options.first_date, options.last_date),
+        "today": today,
+    }
     taken = {name: value for name, value in offered.items() if name in catalog.parameters(job)}
     result = job(build_session(), _source(options), **taken)
     if options.save:
@@ -116,6 +133,10 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name:31}{catalog.summary(job)}")
 
 
+def _show_statuses(rows: DataFrame) -> None:
+    rows.groupBy("status").count().orderBy("status").show()
+
+
 def _settings(options: argparse.Namespace) -> Settings:
     return Settings.from_toml(options.settings) if options.settings else Settings()
 

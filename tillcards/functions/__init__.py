@@ -3,6 +3,10 @@
 All of them are made of Spark's built-in functions and take a column or a column name.
 """
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +16,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of one or more conditions holds."""
+    return reduce(operator.or_, conditions)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,12 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
+def date_spellings(day: date) -> list[str]:
+    """Every text that `parse_date` reads as the given date."""
+    months, days = ({f"{part}", f"{part:02}"} for part in (day.month, day.day))
+    return sorted(f"{day.year:04}-{month}-{number}" for month in months for number in days)
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

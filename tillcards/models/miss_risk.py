@@ -21,7 +21,7 @@ def with_miss_risk(past: DataFrame, running: DataFrame) -> DataFrame:
     the outcome, `missed`.
     """
     intercept, weights = _fit(past)
-    score = sum((feature * weight for feature, weight in zip(_features(), weights)), F.lit(intercept))
+    score = intercept + sum(feature * weight for feature, weight in zip(_features(), weights))
     return running.withColumn("risk", F.round(1 / (1 + F.exp(-score)), 6))
 
 
@@ -32,8 +32,8 @@ def _features() -> list[Column]:
     due = F.col("target_to_date")
     by_targets = F.when(due > 0, amount / due).otherwise(by_calendar)
     slowest, fastest = F.lit(1 / PACE_LIMIT), F.lit(PACE_LIMIT)
-    paces = [F.log(F.least(F.greatest(pace, slowest), fastest)) for pace in (by_calendar, by_targets)]
-    return [*paces, F.col("idle")]
+    paces = [F.least(F.greatest(pace, slowest), fastest) for pace in (by_calendar, by_targets)]
+    return [*map(F.log, paces), F.col("idle")]
 
 
 def _fit(past: DataFrame) -> tuple[float, list[float]]:
@@ -43,5 +43,5 @@ def _fit(past: DataFrame) -> tuple[float, list[float]]:
         array_to_vector(F.array(*_features())).alias("features"),
         F.col("missed").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=50).fit(examples)
+    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
     return model.intercept, model.coefficients.toArray().tolist()

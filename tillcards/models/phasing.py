@@ -47,7 +47,9 @@ def _scaled_cells(stores: DataFrame, store_factor: Column) -> DataFrame:
 
 def _store_factor(date_factors: Column) -> Column:
     """What brings a store's cells, once scaled by date, back to the store's own target."""
-    reached = F.aggregate("cells", F.lit(0.0), lambda total, c: total + c.seed * date_factors[c.day])
+    reached = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell.seed * date_factors[cell.day]
+    )
     return F.col("store_target") / reached
 
 

@@ -9,20 +9,22 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.models.layout import in_fixed_layout
 from tillcards.session import materialize
 
 RESTARTS = 3
 
 
-def with_segments(rows: DataFrame, features: Sequence[str], count: int) -> DataFrame:
+def with_segments(rows: DataFrame, key: str, features: Sequence[str], count: int) -> DataFrame:
     """Add `segment`, numbered from 0 in the order of the segments' mean first feature.
 
     Features are scaled to mean 0 and variance 1, and a constant one plays no part. The best of
     several starts is kept. Fewer than `count` different rows give fewer segments.
     """
     rows = materialize(rows)
-    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
-    if any(mean is None for mean, _ in moments):
+    summaries = [F.struct(F.avg(name), F.stddev_pop(name)) for name in features]
+    row_count, *moments = rows.agg(F.count("*"), *summaries).first()
+    if not row_count:
         return rows.withColumn("segment", F.lit(None).cast("int"))
     scaled = [
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
@@ -31,7 +33,8 @@ def with_segments(rows: DataFrame, features: Sequence[str], count: int) -> DataF
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
     # With one seeding step per segment, a few far outliers cannot use up all the steps.
     kmeans = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-4)
-    model = min((kmeans.setSeed(seed).fit(points) for seed in range(RESTARTS)), key=_badness)
+    examples = in_fixed_layout(points, key, row_count)
+    model = min((kmeans.setSeed(seed).fit(examples) for seed in range(RESTARTS)), key=_badness)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = numbers[F.col("prediction")].alias("segment")

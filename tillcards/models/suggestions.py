@@ -12,6 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.models.layout import in_fixed_layout
 from tillcards.operators.ordering import range_blocks, with_running_sums
 from tillcards.operators.picking import top_per_key
 from tillcards.session import materialize
@@ -50,13 +51,15 @@ def _clustered_stores(sold: DataFrame) -> DataFrame:
     """`store, cluster, range_size`, by the cosine between the stores' sets of products."""
     slots = F.collect_set(F.pmod(F.xxhash64("productcode"), F.lit(PROFILE_SLOTS)))
     ranges = sold.groupBy("store").agg(F.count("*").alias("range_size"), slots.alias("slots"))
-    profiler = HashingTF(numFeatures=PROFILE_SLOTS, binary=True, inputCol="slots", outputCol="features")
-    profiles = materialize(profiler.transform(ranges.sortWithinPartitions("store")).drop("slots"))
-    clusters = min(MAX_CLUSTERS, profiles.count() // STORES_PER_CLUSTER)
+    profiler = HashingTF(numFeatures=PROFILE_SLOTS, binary=True, inputCol="slots")
+    profiles = materialize(profiler.setOutputCol("features").transform(ranges).drop("slots"))
+    store_count = profiles.count()
+    clusters = min(MAX_CLUSTERS, store_count // STORES_PER_CLUSTER)
     if clusters < 2:
         return profiles.select("store", F.lit(0).alias("cluster"), "range_size")
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=1, predictionCol="cluster")
-    return kmeans.fit(profiles).transform(profiles).select("store", "cluster", "range_size")
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=1)
+    model = kmeans.fit(in_fixed_layout(profiles, "store", store_count))
+    return model.transform(profiles).selectExpr("store", "prediction AS cluster", "range_size")
 
 
 def _ranked_products(sold: DataFrame, stores: DataFrame) -> DataFrame:
@@ -68,8 +71,8 @@ def _ranked_products(sold: DataFrame, stores: DataFrame) -> DataFrame:
     products = (
         sold.join(stores, "store")
         .groupBy("productcode")
-        .agg((F.count("*") / max(sum(sizes), 1)).alias("chain_share"), sellers.alias("by_cluster"))
-        .select("productcode", "chain_share", F.posexplode("by_cluster").alias("cluster", "sellers"))
+        .agg((F.count("*") / max(sum(sizes), 1)).alias("chain_share"), sellers.alias("counts"))
+        .select("productcode", "chain_share", F.posexplode("counts").alias("cluster", "sellers"))
     )
     expected_sellers = F.col("sellers") + F.col("chain_share") * PRIOR_STORES
     score = expected_sellers / (F.lit(sizes)[cluster] + PRIOR_STORES)

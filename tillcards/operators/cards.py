@@ -59,10 +59,10 @@ def card_cells(scorecard: DataFrame, layout: CardLayout) -> DataFrame:
 
 
 def render_cards(scorecard: DataFrame, layout: CardLayout) -> DataFrame:
-    """One HTML document per card key, beside the names and the day's `amount` that it shows."""
+    """One HTML document per card key, beside the date, names and day's `amount` that it shows."""
     rows = card_rows(scorecard, layout).withColumn("date_text", layout.date_text("report_date"))
-    html = _joined(_document(layout)).alias("html")
-    return rows.select("kind", "card_key", "store", "date_text", *layout.details, "amount", html)
+    shown = ["store", "date_text", *layout.details, "report_date", "amount"]
+    return rows.select("kind", "card_key", *shown, _joined(_document(layout)).alias("html"))
 
 
 def one_card_per_key(cards: DataFrame) -> DataFrame:

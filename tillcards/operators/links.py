@@ -55,7 +55,9 @@ def linked_counts(holdings: DataFrame, wide_link_words: int = WIDE_LINK_WORDS) -
     nodes = sized.groupBy("node").agg(F.struct(*digest).alias("combination"))
     wide_links = sized.where("wide").join(nodes, "node").select("combination", "link").distinct()
     shared = _union(wide_links, bitmaps, "combination").withColumnRenamed("bits", "shared_bits")
-    shared_counts = shared.groupBy("combination").agg(F.expr("sum(bit_count(shared_bits)) AS common"))
+    shared_counts = shared.groupBy("combination").agg(
+        F.expr("sum(bit_count(shared_bits)) AS common")
+    )
     own_counts = (
         _union(sized.where("NOT wide"), bitmaps, "node")
         .join(nodes, "node")

@@ -28,10 +28,10 @@ def store_entries(store_master: DataFrame) -> DataFrame:
     return entries.where("store IS NOT NULL")
 
 
-def store_managers(store_master: DataFrame) -> DataFrame:
-    """Each store's area manager according to its latest entry: `store, asms`."""
-    entries = store_entries(store_master)
-    return entries.groupBy("store").agg(F.max_by("asms", "store_entry").alias("asms"))
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Each store's latest row of `store_entries`."""
+    names = [F.max_by(name, "store_entry").alias(name) for name in ("branch", "asms")]
+    return entries.groupBy("store").agg(*names, F.max("store_entry").alias("store_entry"))
 
 
 def employee_roster(employeedata: DataFrame, aliases: Mapping[str, str]) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A plain window sorts a whole group in one task. Here a group is cut into blocks along its order.
 Each block gets its own window, and only one summary row per block crosses to the others.
-`with_running_sums` and `with_next_row` take rows with a `block` column that never decreases along
-a group's order, such as the one that `range_blocks` adds.
+`with_running_sums` and `with_next_row` take rows without null keys, and with a `block` column that
+never decreases along a group's order, such as the one that `range_blocks` adds.
 """
 
 from __future__ import annotations
@@ -96,19 +96,16 @@ def with_rank(rows: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
     """
     value = F.col(score)
     magnitude = F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * BLOCKS_PER_DOUBLING)
-    ties = rows.groupBy(*keys, score).agg(F.count("*").alias("tied"))
-    counted = with_running_sums(
-        ties.withColumn("block", -magnitude.cast("int")), keys, [value.desc()], {"so_far": "tied"}
-    )
-    ranks = counted.select(
-        F.struct(*keys, score).alias("tie"), F.expr("so_far - tied + 1").alias("rank")
-    )
-    return rows.withColumn("tie", F.struct(*keys, score)).join(ranks, "tie").drop("tie")
+    # A struct is never null, so rows with null keys form a group like any other.
+    grouped = rows.withColumn("group", F.struct(*keys))
+    ties = grouped.groupBy("group", score).agg(F.count("*").alias("tied"))
+    blocks = ties.withColumn("block", -magnitude.cast("int"))
+    counted = with_running_sums(blocks, ["group"], [value.desc()], {"so_far": "tied"})
+    ranks = counted.select("group", score, F.expr("so_far - tied + 1").alias("rank"))
+    return grouped.join(ranks, ["group", score]).select(*rows.columns, "rank")
 
 
 def _with_carried(rows: DataFrame, blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row its block's `carried` column. Null keys match, as they do in a window."""
-    twins = {name: f"carried_{name}" for name in (*keys, "block")}
-    same_block = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    carried = blocks.select(*twins, "carried").withColumnsRenamed(twins)
-    return rows.join(carried, same_block, "left").drop(*twins.values())
+    """Give each row its block's `carried` column. The rows stay where their window left them."""
+    carried = blocks.select(*keys, "block", "carried")
+    return rows.join(carried, [*keys, "block"]).select(*rows.columns, "carried")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ from tillcards.functions.dates import month_start
 from tillcards.periods import SUFFIXES, ReportPeriods
 
 TO_DATE = ("mtd", "lmtd")
+MARKS = tuple(f"in_{period}" for period in SUFFIXES)
+
+# The columns to sum or, by name, the SQL expressions to sum.
+Measures = Sequence[str] | Mapping[str, str]
 
 
 def period_columns(names: Sequence[str], periods: Iterable[str] = tuple(SUFFIXES)) -> list[str]:
@@ -24,37 +28,33 @@ def mark_periods(rows: DataFrame, periods: ReportPeriods) -> DataFrame:
     return rows.withColumns(marks).where("in_mtd OR in_lmtd")
 
 
-def period_sums(
-    measures: Sequence[str], periods: Iterable[str] = tuple(SUFFIXES), times: str | None = None
-) -> list[Column]:
-    """Aggregates that sum marked rows per period; a period without rows gives 0.
-
-    `times` may name a column that says how often each row counts.
-    """
-    factor = f" * {times}" if times else ""
+def period_sums(measures: Measures, periods: Iterable[str] = tuple(SUFFIXES)) -> list[Column]:
+    """Aggregates that sum marked rows per period; a period without rows gives 0."""
     return [
-        F.expr(f"sum(if(in_{period}, {name}{factor}, 0)) AS {name}{SUFFIXES[period]}")
+        F.expr(f"sum(if(in_{period}, {term}, 0)) AS {name}{SUFFIXES[period]}")
         for period in periods
-        for name in measures
+        for name, term in _terms(measures)
     ]
 
 
-def with_running_periods(
-    days: DataFrame, keys: Sequence[str], measures: Sequence[str]
-) -> DataFrame:
+def with_running_periods(days: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
     """Add each key's `_mtd` and `_lmtd` totals as they stood on every row's own `billdate`.
 
     Each row is placed in its own month and, under the same day number, in the month after. One
     running sum per key and month then yields both totals, without a join of dates to ranges.
     `days` must already be summed by day, since a key's two months meet in one task.
     """
-    placed = days.withColumn("months_later", F.explode(F.lit([0, 1]))).withColumn(
-        "report_month", F.add_months(month_start("billdate"), F.col("months_later"))
+    placed = days.withColumn("later", F.explode(F.lit([0, 1]))).withColumn(
+        "report_month", F.add_months(month_start("billdate"), F.col("later"))
     )
     so_far = f"PARTITION BY {', '.join([*keys, 'report_month'])} ORDER BY dayofmonth(billdate)"
     totals = {
-        name + SUFFIXES[period]: F.expr(f"sum(if(months_later = {later}, {name}, 0)) OVER ({so_far})")
+        name + SUFFIXES[period]: F.expr(f"sum(if(later = {later}, {term}, 0)) OVER ({so_far})")
         for later, period in enumerate(TO_DATE)
-        for name in measures
+        for name, term in _terms(measures)
     }
-    return placed.withColumns(totals).where("months_later = 0").drop("months_later", "report_month")
+    return placed.withColumns(totals).where("later = 0").drop("later", "report_month")
+
+
+def _terms(measures: Measures) -> Iterable[tuple[str, str]]:
+    return measures.items() if isinstance(measures, Mapping) else zip(measures, measures)

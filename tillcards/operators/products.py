@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.functions import ColumnOrName
-from tillcards.functions.codes import integer_code
-from tillcards.functions.dates import parse_date
 from tillcards.functions.numbers import finite_or_zero
+from tillcards.operators.parsing import with_integer_codes, with_valid_dates
 from tillcards.operators.sales import STORE_DAY, placed_rows
 
 
@@ -19,22 +18,25 @@ def quantity_column(code: int) -> str:
     return f"qty_{code}"
 
 
-def typed_products(offer_otc_sale: DataFrame) -> DataFrame:
-    """Every product row, with an unreadable date or code as null and unusable units as 0."""
-    return offer_otc_sale.withColumns(
-        {
-            "billdate": parse_date("billdate"),
-            "productcode": integer_code("productcode"),
-            "quantity": finite_or_zero("quantity"),
-        }
-    )
+def dated_products(offer_otc_sale: DataFrame) -> DataFrame:
+    """The product rows that have a valid date, with unusable units as 0."""
+    dated = with_valid_dates(offer_otc_sale, "billdate")
+    return dated.withColumn("quantity", finite_or_zero("quantity"))
+
+
+def coded_products(offer_otc_sale: DataFrame) -> DataFrame:
+    """The product rows that have a valid date and an integer product code."""
+    return dated_products(with_integer_codes(offer_otc_sale, "productcode"))
 
 
 def clean_products(offer_otc_sale: DataFrame, codes: Sequence[int] | None = None) -> DataFrame:
     """The product rows with a date, a store and a product code, or one of the given codes."""
-    code = F.col("productcode")
-    wanted = code.isNotNull() if codes is None else code.isin(*codes)
-    return placed_rows(typed_products(offer_otc_sale).where(wanted))
+    if codes is None:
+        return placed_rows(coded_products(offer_otc_sale))
+    # However a code is padded, its digits occur in the text. That test is cheap and reaches the
+    # source, so other products' rows are never parsed.
+    likely = offer_otc_sale.where(" OR ".join(f"productcode LIKE '%{code}%'" for code in codes))
+    return placed_rows(coded_products(likely)).where(F.col("productcode").isin(*codes))
 
 
 def pivot_quantities(
@@ -45,9 +47,8 @@ def pivot_quantities(
     Columns go by code, so renaming a product moves no number. Conditional sums need one
     shuffle, where `pivot` needs two.
     """
-    product, quantity = F.col("productcode"), F.col("quantity")
     totals = [
-        F.sum(F.when(product == code, quantity).otherwise(0.0)).alias(quantity_column(code))
+        F.expr(f"sum(if(productcode = {code}, quantity, 0)) AS {quantity_column(code)}")
         for code in codes
     ]
     return products.groupBy(*by).agg(*totals)

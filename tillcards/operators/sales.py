@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import employee_code, integer_code
+from tillcards.functions.codes import employee_code
 from tillcards.functions.numbers import sums, truncated_or_zero
+from tillcards.operators.parsing import with_integer_codes
 
 STORE_DAY = ["billdate", "store"]
 
@@ -50,6 +51,11 @@ def store_days(sales: DataFrame, measures: Sequence[str] = STORE_MEASURES) -> Da
     return sales.groupBy(*STORE_DAY).agg(*sums(measures))
 
 
+def measures_of(days: DataFrame) -> list[str]:
+    """The columns of a table of store-days, other than its key."""
+    return [name for name in days.columns if name not in STORE_DAY]
+
+
 def employee_days(sales: DataFrame, measures: Sequence[str] = EMPLOYEE_MEASURES) -> DataFrame:
     """Clean sales summed per day, store and employee code."""
     return sales.where("empcode IS NOT NULL").groupBy(*STORE_DAY, "empcode").agg(*sums(measures))
@@ -60,6 +66,6 @@ def in_employee_report(store_cutoff: int) -> Column:
     return (F.col("store") < store_cutoff) & F.col("empcode").isNotNull()
 
 
-def by_staff_number(sales: DataFrame) -> DataFrame:
-    """Clean sales with `empcode` as an integer. It is null for shared logins such as 'admin'."""
-    return sales.withColumn("empcode", integer_code("empcode"))
+def staff_sales(sales: DataFrame) -> DataFrame:
+    """Clean sales with `empcode` as an integer. Shared logins such as 'admin' are left out."""
+    return with_integer_codes(sales, "empcode")

@@ -6,12 +6,16 @@ choose among the rows of a store that was entered more than once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.functions.numbers import sums
 from tillcards.operators.indicators import EMPLOYEE_INDICATORS, INDICATORS, with_indicators
 from tillcards.operators.masters import with_employee_details, with_store_details
 from tillcards.operators.period_totals import (
+    MARKS,
     TO_DATE,
     mark_periods,
     period_columns,
@@ -20,9 +24,9 @@ from tillcards.operators.period_totals import (
 )
 from tillcards.operators.sales import (
     EMPLOYEE_MEASURES,
-    STORE_DAY,
     employee_days,
     in_employee_report,
+    measures_of,
 )
 from tillcards.operators.targets import (
     CATEGORY_TARGETS,
@@ -36,7 +40,9 @@ from tillcards.periods import ReportPeriods
 SUMMED_TARGETS = ("daytargetmultiplier", "offertarget", "otctarget")
 
 
-def store_periods(store_days: DataFrame, feeds: TargetFeeds, periods: ReportPeriods) -> DataFrame:
+def store_periods(
+    store_days: DataFrame, totals: DataFrame, day_targets: DataFrame, periods: ReportPeriods
+) -> DataFrame:
     """Each target row of the report date, with its store's sales and period totals.
 
     Only days that have both sales and a target count, and they count once per target row.
@@ -44,23 +50,32 @@ def store_periods(store_days: DataFrame, feeds: TargetFeeds, periods: ReportPeri
 
     Args:
         store_days: One row per `billdate` and `store`; every other column is a measure.
+        totals: The `target_totals` of all three periods.
+        day_targets: The target rows of the report date that should be reported.
     """
-    actuals = [name for name in store_days.columns if name not in STORE_DAY]
-    totals = (
-        mark_periods(with_actuals(target_totals(feeds), store_days), periods)
-        .groupBy("store")
-        .agg(
-            F.bool_or("in_day").alias("traded"),
-            *period_sums(actuals, ["day"]),
-            *period_sums(actuals, TO_DATE, times="times_counted"),
-            *period_sums(SUMMED_TARGETS, TO_DATE),
-        )
+    actuals = measures_of(store_days)
+    # Days that count alike are summed first, so that the large shuffle carries each measure once
+    # and not once per period.
+    alike = (
+        mark_periods(with_actuals(totals, store_days), periods)
+        .groupBy("store", *MARKS, "times_counted")
+        .agg(*sums([*SUMMED_TARGETS, *actuals]))
     )
-    day_targets = unified_targets(feeds.where(periods.day.holds("target_date")))
-    rows = day_targets.fillna(0, CATEGORY_TARGETS).join(totals.where("traded"), "store")
-    numbers = ["hdtarget", "generictarget", *period_columns([*SUMMED_TARGETS, *actuals])]
-    whole_numbers = [f"CAST({name} AS bigint) AS {name}" for name in numbers]
-    return rows.selectExpr("target_date AS report_date", "store", *whole_numbers)
+    stores = alike.groupBy("store").agg(
+        F.bool_or("in_day").alias("traded"),
+        *period_sums(actuals, ["day"]),
+        *period_sums(_as_counted(actuals), TO_DATE),
+    )
+    return _in_whole_numbers(day_targets.join(stores.where("traded"), "store"), actuals)
+
+
+def store_period_history(store_days: DataFrame, feeds: TargetFeeds) -> DataFrame:
+    """`store_periods` for every date that has sales and a target."""
+    actuals = measures_of(store_days)
+    days = with_actuals(target_totals(feeds), store_days)
+    running = with_running_periods(days, ["store"], _as_counted(actuals))
+    rows = with_actuals(unified_targets(feeds), running.drop(*SUMMED_TARGETS, "generictarget"))
+    return _in_whole_numbers(rows.withColumnRenamed("billdate", "target_date"), actuals)
 
 
 def selling_stores(totals: DataFrame) -> DataFrame:
@@ -120,3 +135,15 @@ def employee_scorecard(totals: DataFrame, roster: DataFrame, stores: DataFrame)
         *period_columns(["asp", "basketsize"]),
     )
     return with_store_details(with_employee_details(scored, roster), stores, keep_unknown=False)
+
+
+def _as_counted(actuals: Sequence[str]) -> dict[str, str]:
+    """What a store-day adds to a period: all its targets, and its sales once per target row."""
+    targets = {name: name for name in SUMMED_TARGETS}
+    return targets | {name: f"{name} * times_counted" for name in actuals}
+
+
+def _in_whole_numbers(rows: DataFrame, actuals: Sequence[str]) -> DataFrame:
+    numbers = ["hdtarget", "generictarget", *period_columns([*SUMMED_TARGETS, *actuals])]
+    cut = [f"CAST({name} AS bigint) AS {name}" for name in numbers]
+    return rows.fillna(0, CATEGORY_TARGETS).selectExpr("target_date AS report_date", "store", *cut)

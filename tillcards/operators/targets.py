@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.functions.dates import parse_date
 from tillcards.functions.numbers import finite, truncated, truncated_or_zero
-from tillcards.operators.sales import STORE_DAY
+from tillcards.operators.parsing import with_valid_dates
+from tillcards.operators.picking import last_per_key
+from tillcards.operators.sales import STORE_DAY, measures_of
 
 TARGET_DAY = ["target_date", "store"]
 CATEGORY_TARGETS = ("hdtarget", "offertarget", "otctarget", "generictarget")
@@ -33,48 +35,31 @@ class TargetFeeds(NamedTuple):
     category: DataFrame
     franchise: DataFrame
 
-    def where(self, condition: Column) -> TargetFeeds:
-        """The same filter on all three feeds."""
-        return TargetFeeds(*(feed.where(condition) for feed in self))
-
 
 def company_targets(target_till_dec: DataFrame) -> DataFrame:
     """The sales targets of company stores, in whole units."""
-    typed = target_till_dec.select(
-        parse_date("target_date").alias("target_date"),
-        "store",
-        truncated_or_zero("daytargetmultiplier").alias("daytargetmultiplier"),
-    )
-    return _placed(typed)
+    target = truncated_or_zero("daytargetmultiplier").alias("daytargetmultiplier")
+    return _placed(target_till_dec.select(*TARGET_DAY, target))
 
 
 def category_targets(offer_otc_target: DataFrame) -> DataFrame:
     """The category targets of company stores, in whole units."""
     typed = offer_otc_target.select(
-        parse_date("target_date").alias("target_date"),
+        "target_date",
         truncated("store").alias("store"),
         *[truncated_or_zero(name).alias(name) for name in CATEGORY_TARGETS],
     )
     return _placed(typed)
 
 
-def conform_franchise_rows(fofo_targets: DataFrame) -> DataFrame:
-    """Every franchise row under the company feeds' column names.
-
-    Offer and OTC targets keep their fractions, because they are cut only after being summed.
-    """
-    return fofo_targets.select(
-        parse_date("target_date").alias("target_date"),
-        "store",
-        truncated_or_zero("sale_ext").alias("daytargetmultiplier"),
-        finite("offer_ext").alias("offertarget"),
-        finite("otc_ext").alias("otctarget"),
-    )
-
-
 def franchise_targets(fofo_targets: DataFrame) -> DataFrame:
     """The sales, offer and OTC targets of franchise stores."""
-    return _placed(conform_franchise_rows(fofo_targets))
+    return _placed(_as_company_columns(fofo_targets))
+
+
+def conform_franchise_rows(fofo_targets: DataFrame) -> DataFrame:
+    """Like `franchise_targets`, but a row without a valid date or a store stays, with a null."""
+    return _as_company_columns(fofo_targets).withColumn("target_date", parse_date("target_date"))
 
 
 def with_category_targets(company: DataFrame, category: DataFrame) -> DataFrame:
@@ -96,6 +81,17 @@ def unified_targets(feeds: TargetFeeds) -> DataFrame:
     return ordered.fillna(0, ["generictarget"])
 
 
+def leading_targets(feeds: TargetFeeds) -> DataFrame:
+    """Of each store-day's `unified_targets`, the row that its card shows.
+
+    That is the row with the highest sales target, then offer target, then OTC target, all in whole
+    units. Only the highest category row can be part of it, so repeated rows are never paired.
+    """
+    category = last_per_key(feeds.category, TARGET_DAY, ["offertarget", "otctarget"])
+    order = ["daytargetmultiplier", *map(truncated_or_zero, ("offertarget", "otctarget"))]
+    return last_per_key(unified_targets(feeds._replace(category=category)), TARGET_DAY, order)
+
+
 def with_actuals(targets: DataFrame, store_days: DataFrame) -> DataFrame:
     """Target rows beside the sales of their day. A day that lacks either side drops out."""
     return targets.withColumnRenamed("target_date", "billdate").join(store_days, STORE_DAY)
@@ -109,6 +105,7 @@ def target_entries(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
     )
     franchise = feeds.franchise.selectExpr("*", "daytargetmultiplier AS franchise_sales")
     entries = stack_feeds(company.unionByName(category, allowMissingColumns=True), franchise)
+    times_counted = F.expr("company_rows * greatest(category_rows, 1) + franchise_rows")
     return (
         entries.groupBy(*TARGET_DAY, *by)
         .agg(
@@ -126,7 +123,7 @@ def target_entries(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
             F.sum("otctarget").alias("franchise_otc"),
         )
         .fillna(0)
-        .selectExpr("*", "company_rows * greatest(category_rows, 1) + franchise_rows AS times_counted")
+        .withColumn("times_counted", times_counted)
     )
 
 
@@ -154,11 +151,8 @@ def target_totals(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
 
 def counted_store_days(totals: DataFrame, store_days: DataFrame) -> DataFrame:
     """`target_totals` beside the day's sales, which count once per target row."""
-    times = F.col("times_counted")
-    measures = [name for name in store_days.columns if name not in STORE_DAY]
-    return with_actuals(totals, store_days).withColumns(
-        {name: F.col(name) * times for name in measures}
-    )
+    counted = {name: F.expr(f"{name} * times_counted") for name in measures_of(store_days)}
+    return with_actuals(totals, store_days).withColumns(counted)
 
 
 def largest_targets(*feeds: DataFrame) -> DataFrame:
@@ -168,5 +162,15 @@ def largest_targets(*feeds: DataFrame) -> DataFrame:
     return entries.groupBy(*STORE_DAY).agg(F.max("daytargetmultiplier").alias("target"))
 
 
+def _as_company_columns(fofo_targets: DataFrame) -> DataFrame:
+    """Offer and OTC targets keep their fractions, because they are cut only after being summed."""
+    return fofo_targets.select(
+        *TARGET_DAY,
+        truncated_or_zero("sale_ext").alias("daytargetmultiplier"),
+        finite("offer_ext").alias("offertarget"),
+        finite("otc_ext").alias("otctarget"),
+    )
+
+
 def _placed(targets: DataFrame) -> DataFrame:
-    return targets.where("store IS NOT NULL AND target_date IS NOT NULL")
+    return with_valid_dates(targets.where("store IS NOT NULL"), "target_date")

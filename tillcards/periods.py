@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from tillcards.functions import ColumnOrName, as_column
 
 DAY = timedelta(days=1)
 
@@ -32,19 +33,18 @@ class Span:
         """A whole calendar month, counted from the month of `day`."""
         return cls(first_of_month(day, months_later), first_of_month(day, months_later + 1) - DAY)
 
-    def holds(self, day: Column | str) -> Column:
+    def holds(self, day: ColumnOrName) -> Column:
         """Whether a date lies in the span, as plain comparisons that a scan can use."""
-        day = F.col(day) if isinstance(day, str) else day
+        day = as_column(day)
         if self.start is None:
             return day.isNotNull() if self.end is None else day <= self.end
         if self.end is None:
             return day >= self.start
         return day == self.start if self.start == self.end else day.between(self.start, self.end)
 
-    def months(self) -> list[date]:
-        """The first days of the months that a span with two ends touches."""
-        count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
-        return [first_of_month(self.start, later) for later in range(count)]
+    def days(self) -> list[date]:
+        """Every date of a span with two ends."""
+        return [self.start + DAY * later for later in range((self.end - self.start).days + 1)]
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ def undelivered_cards(
     ('no_recipient') or belong there to the other kind ('wrong_recipient'), or its entry may have
     no phone ('fallback_phone').
     """
-    due = materialize(due_cards(Inputs.for_report(spark, source, settings), settings))
+    due = materialize(due_cards(Inputs(spark, source), settings))
     published = one_card_per_key(due).selectExpr("card_key", "struct(kind, store) AS published")
     directory = recipient_directory(spark, source, settings).withColumnRenamed("kind", "entry_kind")
     reason = (

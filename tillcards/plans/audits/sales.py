@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.codes import integer_code
 from tillcards.functions.numbers import finite_or_zero, sum_if, truncated_or_zero
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
-from tillcards.operators.products import typed_products
+from tillcards.operators.products import dated_products
 from tillcards.operators.sales import STORE_DAY, placed_rows
 from tillcards.plans.inputs import Inputs
 from tillcards.settings import DEFAULTS, Settings
@@ -95,7 +95,7 @@ def product_feed_reconciliation(
         .agg(F.sum(finite_or_zero("offerqty") + finite_or_zero("otcqty")).alias("sales_units"))
     )
     products = (
-        placed_rows(typed_products(inputs.raw("offer_otc_sale")))
+        placed_rows(dated_products(inputs.raw("offer_otc_sale")))
         .groupBy(*STORE_DAY)
         .agg(F.sum("quantity").alias("product_units"))
     )
@@ -105,4 +105,5 @@ def product_feed_reconciliation(
         .otherwise("differs")
     )
     gap = F.abs(F.zeroifnull("sales_units") - F.zeroifnull("product_units"))
-    return sales.join(products, STORE_DAY, "full").where(gap > tolerance).withColumn("status", status)
+    days = sales.join(products, STORE_DAY, "full")
+    return days.where(gap > tolerance).withColumn("status", status)

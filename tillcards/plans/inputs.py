@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,12 @@ class Inputs:
         """Just the dates that a scorecard compares: this month and last month to date."""
         return cls(spark, source, settings.periods.lmtd, settings.periods.mtd)
 
+    def during(self, *spans: Span) -> Inputs:
+        """The same tables, read for other dates."""
+        other = copy(self)
+        other._spans = spans
+        return other
+
     def raw(self, table: str) -> DataFrame:
         """A dated table's rows within the spans, unchanged."""
         if self._spans:
@@ -84,9 +91,13 @@ class Inputs:
         """Every entry of the store master that has a readable code."""
         return masters.store_entries(self._warehouse.table("store_master"))
 
+    def current_stores(self) -> DataFrame:
+        """Each store's latest entry in the master."""
+        return masters.latest_entries(self.stores())
+
     def managers(self) -> DataFrame:
-        """Each store's current area manager."""
-        return masters.store_managers(self._warehouse.table("store_master"))
+        """Each store's current area manager: `store, asms`."""
+        return self.current_stores().select("store", "asms")
 
     def roster(self, settings: Settings) -> DataFrame:
         """One row per integer employee code."""

@@ -38,14 +38,14 @@ def warehouse_extract(
 
 
 def _needed_rows(warehouse: Warehouse, periods: ReportPeriods) -> dict[str, DataFrame]:
-    since = Span(periods.last_month.start)
-    two_months = Span(periods.last_month.start, periods.this_month.end)
+    last, this = periods.last_month, periods.this_month
+    since = Span(last.start)
     return {
         "sales_details": warehouse.dated("sales_details", since),
-        "offer_otc_sale": warehouse.month_prefixed("offer_otc_sale", *two_months.months()),
+        "offer_otc_sale": warehouse.month_prefixed("offer_otc_sale", last.start, this.start),
         "target_till_dec": warehouse.dated("target_till_dec", since),
         "offer_otc_target": warehouse.dated("offer_otc_target", since),
-        "fofo_targets": warehouse.dated("fofo_targets", two_months),
+        "fofo_targets": warehouse.dated("fofo_targets", last, this),
         "store_master": warehouse.table("store_master"),
         "employeedata": warehouse.table("employeedata"),
     }

@@ -1,12 +1,11 @@
-"""The history of the employee master."""
+"""The histories of the two masters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillcards.functions.codes import phone_digits
-from tillcards.operators.ordering import range_blocks, with_next_row, with_running_sums
+from tillcards.functions.codes import integer_code, phone_digits
+from tillcards.operators.versions import versions
 from tillcards.session import output_folder
 from tillcards.sinks.tables import replace_table
 from tillcards.sources.warehouse import Source, Warehouse
@@ -19,24 +18,25 @@ def employee_master_history(
 
     A version is a run of entries with the same name and phone. The report uses a code's first
     version and the directory its last, so any code with several shows where the two disagree.
-    The entries of a code are worked through in blocks, in case one code has very many.
     """
-    entries = (
-        Warehouse(spark, source)
-        .table("employeedata")
-        .where("empcode != ''")
-        .select("empcode", "src_order", "empname", phone_digits("wtspnumber").alias("phone"))
-    )
-    blocks = range_blocks(entries, ["empcode", "src_order"])
-    linked = with_next_row(blocks, ["empcode"], "src_order", ["src_order", "empname", "phone"])
-    goes_on = F.expr("next IS NOT NULL AND next.empname <=> empname AND next.phone <=> phone")
-    marked = linked.withColumn("ends", (~goes_on).cast("int"))
-    counted = with_running_sums(marked, ["empcode"], ["src_order"], {"ended": "ends"})
-    version_no = F.expr("CAST(ended - ends + 1 AS int) AS version_no")
-    versions = counted.groupBy("empcode", version_no, "empname", "phone").agg(
-        F.min("src_order").alias("from_order"),
-        F.max_by("next.src_order", "src_order").alias("to_order"),
-        F.count("*").alias("entries"),
-    )
-    history = versions.withColumn("is_current", F.col("to_order").isNull())
+    master = Warehouse(spark, source).table("employeedata")
+    phone = phone_digits("wtspnumber").alias("phone")
+    entries = master.select("empcode", "src_order", "empname", phone)
+    history = versions(entries.where("empcode != ''"), "empcode", ["empname", "phone"])
     return replace_table(history, output_folder(spark, output), "employee_history")
+
+
+def store_master_history(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """The entries of each store as versions, written to `<output>/store_history`.
+
+    A version is a run of entries with the same name, manager and phone. Every entry gives the
+    store another scorecard row and every name another card, so this shows where those come from.
+    """
+    master = Warehouse(spark, source).table("store_master")
+    store = integer_code("storecode").alias("store")
+    phone = phone_digits("phonenumber").alias("phone")
+    entries = master.select(store, "src_order", "branch", "asms", phone)
+    history = versions(entries.where("store IS NOT NULL"), "store", ["branch", "asms", "phone"])
+    return replace_table(history, output_folder(spark, output), "store_history")

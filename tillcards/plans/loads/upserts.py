@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.functions.dates import local_time, month_start
@@ -15,6 +15,7 @@ from tillcards.periods import first_of_month
 from tillcards.plans.inputs import Inputs
 from tillcards.session import output_folder
 from tillcards.sinks.keyed_table import KeyedTable, add
+from tillcards.sinks.tables import replace_table
 from tillcards.sources.warehouse import Source
 
 ADDED_UP = (*STORE_MEASURES, "row_count", "batches")
@@ -27,31 +28,47 @@ def store_day_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/store_days", schema, STORE_DAY, date_key="billdate")
 
 
-def merge_sales(table: KeyedTable, batch: str, sales: DataFrame) -> bool:
-    """Add a named batch of clean sales to the stored totals, unless it was added before."""
-    totals = sales.groupBy(*STORE_DAY).agg(
+def batch_totals(sales: DataFrame) -> DataFrame:
+    """Clean sales summed per store-day and `load_month`, the month in which they were loaded."""
+    load_month = month_start(F.col("loaded_at").cast("date")).alias("load_month")
+    return sales.groupBy(load_month, *STORE_DAY).agg(
         *sums(STORE_MEASURES),
         F.count("*").alias("row_count"),
         F.lit(1).cast("bigint").alias("batches"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
-    return table.merge(batch, totals, {**dict.fromkeys(ADDED_UP, add), "last_loaded_at": F.greatest})
 
 
-def store_day_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def merge_batch(table: KeyedTable, totals: DataFrame, load_month: date) -> bool:
+    """Add one month of `batch_totals` to the stored totals. False if it was added before."""
+    combine = {**dict.fromkeys(ADDED_UP, add), "last_loaded_at": F.greatest}
+    return table.merge(str(load_month), totals.where(F.col("load_month") == load_month), combine)
+
+
+def store_day_upsert(
+    spark: SparkSession, source: Source, output: str | None = None, today: date | None = None
+) -> DataFrame:
     """Bring the stored store-day totals up to date, one month of loads at a time.
 
-    A late row is added to its own store-day without reading earlier sales again. Months that the
-    table already holds are skipped, so a stopped job resumes where it was; run it once a month's
-    loads are complete.
+    Only loads after the last merged month are read, so a stopped job resumes where it was, and a
+    late row is added to its own store-day without reading earlier sales again.
+
+    Args:
+        today: A month is merged only once, so on a live warehouse give the current date. The loads
+            of its month then wait until that month is over.
     """
-    table = store_day_table(spark, output_folder(spark, output))
+    output = output_folder(spark, output)
+    table = store_day_table(spark, output)
     sales = Inputs(spark, source).sales()
-    load_months = sales.select(month_start(F.col("loaded_at").cast("date"))).distinct()
-    months = sorted(month for (month,) in load_months.collect())
+    if merged := table.applied_batches():
+        sales = sales.where(_loaded_from(first_of_month(date.fromisoformat(merged[-1]), 1)))
+    if today:
+        sales = sales.where(~_loaded_from(first_of_month(today)))
+    totals = replace_table(batch_totals(sales), output, "store_day_batches", "load_month")
+    months = sorted(month for (month,) in totals.select("load_month").distinct().collect())
     # The last batch is offered twice, as a loader that retries would; the table ignores it.
     for month in [*months, *months[-1:]]:
-        merge_sales(table, f"{month:%Y-%m}", _loaded_in(sales, month))
+        merge_batch(table, totals, month)
     return table.read()
 
 
@@ -92,9 +109,8 @@ def target_table_merge(spark: SparkSession, source: Source, output: str | None =
     return table.read()
 
 
-def _loaded_in(sales: DataFrame, month: date) -> DataFrame:
-    start, end = (local_time(datetime.combine(first_of_month(month, n), time())) for n in (0, 1))
-    return sales.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+def _loaded_from(day: date) -> Column:
+    return F.col("loaded_at") >= local_time(datetime.combine(day, time()))
 
 
 def _one_per_day(feed: DataFrame) -> DataFrame:

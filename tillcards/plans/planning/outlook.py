@@ -24,8 +24,9 @@ def store_sales_forecast(
     It learns from the days up to the report date only. `actual` is null until a day has sales.
     """
     days_left = Span(settings.report_date + DAY, settings.periods.this_month.end)
-    history = Inputs(spark, source, Span(end=settings.report_date)).store_days(["amount"])
-    actuals = Inputs(spark, source, days_left).store_days(["amount"])
+    inputs = Inputs(spark, source, Span(end=settings.report_date))
+    history = inputs.store_days(["amount"])
+    actuals = inputs.during(days_left).store_days(["amount"])
     named = actuals.withColumnsRenamed({"billdate": "forecast_date", "amount": "actual"})
     return forecast_sales(history, days_left).join(named, ["store", "forecast_date"], "left")
 
@@ -59,7 +60,8 @@ def month_target_miss_risk(
         "elapsed": days_passed / month_days,
         "idle": (days_passed - F.col("last_sale_day")) / month_days,
     }
-    qualified = planned.join(sold, ["store", "month"]).where("month_target > 0 AND last_sale_day > 0")
+    qualifies = "month_target > 0 AND last_sale_day IS NOT NULL"
+    qualified = planned.join(sold, ["store", "month"]).where(qualifies)
     months = materialize(qualified.withColumns(standing))
     running = F.col("month") == this_month.start
     return with_miss_risk(months.where(~running), months.where(running)).select(

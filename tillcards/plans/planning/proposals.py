@@ -49,10 +49,10 @@ def store_product_suggestions(
     on to sell the product in the report's month.
     """
     periods = settings.periods
-    learned = _sold(Inputs(spark, source, Span(end=periods.last_month.end)))
-    later = _sold(Inputs(spark, source, periods.this_month)).withColumn("sold", F.lit(True))
+    inputs = Inputs(spark, source, Span(end=periods.last_month.end))
+    later = _sold(inputs.during(periods.this_month)).withColumn("sold", F.lit(True))
     return (
-        suggest_products(learned, count)
+        suggest_products(_sold(inputs), count)
         .join(later, ["store", "productcode"], "left")
         .selectExpr("store", "place", "productcode", "score", "sold IS NOT NULL AS sold_next_month")
     )

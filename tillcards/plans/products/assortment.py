@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.dates import month_start, week_start
 from tillcards.operators.ordering import with_overall_running_sum
 from tillcards.operators.picking import top_per_key
-from tillcards.operators.products import typed_products
+from tillcards.operators.products import coded_products
 from tillcards.plans.inputs import Inputs
 from tillcards.session import materialize
 from tillcards.settings import DEFAULTS, Settings
@@ -77,14 +77,13 @@ def approx_frequent_products(spark: SparkSession, source: Source, share: float =
     One pass fills a frequent-items sketch of fixed size per week, whose counts are off by less
     than a fifth of `share`. Every product with the full share is listed, and none with under half.
     """
-    rows = typed_products(Inputs(spark, source).raw("offer_otc_sale"))
+    rows = coded_products(Inputs(spark, source).raw("offer_otc_sale"))
     listed, counters = math.ceil(2 / share), math.ceil(20 / share)
     sketch = F.expr(f"approx_top_k(productcode, {listed}, {counters})")
     return (
-        rows.where("productcode IS NOT NULL AND billdate IS NOT NULL")
-        .groupBy(week_start("billdate").alias("week_start"))
+        rows.groupBy(week_start("billdate").alias("week_start"))
         .agg(F.count("*").alias("week_rows"), sketch.alias("counts"))
-        .select("week_start", "week_rows", F.inline("counts").alias("productcode", "estimated_rows"))
+        .select("*", F.inline("counts").alias("productcode", "estimated_rows"))
         .where(F.col("estimated_rows") >= F.col("week_rows") * (0.75 * share))
         .select("week_start", "productcode", "week_rows", "estimated_rows")
     )

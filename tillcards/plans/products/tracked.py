@@ -24,7 +24,8 @@ def tracked_product_reach(
     """
     inputs, codes = Inputs(spark, source), settings.tracked_products
     store_month = ["store", month_start("billdate").alias("month_start")]
-    trading = inputs.sales(["billnumber"]).groupBy(*store_month).agg(F.sum("billnumber").alias("bills"))
+    bills = F.sum("billnumber").alias("bills")
+    trading = inputs.sales(["billnumber"]).groupBy(*store_month).agg(bills)
     sold = pivot_quantities(inputs.products(codes), codes, by=store_month)
     products = [
         F.struct(

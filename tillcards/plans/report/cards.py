@@ -1,65 +1,92 @@
-"""The cards of a report date, as documents and as tables of display texts."""
+"""The cards of a report date, as documents and as tables of display texts.
+
+A scorecard has a row for every pairing of a store's repeated targets and master entries, but only
+one of them can get the card. The jobs here leave the others out before they are ever paired.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcards.operators import scorecards
 from tillcards.operators.card_layouts import EMPLOYEE, EMPLOYEE_LAYOUT, STORE, store_layout
 from tillcards.operators.cards import card_cells, card_claims, render_cards
+from tillcards.operators.masters import with_store_details
+from tillcards.operators.sales import STORE_DAY, in_employee_report
+from tillcards.operators.targets import leading_targets
 from tillcards.plans.inputs import Inputs
-from tillcards.plans.report.scorecards import employee_rows, store_rows
+from tillcards.plans.report.scorecards import employee_totals, store_totals
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sinks.cards import publish, save_cards
+from tillcards.sinks.cards import publish, save_cards, stored_cards
 from tillcards.sources.warehouse import Source
 
+# Stored with each card for the sake of the daily run, but not part of a card job's result.
+BOOKKEEPING = ("report_date", "amount")
+
 
 def store_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """One HTML card per store, keyed by branch name, written in place of those of earlier runs."""
-    rows = store_rows(Inputs.for_report(spark, source, settings), settings)
-    cards = render_cards(rows, store_layout(settings))
-    return save_cards(cards, output_folder(spark, output), STORE).drop("amount")
+    cards = render_cards(_store_candidates(spark, source, settings), store_layout(settings))
+    return save_cards(cards, output_folder(spark, output), STORE).drop(*BOOKKEEPING)
 
 
 def employee_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """One HTML card per employee, keyed by code, written in place of those of earlier runs."""
-    rows = employee_rows(Inputs.for_report(spark, source, settings), settings)
-    cards = render_cards(rows, EMPLOYEE_LAYOUT)
-    return save_cards(cards, output_folder(spark, output), EMPLOYEE).drop("amount")
-
-
-def make_and_publish(
-    spark: SparkSession, tables: Source, settings: Settings, output: str
-) -> DataFrame:
-    """Write both kinds of cards, publish them, and return what is published."""
-    store_cards(spark, tables, settings, output)
-    employee_cards(spark, tables, settings, output)
-    return publish(spark, output)
+    cards = render_cards(_employee_candidates(spark, source, settings), EMPLOYEE_LAYOUT)
+    return save_cards(cards, output_folder(spark, output), EMPLOYEE).drop(*BOOKKEEPING)
 
 
 def store_card_cells(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The texts on every store card, one row per line, for renderers other than HTML."""
-    rows = store_rows(Inputs.for_report(spark, source, settings), settings)
-    return card_cells(rows, store_layout(settings))
+    return card_cells(_store_candidates(spark, source, settings), store_layout(settings))
 
 
 def employee_card_cells(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The texts on every employee card, one row per line, for renderers other than HTML."""
-    rows = employee_rows(Inputs.for_report(spark, source, settings), settings)
-    return card_cells(rows, EMPLOYEE_LAYOUT)
+    return card_cells(_employee_candidates(spark, source, settings), EMPLOYEE_LAYOUT)
+
+
+def make_and_publish(
+    spark: SparkSession, tables: Source, settings: Settings, output: str
+) -> DataFrame:
+    """Write both kinds of cards, publish them, and return what is published."""
+    store_cards(spark, tables, settings, output)
+    employee_cards(spark, tables, settings, output)
+    return publish(stored_cards(spark, output), output)
 
 
 def due_cards(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Everyone who is due a card, as distinct `kind, store, card_key`. Nothing is rendered."""
-    stores = card_claims(store_rows(inputs, settings), store_layout(settings))
-    employees = card_claims(employee_rows(inputs, settings), EMPLOYEE_LAYOUT)
+    """Everyone who has a scorecard row, as distinct `kind, store, card_key`.
+
+    That depends on the report date alone, so no other day is read and nothing is rendered.
+    """
+    day, entries = inputs.during(settings.periods.day), inputs.stores()
+    selling = scorecards.selling_stores(day.store_days(["amount"]))
+    targeted = selling.join(day.day_targets(), STORE_DAY, "left_semi")
+    stores = with_store_details(targeted, entries, keep_unknown=True)
+    sellers = day.sales([]).where(in_employee_report(settings.store_cutoff))
+    staff = sellers.select("store", "empcode").distinct().join(entries, "store", "left_semi")
     columns = ["kind", "store", "card_key"]
-    return stores.select(columns).union(employees.select(columns)).distinct()
+    store_claims = card_claims(stores, store_layout(settings)).select(columns)
+    return store_claims.union(card_claims(staff, EMPLOYEE_LAYOUT).select(columns)).distinct()
+
+
+def _store_candidates(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    inputs = Inputs.for_report(spark, source, settings)
+    totals = store_totals(inputs, settings, leading_targets)
+    return scorecards.store_scorecard(totals, inputs.stores())
+
+
+def _employee_candidates(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
+    inputs = Inputs.for_report(spark, source, settings)
+    totals = employee_totals(inputs, settings)
+    return scorecards.employee_scorecard(totals, inputs.roster(settings), inputs.current_stores())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 from enum import StrEnum
@@ -20,22 +20,27 @@ from tillcards.plans.report.delivery import recipient_directory
 from tillcards.plans.report.scorecards import employee_rows, store_rows
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sinks.cards import publish, save_cards
+from tillcards.sinks.cards import publish, published_cards, save_cards, stored_cards
 from tillcards.sinks.outbox import queue_messages
-from tillcards.sinks.tables import replace_report_date, replace_table
+from tillcards.sinks.tables import replace_report_date, write_table
 from tillcards.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
 
+RECIPIENTS = "recipients"
+
 
 class Stage(StrEnum):
     """The stages of a daily run, in order."""
 
-    CHECK_INPUTS = "check inputs"
-    STORE_REPORT = "store report"
-    EMPLOYEE_REPORT = "employee report"
-    PUBLISH = "publish cards"
-    OUTBOX = "queue messages"
+    STORES = "stores"
+    EMPLOYEES = "employees"
+    PUBLISH = "publish"
+    OUTBOX = "outbox"
+
+
+class StaleCardsError(RuntimeError):
+    """A run that skipped its first stages found the cards of another report date."""
 
 
 def run_daily_report(
@@ -44,8 +49,9 @@ def run_daily_report(
     source: Source,
     output: str,
     settings: Settings = DEFAULTS,
-    on_stage: Callable[[Stage], None] | None = None,
-) -> DataFrame:
+    start_at: Stage = Stage.STORES,
+    stop_after: Stage = Stage.OUTBOX,
+) -> DataFrame | None:
     """Report on the day before `run_date`, publish the cards and queue their messages.
 
     Every stage replaces what it wrote before, so after a failure the same call can simply be made
@@ -53,37 +59,25 @@ def run_daily_report(
     queued last, so that none links to a card that is not there yet.
 
     Args:
-        on_stage: Called as each stage begins, for progress reports. It stops the run by raising.
+        start_at: The stage at which a stopped run goes on, keeping the work done before it.
+        stop_after: The last stage to run, for instance to check the cards before anyone is told.
 
     Returns:
         One row per card or recipient, whose `status` is 'queued', 'no_card' or 'no_recipient'.
+        None if the run stopped before the outbox.
     """
+    order = list(Stage)
+    stages = order[order.index(start_at) : order.index(stop_after) + 1]
+    if not stages:
+        raise ValueError(f"Stage '{start_at}' comes after stage '{stop_after}'")
     settings = settings.on(run_date - DAY)
 
-    @contextmanager
-    def stage(name: Stage) -> Iterator[None]:
-        logger.info("Report of %s: %s", settings.report_date, name)
-        try:
-            if on_stage:
-                on_stage(name)
-            yield
-        except Exception:
-            logger.exception("Report of %s failed at stage '%s'", settings.report_date, name)
-            raise
-
-    with stage(Stage.CHECK_INPUTS):
-        tables = Warehouse(spark, source).tables()
-        inputs = Inputs.for_report(spark, tables, settings)
-    with stage(Stage.STORE_REPORT):
-        _write_report(store_rows(inputs, settings), store_layout(settings), output, settings)
-    with stage(Stage.EMPLOYEE_REPORT):
-        _write_report(employee_rows(inputs, settings), EMPLOYEE_LAYOUT, output, settings)
-    with stage(Stage.PUBLISH):
-        cards = publish(spark, output)
-    with stage(Stage.OUTBOX):
-        directory = replace_table(recipient_directory(spark, tables, settings), output, "recipients")
-        queue_messages(address_messages(directory, cards, settings), output, settings.report_date)
-    return _summary(cards, directory, settings.report_date)
+    with _logged("input check", settings.report_date):
+        run = _Run(spark, source, output, settings, resumed=start_at != Stage.STORES)
+    for stage in stages:
+        with _logged(stage, settings.report_date):
+            run.do(stage)
+    return run.summary() if stop_after == Stage.OUTBOX else None
 
 
 def daily_report_run(
@@ -94,24 +88,73 @@ def daily_report_run(
     return run_daily_report(spark, run_date, source, output_folder(spark, output), settings)
 
 
-def _write_report(rows: DataFrame, layout: CardLayout, output: str, settings: Settings) -> None:
-    """Store a scorecard under its date, so that every card can be traced, and then its cards."""
-    scorecard = replace_report_date(rows, output, f"{layout.kind}_scorecard", settings.report_date)
-    save_cards(render_cards(scorecard, layout), output, layout.kind)
-
-
-def _summary(cards: DataFrame, directory: DataFrame, report_date: date) -> DataFrame:
-    status = (
-        F.when(F.col("kind").isNull(), "no_card")
-        .when(F.col("phone").isNull(), "no_recipient")
-        .otherwise("queued")
-    )
-    return cards.join(directory.drop("kind"), "card_key", "full").select(
-        F.lit(report_date).alias("report_date"),
-        "card_key",
-        "kind",
-        "store",
-        "amount",
-        "phone",
-        status.alias("status"),
-    )
+class _Run:
+    """The work of each stage. Stages pass results on only through the output folder."""
+
+    def __init__(
+        self, spark: SparkSession, source: Source, output: str, settings: Settings, resumed: bool
+    ) -> None:
+        self._spark = spark
+        self._tables = Warehouse(spark, source).tables()
+        self._inputs = Inputs.for_report(spark, self._tables, settings)
+        self._output = output
+        self._settings = settings
+        self._resumed = resumed
+
+    def do(self, stage: Stage) -> None:
+        spark, output, settings = self._spark, self._output, self._settings
+        match stage:
+            case Stage.STORES:
+                self._write_report(store_rows(self._inputs, settings), store_layout(settings))
+            case Stage.EMPLOYEES:
+                self._write_report(employee_rows(self._inputs, settings), EMPLOYEE_LAYOUT)
+            case Stage.PUBLISH:
+                publish(self._of_this_run(stored_cards(spark, output)), output)
+            case Stage.OUTBOX:
+                cards = self._of_this_run(published_cards(spark, output))
+                write_table(recipient_directory(spark, self._tables, settings), output, RECIPIENTS)
+                messages = address_messages(self._phones(), cards, settings)
+                queue_messages(messages, output, settings.report_date)
+
+    def summary(self) -> DataFrame:
+        status = (
+            F.when(F.isnull("kind"), "no_card")
+            .when(F.isnull("phone"), "no_recipient")
+            .otherwise("queued")
+        )
+        cards = published_cards(self._spark, self._output)
+        return cards.join(self._phones(), "card_key", "full").select(
+            F.lit(self._settings.report_date).alias("report_date"),
+            "card_key",
+            "kind",
+            "store",
+            "amount",
+            "phone",
+            status.alias("status"),
+        )
+
+    def _write_report(self, rows: DataFrame, layout: CardLayout) -> None:
+        """Store a scorecard under its date, so that every card can be traced, and its cards."""
+        table, report_date = f"{layout.kind}_scorecard", self._settings.report_date
+        scorecard = replace_report_date(rows, self._output, table, report_date)
+        save_cards(render_cards(scorecard, layout), self._output, layout.kind)
+
+    def _phones(self) -> DataFrame:
+        reader = self._spark.read.schema("card_key string, phone string")
+        return reader.parquet(f"{self._output}/{RECIPIENTS}")
+
+    def _of_this_run(self, cards: DataFrame) -> DataFrame:
+        report_date = self._settings.report_date
+        if self._resumed and not cards.where(F.col("report_date") != report_date).isEmpty():
+            raise StaleCardsError(f"The cards in {self._output} are not those of {report_date}")
+        return cards
+
+
+@contextmanager
+def _logged(step: str, report_date: date) -> Iterator[None]:
+    logger.info("Report of %s: %s", report_date, step)
+    try:
+        yield
+    except Exception:
+        logger.exception("Report of %s failed at: %s", report_date, step)
+        raise

@@ -6,8 +6,6 @@ to check a new cluster or file system before trusting it with the daily run.
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +22,6 @@ from tillcards.sinks.outbox import read_outbox
 from tillcards.sources.warehouse import Source, Warehouse
 
 
-class PlannedStop(RuntimeError):
-    """A drill has stopped a run on purpose."""
-
-
 def publish_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
@@ -54,9 +48,8 @@ def daily_run_restart(
     run_date = settings.report_date + DAY
 
     run_daily_report(spark, run_date - DAY, tables, output, settings)
-    with suppress(PlannedStop):
-        run_daily_report(spark, run_date, tables, output, settings, on_stage=_stop_before_outbox)
-    run_daily_report(spark, run_date, tables, output, settings)
+    run_daily_report(spark, run_date, tables, output, settings, stop_after=Stage.PUBLISH)
+    run_daily_report(spark, run_date, tables, output, settings, start_at=Stage.OUTBOX)
     run_daily_report(spark, run_date, tables, output, settings)
 
     published = published_cards(spark, output).select("card_key", "kind")
@@ -89,8 +82,3 @@ def outbox_dispatch(
 def _drill_folder(spark: SparkSession, output: str | None) -> str:
     """An empty folder. In a live one, a drill would publish old cards and log unsent messages."""
     return require_empty(spark, output_folder(spark, output))
-
-
-def _stop_before_outbox(stage: Stage) -> None:
-    if stage is Stage.OUTBOX:
-        raise PlannedStop("the restart drill stops this run on purpose")

@@ -9,7 +9,7 @@ from tillcards.functions.dates import period_bounds, year_month
 from tillcards.functions.display import long_date_text
 from tillcards.operators import targets
 from tillcards.operators.period_totals import with_running_periods
-from tillcards.operators.products import typed_products
+from tillcards.operators.products import dated_products
 from tillcards.operators.sales import (
     EMPLOYEE_MEASURES,
     STORE_DAY,
@@ -41,7 +41,7 @@ def employee_day_sales(
 
 def product_day_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Offer and OTC units per day, store and exact product name, whatever the product code."""
-    rows = placed_rows(typed_products(Inputs(spark, source).raw("offer_otc_sale")))
+    rows = placed_rows(dated_products(Inputs(spark, source).raw("offer_otc_sale")))
     return rows.groupBy(*STORE_DAY, "productname").agg(
         F.sum("quantity").alias("quantity"), F.count("*").alias("row_count")
     )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.operators import scorecards
 from tillcards.operators.sales import EMPLOYEE_MEASURES
+from tillcards.operators.targets import TargetFeeds, target_totals, unified_targets
 from tillcards.periods import Span, first_of_month
 from tillcards.plans.inputs import Inputs
 from tillcards.session import output_folder
@@ -15,10 +18,21 @@ from tillcards.sinks.tables import replace_partitions
 from tillcards.sources.warehouse import Source
 
 
-def store_totals(inputs: Inputs, settings: Settings) -> DataFrame:
-    """Targets, sales and tracked-product units per store for the three periods."""
-    actuals = inputs.store_days_with_products(settings)
-    return scorecards.store_periods(actuals, inputs.target_feeds(), settings.periods)
+def store_totals(
+    inputs: Inputs,
+    settings: Settings,
+    target_rows: Callable[[TargetFeeds], DataFrame] = unified_targets,
+) -> DataFrame:
+    """Targets, sales and tracked-product units per store for the three periods.
+
+    A store has one row for each of the report date's `target_rows`.
+    """
+    return scorecards.store_periods(
+        inputs.store_days_with_products(settings),
+        target_totals(inputs.target_feeds()),
+        target_rows(inputs.during(settings.periods.day).target_feeds()),
+        settings.periods,
+    )
 
 
 def employee_totals(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -72,6 +86,25 @@ def employee_preview(
     return numbered.select("row_no", "store", "empcode", "empname", "branch", *amounts)
 
 
+def store_scorecard_backfill(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    dates: Span = Span(),
+) -> DataFrame:
+    """The store scorecard of every date in one job, stored by report date.
+
+    Use it to restate history after targets were corrected. A rerun replaces the dates for which
+    it has rows; `dates` limits it to a part of the history.
+    """
+    inputs = Inputs(spark, source, _with_month_before(dates))
+    actuals = inputs.store_days_with_products(settings)
+    totals = scorecards.store_period_history(actuals, inputs.target_feeds())
+    history = scorecards.store_scorecard(totals, inputs.stores())
+    return _store_history(history, output, "store_scorecard", dates)
+
+
 def employee_scorecard_backfill(
     spark: SparkSession,
     source: Source,

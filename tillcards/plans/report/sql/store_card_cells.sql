@@ -7,7 +7,8 @@ WITH numbers AS (
     WHERE report_date = DATE '2024-03-15'
 ), texts AS (
     SELECT card_key, name, regexp_replace(name, '_l?mtd$', '') AS metric,
-           CASE WHEN metric IN ('amount', 'daytargetmultiplier', 'salesdelta') OR metric LIKE '%sale'
+           CASE WHEN metric IN ('amount', 'daytargetmultiplier', 'salesdelta')
+                     OR metric LIKE '%sale'
                     THEN format('{:,}', value::BIGINT)
                 WHEN metric IN ('asp', 'basketsize')
                     THEN regexp_replace(value::VARCHAR, '0$', '')

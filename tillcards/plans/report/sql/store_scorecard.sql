@@ -1,2 +1,2 @@
--- uses: store_scorecard_history
-SELECT * EXCLUDE (store_entry) FROM store_scorecard_history WHERE report_date = DATE '2024-03-15'
+-- uses: store_scorecard_backfill
+SELECT * FROM store_scorecard_backfill WHERE report_date = DATE '2024-03-15'

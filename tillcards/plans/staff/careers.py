@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.dates import month_start, week_start
 from tillcards.functions.numbers import percent_of_positive, sums
 from tillcards.operators.picking import first_per_key, top_per_key
-from tillcards.operators.sales import by_staff_number
+from tillcards.operators.sales import staff_sales
 from tillcards.periods import Span
 from tillcards.plans.inputs import Inputs
 from tillcards.settings import DEFAULTS, Settings
@@ -26,8 +26,8 @@ def top_employees_per_store(
     """
     inputs = Inputs(spark, source)
     measures = ["amount", "billnumber"]
-    sales = by_staff_number(inputs.sales(measures)).withColumn("month_start", month_start("billdate"))
-    sellers = sales.where("empcode IS NOT NULL").groupBy(*STORE_MONTH, "empcode").agg(*sums(measures))
+    sales = inputs.sales(measures).withColumn("month_start", month_start("billdate"))
+    sellers = staff_sales(sales).groupBy(*STORE_MONTH, "empcode").agg(*sums(measures))
     best = top_per_key(sellers, STORE_MONTH, [F.desc("amount"), "empcode"], count)
     totals = sales.groupBy(*STORE_MONTH).agg(F.sum("amount").alias("store_amount"))
     share = percent_of_positive("amount", "store_amount").alias("store_share")
@@ -45,8 +45,7 @@ def employee_store_spells(spark: SparkSession, source: Source) -> DataFrame:
     is not a move. Weeks off do not end a spell.
     """
     visits = (
-        by_staff_number(Inputs(spark, source).sales([]))
-        .where("empcode IS NOT NULL")
+        staff_sales(Inputs(spark, source).sales([]))
         .groupBy("empcode", week_start("billdate").alias("week"), "store")
         .agg(F.count("*").alias("sessions"))
     )
@@ -77,8 +76,7 @@ def staff_retention(
     sales = Inputs(spark, source, Span(end=settings.periods.this_month.end)).sales(["amount"])
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     cohorts = (
-        by_staff_number(sales)
-        .where("empcode IS NOT NULL")
+        staff_sales(sales)
         .groupBy("empcode", month_start("billdate").alias("month"))
         .agg(F.sum("amount").alias("amount"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("empcode")))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillcards.functions.codes import integer_code, phone_digits, resolve_alias
 from tillcards.functions.dates import month_start
 from tillcards.operators.links import connected_groups, linked_counts
-from tillcards.operators.sales import by_staff_number
 from tillcards.plans.inputs import Inputs
 from tillcards.session import materialize
 from tillcards.settings import DEFAULTS, Settings
@@ -21,10 +20,11 @@ def staff_sharing_groups(spark: SparkSession, source: Source) -> DataFrame:
     Employee period totals mix the sales of such stores. Two stores are linked if one employee sold
     at both within a calendar month; shared logins link nothing.
     """
-    employee_month = F.struct("empcode", month_start("billdate").alias("month"))
-    link = F.when(F.col("empcode").isNotNull(), employee_month).alias("link")
-    sales = by_staff_number(Inputs(spark, source).sales([]))
-    holdings = materialize(sales.select(F.col("store").alias("node"), link).distinct())
+    employee = integer_code("empcode").alias("employee")
+    month = month_start("billdate").alias("month")
+    seen = Inputs(spark, source).sales([]).select("store", employee, month).distinct()
+    link = F.when(F.isnotnull("employee"), F.struct("employee", "month")).alias("link")
+    holdings = materialize(seen.select(F.col("store").alias("node"), link))
     groups = connected_groups(holdings).join(linked_counts(holdings), "node", "left")
     return groups.selectExpr(
         "node AS store", "group_id", "group_size", "coalesce(linked, 0) AS linked_stores"

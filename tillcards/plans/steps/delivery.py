@@ -53,7 +53,7 @@ def merge_directories(
 
 def card_location(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Everyone who is due a card, with the file name and address of their card key."""
-    due = due_cards(Inputs.for_report(spark, source, settings), settings)
+    due = due_cards(Inputs(spark, source), settings)
     return due.withColumns(messages.card_location("card_key", settings.card_base_url))
 
 

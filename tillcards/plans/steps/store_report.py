@@ -9,7 +9,7 @@ from tillcards.operators import targets
 from tillcards.operators.masters import with_store_details
 from tillcards.operators.period_totals import period_columns
 from tillcards.operators.products import quantity_column
-from tillcards.operators.sales import STORE_DAY
+from tillcards.operators.sales import measures_of
 from tillcards.operators.scorecards import SUMMED_TARGETS, selling_stores
 from tillcards.periods import Span
 from tillcards.plans.inputs import Inputs
@@ -106,7 +106,8 @@ def join_store_master(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The sales of the reported stores with their names, and the master entry that gave them."""
-    amounts = filter_positive_sales(spark, source, settings).select("store", *period_columns(["amount"]))
+    selling = filter_positive_sales(spark, source, settings)
+    amounts = selling.select("store", *period_columns(["amount"]))
     return with_store_details(amounts, Inputs(spark, source).stores(), keep_unknown=True)
 
 
@@ -119,5 +120,4 @@ def _summed_over(spark: SparkSession, source: Source, settings: Settings, span:
     inputs = Inputs(spark, source, span)
     actuals = inputs.store_days_with_products(settings)
     days = targets.counted_store_days(targets.target_totals(inputs.target_feeds()), actuals)
-    measures = [name for name in actuals.columns if name not in STORE_DAY]
-    return days.groupBy("store").agg(*sums([*SUMMED_TARGETS, *measures]))
+    return days.groupBy("store").agg(*sums([*SUMMED_TARGETS, *measures_of(actuals)]))

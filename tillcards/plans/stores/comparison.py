@@ -14,7 +14,8 @@ from tillcards.plans.inputs import Inputs
 from tillcards.sources.warehouse import Source
 
 MIX = ("gensale", "otcsale", "offersale", "newcustsale")
-SEGMENT_FEATURES = ("aov", "basketsize", "genericcontri", "otccontri", "offercontri", "newcustcontri")
+SHARES = ("genericcontri", "otccontri", "offercontri", "newcustcontri")
+SEGMENT_FEATURES = ("aov", "basketsize", *SHARES)
 PERCENTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
 
@@ -24,8 +25,8 @@ def approx_store_peers(spark: SparkSession, source: Source, count: int = 5) -> D
     The mix is the share of generic, OTC, offer and new-customer sales. Near misses would do for
     this purpose, but the search finds the true nearest stores without comparing all pairs.
     """
-    mix = F.array(*[F.col(part) / F.col("amount") for part in MIX])
-    stores = _selling_stores(spark, source).select(F.col("store").alias("id"), mix.alias("position"))
+    mix = F.array(*[F.col(part) / F.col("amount") for part in MIX]).alias("position")
+    stores = _selling_stores(spark, source).select(F.col("store").alias("id"), mix)
     peers = nearest_neighbours(stores, len(MIX), count)
     return peers.withColumnsRenamed({"id": "store", "neighbour": "peer"})
 
@@ -34,7 +35,7 @@ def store_segments(spark: SparkSession, source: Source, count: int = 5) -> DataF
     """Stores sorted into segments by order value, basket size and sales mix."""
     stores = _selling_stores(spark, source).where("billnumber > 0")
     features = stores.select("store", *unrounded_indicators(*SEGMENT_FEATURES))
-    return with_segments(features, SEGMENT_FEATURES, count)
+    return with_segments(features, "store", SEGMENT_FEATURES, count)
 
 
 def approx_order_value_quantiles(

@@ -15,7 +15,14 @@ from tillcards.session import materialize
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sources.warehouse import Source
 
-LEAGUES = ("chain_rank", "manager_rank", "chain_rank_lmtd")
+MANAGER_INDICATORS = ("salesdelta", "achievement", "aov", "basketsize", "genericcontri")
+
+# Each ranking: what divides its stores into groups, and the period by which they are ranked.
+LEAGUES = {
+    "chain_rank": ("NULL", "mtd"),
+    "manager_rank": ("asms", "mtd"),
+    "chain_rank_lmtd": ("NULL", "lmtd"),
+}
 
 
 def manager_scorecard(
@@ -48,7 +55,7 @@ def manager_scorecard(
             "amount",
             "billnumber",
             "quantity",
-            *unrounded_indicators("salesdelta", "achievement", "aov", "basketsize", "genericcontri"),
+            *unrounded_indicators(*MANAGER_INDICATORS),
         )
     )
 
@@ -99,12 +106,12 @@ def store_ranking(spark: SparkSession, source: Source, settings: Settings = DEFA
         .select("store", *achievements)
         .join(inputs.managers(), "store", "left")
     )
+    leagues = [f"'{name}', {division}, {period}" for name, (division, period) in LEAGUES.items()]
     entries = materialize(stores).selectExpr(
         "store",
         "asms",
         "mtd AS achievement_mtd",
-        "stack(3, 'chain_rank', NULL, mtd, 'manager_rank', asms, mtd, 'chain_rank_lmtd', NULL, lmtd)"
-        " AS (league, division, score)",
+        f"stack({len(leagues)}, {', '.join(leagues)}) AS (league, division, score)",
     )
     ranks = [F.max(F.when(F.col("league") == name, F.col("rank"))).alias(name) for name in LEAGUES]
     return (

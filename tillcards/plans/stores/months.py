@@ -58,10 +58,9 @@ def month_end_run_rate(
     so it allows for the weekends and closed days still to come.
     """
     periods = settings.periods
-    so_far = periods.mtd.holds("billdate")
+    inputs, so_far = Inputs(spark, source, periods.this_month), periods.mtd.holds("billdate")
     targets = (
-        Inputs(spark, source, periods.this_month)
-        .day_targets()
+        inputs.day_targets()
         .groupBy("store")
         .agg(
             F.sum("target").alias("month_target"),
@@ -70,12 +69,13 @@ def month_end_run_rate(
         )
     )
     sales = (
-        Inputs(spark, source, periods.mtd)
+        inputs.during(periods.mtd)
         .sales(["amount"])
         .groupBy("store")
         .agg(F.sum("amount").alias("amount_to_date"))
     )
     amount, target, due = map(F.col, ("amount_to_date", "month_target", "target_to_date"))
+    still_needed = F.greatest(target - amount, F.lit(0))
     return (
         targets.join(sales, "store", "left")
         .fillna(0, ["amount_to_date"])
@@ -85,7 +85,7 @@ def month_end_run_rate(
             due,
             amount,
             "days_left",
-            F.try_divide(F.greatest(target - amount, F.lit(0)), "days_left").alias("needed_per_day"),
+            F.try_divide(still_needed, "days_left").alias("needed_per_day"),
             F.when(due > 0, amount.cast("double") * target / due).alias("projected_amount"),
         )
     )
@@ -125,7 +125,8 @@ def sales_change_bridge(
     """
     measures = ["amount", "billnumber", "quantity"]
     sales = Inputs.for_report(spark, source, settings).sales(measures)
-    totals = mark_periods(sales, settings.periods).groupBy("store").agg(*period_sums(measures, TO_DATE))
+    marked = mark_periods(sales, settings.periods)
+    totals = marked.groupBy("store").agg(*period_sums(measures, TO_DATE))
     # Products of two sums outgrow a bigint, and doubles would lose their small differences.
     amount, bills, units, old_amount, old_bills, old_units = (
         F.col(name).cast("decimal(19, 0)") for name in period_columns(measures, TO_DATE)

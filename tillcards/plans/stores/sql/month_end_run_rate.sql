@@ -4,7 +4,8 @@ WITH stores AS (
            sum(if(day(billdate) <= 15, target, 0))::BIGINT AS target_to_date,
            coalesce((
                SELECT sum(amount) FROM clean_sales AS s
-               WHERE s.store = t.store AND s.billdate BETWEEN DATE '2024-03-01' AND DATE '2024-03-15'
+               WHERE s.store = t.store
+                 AND s.billdate BETWEEN DATE '2024-03-01' AND DATE '2024-03-15'
            ), 0)::BIGINT AS amount_to_date,
            count(*) FILTER (day(billdate) > 15 AND target > 0) AS days_left
     FROM day_targets AS t

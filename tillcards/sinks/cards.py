@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillcards.functions.messages import card_location
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
 from tillcards.operators.cards import one_card_per_key
-from tillcards.sinks.tables import replace_table
+from tillcards.sinks.tables import replace_table, write_table
 
-CARD_SCHEMA = "card_key string, kind string, store bigint, amount bigint, html string"
+CARD_SCHEMA = (
+    "card_key string, kind string, store bigint, report_date date, amount bigint, html string"
+)
 CARD_TABLES = {STORE: "store_cards", EMPLOYEE: "employee_cards"}
 PUBLISHED = "published_cards"
 
@@ -24,11 +26,15 @@ def save_cards(cards: DataFrame, output: str, kind: str) -> DataFrame:
     return replace_table(cards.sortWithinPartitions("card_key"), output, CARD_TABLES[kind])
 
 
-def publish(spark: SparkSession, output: str) -> DataFrame:
-    """Replace all published cards with the stored cards of both kinds, and return them."""
-    stored = _read_cards(spark, *(f"{output}/{table}" for table in CARD_TABLES.values()))
-    replace_table(one_card_per_key(stored).sortWithinPartitions("card_key"), output, PUBLISHED)
-    return published_cards(spark, output)
+def stored_cards(spark: SparkSession, output: str) -> DataFrame:
+    """The cards of both kinds that were saved last, published or not."""
+    return _read_cards(spark, *(f"{output}/{table}" for table in CARD_TABLES.values()))
+
+
+def publish(cards: DataFrame, output: str) -> DataFrame:
+    """Replace all published cards with the given ones, and return what is then published."""
+    write_table(one_card_per_key(cards).sortWithinPartitions("card_key"), output, PUBLISHED)
+    return published_cards(cards.sparkSession, output)
 
 
 def published_cards(spark: SparkSession, output: str) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcards.functions.dates import month_start
-from tillcards.session import cached
 from tillcards.sinks.filesystem import child_names, create_marker
-from tillcards.sinks.tables import write_table
+from tillcards.sinks.tables import MONTH, on_dates_of, write_table
 
 Combine = Callable[[Column, Column], Column]
 
@@ -39,7 +38,7 @@ class KeyedTable:
         schema: The columns, as Spark DDL.
         keys: The columns that identify a row.
         date_key: A date among the keys, never null. Rows are filed by its month, so that a batch
-            reads only the months that it touches.
+            reads only the dates that it touches.
         compact_after: When reading takes this many versions, the next batch writes the whole
             table. Versions before that are never read again and may be dropped.
     """
@@ -65,17 +64,16 @@ class KeyedTable:
         """The names of the batches in the table, in the order in which they came."""
         return [commit.batch for commit in self._commits()]
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self._live_commits())
-
-    def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the months that occur in `rows`, which should be cached."""
+    def read(self, dates_of: DataFrame | None = None) -> DataFrame:
+        """The current rows. With `dates_of`, only dates that occur there need to be read."""
         commits = self._live_commits()
-        if not commits or self._date_key is None:
-            return self._current(commits)
-        months = rows.select(month_start(self._date_key)).distinct().collect()
-        return self._current(commits, F.col("month").isin([month for (month,) in months]))
+        if not commits:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+            return self._spark.range(1).select(*nulls).limit(0)
+        changes = self._changes(commits)
+        if dates_of is not None and self._date_key:
+            changes = on_dates_of(changes, dates_of, self._date_key)
+        return self._latest(changes) if len(commits) > 1 else changes.select(*self._fields.names)
 
     def replace(self, batch: str | int, rows: DataFrame) -> bool:
         """Make `rows`, one per key, the whole table. False if the batch came before."""
@@ -99,12 +97,11 @@ class KeyedTable:
         applied = self.applied_batches()
         if not applied or str(batch) in applied:
             return self.upsert(batch, rows)
-        with cached(rows):
-            stored = self.read_months_of(rows).select(*self._keys, F.struct(*combine).alias("was"))
-            merged = rows.join(stored, self._keys, "left").withColumns(
-                {name: fold(F.col(f"was.{name}"), F.col(name)) for name, fold in combine.items()}
-            )
-            return self.upsert(batch, merged)
+        stored = self.read(dates_of=rows).select(*self._keys, F.struct(*combine).alias("was"))
+        merged = rows.join(stored, self._keys, "left").withColumns(
+            {name: fold(F.col(f"was.{name}"), F.col(name)) for name, fold in combine.items()}
+        )
+        return self.upsert(batch, merged)
 
     def _commits(self) -> list[_Commit]:
         names = (name.split(".", 2) for name in child_names(self._spark, f"{self._path}/applied"))
@@ -116,20 +113,11 @@ class KeyedTable:
         return [commit for commit in commits if commit.version >= start]
 
     def _changes(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = "version bigint, month date" if self._date_key else "version bigint"
+        folders = f"version bigint, {MONTH} date" if self._date_key else "version bigint"
         reader = self._spark.read.schema(f"{self._schema}, {folders}")
         paths = [f"{self._path}/rows/version={commit.version}" for commit in commits]
         return reader.option("basePath", f"{self._path}/rows").parquet(*paths)
 
-    def _current(self, commits: Sequence[_Commit], wanted: Column | None = None) -> DataFrame:
-        if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self._spark.range(1).select(*nulls).limit(0)
-        changes = self._changes(commits)
-        if wanted is not None:
-            changes = changes.where(wanted)
-        return self._latest(changes) if len(commits) > 1 else changes.select(*self._fields.names)
-
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._fields.names if name not in self._keys]
         latest = [F.expr(f"max_by({name}, version) AS {name}") for name in values]
@@ -140,7 +128,7 @@ class KeyedTable:
         if str(batch) in (commit.batch for commit in commits):
             return False
         version = commits[-1].version + 1 if commits else 0
-        folders = {"month": month_start(self._date_key)} if self._date_key else {}
+        folders = {MONTH: month_start(self._date_key)} if self._date_key else {}
         filed = rows.to(self._fields).withColumns(folders)
         write_table(filed, self._path, f"rows/version={version}", *folders)
         extent = "all" if complete else "changes"

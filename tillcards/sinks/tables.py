@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The partition column of tables that are filed by the month of a date.
+MONTH = "month"
+
 
 def write_table(rows: DataFrame, output: str, name: str, *partition_by: str) -> None:
     """Make `rows` the whole Parquet table `name`."""
@@ -42,6 +45,22 @@ def date_partition(name: str, report_date: date) -> str:
     return f"{name}/report_date={report_date.isoformat()}"
 
 
+def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose date in `column`, or lack of one, also occurs in a batch.
+
+    The batch's distinct dates, which the calendar bounds, become literals. The folders of other
+    months are then not opened, and the files' statistics skip most other days.
+    """
+    texts = batch.select(column).distinct().selectExpr(f"CAST({column} AS string)")
+    found = [day for (day,) in texts.collect()]
+    days = [f"DATE '{day}'" for day in found if day] or ["CAST(NULL AS date)"]
+    wanted = {column: days, MONTH: [f"trunc({day}, 'month')" for day in days]}
+    for name in wanted.keys() & stored.columns:
+        undated = f" OR {name} IS NULL" if None in found else ""
+        stored = stored.where(f"{name} IN ({', '.join(wanted[name])}){undated}")
+    return stored
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns)

@@ -1,4 +1,4 @@
-"""Reads warehouse tables over JDBC, the large ones through several connections at once."""
+"""Reads warehouse tables over JDBC, each through several connections at once."""
 
 from __future__ import annotations
 
@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.sources.schemas import SCHEMAS
 
-# The second of the day at which a row was loaded. It is never null, and it spreads the rows of
-# any date range or busy store evenly, which a split by date or store code would not.
-LOAD_SECOND = (
-    "CAST(EXTRACT(HOUR FROM loaded_at) * 3600 + EXTRACT(MINUTE FROM loaded_at) * 60"
-    " + FLOOR(EXTRACT(SECOND FROM loaded_at)) AS INTEGER)"
-)
+# A table is split on the first of these columns that it has. Each expression gives an integer that
+# is neither null nor negative, and `{fn ...}` is JDBC's portable spelling of a function. The second
+# of the day spreads any date range or busy store evenly, which a date or store code would not.
+SPREADING_NUMBERS = {
+    "loaded_at": (
+        "CAST({fn HOUR(loaded_at)} * 3600 + {fn MINUTE(loaded_at)} * 60 + {fn SECOND(loaded_at)}"
+        " AS INTEGER)"
+    ),
+    "src_order": "ABS(src_order)",
+    "store": "CASE WHEN store BETWEEN 0 AND 2000000000 THEN CAST(store AS INTEGER) ELSE 0 END",
+}
 
 
 @dataclass(frozen=True)
@@ -25,7 +30,7 @@ class JdbcSource:
         url: The JDBC address.
         properties: Options of Spark's JDBC reader, such as `user` and `password`.
         schema: The database schema that holds the tables, if it is not the default one.
-        connections: How many tasks share the reading of each of the two sales tables.
+        connections: How many tasks share the reading of each table.
     """
 
     url: str = field(repr=False)
@@ -38,12 +43,12 @@ class JdbcSource:
         return spark.read.jdbc(
             self.url,
             f"{self.schema}.{table}" if self.schema else table,
-            predicates=self.slices(table),
+            predicates=self._slices(table) if self.connections > 1 else None,
             properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties},
         )
 
-    def slices(self, table: str) -> list[str] | None:
-        """SQL conditions that give each row to exactly one task, or None for a single task."""
-        if "loaded_at" not in SCHEMAS[table] or self.connections < 2:
-            return None
-        return [f"MOD({LOAD_SECOND}, {self.connections}) = {n}" for n in range(self.connections)]
+    def _slices(self, table: str) -> list[str]:
+        """SQL conditions that give each row to exactly one task."""
+        number = next(sql for column, sql in SPREADING_NUMBERS.items() if column in SCHEMAS[table])
+        remainder = f"{{fn MOD({number}, {self.connections})}}"
+        return [f"{remainder} = {task}" for task in range(self.connections)]

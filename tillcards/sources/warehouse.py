@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcards.functions.dates import parse_date
+from tillcards.functions import any_of
+from tillcards.functions.dates import date_spellings, parse_date
 from tillcards.periods import Span
 from tillcards.sources.jdbc import JdbcSource
 from tillcards.sources.schemas import DATE_COLUMNS, SCHEMAS, require_columns, schema_ddl
@@ -18,6 +17,7 @@ from tillcards.sources.schemas import DATE_COLUMNS, SCHEMAS, require_columns, sc
 Source = str | JdbcSource | Mapping[str, DataFrame]
 
 CATALOG_PREFIX = "catalog:"
+MAX_LISTED_DAYS = 62
 
 
 class Warehouse:
@@ -46,16 +46,13 @@ class Warehouse:
     def dated(self, name: str, *spans: Span) -> DataFrame:
         """The rows with a valid date in any of the spans, filtered at the source."""
         column = DATE_COLUMNS[name]
-        rows, day = self.table(name), F.col(column)
-        if SCHEMAS[name][column] == "string":
-            rows = rows.where(_any_of(_text_may_lie_in(day, span) for span in spans))
-            day = parse_date(day)
-        return rows.where(_any_of(span.holds(day) for span in spans))
+        lies_in = _text_in if SCHEMAS[name][column] == "string" else Span.holds
+        return self.table(name).where(any_of(lies_in(span, column) for span in spans))
 
     def month_prefixed(self, name: str, *months: date) -> DataFrame:
         """The rows whose date text starts with one of the months as 'yyyy-MM', valid or not."""
         text = F.col(DATE_COLUMNS[name])
-        return self.table(name).where(_any_of(text.startswith(f"{day:%Y-%m}") for day in months))
+        return self.table(name).where(any_of(text.startswith(f"{day:%Y-%m}") for day in months))
 
     def _open(self, name: str) -> DataFrame:
         spark, source = self._spark, self._source
@@ -95,21 +92,15 @@ def conform(name: str, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
-def _text_may_lie_in(text: Column, span: Span) -> Column:
-    """A loose test of date text against a span.
+def _text_in(span: Span, column: str) -> Column:
+    """Whether date text lies in a span, in a form that reaches Parquet and JDBC.
 
-    Unlike a test of the parsed date it reaches Parquet and JDBC, so other months are not read.
+    A test of the parsed date would not. A short span becomes the list of all spellings of its
+    dates. A longer one becomes a range of texts, which is followed by the exact test.
     """
-    if span.start and span.end:
-        prefixes = {
-            f"{day.year}-{month}-" for day in span.months() for month in (day.month, f"{day:%m}")
-        }
-        return _any_of(text.startswith(prefix) for prefix in sorted(prefixes))
-    if span.start:
-        return text >= str(span.start.year)
-    # The full stop sorts just after the hyphen that follows the year.
-    return text < f"{span.end.year}." if span.end else text.isNotNull()
-
-
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    if span.start and span.end and 0 <= (span.end - span.start).days < MAX_LISTED_DAYS:
+        texts = ", ".join(f"'{text}'" for day in span.days() for text in date_spellings(day))
+        return F.expr(f"{column} IN ({texts})")
+    first, last = span.start or date.min, span.end or date.max
+    near = F.col(column).between(f"{first.year:04}-{first.month:02}", f"{last.year:04}-99")
+    return near & span.holds(parse_date(column))

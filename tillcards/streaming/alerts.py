@@ -11,8 +11,9 @@ from tillcards.functions.dates import time_slot
 from tillcards.operators.ordering import with_running_sums
 from tillcards.operators.sales import STORE_DAY, clean_sales
 from tillcards.plans.inputs import Inputs
-from tillcards.session import cached, materialize, output_folder
+from tillcards.session import cached, output_folder
 from tillcards.sinks.keyed_table import KeyedTable
+from tillcards.sinks.tables import on_dates_of, replace_table
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
 from tillcards.streaming.totals import SESSION_COLUMNS
@@ -64,8 +65,8 @@ class TargetAlerts(StreamJob):
         reached_at = F.when(running >= F.col("target"), F.col("loaded_at"))
         return (
             with_running_sums(loads, STORE_DAY, ["loaded_at"], {"in_batch": "loaded"})
-            .join(self.targets, STORE_DAY)
-            .join(self.standings.read_months_of(batch), STORE_DAY, "left")
+            .join(on_dates_of(self.targets, batch, "billdate"), STORE_DAY)
+            .join(self.standings.read(dates_of=batch), STORE_DAY, "left")
             .where("alerted IS NOT TRUE")
             .groupBy(*STORE_DAY, "target")
             .agg(
@@ -77,8 +78,9 @@ class TargetAlerts(StreamJob):
 
 
 def stream_target_alerts(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """One alert for each store-day whose running sales reach the target; refunds undo none."""
-    targets = materialize(Inputs(spark, source).day_targets())
-    return TargetAlerts(spark, output_folder(spark, output), targets).replay(source)
+    output = output_folder(spark, output)
+    targets = replace_table(Inputs(spark, source).day_targets(), output, "alert_targets")
+    return TargetAlerts(spark, output, targets).run(source, inbox)

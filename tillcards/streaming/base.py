@@ -71,11 +71,15 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, source: Source, deliveries: int = 3) -> DataFrame:
-        """Build the table from the warehouse's history, and return it.
+    def catch_up(self, inbox: str) -> None:
+        """Process the files that have landed in an inbox since the last time, and stop."""
+        self.start(self.file_streams(inbox)).awaitTermination()
 
-        The history lands in the job's inbox in several deliveries, in the order in which it first
-        arrived. The query stops after each and resumes from its saved progress for the next.
+    def replay(self, source: Source, deliveries: int = 3) -> None:
+        """Build the table from the warehouse's history.
+
+        The history lands in the job's own inbox in several deliveries, in the order in which it
+        first arrived. The query stops after each and resumes from its saved progress for the next.
         """
         inbox = f"{require_empty(self.spark, self.folder)}/inbox"
         warehouse = Warehouse(self.spark, source)
@@ -84,12 +88,19 @@ class StreamJob(ABC):
             for table, rows in history.items():
                 files = rows.where(delivered).select(*self.inputs[table])
                 files.write.parquet(f"{inbox}/{table}", mode="append")
-            self.start(self.file_streams(inbox)).awaitTermination()
+            self.catch_up(inbox)
+
+    def run(self, source: Source, inbox: str | None = None) -> DataFrame:
+        """Catch up with an inbox or, without one, replay the warehouse. Return the table."""
+        if inbox:
+            self.catch_up(inbox)
+        else:
+            self.replay(source)
         return self.result()
 
 
 class AggregatingJob(StreamJob):
-    """A job whose `transform` is a streaming aggregation. Changed rows are upserted into `table`."""
+    """A job whose `transform` is a streaming aggregation, with changed rows kept in `table`."""
 
     output_mode = "update"
     table: KeyedTable

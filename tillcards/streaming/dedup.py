@@ -7,8 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcards.functions.dates import month_start
 from tillcards.session import output_folder
 from tillcards.sinks.filesystem import exists
+from tillcards.sinks.tables import MONTH, on_dates_of
 from tillcards.sources.schemas import SCHEMAS, schema_ddl
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
@@ -18,7 +20,7 @@ SESSION = tuple(name for name in SCHEMAS["sales_details"] if name != "loaded_at"
 
 
 class SalesDedup(StreamJob):
-    """A plain Parquet table, partitioned by `billdate`, that holds each till session once.
+    """A plain Parquet table, filed by the month of `billdate`, that holds each till session once.
 
     A copy may come months after its original, so a state store would have to keep every row ever
     seen. The table itself is the memory instead: a batch is checked against the days that it
@@ -32,27 +34,35 @@ class SalesDedup(StreamJob):
         return streams["sales_details"].select(*SESSION)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        started = exists(self.spark, self._path)
-        fresh = batch.subtract(self._seen_before(batch)) if started else batch.distinct()
-        fresh.hint("rebalance", "billdate").write.parquet(self._path, "append", "billdate")
+        rows = batch.withColumn("seen", F.lit(False))
+        if exists(self.spark, self._path):
+            rows = rows.union(self._likely_originals(batch).withColumn("seen", F.lit(True)))
+        fresh = rows.groupBy(*SESSION).agg(F.bool_or("seen").alias("seen")).where("NOT seen")
+        filed = fresh.select(*SESSION, month_start("billdate").alias(MONTH))
+        filed.write.parquet(self._path, mode="append", partitionBy=MONTH)
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(schema_ddl("sales_details", SESSION)).parquet(self._path)
-        return stored.select(*SESSION)
+        return self._stored().select(*SESSION)
 
     @property
     def _path(self) -> str:
         return f"{self.folder}/sessions"
 
-    def _seen_before(self, batch: DataFrame) -> DataFrame:
+    def _stored(self) -> DataFrame:
+        schema = f"{schema_ddl('sales_details', SESSION)}, {MONTH} date"
+        if not exists(self.spark, self._path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self._path)
+
+    def _likely_originals(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose hash occurs in the batch: the few that need an exact comparison."""
-        dates = [day for (day,) in batch.select("billdate").distinct().collect()]
-        touched = F.col("billdate").isin(dates) | (F.isnull("billdate") & F.lit(None in dates))
         digest = F.xxhash64(*SESSION).alias("digest")
-        stored = self.result().where(touched).select("*", digest)
-        return stored.join(batch.select(digest), "digest", "left_semi").drop("digest")
+        stored = on_dates_of(self._stored(), batch, "billdate").select(*SESSION, digest)
+        return stored.join(batch.select(digest).distinct(), "digest", "left_semi").drop("digest")
 
 
-def stream_sales_dedup(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def stream_sales_dedup(
+    spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """A table that holds each till session once, however often and however late it was sent."""
-    return SalesDedup(spark, output_folder(spark, output)).replay(source)
+    return SalesDedup(spark, output_folder(spark, output)).run(source, inbox)

@@ -35,7 +35,11 @@ class RecipientDirectory(AggregatingJob):
 
 
 def stream_recipient_directory(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """The recipient directory, kept current as store and employee entries arrive in any order."""
-    return RecipientDirectory(spark, output_folder(spark, output), settings).replay(source)
+    return RecipientDirectory(spark, output_folder(spark, output), settings).run(source, inbox)

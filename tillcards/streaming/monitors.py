@@ -129,10 +129,10 @@ class StoreSilences(StreamJob):
 
 
 def stream_feed_arrivals(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """For each store-day, whether both the sales and the product feed have arrived, and when."""
-    return FeedArrivals(spark, output_folder(spark, output)).replay(source)
+    return FeedArrivals(spark, output_folder(spark, output)).run(source, inbox)
 
 
 def stream_store_silences(
@@ -140,6 +140,7 @@ def stream_store_silences(
     source: Source,
     settings: Settings = DEFAULTS,
     output: str | None = None,
+    inbox: str | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
     """Gaps of more than 48 hours in a store's uploads, so that a missing card is noticed.
@@ -147,4 +148,4 @@ def stream_store_silences(
     The watch lasts until `end`, by default the close of the report's month.
     """
     end = end or datetime.combine(settings.periods.next_month.start, time())
-    return StoreSilences(spark, output_folder(spark, output), end).replay(source)
+    return StoreSilences(spark, output_folder(spark, output), end).run(source, inbox)

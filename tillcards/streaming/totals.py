@@ -71,15 +71,19 @@ class EmployeePeriods(AggregatingJob):
 
 
 def stream_store_day_achievement(
-    spark: SparkSession, source: Source, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Each store's daily sales and achievement, kept current as till sessions arrive."""
     targets = Inputs(spark, source).day_targets()
-    return StoreDayAchievement(spark, output_folder(spark, output), targets).replay(source)
+    return StoreDayAchievement(spark, output_folder(spark, output), targets).run(source, inbox)
 
 
 def stream_employee_periods(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    inbox: str | None = None,
 ) -> DataFrame:
     """Each employee's three period totals, kept current without rereading two months of sales."""
-    return EmployeePeriods(spark, output_folder(spark, output), settings).replay(source)
+    return EmployeePeriods(spark, output_folder(spark, output), settings).run(source, inbox)
