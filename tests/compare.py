@@ -1,4 +1,4 @@
-"""Compares Spark results with DuckDB's."""
+"""Compares Spark results with expected rows and with DuckDB's."""
 
 from __future__ import annotations
 
@@ -27,6 +27,12 @@ def defined_rows(folder: str, name: str, query: str = "SELECT * FROM result") ->
     return connect(folder).sql(f"WITH result AS ({sql_definition(name)}) {query}").fetchall()
 
 
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, or some of its columns, as sorted tuples with nulls first."""
+    found = map(tuple, result.select(*columns or "*").collect())
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Check for the same rows in any order. Doubles may differ by the order of their summing."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

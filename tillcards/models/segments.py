@@ -31,8 +31,9 @@ def with_segments(rows: DataFrame, key: str, features: Sequence[str], count: int
         for name, (mean, spread) in zip(features, moments)
     ]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-    # With one seeding step per segment, a few far outliers cannot use up all the steps.
-    kmeans = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-4)
+    # With one seeding step per segment, a few far outliers cannot use up all the steps. Only the
+    # row solver copes with fewer different rows than segments.
+    kmeans = KMeans(k=count, initSteps=count, maxIter=200, tol=1e-4, solver="row")
     examples = in_fixed_layout(points, key, row_count)
     model = min((kmeans.setSeed(seed).fit(examples) for seed in range(RESTARTS)), key=_badness)
     centres = [tuple(centre) for centre in model.clusterCenters()]

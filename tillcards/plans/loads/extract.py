@@ -11,9 +11,10 @@ from tillcards.functions.dates import parse_date, year_month
 from tillcards.periods import ReportPeriods, Span
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
+from tillcards.sinks.filesystem import same_place
 from tillcards.sinks.tables import replace_table
 from tillcards.sources.schemas import DATE_COLUMNS
-from tillcards.sources.warehouse import Source, Warehouse
+from tillcards.sources.warehouse import Source, Warehouse, is_folder
 
 EXTRACT = "extract"
 
@@ -27,7 +28,7 @@ def warehouse_extract(
     all see the same rows, and put no further load on the warehouse.
     """
     folder = f"{output_folder(spark, output)}/{EXTRACT}"
-    if isinstance(source, str) and source.rstrip("/") == folder:
+    if is_folder(source) and same_place(spark, source, folder):
         raise ValueError(f"{folder} cannot be both the source and the destination of an extract")
     counts = []
     for table, rows in _needed_rows(Warehouse(spark, source), settings.periods).items():

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A daily run generates more classes than the default of 100, and uses many of them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark drop a checkpoint's files once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site per column expression triples the time to build a wide plan.

@@ -37,7 +37,8 @@ class Settings:
 
     def __post_init__(self) -> None:
         codes = self.tracked_products
-        if not codes or len(set(codes)) < len(codes) or min(codes) < 0:
+        usable = {code for code in codes if isinstance(code, int) and code >= 0}
+        if not codes or len(usable) < len(codes):
             raise ValueError(f"tracked_products needs distinct codes of 0 or more, got {codes}")
 
     @classmethod

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are spellings of one location."""
+    return urlsplit(qualified(spark, path)) == urlsplit(qualified(spark, other))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -67,6 +67,11 @@ class Warehouse:
         return spark.read.schema(schema_ddl(name)).parquet(path)
 
 
+def is_folder(source: Source) -> bool:
+    """Whether a source is a folder of Parquet tables."""
+    return isinstance(source, str) and not source.startswith(CATALOG_PREFIX)
+
+
 def normalize_name(name: str) -> str:
     """A column name in lower case, with underscores for spaces: 'OTC ext' gives 'otc_ext'."""
     return name.strip().lower().replace(" ", "_")
