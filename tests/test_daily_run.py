@@ -20,6 +20,7 @@ from tillcards.settings import Settings
 from tillcards.sinks.cards import published_cards
 from tillcards.sinks.dispatch import dispatch, send_log
 from tillcards.sinks.outbox import read_outbox
+from tillcards.sinks.senders import API_KEY_VARIABLE, gateway_sender
 from tillcards.sources.schemas import MissingColumnError
 
 DAY_BEFORE, REPORT_DATE, RUN_DATE = (date(2024, 3, day) for day in (14, 15, 16))
@@ -116,6 +117,18 @@ def test_a_dispatch_retries_only_failures_and_under_the_same_id(spark, chain, ou
     assert first == retry and first.split()[1] != other.split()[1]
 
 
+def test_the_gateway_sender_adds_the_key_and_refuses_plain_http(monkeypatch):
+    # The key is made up for the test, and nothing is posted.
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up")
+    with patch("urllib.request.urlopen") as urlopen:
+        gateway_sender("https://gateway.example.com")('{"destination": "2025550101"}', "id-1")
+    (message,) = urlopen.call_args.args
+    assert json.loads(message.data) == {"destination": "2025550101", "apiKey": "made-up"}
+    assert (message.get_method(), message.get_header("Idempotency-key")) == ("POST", "id-1")
+    with pytest.raises(ValueError, match="https"):
+        gateway_sender("http://gateway.example.com")
+
+
 def test_a_morning_on_the_command_line(spark, chain, output, tmp_path, capsys):
     settings, kept = tmp_path / "settings.toml", Path(output, "notes.txt")
     settings.write_text('card_base_url = "https://example.org/cards"')

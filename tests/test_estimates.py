@@ -208,7 +208,7 @@ def test_suggestions_beat_the_best_sellers_and_do_not_peek(spark, chain):
         assert len(set(codes) & (catalogue - sold)) == 10
         assert hits == [code in after[store] for code in codes]
         popular_hits += len(after[store] & set([code for code in popular if code not in sold][:10]))
-    assert not offers and sum(row[-1] for row in suggestions) >= 1.1 * popular_hits
+    assert not offers and sum(row[-1] for row in suggestions) >= 1.25 * popular_hits
 
     earlier = known_by(spark, chain, "offer_otc_sale", date(2024, 2, 29))
     unsold = [(*row[:-1], False) for row in suggestions]

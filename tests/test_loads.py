@@ -70,10 +70,10 @@ def test_an_extract_replaces_the_last_and_can_feed_a_report(spark, awkward, ware
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, output):
     sales_quarantine(spark, awkward, output)
-    clean = spark.read.parquet(f"{output}/clean_sales")
-    quarantined = spark.read.parquet(f"{output}/quarantined_sales").drop("reasons")
+    clean = spark.read.parquet(f"{output}/checked_sales/outcome=clean")
+    quarantined = spark.read.parquet(f"{output}/checked_sales/outcome=quarantined")
     original = Warehouse(spark, awkward).table("sales_details")
-    assert_same_rows(clean.union(quarantined).collect(), original.collect())
+    assert_same_rows(clean.union(quarantined).drop("reasons").collect(), original.collect())
 
 
 def test_store_day_totals_resume_and_wait_for_a_month_to_end(spark, warehouse, output):

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows
 from tillcards.operators.links import connected_groups, linked_counts
 from tillcards.operators.neighbours import nearest_neighbours
-from tillcards.operators.ordering import range_blocks, with_overall_running_sum, with_rank
+from tillcards.operators.ordering import (
+    largest_group_size,
+    range_blocks,
+    with_overall_running_sum,
+    with_rank,
+)
 from tillcards.operators.picking import top_per_key
 from tillcards.operators.versions import versions
 from tillcards.session import materialize
@@ -78,6 +83,13 @@ def test_nearest_neighbours_are_exact_with_copies_clusters_and_outliers(table, s
     assert_same_rows(nearest_neighbours(given, dimensions=3, count=4).collect(), expected)
 
 
+def test_a_hot_key_stands_out_among_many_small_ones(spark):
+    keys = spark.range(300_000).selectExpr("id AS even", "greatest(id, 99999) AS skewed")
+    assert largest_group_size(keys, ["skewed"]) == pytest.approx(100_000, abs=100)
+    assert largest_group_size(keys, ["even"]) < 100
+    assert largest_group_size(keys.where("false"), ["even"]) == 0
+
+
 def test_a_hot_key_is_cut_into_several_blocks(table):
     entries = table([("hot", order) for order in range(800)], "code string, src_order bigint")
     sizes = rows(range_blocks(entries, ["code", "src_order"]).groupBy("block").count(), "count")

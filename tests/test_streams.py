@@ -70,7 +70,11 @@ def test_late_rows_count_in_the_period_of_their_date(spark, output, feed, tmp_pa
     assert rows(job.result(), "amount", "amount_mtd", "amount_lmtd") == [(31, 36, 7)]
 
 
-def test_an_alert_is_raised_once_and_refunds_do_not_undo_it(spark, output, feed, targets):
+@pytest.mark.parametrize("window_limit", [TargetAlerts.window_limit, 0], ids=["plain", "in blocks"])
+def test_an_alert_is_raised_once_and_stays(spark, output, feed, targets, window_limit):
+    job = TargetAlerts(spark, output, targets)
+    job.window_limit = window_limit
+
     def load(store, time, amount):
         return sale(store=store, amount=amount, loaded=f"2024-03-15 {time}")
 
@@ -83,7 +87,7 @@ def test_an_alert_is_raised_once_and_refunds_do_not_undo_it(spark, output, feed,
         *[load(1, "11:00", 500), load(2, "11:00", 30), load(2, "15:00", 10), load(2, "15:01", 5)],
         load(4, "11:00", 500),
     )
-    assert rows(feed(TargetAlerts(spark, output, targets), first, second)) == [
+    assert rows(feed(job, first, second)) == [
         (DAY, 1, 100, datetime(2024, 3, 15, 9), 120),
         (DAY, 2, 100, datetime(2024, 3, 15, 15), 100),
     ]

@@ -20,6 +20,7 @@ from tillcards.settings import Settings
 from tillcards.sinks.card_files import export_card_files
 from tillcards.sinks.cards import fetch_card, published_cards
 from tillcards.sinks.dispatch import dispatch, send_log
+from tillcards.sinks.senders import API_KEY_VARIABLE, gateway_sender
 from tillcards.sources.jdbc import JdbcSource
 from tillcards.sources.warehouse import Source
 
@@ -50,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     send = commands.add_parser("send", help="hand the queued messages to a sender")
     send.add_argument("--output", required=True, help="the folder of the daily run")
     send.add_argument("--report-date", required=True, type=date.fromisoformat)
-    send.add_argument("--sender", required=True, help="a function, as package.module:name")
+    through = send.add_mutually_exclusive_group(required=True)
+    through.add_argument("--gateway", help=f"an address to post to, with ${API_KEY_VARIABLE}")
+    through.add_argument("--sender", help="a function of your own, as package.module:name")
     send.add_argument("--tasks", type=int, help="how many parts to send in")
     send.set_defaults(command=_send)
 
@@ -95,7 +98,9 @@ def _daily(options: argparse.Namespace) -> None:
 
 
 def _send(options: argparse.Namespace) -> None:
-    spark, sender = build_session(), pkgutil.resolve_name(options.sender)
+    own = options.sender
+    sender = pkgutil.resolve_name(own) if own else gateway_sender(options.gateway)
+    spark = build_session()
     dispatch(spark, options.output, options.report_date, sender, options.tasks)
     _show_statuses(send_log(spark, options.output, options.report_date))
 

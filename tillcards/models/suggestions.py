@@ -57,7 +57,8 @@ def _clustered_stores(sold: DataFrame) -> DataFrame:
     clusters = min(MAX_CLUSTERS, store_count // STORES_PER_CLUSTER)
     if clusters < 2:
         return profiles.select("store", F.lit(0).alias("cluster"), "range_size")
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", maxIter=10, seed=1)
+    # The default seeding favours unusual stores, each of which would stay a cluster of one.
+    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=10, seed=1)
     model = kmeans.fit(in_fixed_layout(profiles, "store", store_count))
     return model.transform(profiles).selectExpr("store", "prediction AS cluster", "range_size")
 

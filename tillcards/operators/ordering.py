@@ -19,6 +19,17 @@ from tillcards.functions.numbers import sums
 from tillcards.session import materialize
 
 BLOCKS_PER_DOUBLING = 32
+COUNTING_BUCKETS = 4096
+
+
+def largest_group_size(rows: DataFrame, keys: Sequence[str]) -> float:
+    """About how many rows the largest group has, without counting every group.
+
+    Groups are hashed into a fixed number of buckets. A large one lifts its bucket above the mean.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(COUNTING_BUCKETS))).count()
+    (excess,) = buckets.agg(F.max("count") - F.sum("count") / COUNTING_BUCKETS).first()
+    return excess or 0
 
 
 def range_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

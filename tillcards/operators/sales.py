@@ -33,17 +33,18 @@ def placed_rows(rows: DataFrame) -> DataFrame:
 
 
 def clean_sales(sales_details: DataFrame, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:
-    """Till sessions as the reports count them: `billdate, store, empcode, loaded_at`, measures.
+    """Till sessions as the reports count them: with a date, a `store` and whole measures.
 
     Measures are cut to whole numbers row by row, before any sum, so 100.9 and 51.9 add up to
-    151. A row that was sent twice counts twice. `empcode` is null if the login names nobody.
+    151. A row that was sent twice counts twice.
     """
-    return placed_rows(sales_details).select(
-        *STORE_DAY,
-        employee_code("username").alias("empcode"),
-        "loaded_at",
-        *[truncated_or_zero(name).alias(name) for name in measures],
-    )
+    whole = {name: truncated_or_zero(name) for name in measures}
+    return placed_rows(sales_details).withColumns(whole)
+
+
+def with_employee_code(sales: DataFrame) -> DataFrame:
+    """Sales with the `empcode` of their login, which is null if the login names nobody."""
+    return sales.withColumn("empcode", employee_code("username"))
 
 
 def store_days(sales: DataFrame, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:

@@ -40,8 +40,13 @@ WITH cells AS (
            END AS unusable
     FROM cells
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (cell.value IS NULL) AS null_count,
+SELECT table_name, column_name, count(cell.kind) AS row_count,
+       count(cell.kind) - count(cell.value) AS null_count,
        count(cell.value) FILTER (unusable) AS unusable_count
-FROM judged
+FROM information_schema.columns
+LEFT JOIN judged USING (table_name, column_name)
+WHERE table_name IN (
+    'sales_details', 'offer_otc_sale', 'target_till_dec', 'offer_otc_target', 'fofo_targets',
+    'store_master', 'employeedata'
+)
 GROUP BY table_name, column_name

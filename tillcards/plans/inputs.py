@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.operators import masters, targets
 from tillcards.operators.products import clean_products, pivot_quantities, with_quantities
-from tillcards.operators.sales import STORE_MEASURES, clean_sales, store_days
+from tillcards.operators.sales import (
+    STORE_DAY,
+    STORE_MEASURES,
+    clean_sales,
+    store_days,
+    with_employee_code,
+)
 from tillcards.periods import Span
 from tillcards.settings import Settings
 from tillcards.sources.warehouse import Source, Warehouse
@@ -40,8 +46,9 @@ class Inputs:
         return self._warehouse.table(table)
 
     def sales(self, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:
-        """Till sessions with a date and a store, and the given measures in whole numbers."""
-        return clean_sales(self.raw("sales_details"), measures)
+        """Clean till sessions: `billdate, store, empcode, loaded_at` and the given measures."""
+        sales = with_employee_code(clean_sales(self.raw("sales_details"), measures))
+        return sales.selectExpr(*STORE_DAY, "empcode", "loaded_at", *measures)
 
     def store_days(self, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:
         """The given measures per day and store."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.codes import employee_code
 from tillcards.functions.numbers import finite
 from tillcards.session import output_folder
-from tillcards.sinks.tables import replace_table, write_table
+from tillcards.sinks.tables import replace_table
 from tillcards.sources.warehouse import Source, Warehouse
 
 PARTS_OF_AMOUNT = ("gensale", "offersale", "otcsale", "newcustsale")
@@ -30,16 +30,16 @@ def failed_checks() -> Column:
 
 
 def sales_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Split the sales rows into `clean_sales` and `quarantined_sales`, and list the latter.
+    """Split the sales rows into clean and quarantined ones, and list the latter.
 
-    Both tables keep their rows whole and together hold exactly the input. Each quarantined row
-    names every check that it failed.
+    One pass writes every row whole to `<output>/checked_sales`, under either `outcome=clean` or
+    `outcome=quarantined`. A quarantined row names every check that it failed in `reasons`.
     """
-    output = output_folder(spark, output)
-    checked = Warehouse(spark, source).table("sales_details").withColumn("reasons", failed_checks())
-    write_table(checked.where("reasons = ''").drop("reasons"), output, "clean_sales")
-    quarantined = replace_table(checked.where("reasons != ''"), output, "quarantined_sales")
-    return quarantined.select(
+    sales = Warehouse(spark, source).table("sales_details")
+    outcome = F.when(F.col("reasons") == "", "clean").otherwise("quarantined")
+    checked = sales.withColumn("reasons", failed_checks()).withColumn("outcome", outcome)
+    stored = replace_table(checked, output_folder(spark, output), "checked_sales", "outcome")
+    return stored.where("outcome = 'quarantined'").select(
         "billdate",
         F.col("alternatestorecode").alias("store"),
         "username",

@@ -16,9 +16,10 @@ from tillcards.plans.report.delivery import message_outbox
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.cards import manifest, published_cards
-from tillcards.sinks.dispatch import Sender, dispatch, dry_run_sender, send_log
+from tillcards.sinks.dispatch import dispatch, send_log
 from tillcards.sinks.filesystem import require_empty
 from tillcards.sinks.outbox import read_outbox
+from tillcards.sinks.senders import Sender, dry_run_sender
 from tillcards.sources.warehouse import Source, Warehouse
 
 

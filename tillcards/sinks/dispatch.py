@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable, Iterator
 from datetime import date
 
@@ -11,33 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import PHONE_DIGITS
 from tillcards.operators.picking import last_per_key
 from tillcards.sinks.filesystem import exists
 from tillcards.sinks.outbox import read_outbox
+from tillcards.sinks.senders import Sender
 from tillcards.sinks.tables import date_partition
 
-# Called on the executors with a message's JSON payload and its id. It raises if the message was
-# not delivered. It should fetch its own credential, and keep that out of its error texts.
-Sender = Callable[[str, str], None]
-
 SEND_LOG = "send_log"
 ATTEMPT_SCHEMA = "card_key string, phone string, attempt int, error string"
 
 
-def dry_run_sender(fallback_phone: str) -> Sender:
-    """A sender that uses no network and refuses the messages that would reach no recipient."""
-
-    def check(payload: str, message_id: str) -> None:
-        destination = json.loads(payload)["destination"]
-        if destination == fallback_phone:
-            raise ValueError("the recipient has no phone of their own")
-        if not re.fullmatch(f"[0-9]{{{PHONE_DIGITS}}}", destination):
-            raise ValueError(f"the destination does not have {PHONE_DIGITS} digits")
-
-    return check
-
-
 def dispatch(
     spark: SparkSession, output: str, report_date: date, sender: Sender, tasks: int | None = None
 ) -> None:

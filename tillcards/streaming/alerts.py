@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcards.functions.dates import time_slot
-from tillcards.operators.ordering import with_running_sums
+from tillcards.operators.ordering import largest_group_size, range_blocks, with_running_sums
 from tillcards.operators.sales import STORE_DAY, clean_sales
 from tillcards.plans.inputs import Inputs
 from tillcards.session import cached, output_folder
@@ -16,9 +15,6 @@ from tillcards.sinks.keyed_table import KeyedTable
 from tillcards.sinks.tables import on_dates_of, replace_table
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
-from tillcards.streaming.totals import SESSION_COLUMNS
-
-BLOCK_SECONDS = 900
 
 
 class TargetAlerts(StreamJob):
@@ -29,7 +25,9 @@ class TargetAlerts(StreamJob):
     """
 
     name = "target_alerts"
-    inputs = {"sales_details": (*SESSION_COLUMNS, "amount")}
+    inputs = {"sales_details": ("billdate", "alternatestorecode", "loaded_at", "amount")}
+    # A batch with more rows than this for one store-day is summed in blocks, not in plain windows.
+    window_limit = 50_000
 
     def __init__(self, spark: SparkSession, output: str, targets: DataFrame) -> None:
         super().__init__(spark, output)
@@ -41,7 +39,7 @@ class TargetAlerts(StreamJob):
         self.targets = targets.where("target > 0")
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return clean_sales(streams["sales_details"], ["amount"]).drop("empcode")
+        return clean_sales(streams["sales_details"], ["amount"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Alerts are written first. If the job stops in between, the batch is worked out again
@@ -56,15 +54,11 @@ class TargetAlerts(StreamJob):
 
     def _progress(self, batch: DataFrame) -> DataFrame:
         """For each store-day still short of target: its new amount, and when it got there."""
-        loads = (
-            batch.groupBy(*STORE_DAY, "loaded_at")
-            .agg(F.sum("amount").alias("loaded"))
-            .withColumn("block", time_slot("loaded_at", BLOCK_SECONDS))
-        )
         running = F.zeroifnull("amount") + F.col("in_batch")
         reached_at = F.when(running >= F.col("target"), F.col("loaded_at"))
         return (
-            with_running_sums(loads, STORE_DAY, ["loaded_at"], {"in_batch": "loaded"})
+            self._running_amounts(batch)
+            .drop("amount")
             .join(on_dates_of(self.targets, batch, "billdate"), STORE_DAY)
             .join(self.standings.read(dates_of=batch), STORE_DAY, "left")
             .where("alerted IS NOT TRUE")
@@ -76,6 +70,15 @@ class TargetAlerts(StreamJob):
             )
         )
 
+    def _running_amounts(self, batch: DataFrame) -> DataFrame:
+        """Each load with `in_batch`: what the batch has added to its store-day up to that time."""
+        if largest_group_size(batch, STORE_DAY) <= self.window_limit:
+            so_far = Window.partitionBy(*STORE_DAY).orderBy("loaded_at")
+            return batch.withColumn("in_batch", F.sum("amount").over(so_far))
+        loads = batch.groupBy(*STORE_DAY, "loaded_at").agg(F.sum("amount").alias("amount"))
+        blocks = range_blocks(loads, [*STORE_DAY, "loaded_at"])
+        return with_running_sums(blocks, STORE_DAY, ["loaded_at"], {"in_batch": "amount"})
+
 
 def stream_target_alerts(
     spark: SparkSession, source: Source, output: str | None = None, inbox: str | None = None

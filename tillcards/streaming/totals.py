@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.functions.numbers import percent_of_positive
 from tillcards.operators.period_totals import mark_periods, period_columns, period_sums
-from tillcards.operators.sales import STORE_DAY, clean_sales, in_employee_report, store_days
+from tillcards.operators.sales import (
+    STORE_DAY,
+    clean_sales,
+    in_employee_report,
+    store_days,
+    with_employee_code,
+)
 from tillcards.plans.inputs import Inputs
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
@@ -16,8 +22,6 @@ from tillcards.sinks.keyed_table import KeyedTable, add
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import AggregatingJob, StreamJob
 
-SESSION_COLUMNS = ("billdate", "alternatestorecode", "username", "loaded_at")
-
 
 class StoreDayAchievement(StreamJob):
     """Sales per day and store against `targets`, a table of one target per store-day.
@@ -27,7 +31,7 @@ class StoreDayAchievement(StreamJob):
 
     name = "store_day_achievement"
     measures = ("amount", "billnumber")
-    inputs = {"sales_details": (*SESSION_COLUMNS, *measures)}
+    inputs = {"sales_details": ("billdate", "alternatestorecode", *measures)}
 
     def __init__(self, spark: SparkSession, output: str, targets: DataFrame) -> None:
         super().__init__(spark, output)
@@ -36,7 +40,7 @@ class StoreDayAchievement(StreamJob):
         self.targets = targets
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        return clean_sales(streams["sales_details"], self.measures).drop("empcode", "loaded_at")
+        return clean_sales(streams["sales_details"], self.measures)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         totals = store_days(batch, self.measures)
@@ -52,7 +56,7 @@ class EmployeePeriods(AggregatingJob):
 
     name = "employee_periods"
     measures = ("amount", "billnumber", "quantity")
-    inputs = {"sales_details": (*SESSION_COLUMNS, *measures)}
+    inputs = {"sales_details": ("billdate", "alternatestorecode", "username", *measures)}
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings) -> None:
         super().__init__(spark, output)
@@ -64,7 +68,7 @@ class EmployeePeriods(AggregatingJob):
         self.settings = settings
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
-        sales = clean_sales(streams["sales_details"], self.measures)
+        sales = with_employee_code(clean_sales(streams["sales_details"], self.measures))
         reported = sales.where(in_employee_report(self.settings.store_cutoff))
         marked = mark_periods(reported, self.settings.periods)
         return marked.groupBy("empcode").agg(*period_sums(self.measures))
