@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows
+from tillcards.operators.joins import look_up
 from tillcards.operators.links import connected_groups, linked_counts
 from tillcards.operators.neighbours import nearest_neighbours
 from tillcards.operators.ordering import (
@@ -23,13 +24,22 @@ from tillcards.operators.picking import top_per_key
 from tillcards.operators.versions import versions
 from tillcards.session import materialize
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 
 @pytest.fixture
 def table(spark):
-    """Makes a table. Small shuffles are not merged meanwhile, so groups do span several tasks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield lambda values, schema: materialize(spark.createDataFrame(values, schema))
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    """Makes a table in a session that treats small tables as it would treat large ones."""
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return lambda values, schema: materialize(session.createDataFrame(values, schema))
 
 
 @pytest.fixture
@@ -83,6 +93,16 @@ def test_nearest_neighbours_are_exact_with_copies_clusters_and_outliers(table, s
     assert_same_rows(nearest_neighbours(given, dimensions=3, count=4).collect(), expected)
 
 
+def test_a_look_up_splits_a_hot_key_where_a_plain_join_does_not(table, capsys):
+    sessions = table([(n, max(n, 4900)) for n in range(5000)], "id bigint, store bigint")
+    stores = sessions.groupBy("store").count()
+    plain, split = sessions.join(stores, "store"), look_up(sessions, stores, ["store"])
+    assert_same_rows(split.collect(), plain.collect())
+    for joined in (plain, split):
+        joined.explain()
+        assert ("skew=true" in capsys.readouterr().out) == (joined is split)
+
+
 def test_a_hot_key_stands_out_among_many_small_ones(spark):
     keys = spark.range(300_000).selectExpr("id AS even", "greatest(id, 99999) AS skewed")
     assert largest_group_size(keys, ["skewed"]) == pytest.approx(100_000, abs=100)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.operators.joins import look_up
 from tillcards.session import materialize
 
 # A link whose holders fill more bitmap words than this is handled once for all of them.
@@ -24,14 +25,14 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     number of edges, and long chains cost it only logarithmically more steps.
     """
     hubs = holdings.groupBy("link").agg(F.min("node").alias("lower"))
-    spokes = holdings.join(hubs, "link").where("node > lower").select("node", "lower")
+    spokes = look_up(holdings, hubs, ["link"]).where("node > lower").select("node", "lower")
     edges = materialize(spokes.distinct())
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)))
     nodes = holdings.select("node").distinct().join(edges, "node", "left")
     members = nodes.select("node", F.coalesce("lower", "node").alias("group_id"))
     sizes = edges.groupBy(F.col("lower").alias("group_id")).agg(F.count("*").alias("others"))
-    return members.join(sizes, "group_id", "left").selectExpr(
+    return look_up(members, sizes, ["group_id"], "left").selectExpr(
         "node", "group_id", "coalesce(others, 0) + 1 AS group_size"
     )
 
@@ -48,12 +49,12 @@ def linked_counts(holdings: DataFrame, wide_link_words: int = WIDE_LINK_WORDS) -
         F.expr("bit_or(shiftleft(1L, CAST(node & 63 AS int))) AS bits")
     )
     widths = bitmaps.groupBy("link").agg((F.count("*") > wide_link_words).alias("wide"))
-    sized = materialize(holdings.join(widths, "link"))
+    sized = materialize(look_up(holdings, widths, ["link"]))
 
     # A 128-bit digest names each combination, because a node's links cannot be listed in one row.
     digest = [F.expr(f"bit_xor(if(wide, xxhash64({seed}, link), 0))") for seed in (1, 2)]
     nodes = sized.groupBy("node").agg(F.struct(*digest).alias("combination"))
-    wide_links = sized.where("wide").join(nodes, "node").select("combination", "link").distinct()
+    wide_links = look_up(sized.where("wide"), nodes, ["node"]).drop("node").distinct()
     shared = _union(wide_links, bitmaps, "combination").withColumnRenamed("bits", "shared_bits")
     shared_counts = shared.groupBy("combination").agg(
         F.expr("sum(bit_count(shared_bits)) AS common")
@@ -65,11 +66,8 @@ def linked_counts(holdings: DataFrame, wide_link_words: int = WIDE_LINK_WORDS) -
         .groupBy("node")
         .agg(F.expr("sum(bit_count(bits & ~coalesce(shared_bits, 0))) AS own"))
     )
-    return (
-        nodes.join(own_counts, "node", "left")
-        .join(shared_counts, "combination", "left")
-        .selectExpr("node", "coalesce(common, 0) + coalesce(own, 0) - 1 AS linked")
-    )
+    counts = look_up(nodes.join(own_counts, "node", "left"), shared_counts, ["combination"], "left")
+    return counts.selectExpr("node", "coalesce(common, 0) + coalesce(own, 0) - 1 AS linked")
 
 
 def _union(links: DataFrame, bitmaps: DataFrame, owner: str) -> DataFrame:
@@ -84,12 +82,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge down to that end's own lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return edges.join(below, "lower", "left").selectExpr("node", "coalesce(lowest, lower) AS lower")
+    moved = look_up(edges, below, ["lower"], "left")
+    return moved.selectExpr("node", "coalesce(lowest, lower) AS lower")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    tied = edges.join(_lowest_neighbours(edges), "node")
+    tied = look_up(edges, _lowest_neighbours(edges), ["node"])
     return tied.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
 
 

@@ -24,6 +24,7 @@ from tillcards.operators.period_totals import (
 )
 from tillcards.operators.sales import (
     EMPLOYEE_MEASURES,
+    STORE_DAY,
     employee_days,
     in_employee_report,
     measures_of,
@@ -57,7 +58,7 @@ def store_periods(
     # Days that count alike are summed first, so that the large shuffle carries each measure once
     # and not once per period.
     alike = (
-        mark_periods(with_actuals(totals, store_days), periods)
+        mark_periods(totals.join(store_days, STORE_DAY), periods)
         .groupBy("store", *MARKS, "times_counted")
         .agg(*sums([*SUMMED_TARGETS, *actuals]))
     )
@@ -72,7 +73,7 @@ def store_periods(
 def store_period_history(store_days: DataFrame, feeds: TargetFeeds) -> DataFrame:
     """`store_periods` for every date that has sales and a target."""
     actuals = measures_of(store_days)
-    days = with_actuals(target_totals(feeds), store_days)
+    days = target_totals(feeds).join(store_days, STORE_DAY)
     running = with_running_periods(days, ["store"], _as_counted(actuals))
     rows = with_actuals(unified_targets(feeds), running.drop(*SUMMED_TARGETS, "generictarget"))
     return _in_whole_numbers(rows.withColumnRenamed("billdate", "target_date"), actuals)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillcards.functions.dates import parse_date
 from tillcards.functions.numbers import finite, truncated, truncated_or_zero
+from tillcards.operators.joins import look_up
 from tillcards.operators.parsing import with_valid_dates
 from tillcards.operators.picking import last_per_key
 from tillcards.operators.sales import STORE_DAY, measures_of
@@ -94,7 +95,7 @@ def leading_targets(feeds: TargetFeeds) -> DataFrame:
 
 def with_actuals(targets: DataFrame, store_days: DataFrame) -> DataFrame:
     """Target rows beside the sales of their day. A day that lacks either side drops out."""
-    return targets.withColumnRenamed("target_date", "billdate").join(store_days, STORE_DAY)
+    return look_up(targets.withColumnRenamed("target_date", "billdate"), store_days, STORE_DAY)
 
 
 def target_entries(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +129,7 @@ def target_entries(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
 
 
 def target_totals(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
-    """`unified_targets` summed per store-day, with its number of rows in `times_counted`.
+    """`unified_targets` summed per `billdate` and `store`, with its row count in `times_counted`.
 
     Company rows pair with the category rows of their day, so repeats multiply. The totals are
     worked out from each feed's counts and sums, and the pairs are never made. `by` may name
@@ -138,7 +139,8 @@ def target_totals(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
         target_entries(feeds, by)
         .where("times_counted > 0")
         .selectExpr(
-            *TARGET_DAY,
+            "target_date AS billdate",
+            "store",
             *by,
             "times_counted",
             "company_sales * greatest(category_rows, 1) + franchise_sales AS daytargetmultiplier",
@@ -152,7 +154,7 @@ def target_totals(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
 def counted_store_days(totals: DataFrame, store_days: DataFrame) -> DataFrame:
     """`target_totals` beside the day's sales, which count once per target row."""
     counted = {name: F.expr(f"{name} * times_counted") for name in measures_of(store_days)}
-    return with_actuals(totals, store_days).withColumns(counted)
+    return totals.join(store_days, STORE_DAY).withColumns(counted)
 
 
 def largest_targets(*feeds: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.codes import is_dialable
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
 from tillcards.operators.cards import one_card_per_key
+from tillcards.operators.joins import look_up
 from tillcards.plans.inputs import Inputs
 from tillcards.plans.report.cards import due_cards
 from tillcards.plans.report.delivery import recipient_directory
@@ -35,8 +36,7 @@ def undelivered_cards(
         .when(F.col("phone") == settings.fallback_phone, "fallback_phone")
     )
     return (
-        due.join(published, "card_key")
-        .join(directory, "card_key", "left")
+        look_up(due, published.join(directory, "card_key", "left"), ["card_key"])
         .select("kind", "store", "card_key", reason.alias("reason"), "phone")
         .where("reason IS NOT NULL")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.functions.dates import month_start, week_start
+from tillcards.operators.joins import look_up
 from tillcards.operators.ordering import with_overall_running_sum
 from tillcards.operators.picking import top_per_key
 from tillcards.operators.products import coded_products
@@ -108,6 +109,6 @@ def product_name_history(spark: SparkSession, source: Source) -> DataFrame:
     )
     main_name = F.min_by("productname", F.struct(-F.col("row_count"), "productname"))
     codes = names.groupBy("productcode").agg(F.count("*").alias("names"), main_name.alias("main"))
-    return names.join(codes.where("names > 1"), "productcode").selectExpr(
+    return look_up(names, codes.where("names > 1"), ["productcode"]).selectExpr(
         *names.columns, "productname = main AS is_main"
     )

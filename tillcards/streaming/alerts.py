@@ -54,14 +54,16 @@ class TargetAlerts(StreamJob):
 
     def _progress(self, batch: DataFrame) -> DataFrame:
         """For each store-day still short of target: its new amount, and when it got there."""
-        running = F.zeroifnull("amount") + F.col("in_batch")
-        reached_at = F.when(running >= F.col("target"), F.col("loaded_at"))
-        return (
-            self._running_amounts(batch)
-            .drop("amount")
-            .join(on_dates_of(self.targets, batch, "billdate"), STORE_DAY)
+        open_days = (
+            on_dates_of(self.targets, batch, "billdate")
             .join(self.standings.read(dates_of=batch), STORE_DAY, "left")
             .where("alerted IS NOT TRUE")
+            .selectExpr(*STORE_DAY, "target", "coalesce(amount, 0) AS before_batch")
+        )
+        running = F.col("before_batch") + F.col("in_batch")
+        reached_at = F.when(running >= F.col("target"), F.col("loaded_at"))
+        return (
+            self._running_amounts(batch, open_days)
             .groupBy(*STORE_DAY, "target")
             .agg(
                 F.max_by(running, "loaded_at").alias("amount"),
@@ -70,14 +72,15 @@ class TargetAlerts(StreamJob):
             )
         )
 
-    def _running_amounts(self, batch: DataFrame) -> DataFrame:
-        """Each load with `in_batch`: what the batch has added to its store-day up to that time."""
+    def _running_amounts(self, batch: DataFrame, days: DataFrame) -> DataFrame:
+        """The loads of some store-days, with what the batch has added by then in `in_batch`."""
         if largest_group_size(batch, STORE_DAY) <= self.window_limit:
             so_far = Window.partitionBy(*STORE_DAY).orderBy("loaded_at")
-            return batch.withColumn("in_batch", F.sum("amount").over(so_far))
+            return batch.withColumn("in_batch", F.sum("amount").over(so_far)).join(days, STORE_DAY)
         loads = batch.groupBy(*STORE_DAY, "loaded_at").agg(F.sum("amount").alias("amount"))
-        blocks = range_blocks(loads, [*STORE_DAY, "loaded_at"])
-        return with_running_sums(blocks, STORE_DAY, ["loaded_at"], {"in_batch": "amount"})
+        blocks, block = range_blocks(loads, [*STORE_DAY, "loaded_at"]), [*STORE_DAY, "block"]
+        running = with_running_sums(blocks, STORE_DAY, ["loaded_at"], {"in_batch": "amount"})
+        return running.join(blocks.select(block).distinct().join(days, STORE_DAY), block)
 
 
 def stream_target_alerts(
