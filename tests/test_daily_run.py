@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -117,6 +119,25 @@ def test_a_dispatch_retries_only_failures_and_under_the_same_id(spark, chain, ou
     assert first == retry and first.split()[1] != other.split()[1]
 
 
+def test_a_dispatch_that_dies_keeps_the_log_of_its_finished_tasks(spark, chain, output):
+    log = Path(output, "send_log")
+
+    def die_once_the_other_is_logged(payload: str, message_id: str) -> None:
+        if "North" in payload:
+            for _ in range(300):
+                if any(pq.read_metadata(part).num_rows for part in log.glob("*/part-*")):
+                    break
+                time.sleep(0.1)
+            os._exit(1)
+
+    queued = message_outbox(spark, chain, output=output).where("has_card")
+    in_tasks = queued.repartition(5, "card_key").selectExpr("spark_partition_id()")
+    assert len(set(in_tasks.collect())) == 2, "the two messages need tasks of their own"
+    with pytest.raises(Exception, match="Python worker exited"):
+        dispatch(spark, output, REPORT_DATE, die_once_the_other_is_logged, tasks=5)
+    assert rows(send_log(spark, output, REPORT_DATE), "card_key", "status") == [("107", "sent")]
+
+
 def test_the_gateway_sender_adds_the_key_and_refuses_plain_http(monkeypatch):
     # The key is made up for the test, and nothing is posted.
     monkeypatch.setenv(API_KEY_VARIABLE, "made-up")

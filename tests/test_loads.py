@@ -100,7 +100,7 @@ class TestKeyedTable:
 
     @pytest.fixture
     def table(self, spark, output):
-        return KeyedTable(spark, output, self.SCHEMA, ["day"], date_key="day", compact_after=2)
+        return KeyedTable(spark, output, self.SCHEMA, ["day"], date_key="day", rewrite_after=2)
 
     @pytest.fixture
     def merge(self, spark, table):
@@ -109,18 +109,19 @@ class TestKeyedTable:
 
         return merged
 
-    def test_a_batch_counts_once_also_after_compaction(self, table, merge):
-        assert merge("a", (FEBRUARY, 1), (MARCH, 2)) and merge("b", (MARCH, 10))
-        assert merge("c", (MARCH, 100)) and not merge("a", (MARCH, 1000))
+    def test_a_batch_counts_once_also_after_a_rewrite(self, table, merge):
+        assert merge(8, (FEBRUARY, 1), (MARCH, 2)) and merge(9, (MARCH, 10))
+        assert merge(10, (MARCH, 100)) and not merge(10, (MARCH, 100)) and not merge(8, (MARCH, 2))
         assert rows(table.read()) == [(FEBRUARY, 1), (MARCH, 112)]
-        assert all("version=2" in path for path in table.read().inputFiles())
-        assert table.applied_batches() == ["a", "b", "c"]
+        assert all("/10/batch=10/" in path for path in table.read().inputFiles())
 
     def test_a_batch_that_was_cut_short_is_invisible_and_can_run_again(self, table, merge):
-        merge("a", (MARCH, 1))
-        with patch("tillcards.sinks.keyed_table.create_marker", side_effect=OSError):
-            with pytest.raises(OSError):
-                merge("b", (MARCH, 10), (FEBRUARY, 10))
-        assert rows(table.read()) == [(MARCH, 1)]
-        merge("b", (MARCH, 10))
-        assert rows(table.read()) == [(MARCH, 11)]
+        merge(0, (MARCH, 1))
+        # Batch 1 writes only its changes, and batch 2 the whole table.
+        for batch in (1, 2):
+            with patch("tillcards.sinks.keyed_table.create_marker", side_effect=OSError):
+                with pytest.raises(OSError):
+                    merge(batch, (MARCH, 1), (FEBRUARY, 1))
+            assert rows(table.read()) == [(MARCH, batch)]
+            merge(batch, (MARCH, 1))
+        assert rows(table.read()) == [(MARCH, 3)]

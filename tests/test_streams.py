@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from math import nan
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -112,6 +113,12 @@ def test_an_empty_inbox_gives_an_empty_table(spark, warehouse, output, tmp_path)
     assert stream_sales_dedup(spark, warehouse(), output, inbox=str(tmp_path)).isEmpty()
 
 
+def test_a_replayed_table_goes_on_with_the_files_that_land_next(spark, warehouse, output):
+    stream_sales_dedup(spark, warehouse(**sales(sale(amount=1))), output)
+    inbox = deliver(Path(output, SalesDedup.name, "inbox"), **sales(sale(amount=1), sale(amount=2)))
+    assert rows(stream_sales_dedup(spark, warehouse(), output, inbox), "amount") == [(1,), (2,)]
+
+
 def test_the_directory_ignores_the_order_of_arrival(spark, output, feed):
     first = {"store_master": [(9, "1", "North", None, 11)], "employeedata": [(1, "E107", None, 22)]}
     second = {

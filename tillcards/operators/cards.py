@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from html import escape
 from itertools import groupby
 
@@ -40,7 +41,7 @@ def card_rows(scorecard: DataFrame, layout: CardLayout) -> DataFrame:
 def display_texts(metrics: Iterable[Metric]) -> dict[str, Column]:
     """The text of each metric in each period, under the scorecard's own column names."""
     return {
-        metric.name + suffix: metric.text(metric.name + suffix)
+        metric.name + suffix: _cell(metric, suffix)
         for metric in metrics
         for suffix in SUFFIXES.values()
     }
@@ -70,6 +71,11 @@ def one_card_per_key(cards: DataFrame) -> DataFrame:
     return last_per_key(cards, ["card_key"], [F.col("kind") == EMPLOYEE, "store"])
 
 
+@cache
+def _cell(metric: Metric, suffix: str) -> Column:
+    return metric.text(metric.name + suffix)
+
+
 def _document(layout: CardLayout) -> Iterator[str | Column]:
     """The parts of a card in reading order: fixed markup, and columns for what varies."""
     title = escape(layout.title)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ _UNROUNDED = {
 }
 
 
+@cache
 def indicator(name: str, period: str) -> Column:
     """One indicator as a scorecard shows it, from the sums of a period such as 'mtd'."""
     formula, left, right = INDICATORS[name]

@@ -39,6 +39,6 @@ def _one_per_key(
     order: Sequence[ColumnOrName],
     pick: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
+    others = F.expr(f"struct(* EXCEPT ({', '.join(keys)}))")
     picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("picked"))
     return picked.select(*keys, "picked.*")

@@ -7,7 +7,7 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcards.functions.dates import local_time, month_start
+from tillcards.functions.dates import local_time
 from tillcards.functions.numbers import sums
 from tillcards.operators.sales import STORE_DAY, STORE_MEASURES
 from tillcards.operators.targets import TARGET_DAY, largest_targets
@@ -29,8 +29,8 @@ def store_day_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def batch_totals(sales: DataFrame) -> DataFrame:
-    """Clean sales summed per store-day and `load_month`, the month in which they were loaded."""
-    load_month = month_start(F.col("loaded_at").cast("date")).alias("load_month")
+    """Clean sales summed per store-day and `load_month`, a number like 202403."""
+    load_month = (F.year("loaded_at") * 100 + F.month("loaded_at")).alias("load_month")
     return sales.groupBy(load_month, *STORE_DAY).agg(
         *sums(STORE_MEASURES),
         F.count("*").alias("row_count"),
@@ -39,10 +39,10 @@ def batch_totals(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_batch(table: KeyedTable, totals: DataFrame, load_month: date) -> bool:
+def merge_batch(table: KeyedTable, totals: DataFrame, load_month: int) -> bool:
     """Add one month of `batch_totals` to the stored totals. False if it was added before."""
     combine = {**dict.fromkeys(ADDED_UP, add), "last_loaded_at": F.greatest}
-    return table.merge(str(load_month), totals.where(F.col("load_month") == load_month), combine)
+    return table.merge(load_month, totals.where(F.col("load_month") == load_month), combine)
 
 
 def store_day_upsert(
@@ -60,8 +60,8 @@ def store_day_upsert(
     output = output_folder(spark, output)
     table = store_day_table(spark, output)
     sales = Inputs(spark, source).sales()
-    if merged := table.applied_batches():
-        sales = sales.where(_loaded_from(first_of_month(date.fromisoformat(merged[-1]), 1)))
+    if (merged := table.last_batch()) > 0:
+        sales = sales.where(_loaded_from(first_of_month(date(*divmod(merged, 100), 1), 1)))
     if today:
         sales = sales.where(~_loaded_from(first_of_month(today)))
     totals = replace_table(batch_totals(sales), output, "store_day_batches", "load_month")
@@ -83,7 +83,7 @@ def store_company_targets(table: KeyedTable, company: DataFrame) -> None:
     rows = _one_per_day(company).withColumns(
         {"replaced_target": F.lit(None).cast("bigint"), "action": F.lit("kept")}
     )
-    table.replace(_next_batch(table, "company"), rows)
+    table.replace(table.last_batch() + 1, rows)
 
 
 def merge_franchise_targets(table: KeyedTable, franchise: DataFrame) -> None:
@@ -94,7 +94,7 @@ def merge_franchise_targets(table: KeyedTable, franchise: DataFrame) -> None:
     stored = table.read().select(*TARGET_DAY, company_target.alias("replaced_target"))
     action = F.when(F.col("replaced_target").isNull(), "inserted").otherwise("updated")
     rows = _one_per_day(franchise).join(stored, TARGET_DAY, "left").withColumn("action", action)
-    table.upsert(_next_batch(table, "franchise"), rows)
+    table.upsert(table.last_batch() + 1, rows)
 
 
 def target_table_merge(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -115,7 +115,3 @@ def _loaded_from(day: date) -> Column:
 
 def _one_per_day(feed: DataFrame) -> DataFrame:
     return largest_targets(feed).withColumnRenamed("billdate", "target_date")
-
-
-def _next_batch(table: KeyedTable, feed: str) -> str:
-    return f"{feed}-{len(table.applied_batches())}"

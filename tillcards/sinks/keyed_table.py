@@ -1,9 +1,8 @@
-"""Upserts into Parquet that take each batch exactly once, whenever the job stops."""
+"""Upserts into plain Parquet, which has no MERGE. Each batch counts once, whenever a job stops."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillcards.functions.dates import month_start
 from tillcards.sinks.filesystem import child_names, create_marker
-from tillcards.sinks.tables import MONTH, on_dates_of, write_table
+from tillcards.sinks.tables import MONTH, empty_table, on_dates_of, write_table
 
 Combine = Callable[[Column, Column], Column]
 
@@ -21,26 +20,23 @@ def add(stored: Column, new: Column) -> Column:
     return F.coalesce(stored + new, new)
 
 
-class _Commit(NamedTuple):
-    version: int
-    complete: bool
-    batch: str
-
-
 class KeyedTable:
-    """A table with one current row per key.
+    """A table with one current row per key, changed by batches with rising numbers.
 
-    A batch writes only the rows it changed, to `rows/version=<n>`, and then records itself in
-    `applied/`. Readers take each key's row from the latest recorded version, so a batch that was
-    cut short is invisible and can be run again. One job at a time may write.
+    A batch writes only the rows it changed, to `<base>/batch=<n>`, and then records itself in
+    `<base>/_applied`. Readers take each key's row from the latest recorded batch, so one that was
+    cut short is invisible and can run again. A batch whose number is not above the last recorded
+    one is ignored, and the call returns False. One job at a time may write.
+
+    `<base>` is the number of a batch that wrote the whole table. Only the latest is ever read, so
+    the folders of earlier ones may be dropped.
 
     Args:
         schema: The columns, as Spark DDL.
         keys: The columns that identify a row.
         date_key: A date among the keys, never null. Rows are filed by its month, so that a batch
             reads only the dates that it touches.
-        compact_after: When reading takes this many versions, the next batch writes the whole
-            table. Versions before that are never read again and may be dropped.
+        rewrite_after: When reading takes this many batches, the next writes the whole table.
     """
 
     def __init__(
@@ -50,7 +46,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         date_key: str | None = None,
-        compact_after: int = 50,
+        rewrite_after: int = 50,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -58,79 +54,76 @@ class KeyedTable:
         self._fields = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._date_key = date_key
-        self._compact_after = compact_after
+        self._rewrite_after = rewrite_after
 
-    def applied_batches(self) -> list[str]:
-        """The names of the batches in the table, in the order in which they came."""
-        return [commit.batch for commit in self._commits()]
+    def last_batch(self) -> int:
+        """The number of the latest batch in the table, or -1 if there is none."""
+        return max(self._batches(), default=-1)
 
     def read(self, dates_of: DataFrame | None = None) -> DataFrame:
         """The current rows. With `dates_of`, only dates that occur there need to be read."""
-        commits = self._live_commits()
-        if not commits:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
-            return self._spark.range(1).select(*nulls).limit(0)
-        changes = self._changes(commits)
+        batches = self._batches()
+        if not batches:
+            return empty_table(self._spark, self._schema)
+        changes = self._changes(batches)
         if dates_of is not None and self._date_key:
             changes = on_dates_of(changes, dates_of, self._date_key)
-        return self._latest(changes) if len(commits) > 1 else changes.select(*self._fields.names)
-
-    def replace(self, batch: str | int, rows: DataFrame) -> bool:
-        """Make `rows`, one per key, the whole table. False if the batch came before."""
-        return self._commit(batch, rows, complete=True)
-
-    def upsert(self, batch: str | int, rows: DataFrame) -> bool:
-        """Insert rows, one per key, or replace those stored. False if the batch came before."""
-        commits = self._live_commits()
-        if len(commits) < self._compact_after:
-            return self._commit(batch, rows, complete=False)
-        stored = self._changes(commits).select(*self._fields.names, "version")
-        changed = rows.select(*self._fields.names, F.lit(commits[-1].version + 1))
-        return self.replace(batch, self._latest(stored.union(changed)))
-
-    def merge(self, batch: str | int, rows: DataFrame, combine: Mapping[str, Combine]) -> bool:
+        return self._latest(changes) if len(batches) > 1 else changes.select(*self._fields.names)
+
+    def replace(self, batch: int, rows: DataFrame) -> bool:
+        """Make `rows`, one per key, the whole table."""
+        return self._write(batch, rows, base=batch)
+
+    def upsert(self, batch: int, rows: DataFrame) -> bool:
+        """Insert rows, one per key, or put them in place of those stored."""
+        batches = self._batches()
+        if len(batches) < self._rewrite_after:
+            return self._write(batch, rows, base=min(batches, default=batch))
+        columns = [*self._fields.names, "batch"]
+        changed = rows.withColumn("batch", F.lit(batch)).select(columns)
+        everything = self._changes(batches).select(columns).union(changed)
+        return self.replace(batch, self._latest(everything))
+
+    def merge(self, batch: int, rows: DataFrame, combine: Mapping[str, Combine]) -> bool:
         """Insert rows with new keys and fold the others into the stored ones.
 
         `combine` gives, per column, the new value from the stored one (null for a new key) and
-        the batch's. Other columns take the batch's value. False if the batch came before.
+        the batch's. Other columns take the batch's value.
         """
-        applied = self.applied_batches()
-        if not applied or str(batch) in applied:
-            return self.upsert(batch, rows)
+        if batch <= self.last_batch():
+            return False
         stored = self.read(dates_of=rows).select(*self._keys, F.struct(*combine).alias("was"))
         merged = rows.join(stored, self._keys, "left").withColumns(
             {name: fold(F.col(f"was.{name}"), F.col(name)) for name, fold in combine.items()}
         )
         return self.upsert(batch, merged)
 
-    def _commits(self) -> list[_Commit]:
-        names = (name.split(".", 2) for name in child_names(self._spark, f"{self._path}/applied"))
-        return [_Commit(int(version), extent == "all", batch) for version, extent, batch in names]
+    def _batches(self) -> list[int]:
+        """The batches that make up the table: its base, and those recorded since."""
+        for base in reversed(self._numbers_in(self._path)):
+            if recorded := self._numbers_in(f"{self._path}/{base}/_applied"):
+                return recorded
+        return []
 
-    def _live_commits(self) -> list[_Commit]:
-        commits = self._commits()
-        start = max((commit.version for commit in commits if commit.complete), default=0)
-        return [commit for commit in commits if commit.version >= start]
+    def _numbers_in(self, folder: str) -> list[int]:
+        return sorted(int(name) for name in child_names(self._spark, folder) if name.isdecimal())
 
-    def _changes(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = f"version bigint, {MONTH} date" if self._date_key else "version bigint"
-        reader = self._spark.read.schema(f"{self._schema}, {folders}")
-        paths = [f"{self._path}/rows/version={commit.version}" for commit in commits]
-        return reader.option("basePath", f"{self._path}/rows").parquet(*paths)
+    def _changes(self, batches: Sequence[int]) -> DataFrame:
+        folder = f"{self._path}/{batches[0]}"
+        filed_by = f"batch bigint, {MONTH} date" if self._date_key else "batch bigint"
+        reader = self._spark.read.schema(f"{self._schema}, {filed_by}").option("basePath", folder)
+        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [name for name in self._fields.names if name not in self._keys]
-        latest = [F.expr(f"max_by({name}, version) AS {name}") for name in values]
+        latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in values]
         return changes.groupBy(*self._keys).agg(*latest).select(*self._fields.names)
 
-    def _commit(self, batch: str | int, rows: DataFrame, complete: bool) -> bool:
-        commits = self._commits()
-        if str(batch) in (commit.batch for commit in commits):
+    def _write(self, batch: int, rows: DataFrame, base: int) -> bool:
+        if batch <= self.last_batch():
             return False
-        version = commits[-1].version + 1 if commits else 0
-        folders = {MONTH: month_start(self._date_key)} if self._date_key else {}
-        filed = rows.to(self._fields).withColumns(folders)
-        write_table(filed, self._path, f"rows/version={version}", *folders)
-        extent = "all" if complete else "changes"
-        create_marker(self._spark, f"{self._path}/applied/{version:012}.{extent}.{batch}")
+        filed_by = {MONTH: month_start(self._date_key)} if self._date_key else {}
+        filed = rows.to(self._fields).withColumns(filed_by)
+        write_table(filed, self._path, f"{base}/batch={batch}", *filed_by)
+        create_marker(self._spark, f"{self._path}/{base}/_applied/{batch}")
         return True

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The partition column of tables that are filed by the month of a date.
@@ -45,6 +45,11 @@ def date_partition(name: str, report_date: date) -> str:
     return f"{name}/report_date={report_date.isoformat()}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that lets Spark drop a join with them from the plan."""
+    return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows whose date in `column`, or lack of one, also occurs in a batch.
 

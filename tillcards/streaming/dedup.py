@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.dates import month_start
 from tillcards.session import output_folder
 from tillcards.sinks.filesystem import exists
-from tillcards.sinks.tables import MONTH, on_dates_of
+from tillcards.sinks.tables import MONTH, empty_table, on_dates_of
 from tillcards.sources.schemas import SCHEMAS, schema_ddl
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
@@ -51,7 +51,7 @@ class SalesDedup(StreamJob):
     def _stored(self) -> DataFrame:
         schema = f"{schema_ddl('sales_details', SESSION)}, {MONTH} date"
         if not exists(self.spark, self._path):
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self._path)
 
     def _likely_originals(self, batch: DataFrame) -> DataFrame:
