@@ -73,7 +73,8 @@ def test_connected_groups_follow_chains_of_any_length(table, holdings):
 
 
 def test_linked_nodes_are_counted_once_however_many_links_they_share(table, holdings):
-    expected = {node: len(linked) - 1 for node, linked in neighbours_of(holdings[:-2]).items()}
+    counts = {node: len(linked) - 1 for node, linked in neighbours_of(holdings).items()}
+    expected = {node: count for node, count in counts.items() if count}
     assert dict(rows(linked_counts(table(holdings, "node bigint, link string")))) == expected
 
 

@@ -24,7 +24,8 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): it never adds to the
     number of edges, and long chains cost it only logarithmically more steps.
     """
-    hubs = holdings.groupBy("link").agg(F.min("node").alias("lower"))
+    ends = holdings.groupBy("link").agg(F.min("node").alias("lower"), F.max("node").alias("upper"))
+    hubs = ends.where("lower < upper")
     spokes = look_up(holdings, hubs, ["link"]).where("node > lower").select("node", "lower")
     edges = materialize(spokes.distinct())
     while not _only_stars(edges):
@@ -37,39 +38,46 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     )
 
 
-def linked_counts(holdings: DataFrame, wide_link_words: int = WIDE_LINK_WORDS) -> DataFrame:
-    """Each `node` that has a link, with the exact number of other nodes `linked` to it directly.
+def linked_counts(holdings: DataFrame) -> DataFrame:
+    """Each `node` that shares a link, with the exact number of nodes `linked` to it directly.
 
     The holders of a link form a bitmap, kept as one row per 64-bit word, and a node's neighbours
     are the union of its links' bitmaps. Narrow links are merged per node. Wide ones are merged
     once for each combination of wide links that occurs, and shared by the nodes that hold it.
     """
-    holdings = holdings.where("link IS NOT NULL")
-    bitmaps = holdings.groupBy("link", F.shiftright("node", 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(node & 63 AS int))) AS bits")
-    )
-    widths = bitmaps.groupBy("link").agg((F.count("*") > wide_link_words).alias("wide"))
-    sized = materialize(look_up(holdings, widths, ["link"]))
+    shared = materialize(_shared_links(holdings))
+    bitmaps = _bitmaps(shared)
 
     # A 128-bit digest names each combination, because a node's links cannot be listed in one row.
     digest = [F.expr(f"bit_xor(if(wide, xxhash64({seed}, link), 0))") for seed in (1, 2)]
-    nodes = sized.groupBy("node").agg(F.struct(*digest).alias("combination"))
-    wide_links = look_up(sized.where("wide"), nodes, ["node"]).drop("node").distinct()
-    shared = _union(wide_links, bitmaps, "combination").withColumnRenamed("bits", "shared_bits")
-    shared_counts = shared.groupBy("combination").agg(
-        F.expr("sum(bit_count(shared_bits)) AS common")
-    )
-    own_counts = (
-        _union(sized.where("NOT wide"), bitmaps, "node")
+    nodes = shared.groupBy("node").agg(F.struct(*digest).alias("combination"))
+    combinations = look_up(shared.where("wide"), nodes, ["node"]).drop("node").distinct()
+    by_wide = _union(combinations, bitmaps, "combination").withColumnRenamed("bits", "wide_bits")
+    common = by_wide.groupBy("combination").agg(F.expr("sum(bit_count(wide_bits)) AS common"))
+    own = (
+        _union(shared.where("NOT wide"), bitmaps, "node")
         .join(nodes, "node")
-        .join(shared, ["combination", "word"], "left")
+        .join(by_wide, ["combination", "word"], "left")
         .groupBy("node")
-        .agg(F.expr("sum(bit_count(bits & ~coalesce(shared_bits, 0))) AS own"))
+        .agg(F.expr("sum(bit_count(bits & ~coalesce(wide_bits, 0))) AS own"))
     )
-    counts = look_up(nodes.join(own_counts, "node", "left"), shared_counts, ["combination"], "left")
+    counts = look_up(nodes.join(own, "node", "left"), common, ["combination"], "left")
     return counts.selectExpr("node", "coalesce(common, 0) + coalesce(own, 0) - 1 AS linked")
 
 
+def _shared_links(holdings: DataFrame) -> DataFrame:
+    """The holdings of links that have several holders, marked as `wide` or not."""
+    links = _bitmaps(holdings).groupBy("link").agg(
+        (F.count("*") > WIDE_LINK_WORDS).alias("wide"), F.expr("sum(bit_count(bits)) AS holders")
+    )
+    return look_up(holdings, links.where("holders > 1").drop("holders"), ["link"])
+
+
+def _bitmaps(holdings: DataFrame) -> DataFrame:
+    bits = F.expr("bit_or(shiftleft(1L, CAST(node & 63 AS int))) AS bits")
+    return holdings.groupBy("link", F.shiftright("node", 6).alias("word")).agg(bits)
+
+
 def _union(links: DataFrame, bitmaps: DataFrame, owner: str) -> DataFrame:
     """The bitmaps of each owner's links, merged word by word."""
     return links.join(bitmaps, "link").groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.functions.codes import integer_code
-from tillcards.functions.numbers import finite_or_zero, sum_if, truncated_or_zero
+from tillcards.functions.numbers import finite_or_zero, sum_if, sums, truncated_or_zero
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
 from tillcards.operators.products import dated_products
 from tillcards.operators.sales import STORE_DAY, placed_rows
@@ -89,21 +89,17 @@ def product_feed_reconciliation(
 ) -> DataFrame:
     """Store-days on which the product feed and the sales feed disagree on offer and OTC units."""
     inputs = Inputs(spark, source)
-    sales = (
-        placed_rows(inputs.raw("sales_details"))
-        .groupBy(*STORE_DAY)
-        .agg(F.sum(finite_or_zero("offerqty") + finite_or_zero("otcqty")).alias("sales_units"))
-    )
-    products = (
-        placed_rows(dated_products(inputs.raw("offer_otc_sale")))
-        .groupBy(*STORE_DAY)
-        .agg(F.sum("quantity").alias("product_units"))
+    units = (finite_or_zero("offerqty") + finite_or_zero("otcqty")).alias("sales_units")
+    sales = placed_rows(inputs.raw("sales_details")).select(*STORE_DAY, units)
+    products = placed_rows(dated_products(inputs.raw("offer_otc_sale")))
+    feeds = sales.unionByName(
+        products.selectExpr(*STORE_DAY, "quantity AS product_units"), allowMissingColumns=True
     )
+    days = feeds.groupBy(*STORE_DAY).agg(*sums(["sales_units", "product_units"]))
     status = (
         F.when(F.col("product_units").isNull(), "no_product_rows")
         .when(F.col("sales_units").isNull(), "no_sales_rows")
         .otherwise("differs")
     )
     gap = F.abs(F.zeroifnull("sales_units") - F.zeroifnull("product_units"))
-    days = sales.join(products, STORE_DAY, "full")
     return days.where(gap > tolerance).withColumn("status", status)

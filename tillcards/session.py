@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,8 +27,8 @@ SESSION_DEFAULTS = {
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the library's defaults. The launcher or `overrides` names the cluster."""
-    config = {**SESSION_DEFAULTS, **(overrides or {})}
+    """A session with the library's settings. The launcher or `overrides` names the cluster."""
+    config = {**SESSION_SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("tillcards").config(map=config).getOrCreate()
 
 
