@@ -166,7 +166,16 @@ def test_without_a_history_the_risk_follows_the_pace(spark, warehouse):
 
 
 def test_segments_are_tight_and_stores_lie_nearest_their_own(spark, source):
-    stores = store_segments(spark, source).toPandas()
+    shares = [f"100 * sum({part}sale) / sum(amount)" for part in ("gen", "otc", "offer", "newcust")]
+    query = f"""
+        SELECT store, sum(amount) / sum(billnumber), sum(quantity) / sum(billnumber),
+               {", ".join(shares)}
+        FROM result GROUP BY store HAVING sum(amount) > 0 AND sum(billnumber) > 0
+    """
+    segments = store_segments(spark, source)
+    assert_same_rows(segments.drop("segment").collect(), defined_rows(source, "clean_sales", query))
+
+    stores = segments.toPandas()
     features = stores[list(SEGMENT_FEATURES)]
     points = ((features - features.mean()) / features.std(ddof=0)).fillna(0)
     centres = points.groupby(stores.segment).mean()
@@ -216,7 +225,10 @@ def test_suggestions_beat_the_best_sellers_and_do_not_peek(spark, chain):
 
 
 def test_a_store_is_offered_all_candidates_if_there_are_few(spark, warehouse):
-    sold = [(1, "5"), (1, "6"), (1, "7"), (2, "6"), (3, "6"), (3, "7")]
-    feed = [product("2024-02-01", *pair) for pair in sold] + [product("2024-03-02", 2, "5")]
+    sold = [(1, "5"), (1, "6"), (1, "7"), (2, " 06"), (3, "6"), (3, "7"), (3, "7")]
+    no_sales = [(2, "7", -1), (2, "7", math.inf), (2, "7", None), (None, "8"), (1, "P9"), (4, None)]
+    feed = [product("2024-2-1", *values) for values in sold + no_sales]
+    other_days = [("2024-03-02", 2), ("2024-02-30", 3), ("2025-03-01", 3)]
+    feed += [product(day, store, "5") for day, store in other_days]
     suggestions = store_product_suggestions(spark, warehouse(offer_otc_sale=feed))
     assert rows(suggestions.drop("score")) == [(2, 1, 7, False), (2, 2, 5, True), (3, 1, 5, False)]

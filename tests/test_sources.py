@@ -90,6 +90,17 @@ def test_a_catalog_table_gets_the_declared_names_and_types(spark):
         Warehouse(spark, malformed).table("fofo_targets").collect()
 
 
+@pytest.mark.parametrize("kind", ["date", "timestamp", "timestamp_ntz"])
+def test_days_that_the_source_has_typed_are_filtered_there(spark, tmp_path, capsys, kind):
+    path = str(tmp_path / "target_till_dec.parquet")
+    day = f"CAST(make_date(2024, id, 15) AS {kind}) AS date"
+    spark.range(1, 4).selectExpr(day, "id AS store", "5 AS daytargetmultiplier").write.parquet(path)
+    source = Warehouse(spark, {"target_till_dec": spark.read.parquet(path)})
+    february = source.dated("target_till_dec", Span.month_of(date(2024, 2, 1)))
+    assert rows(february) == [("2024-02-15", 2, 5.0)]
+    assert "GreaterThanOrEqual(date,2024-02-01" in scans(february, "target_till_dec", capsys)[0]
+
+
 def test_jdbc_connections_share_the_rows_without_losing_or_doubling_any(spark, warehouse):
     # Spark's own copy of Derby, in memory inside the test's process.
     url = "jdbc:derby:memory:warehouse;create=true"

@@ -1,7 +1,8 @@
 """The jobs' results stated in plain SQL, for readers and as an independent check.
 
-Each `sql/<name>.sql` file holds one DuckDB query over the warehouse tables. It may build on other
-files, which it names in a first line such as `-- uses: clean_sales, day_targets`.
+Each `sql/<name>.sql` file holds one DuckDB query over the warehouse tables, for the default
+settings. It may build on other files, which it names in a first line such as
+`-- uses: clean_sales, day_targets`.
 """
 
 from __future__ import annotations

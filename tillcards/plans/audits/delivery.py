@@ -14,7 +14,7 @@ from tillcards.plans.report.cards import due_cards
 from tillcards.plans.report.delivery import recipient_directory
 from tillcards.session import materialize
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sources.warehouse import Source
+from tillcards.sources.warehouse import Source, Warehouse
 
 
 def undelivered_cards(
@@ -26,9 +26,10 @@ def undelivered_cards(
     ('no_recipient') or belong there to the other kind ('wrong_recipient'), or its entry may have
     no phone ('fallback_phone').
     """
-    due = materialize(due_cards(Inputs(spark, source), settings))
+    tables = Warehouse(spark, source)
+    due = materialize(due_cards(Inputs(spark, tables), settings))
     published = one_card_per_key(due).selectExpr("card_key", "struct(kind, store) AS published")
-    directory = recipient_directory(spark, source, settings).withColumnRenamed("kind", "entry_kind")
+    directory = recipient_directory(spark, tables, settings).withColumnRenamed("kind", "entry_kind")
     reason = (
         F.when(F.struct("kind", "store") != F.col("published"), "overwritten")
         .when(F.col("phone").isNull(), "no_recipient")

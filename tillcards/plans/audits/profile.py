@@ -21,8 +21,8 @@ def input_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Each table is scanned once, and only its counters are shuffled.
     """
-    tables = Warehouse(spark, source).tables()
-    return reduce(DataFrame.union, (_profile(name, rows) for name, rows in tables.items()))
+    warehouse = Warehouse(spark, source)
+    return reduce(DataFrame.union, (_profile(name, warehouse.table(name)) for name in SCHEMAS))
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:

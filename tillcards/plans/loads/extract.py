@@ -14,7 +14,7 @@ from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.filesystem import same_place
 from tillcards.sinks.tables import replace_table
 from tillcards.sources.schemas import DATE_COLUMNS
-from tillcards.sources.warehouse import Source, Warehouse, is_folder
+from tillcards.sources.warehouse import Source, Warehouse
 
 EXTRACT = "extract"
 
@@ -27,11 +27,11 @@ def warehouse_extract(
     Values are unchanged, and the folder can be the source of any job. Reports that run from it
     all see the same rows, and put no further load on the warehouse.
     """
-    folder = f"{output_folder(spark, output)}/{EXTRACT}"
-    if is_folder(source) and same_place(spark, source, folder):
+    warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, output)}/{EXTRACT}"
+    if warehouse.folder and same_place(spark, warehouse.folder, folder):
         raise ValueError(f"{folder} cannot be both the source and the destination of an extract")
     counts = []
-    for table, rows in _needed_rows(Warehouse(spark, source), settings.periods).items():
+    for table, rows in _needed_rows(warehouse, settings.periods).items():
         staged = replace_table(rows, folder, f"{table}.parquet")
         labels = F.lit(table).alias("table_name"), _month_label(table).alias("year_month")
         counts.append(staged.groupBy(*labels).agg(F.count("*").alias("row_count")))

@@ -95,7 +95,7 @@ class _Run:
         self, spark: SparkSession, source: Source, output: str, settings: Settings, resumed: bool
     ) -> None:
         self._spark = spark
-        self._tables = Warehouse(spark, source).tables()
+        self._tables = Warehouse(spark, source).checked()
         self._inputs = Inputs.for_report(spark, self._tables, settings)
         self._output = output
         self._settings = settings

@@ -32,8 +32,9 @@ def message_outbox(
 
     All messages are returned; those that have a card replace the outbox of the report date.
     """
-    directory = recipient_directory(spark, source, settings)
-    cards = due_cards(Inputs(spark, source), settings)
+    warehouse = Warehouse(spark, source)
+    directory = recipient_directory(spark, warehouse, settings)
+    cards = due_cards(Inputs(spark, warehouse), settings)
     messages = materialize(recipients.address_messages(directory, cards, settings))
     queue_messages(messages, output_folder(spark, output), settings.report_date)
     return messages

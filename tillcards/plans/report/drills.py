@@ -30,7 +30,7 @@ def publish_cards(
 
     The manifest must hold no card of the earlier day.
     """
-    tables, output = Warehouse(spark, source).tables(), _drill_folder(spark, output)
+    tables, output = Warehouse(spark, source).checked(), _drill_folder(spark, output)
     for report_date in (settings.report_date - DAY, settings.report_date):
         make_and_publish(spark, tables, settings.on(report_date), output)
     return manifest(published_cards(spark, output), settings.card_base_url)
@@ -45,7 +45,7 @@ def daily_run_restart(
     once more. The outbox must hold each day's messages once, and `still_published` must be true
     only for the card keys of the second day.
     """
-    tables, output = Warehouse(spark, source).tables(), _drill_folder(spark, output)
+    tables, output = Warehouse(spark, source).checked(), _drill_folder(spark, output)
     run_date = settings.report_date + DAY
 
     run_daily_report(spark, run_date - DAY, tables, output, settings)

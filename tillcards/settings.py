@@ -16,7 +16,8 @@ class Settings:
     """Everything a job needs to know besides its tables.
 
     Attributes:
-        report_date: The trading day reported on. Jobs never read the clock.
+        report_date: The trading day reported on. Jobs never read the clock, and the default is
+            only an example, so set it for every real run. The command line does.
         tracked_products: Codes of the products that get a row on every store card.
         product_labels: Card labels of tracked products; the others show their code.
         store_cutoff: Only staff of stores with a code below this get an employee report.

@@ -59,10 +59,12 @@ def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     texts = batch.select(column).distinct().selectExpr(f"CAST({column} AS string)")
     found = [day for (day,) in texts.collect()]
     days = [f"DATE '{day}'" for day in found if day] or ["CAST(NULL AS date)"]
-    wanted = {column: days, MONTH: [f"trunc({day}, 'month')" for day in days]}
-    for name in wanted.keys() & stored.columns:
+    wanted = {column: days}
+    if MONTH in stored.columns:
+        wanted[MONTH] = [f"trunc({day}, 'month')" for day in days]
+    for name, values in wanted.items():
         undated = f" OR {name} IS NULL" if None in found else ""
-        stored = stored.where(f"{name} IN ({', '.join(wanted[name])}){undated}")
+        stored = stored.where(f"{name} IN ({', '.join(values)}){undated}")
     return stored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from tillcards.sources.schemas import SCHEMAS, schema_ddl
-from tillcards.sources.warehouse import conform, normalize_name
+from tillcards.sources.warehouse import Warehouse, normalize_name
 
 # RFC 4180 with a header, which every file must have and in the same order.
 CSV_DIALECT = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
@@ -40,4 +40,4 @@ def read_franchise_sheet(spark: SparkSession, path: str) -> DataFrame:
         for name in spark.read.csv(path, **CSV_DIALECT).columns
     ]
     sheet = spark.read.csv(path, StructType(fields), mode="FAILFAST", **CSV_DIALECT)
-    return conform("fofo_targets", sheet)
+    return Warehouse(spark, {"fofo_targets": sheet}).table("fofo_targets")

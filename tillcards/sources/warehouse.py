@@ -14,8 +14,6 @@ from tillcards.periods import Span
 from tillcards.sources.jdbc import JdbcSource
 from tillcards.sources.schemas import DATE_COLUMNS, SCHEMAS, require_columns, schema_ddl
 
-Source = str | JdbcSource | Mapping[str, DataFrame]
-
 CATALOG_PREFIX = "catalog:"
 MAX_LISTED_DAYS = 62
 
@@ -25,51 +23,68 @@ class Warehouse:
 
     Args:
         source: A folder that holds `<table>.parquet` for each table; `catalog:<database>` for
-            tables of the session's catalog; a `JdbcSource`; or DataFrames by table name.
+            tables of the session's catalog; a `JdbcSource`; DataFrames by table name; or another
+            `Warehouse`, whose tables are then not opened again.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
+        shared = isinstance(source, Warehouse)
         self._spark = spark
-        self._source = source
-        self._opened: dict[str, DataFrame] = {}
+        self._source = source._source if shared else source
+        self._opened: dict[str, DataFrame] = source._opened if shared else {}
+
+    @property
+    def folder(self) -> str | None:
+        """The folder of Parquet tables, if the source is one."""
+        source = self._source
+        if isinstance(source, Mapping | JdbcSource) or str(source).startswith(CATALOG_PREFIX):
+            return None
+        return str(source)
+
+    def checked(self) -> Warehouse:
+        """Open all seven tables now, so that a missing one stops a job before it writes."""
+        for name in SCHEMAS:
+            self._stored(name)
+        return self
 
     def table(self, name: str) -> DataFrame:
         """A whole table. Raises `MissingColumnError` if it lacks a declared column."""
-        if name not in self._opened:
-            self._opened[name] = self._open(name)
-        return self._opened[name]
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All seven tables, checked. The result can serve as the source of further jobs."""
-        return {name: self.table(name) for name in SCHEMAS}
+        return _with_declared_types(name, self._stored(name))
 
     def dated(self, name: str, *spans: Span) -> DataFrame:
         """The rows with a valid date in any of the spans, filtered at the source."""
-        column = DATE_COLUMNS[name]
-        lies_in = _text_in if SCHEMAS[name][column] == "string" else Span.holds
-        return self.table(name).where(any_of(lies_in(span, column) for span in spans))
+        rows, column = self._stored(name), DATE_COLUMNS[name]
+        lies_in = _text_in if dict(rows.dtypes)[column] == "string" else Span.holds
+        wanted = any_of(lies_in(span, column) for span in spans)
+        return _with_declared_types(name, rows.where(wanted))
 
     def month_prefixed(self, name: str, *months: date) -> DataFrame:
         """The rows whose date text starts with one of the months as 'yyyy-MM', valid or not."""
         text = F.col(DATE_COLUMNS[name])
         return self.table(name).where(any_of(text.startswith(f"{day:%Y-%m}") for day in months))
 
+    def _stored(self, name: str) -> DataFrame:
+        """A table with its declared names, but still in the source's own types."""
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
+
     def _open(self, name: str) -> DataFrame:
         spark, source = self._spark, self._source
+        if self.folder is not None:
+            path = f"{self.folder}/{name}.parquet"
+            require_columns(path, spark.read.parquet(path).columns, SCHEMAS[name])
+            return spark.read.schema(schema_ddl(name)).parquet(path)
         if isinstance(source, Mapping):
-            return conform(name, source[name])
-        if isinstance(source, JdbcSource):
-            return conform(name, source.read(spark, name))
-        if str(source).startswith(CATALOG_PREFIX):
-            return conform(name, spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}"))
-        path = f"{source}/{name}.parquet"
-        require_columns(path, spark.read.parquet(path).columns, SCHEMAS[name])
-        return spark.read.schema(schema_ddl(name)).parquet(path)
+            rows = source[name]
+        elif isinstance(source, JdbcSource):
+            rows = source.read(spark, name)
+        else:
+            rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+        return _with_declared_names(name, rows)
 
 
-def is_folder(source: Source) -> bool:
-    """Whether a source is a folder of Parquet tables."""
-    return isinstance(source, str) and not source.startswith(CATALOG_PREFIX)
+Source = str | JdbcSource | Mapping[str, DataFrame] | Warehouse
 
 
 def normalize_name(name: str) -> str:
@@ -82,19 +97,24 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(normalize_name, rows.columns))
 
 
-def conform(name: str, rows: DataFrame) -> DataFrame:
-    """Give a table from a typed system its declared names and types.
-
-    Databases tend to call a target's day `date` and may hold numbers as decimals or text. Text
-    that is not a number raises in the cast rather than count as 0.
-    """
-    declared = SCHEMAS[name]
+def _with_declared_names(name: str, rows: DataFrame) -> DataFrame:
+    """Databases tend to call a target's day `date`, and may hold any day as a timestamp."""
     rows = normalize_names(rows)
-    if "target_date" in declared and "target_date" not in rows.columns:
-        rows = rows.withColumnRenamed("date", "target_date")
-    require_columns(name, rows.columns, declared)
-    casts = [f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items()]
-    return rows.selectExpr(*casts)
+    day = DATE_COLUMNS.get(name)
+    if day == "target_date" and day not in rows.columns:
+        rows = rows.withColumnRenamed("date", day)
+    require_columns(name, rows.columns, SCHEMAS[name])
+    if day and dict(rows.dtypes)[day].startswith("timestamp"):
+        rows = rows.withColumn(day, F.col(day).cast("date"))
+    return rows
+
+
+def _with_declared_types(name: str, rows: DataFrame) -> DataFrame:
+    """Numbers may come as decimals or text. Malformed text raises rather than count as 0."""
+    declared = SCHEMAS[name].items()
+    if rows.dtypes == list(declared):
+        return rows
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared))
 
 
 def _text_in(span: Span, column: str) -> Column:
