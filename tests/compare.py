@@ -33,6 +33,11 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def physical_plan(result: DataFrame) -> str:
+    """How Spark means to compute a result or, once it is collected, how it did."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Check for the same rows in any order. Doubles may differ by the order of their summing."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)

@@ -115,13 +115,15 @@ def test_repeated_targets_and_entries_are_not_paired_on_the_way_to_a_card(spark,
 
 
 def test_exported_files_stay_in_their_folder_whatever_the_key(spark, tmp_path):
-    keys = ["North", "A & <B> 50%", "é", "../up", "a/b", "_hidden", "line\nbreak", "long" * 100]
-    cards = spark.createDataFrame([(key, f"<p>{key}") for key in keys], ["card_key", "html"])
-    site = tmp_path / "new site"
+    plain = ["North", "A & <B> 50%", "é", "a", "a/b", "North / East"]
+    hostile = ["../up", "a/../../up", "/root", "a/", "a//b", "a.html/b", "_x", "a\nb", "long" * 100]
+    documents = [(key, f"<p>{key}") for key in plain + hostile]
+    cards, site = spark.createDataFrame(documents, ["card_key", "html"]), tmp_path / "new site"
     export_card_files(cards, str(site))
     expected = dict(rows(cards.select(document_name("card_key"), "html")))
-    assert {path.name: path.read_text() for path in tmp_path.rglob("*.html")} == expected
-    assert {"North.html", "A & <B> 50%.html", "é.html"} < {path.name for path in site.iterdir()}
+    files = {str(path.relative_to(site)): path.read_text() for path in tmp_path.rglob("*.html")}
+    assert files == expected and len(files) == len(documents)
+    assert {name for name in files if name[0] != "~"} == {f"{key}.html" for key in plain}
 
     (site / "notes.txt").write_text("not a card")
     sizes = {name: len(document.encode()) for name, document in expected.items()}

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 from tillcards.catalog import jobs
 from tillcards.definitions import definition_files, sql_definition
 
@@ -25,7 +25,7 @@ def checks(request, spark, awkward, samples):
 
     def check(name: str, tables: str) -> None:
         result = jobs()[name](spark, folders[tables])
-        assert not re.search(UNSCALABLE, result._jdf.queryExecution().executedPlan().toString())
+        assert not re.search(UNSCALABLE, physical_plan(result))
         assert_matches_sql(result, folders[tables], sql_definition(name))
 
     selected = [item for item in request.session.items if "checks" in item.fixturenames]

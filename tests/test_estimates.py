@@ -23,6 +23,7 @@ from tillcards.plans.stores.comparison import (
     store_segments,
 )
 from tillcards.settings import Settings
+from tillcards.sources.schemas import SCHEMAS
 from tillcards.sources.warehouse import Warehouse
 
 REPORT_DATE = date(2024, 3, 15)
@@ -42,7 +43,8 @@ def source(request):
 def known_by(spark, source: str, table: str, last_day: date) -> dict:
     """The warehouse without a table's later rows, and with its other rows in another order."""
     warehouse = Warehouse(spark, source)
-    return warehouse.tables() | {table: warehouse.dated(table, Span(end=last_day)).repartition(3)}
+    tables = {name: warehouse.table(name) for name in SCHEMAS}
+    return tables | {table: warehouse.dated(table, Span(end=last_day)).repartition(3)}
 
 
 def test_headcounts_are_within_five_percent(spark, source):

@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_same_rows, physical_plan, rows
 from tillcards.operators.joins import look_up
 from tillcards.operators.links import connected_groups, linked_counts
 from tillcards.operators.neighbours import nearest_neighbours
@@ -94,14 +94,12 @@ def test_nearest_neighbours_are_exact_with_copies_clusters_and_outliers(table, s
     assert_same_rows(nearest_neighbours(given, dimensions=3, count=4).collect(), expected)
 
 
-def test_a_look_up_splits_a_hot_key_where_a_plain_join_does_not(table, capsys):
+def test_a_look_up_splits_a_hot_key_where_a_plain_join_does_not(table):
     sessions = table([(n, max(n, 4900)) for n in range(5000)], "id bigint, store bigint")
     stores = sessions.groupBy("store").count()
     plain, split = sessions.join(stores, "store"), look_up(sessions, stores, ["store"])
     assert_same_rows(split.collect(), plain.collect())
-    for joined in (plain, split):
-        joined.explain()
-        assert ("skew=true" in capsys.readouterr().out) == (joined is split)
+    assert "skew=true" in physical_plan(split) and "skew=true" not in physical_plan(plain)
 
 
 def test_a_hot_key_stands_out_among_many_small_ones(spark):
@@ -149,8 +147,7 @@ def test_an_overall_running_sum_carries_across_blocks(table):
     assert rows(with_overall_running_sum(given, [F.desc("units")], "units")) == sorted(expected)
 
 
-def test_the_best_rows_are_picked_before_the_shuffle(spark, capsys):
+def test_the_best_rows_are_picked_before_the_shuffle(spark):
     best = top_per_key(spark.range(100).selectExpr("id", "id < 90 AS hot"), ["hot"], ["id"], 2)
-    best.explain()
-    assert "row_number(), 2, Partial" in capsys.readouterr().out
+    assert "row_number(), 2, Partial" in physical_plan(best)
     assert rows(best, "id", "place") == [(0, 1), (1, 2), (90, 1), (91, 2)]

@@ -6,10 +6,13 @@ from datetime import date
 
 import pytest
 
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, rows
 from tests.warehouses import product, sale
+from tillcards.definitions import sql_definition
 from tillcards.operators.period_totals import period_columns
+from tillcards.operators.targets import counted_store_days, target_totals
 from tillcards.periods import Span
+from tillcards.plans.inputs import Inputs
 from tillcards.plans.report.scorecards import (
     employee_scorecard,
     employee_scorecard_backfill,
@@ -17,6 +20,8 @@ from tillcards.plans.report.scorecards import (
     store_scorecard_backfill,
 )
 from tillcards.settings import Settings
+from tillcards.sources.schemas import SCHEMAS
+from tillcards.sources.warehouse import Warehouse
 
 WORKED_EXAMPLE = {
     "sales_details": [
@@ -109,6 +114,16 @@ def test_a_day_in_both_feeds_counts_twice_and_fractions_are_cut_after_the_sums(s
     ]
 
 
+def test_sales_products_and_targets_are_each_shuffled_once_on_their_way_to_a_join(spark, example):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(session, example)
+    actuals = inputs.store_days_with_products(Settings())
+    for by_feed in (False, True):
+        days = counted_store_days(target_totals(inputs.target_feeds(), by_feed), actuals)
+        assert physical_plan(days).count("Exchange") == 3
+
+
 def test_the_cut_off_and_the_aliases_are_settings(spark, warehouse):
     source = warehouse(
         sales_details=[sale(store=150, login="009_a"), sale(store=150, login="admin")],
@@ -135,6 +150,15 @@ def test_a_partial_backfill_gives_the_daily_rows(spark, example, backfill, score
     assert_same_rows(history.collect(), daily.collect())
 
 
+@pytest.mark.parametrize("day", [date(2024, 3, 31), date(2024, 1, 1)])
+@pytest.mark.parametrize("scorecard", [store_scorecard, employee_scorecard])
+def test_the_turn_of_a_month_or_year_with_rows_in_any_order(spark, awkward, scorecard, day):
+    scattered = {name: Warehouse(spark, awkward).table(name).repartition(3) for name in SCHEMAS}
+    history = sql_definition(f"{scorecard.__name__}_backfill")
+    found = scorecard(spark, scattered, Settings(report_date=day))
+    assert_matches_sql(found, awkward, f"FROM ({history}) WHERE report_date = DATE '{day}'")
+
+
 def test_a_backfill_replaces_only_the_dates_that_it_covers(spark, example, warehouse, output):
     day = date(2024, 3, 1)
     employee_scorecard_backfill(spark, example, output=output, dates=Span(day, date(2024, 3, 2)))

@@ -20,6 +20,11 @@ def integer_code(text: ColumnOrName) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def canonical_code(text: ColumnOrName) -> Column:
+    """Code text without its padding if it reads as an integer, and unchanged otherwise."""
+    return F.coalesce(integer_code(text).cast("string"), text)
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, or null if it is empty."""
     text = as_column(text)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import integer_code, non_empty
+from tillcards.functions.codes import canonical_code, non_empty
 from tillcards.functions.display import (
     decimal_text,
     integer_text,
@@ -71,7 +71,7 @@ def store_card_key() -> Column:
 
 def employee_card_key() -> Column:
     """The employee code without padding, or its exact text if it is not a number."""
-    return F.coalesce(integer_text(integer_code("empcode")), "empcode")
+    return canonical_code("empcode")
 
 
 def store_layout(settings: Settings) -> CardLayout:

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import integer_code, phone_digits, resolve_alias
+from tillcards.functions.codes import canonical_code, integer_code, phone_digits, resolve_alias
 
 
 def store_entries(store_master: DataFrame) -> DataFrame:
@@ -55,10 +55,11 @@ def employee_roster(employeedata: DataFrame, aliases: Mapping[str, str]) -> Data
 def with_employee_details(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Rows with the `empname` and `wtspnumber` of their text `empcode`, or with nulls.
 
-    Codes are compared as integers, so the login '007' finds employee 7.
+    The login '007' finds employee 7. Codes that are no number keep their text as the join key,
+    since as nulls they would all go to one task.
     """
-    details = roster.selectExpr("empcode AS roster_code", "empname", "wtspnumber")
-    same_employee = integer_code("empcode") == F.col("roster_code")
+    details = roster.selectExpr("string(empcode) AS roster_code", "empname", "wtspnumber")
+    same_employee = canonical_code("empcode") == F.col("roster_code")
     return rows.join(details, same_employee, "left").drop("roster_code")
 
 

@@ -7,7 +7,6 @@ largest (`largest_targets`).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -28,6 +27,26 @@ CATEGORY_TARGETS = ("hdtarget", "offertarget", "otctarget", "generictarget")
 COMPANY_FEED = "coco"
 FRANCHISE_FEED = "fofo"
 
+# What each feed's rows of `unified_targets` add up to on a store-day, from its `target_entries`.
+# Company rows pair with the category rows of their day, so repeats multiply; the counts stand in
+# for the pairs, which are never made.
+FEED_TOTALS = {
+    COMPANY_FEED: {
+        "times_counted": "company_rows * greatest(category_rows, 1)",
+        "daytargetmultiplier": "company_sales * greatest(category_rows, 1)",
+        "offertarget": "company_offer * company_rows",
+        "otctarget": "company_otc * company_rows",
+        "generictarget": "generictarget * company_rows",
+    },
+    FRANCHISE_FEED: {
+        "times_counted": "franchise_rows",
+        "daytargetmultiplier": "franchise_sales",
+        "offertarget": "franchise_offer",
+        "otctarget": "franchise_otc",
+        "generictarget": "0",
+    },
+}
+
 
 class TargetFeeds(NamedTuple):
     """The results of `company_targets`, `category_targets` and `franchise_targets`."""
@@ -98,57 +117,39 @@ def with_actuals(targets: DataFrame, store_days: DataFrame) -> DataFrame:
     return look_up(targets.withColumnRenamed("target_date", "billdate"), store_days, STORE_DAY)
 
 
-def target_entries(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
+def target_entries(feeds: TargetFeeds) -> DataFrame:
     """What was entered for each store-day: row counts and sums per feed, and the extremes."""
     company = feeds.company.selectExpr("*", "daytargetmultiplier AS company_sales")
     category = feeds.category.withColumnsRenamed(
         {"offertarget": "company_offer", "otctarget": "company_otc"}
     )
-    franchise = feeds.franchise.selectExpr("*", "daytargetmultiplier AS franchise_sales")
-    entries = stack_feeds(company.unionByName(category, allowMissingColumns=True), franchise)
-    times_counted = F.expr("company_rows * greatest(category_rows, 1) + franchise_rows")
-    return (
-        entries.groupBy(*TARGET_DAY, *by)
-        .agg(
-            F.count("company_sales").alias("company_rows"),
-            F.count("company_offer").alias("category_rows"),
-            F.count("franchise_sales").alias("franchise_rows"),
-            F.min("daytargetmultiplier").alias("min_target"),
-            F.max("daytargetmultiplier").alias("max_target"),
-            F.sum("company_sales").alias("company_sales"),
-            F.sum("company_offer").alias("company_offer"),
-            F.sum("company_otc").alias("company_otc"),
-            F.sum("generictarget").alias("company_generic"),
-            F.sum("franchise_sales").alias("franchise_sales"),
-            F.sum("offertarget").alias("franchise_offer"),
-            F.sum("otctarget").alias("franchise_otc"),
-        )
-        .fillna(0)
-        .withColumn("times_counted", times_counted)
+    franchise = feeds.franchise.withColumnsRenamed(
+        {"offertarget": "franchise_offer", "otctarget": "franchise_otc"}
+    ).selectExpr("*", "daytargetmultiplier AS franchise_sales")
+    entries = company.unionByName(category, True).unionByName(franchise, True)
+    amounts = [name for name in entries.columns if name not in TARGET_DAY]
+    days = entries.groupBy(*TARGET_DAY).agg(
+        F.count("company_sales").alias("company_rows"),
+        F.count("company_offer").alias("category_rows"),
+        F.count("franchise_sales").alias("franchise_rows"),
+        F.min("daytargetmultiplier").alias("min_target"),
+        F.max("daytargetmultiplier").alias("max_target"),
+        *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts],
     )
+    return days.withColumn("times_counted", F.expr(_over_feeds("times_counted")))
 
 
-def target_totals(feeds: TargetFeeds, by: Sequence[str] = ()) -> DataFrame:
+def target_totals(feeds: TargetFeeds, by_feed: bool = False) -> DataFrame:
     """`unified_targets` summed per `billdate` and `store`, with its row count in `times_counted`.
 
-    Company rows pair with the category rows of their day, so repeats multiply. The totals are
-    worked out from each feed's counts and sums, and the pairs are never made. `by` may name
-    `feed` to keep company and franchise apart.
+    With `by_feed`, company and franchise targets have rows of their own, marked in `feed`.
     """
-    return (
-        target_entries(feeds, by)
-        .where("times_counted > 0")
-        .selectExpr(
-            "target_date AS billdate",
-            "store",
-            *by,
-            "times_counted",
-            "company_sales * greatest(category_rows, 1) + franchise_sales AS daytargetmultiplier",
-            "company_offer * company_rows + franchise_offer AS offertarget",
-            "company_otc * company_rows + franchise_otc AS otctarget",
-            "company_generic * company_rows AS generictarget",
-        )
-    )
+    if by_feed:
+        totals = [f"inline(array({', '.join(map(_of_feed, FEED_TOTALS))}))"]
+    else:
+        totals = [f"{_over_feeds(name)} AS {name}" for name in FEED_TOTALS[COMPANY_FEED]]
+    days = target_entries(feeds).selectExpr("target_date AS billdate", "store", *totals)
+    return days.where("times_counted > 0")
 
 
 def counted_store_days(totals: DataFrame, store_days: DataFrame) -> DataFrame:
@@ -164,6 +165,15 @@ def largest_targets(*feeds: DataFrame) -> DataFrame:
     return entries.groupBy(*STORE_DAY).agg(F.max("daytargetmultiplier").alias("target"))
 
 
+def _over_feeds(total: str) -> str:
+    return " + ".join(totals[total] for totals in FEED_TOTALS.values())
+
+
+def _of_feed(feed: str) -> str:
+    totals = ", ".join(f"{sql} AS {name}" for name, sql in FEED_TOTALS[feed].items())
+    return f"struct('{feed}' AS feed, {totals})"
+
+
 def _as_company_columns(fofo_targets: DataFrame) -> DataFrame:
     """Offer and OTC targets keep their fractions, because they are cut only after being summed."""
     return fofo_targets.select(

@@ -89,9 +89,9 @@ class Inputs:
         """One sales `target` per `billdate` and `store`: the largest that was entered."""
         return targets.largest_targets(self.company_targets(), self.franchise_targets())
 
-    def counted_days(self, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    def counted_days(self, measures: Sequence[str], by_feed: bool = False) -> DataFrame:
         """Targets and sales per store-day, counted as the store scorecard counts them."""
-        totals = targets.target_totals(self.target_feeds(), by)
+        totals = targets.target_totals(self.target_feeds(), by_feed)
         return targets.counted_store_days(totals, self.store_days(measures))
 
     def stores(self) -> DataFrame:

@@ -1,5 +1,6 @@
 -- uses: published_cards
 SELECT card_key, kind, store,
-       if(regexp_matches(card_key, '^[._~]|[/\\:[:cntrl:]]') OR strlen(card_key) > 240,
+       if(regexp_matches('/' || card_key || '/', '/[._~/]|[\\:[:cntrl:]]')
+              OR contains(card_key, '.html/') OR strlen(card_key) > 240,
           '~' || sha256(card_key), card_key) || '.html' AS filename
 FROM published_cards

@@ -67,7 +67,7 @@ def chain_month_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     stores = (
-        inputs.counted_days(["amount"], by=["feed"])
+        inputs.counted_days(["amount"], by_feed=True)
         .groupBy(month_start("billdate").alias("month_start"), "feed", "store")
         .agg(F.sum("daytargetmultiplier").alias("target"), F.sum("amount").alias("amount"))
         .join(inputs.managers(), "store", "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -13,16 +14,17 @@ from tillcards.functions import ColumnOrName, as_column
 from tillcards.functions.messages import CARD_EXTENSION
 from tillcards.sinks.filesystem import qualified, require_empty
 
-# What a file name cannot hold: a separator, a control character, or a start that hides the file
-# from listings. The tilde is kept for the names that stand in for such keys.
-UNSAFE_NAME = r"\A[._~]|[/\\:\p{Cntrl}]"
+# A slash in a key makes a subfolder, as it does in the card's link. But no part of a key may be
+# empty, be named like a card, or start so that it is hidden or leads out of the folder. The tilde
+# is kept for the names that stand in for such keys.
+UNSAFE_NAME = r"(\A|/)([._~/]|\z)|\.html/|[\\:\p{Cntrl}]"
 MAX_NAME_BYTES = 240
 
 HEADERS = {"Content-Type": "text/html; charset=utf-8"}
 
 
 def document_name(card_key: ColumnOrName) -> Column:
-    """`<key>.html`, or `~<SHA-256 of the key>.html` if the key cannot be a file name."""
+    """`<key>.html`, or `~<SHA-256 of the key>.html` if the key cannot be a path."""
     key = as_column(card_key)
     unsafe = key.rlike(UNSAFE_NAME) | (F.octet_length(key) > MAX_NAME_BYTES)
     stem = F.when(unsafe, F.concat(F.lit("~"), F.sha2(key, 256))).otherwise(key)
@@ -40,11 +42,14 @@ def export_card_files(cards: DataFrame, folder: str) -> None:
     require_empty(spark, folder)
     # Spark's writers cannot choose file names, so the tasks write through Arrow, which knows
     # Hadoop's `s3a` scheme as `s3`.
-    filesystem, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified(spark, folder)))
+    address = re.sub("^s3a:", "s3:", qualified(spark, folder))
+    filesystem, path = FileSystem.from_uri(quote(address, safe=":/@"))
     filesystem.create_dir(path)
 
     def write(documents: Iterable[Row]) -> None:
         for name, html in documents:
+            if subfolder := name.rpartition("/")[0]:
+                filesystem.create_dir(f"{path}/{subfolder}")
             with filesystem.open_output_stream(f"{path}/{name}", metadata=HEADERS) as stream:
                 stream.write(html.encode())
 
@@ -53,7 +58,7 @@ def export_card_files(cards: DataFrame, folder: str) -> None:
 
 def list_card_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `filename` and `size_bytes` of each exported card. No file's content is read."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{CARD_EXTENSION}")
-    return reader.load(folder).select(
-        F.substring_index("path", "/", -1).alias("filename"), F.col("length").alias("size_bytes")
-    )
+    cards_only = {"pathGlobFilter": f"*{CARD_EXTENSION}", "recursiveFileLookup": True}
+    files = spark.read.load(folder, "binaryFile", **cards_only)
+    filename = F.substr("path", F.lit(len(f"{qualified(spark, folder)}/") + 1))
+    return files.select(filename.alias("filename"), F.col("length").alias("size_bytes"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlsplit
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,14 +34,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """`path` as a full URI, on the file system on which Spark would look for it."""
+    """The one full spelling of `path`, with the file system on which Spark would look for it."""
     filesystem, location = _locate(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
-
-
-def same_place(spark: SparkSession, path: str, other: str) -> bool:
-    """Whether two paths are spellings of one location."""
-    return urlsplit(qualified(spark, path)) == urlsplit(qualified(spark, other))
+    return filesystem.makeQualified(location).toString()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
