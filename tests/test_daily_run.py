@@ -178,3 +178,16 @@ def test_any_job_runs_from_the_command_line(spark, chain, output, capsys):
     assert rows(spark.read.parquet(output), "empcode", "amount") == [("109", 5)]
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*catalog.jobs()]
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["store_day_sales", "--first-date=2024-03-01"], "takes no dates"),
+        (["store_day_sales", "--output=somewhere"], "takes no output"),
+        (["stream_sales_dedup", "--inbox=somewhere"], "needs --output"),
+    ],
+)
+def test_an_option_that_would_have_no_effect_is_refused(chain, arguments, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        main(["job", *arguments, "--source", chain])

@@ -44,8 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--output", required=True, help="the folder for cards and the outbox")
     daily.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     daily.add_argument("--settings", help="a TOML file of business settings")
-    daily.add_argument("--start-at", type=Stage, choices=list(Stage), default=Stage.STORES)
-    daily.add_argument("--stop-after", type=Stage, choices=list(Stage), default=Stage.OUTBOX)
+    stage = {"type": Stage, "choices": list(Stage)}
+    daily.add_argument("--start-at", default=Stage.STORES, help="go on with a stopped run", **stage)
+    daily.add_argument("--stop-after", default=Stage.OUTBOX, help="leave the rest undone", **stage)
     daily.set_defaults(command=_daily)
 
     send = commands.add_parser("send", help="hand the queued messages to a sender")
@@ -117,22 +118,29 @@ def _card(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    job, today = catalog.jobs()[options.name], date.today()
-    offered = {
-        "settings": _settings(options).on(options.report_date or today - DAY),
-        "output": options.output,
-        "inbox": options.inbox,
-        "dates": Span(options.first_date, options.last_date),
-        "today": today,
-    }
-    taken = {name: value for name, value in offered.items() if name in catalog.parameters(job)}
-    result = job(build_session(), _source(options), **taken)
+    job = catalog.jobs()[options.name]
+    arguments = _job_arguments(options, catalog.parameters(job))
+    result = job(build_session(), _source(options), **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show()
 
 
+def _job_arguments(options: argparse.Namespace, parameters: Sequence[str]) -> dict[str, object]:
+    """The options as a job's arguments. One that the job would ignore is refused."""
+    first, last, today = options.first_date, options.last_date, date.today()
+    dates = Span(first, last) if first or last else None
+    chosen = {"output": options.output, "inbox": options.inbox, "dates": dates}
+    arguments = {name: value for name, value in chosen.items() if value}
+    if ignored := [name for name in arguments if name not in parameters]:
+        raise SystemExit(f"{options.name} takes no {' or '.join(ignored)}")
+    if options.inbox and not options.output:
+        raise SystemExit("--inbox needs --output, where the stream keeps its progress")
+    always = {"settings": _settings(options).on(options.report_date or today - DAY), "today": today}
+    return arguments | {name: value for name, value in always.items() if name in parameters}
+
+
 def _jobs(options: argparse.Namespace) -> None:
     for name, job in catalog.jobs().items():
         print(f"{name:31}{catalog.summary(job)}")

@@ -14,6 +14,7 @@ from tillcards.operators.ordering import range_blocks
 from tillcards.operators.picking import top_per_key
 from tillcards.session import materialize
 
+# More curves give tighter radii, and so fewer points to compare. The result is the same.
 CURVES = 3
 CURVE_KEY_BITS = 60
 
@@ -42,8 +43,10 @@ def nearest_neighbours(points: DataFrame, dimensions: int, count: int) -> DataFr
         F.col("position").alias("there"),
         F.explode(F.lit(levels).cast("array<bigint>")).alias("level"),
     )
+    # A point is few bytes but much work, so Spark would give the points too few tasks by itself.
+    probes = points.repartition(points.sparkSession.sparkContext.defaultParallelism, "id")
     # The margin keeps rounding from losing a neighbour on the edge of a cell.
-    probes, reach = points, F.col("radius") * (1 + 1e-9)
+    reach = F.col("radius") * (1 + 1e-9)
     cells = [f"cell_{axis}" for axis in range(dimensions)]
     for axis, cell in enumerate(cells):
         here = F.col("position")[axis]
@@ -66,7 +69,7 @@ def _with_radius(points: DataFrame, dimensions: int, count: int) -> DataFrame:
     on_curves = points.withColumn("curve", F.explode(F.lit(list(range(CURVES)))))
     order = ["along", "position", "id"]
     blocks = range_blocks(_along_curve(on_curves, dimensions), ["curve", *order])
-    nearby = Window.partitionBy("curve", "block").orderBy(*order).rowsBetween(-2 * count, 2 * count)
+    nearby = Window.partitionBy("curve", "block").orderBy(*order).rowsBetween(-count, count)
     distances = F.transform("nearby", lambda there: _distance(F.col("position"), there, dimensions))
     # The point itself comes first among the sorted distances.
     radius = F.min(F.get(F.sort_array(distances), count))
@@ -106,5 +109,4 @@ def _cell(coordinate: Column) -> Column:
 
 
 def _distance(here: Column, there: Column, dimensions: int) -> Column:
-    gaps = [here[axis] - there[axis] for axis in range(dimensions)]
-    return F.sqrt(sum(gap * gap for gap in gaps))
+    return F.sqrt(sum(F.pow(here[axis] - there[axis], 2) for axis in range(dimensions)))

@@ -80,7 +80,12 @@ def employee_preview(
     """The first rows of the employee scorecard by store, code and branch, as a spot check."""
     order = ["store", "empcode", "branch"]
     amounts = ["amount", "amount_mtd", "amount_lmtd"]
-    first = employee_scorecard(spark, source, settings).orderBy(*order).limit(count)
+    inputs = Inputs.for_report(spark, source, settings)
+    # Each employee at a known store has at least one row, so only the first few need their names.
+    known = employee_totals(inputs, settings).join(inputs.stores(), "store", "left_semi")
+    totals = known.orderBy("store", "empcode").limit(count)
+    named = scorecards.employee_scorecard(totals, inputs.roster(settings), inputs.stores())
+    first = named.orderBy(*order).limit(count)
     in_order = F.sort_array(F.collect_list(F.struct(*order, "empname", *amounts)))
     numbered = first.select(F.posexplode(in_order)).selectExpr("pos + 1 AS row_no", "col.*")
     return numbered.select("row_no", "store", "empcode", "empname", "branch", *amounts)
