@@ -61,7 +61,7 @@ def neighbours_of(holdings) -> dict[int, set[int]]:
     return found
 
 
-def test_connected_groups_follow_chains_of_any_length(table, holdings):
+def test_connected_groups_follow_chains_and_crowds(table, holdings):
     neighbours, expected = neighbours_of(holdings), []
     for node in neighbours:
         group, frontier = set(), {node}
@@ -72,6 +72,13 @@ def test_connected_groups_follow_chains_of_any_length(table, holdings):
     assert rows(connected_groups(table(holdings, "node bigint, link string"))) == sorted(expected)
 
 
+def test_a_long_chain_in_shuffled_order_does_not_stall_the_planning(spark):
+    ends = "explode(array(xxhash64(id), xxhash64(id + 1))) AS node"
+    groups = connected_groups(materialize(spark.range(20_000).selectExpr(ends, "id AS link")))
+    sizes = groups.groupBy("group_id", "group_size").count()
+    assert rows(sizes, "group_size", "count") == [(20_001, 20_001)]
+
+
 def test_linked_nodes_are_counted_once_however_many_links_they_share(table, holdings):
     counts = {node: len(linked) - 1 for node, linked in neighbours_of(holdings).items()}
     expected = {node: count for node, count in counts.items() if count}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.operators.joins import look_up
-from tillcards.session import materialize
+from tillcards.session import materialize, set_aside
 
 # A link whose holders fill more bitmap words than this is handled once for all of them.
 WIDE_LINK_WORDS = 16
@@ -27,9 +27,9 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     ends = holdings.groupBy("link").agg(F.min("node").alias("lower"), F.max("node").alias("upper"))
     hubs = ends.where("lower < upper")
     spokes = look_up(holdings, hubs, ["link"]).where("node > lower").select("node", "lower")
-    edges = materialize(spokes.distinct())
+    edges = set_aside(spokes.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = set_aside(_small_star(_large_star(edges)))
     nodes = holdings.select("node").distinct().join(edges, "node", "left")
     members = nodes.select("node", F.coalesce("lower", "node").alias("group_id"))
     sizes = edges.groupBy(F.col("lower").alias("group_id")).agg(F.count("*").alias("others"))

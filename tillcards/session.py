@@ -61,6 +61,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def set_aside(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a table, which is what a loop of joins needs.
+
+    A checkpoint keeps Spark's estimate of its size, and every join multiplies that estimate. After
+    a dozen steps it has millions of digits and planning stalls. A table has its real size.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a `with` block. Lost blocks are recomputed."""
