@@ -47,11 +47,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
-    """Check that a result has the column names, types and rows of a DuckDB query."""
+    """Check that a result has the column names, types and rows of a DuckDB query with rows."""
     expected = connect(folder).sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert sorted(result.dtypes) == sorted(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.select(*result.columns).fetchall())
+    expected_rows = expected.select(*result.columns).fetchall()
+    assert expected_rows, "two empty results would prove nothing"
+    assert_same_rows(result.collect(), expected_rows)
 
 
 def _same(got: object, wanted: object) -> bool:
