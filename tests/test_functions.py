@@ -9,6 +9,7 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tillcards.functions import codes, dates, display, messages, numbers
@@ -29,10 +30,23 @@ def apply(spark):
 
 
 def test_measures_are_cut_toward_zero_and_unusable_ones_count_as_zero(apply):
-    cases = {100.9: 100, -10.9: -10, 0.4: 0, nan: 0, inf: 0, -inf: 0, 1e300: 0, None: 0}
+    cases = {100.9: 100, -10.9: -10, 0.4: 0, nan: 0, inf: 0, -inf: 0, None: 0}
     assert apply(numbers.truncated_or_zero, "double", cases) == cases
 
 
+def test_a_measure_too_large_for_a_bigint_raises(apply):
+    largest = {2.0**63 - 1024: 2**63 - 1024}
+    assert apply(numbers.truncated_or_zero, "double", largest) == largest
+    with pytest.raises(ArithmeticException, match="CAST_OVERFLOW"):
+        apply(numbers.truncated_or_zero, "double", [2.0**63 + 2048])
+
+
+def test_a_phone_held_as_text_is_only_cut_at_its_dot(apply):
+    cases = {phone: phone for phone in ("0202555010", "+912025550101", "202-555-0101", None)}
+    cases |= {"2025550101.0": "2025550101"}
+    assert apply(codes.phone_text, "string", cases) == cases
+
+
 def test_only_zero_may_be_divided_by_zero(apply):
     cases = {(3, 2): 1.5, (0, 0): 0.0, (5, 0): None, (0, 5): 0.0, (None, 0): None, (0, None): None}
     assert apply(numbers.safe_ratio, "bigint bigint", cases) == cases
@@ -66,7 +80,7 @@ def test_aliases_match_exactly_and_do_not_chain(apply):
 
 def test_phones_never_show_a_fraction_or_an_exponent(apply):
     cases = {2025550101.9: "2025550101", 1e19: "1" + "0" * 19, nan: None, inf: None, None: None}
-    assert apply(codes.phone_digits, "double", cases) == cases
+    assert apply(codes.phone_text, "double", cases) == cases
 
 
 def test_date_text_must_be_a_real_date_with_nothing_around_it(apply):

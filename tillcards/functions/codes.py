@@ -48,10 +48,18 @@ def resolve_alias(code: ColumnOrName, aliases: Mapping[str, str]) -> Column:
     return F.coalesce(alias_of(code, aliases), code)
 
 
-def phone_digits(number: ColumnOrName) -> Column:
-    """A phone held as a double, in plain digits; null if it is missing or not finite."""
+def phone_text(phone: ColumnOrName) -> Column:
+    """A phone as text; null if it is missing or not finite.
+
+    A number is written in plain digits. Text is only cut before its first dot, where an export may
+    have left '.0', so a leading zero, a plus and dashes stay.
+    """
+    phone = as_column(phone)
+    number = phone.try_cast("double")
     too_long_for_bigint = F.when(is_finite(number), F.format_string("%.0f", number))
-    return F.coalesce(truncated(number).cast("string"), too_long_for_bigint)
+    digits = F.coalesce(truncated(number).cast("string"), too_long_for_bigint)
+    as_given = F.substring_index(phone.cast("string"), ".", 1)
+    return F.when(F.typeof(phone) == "string", as_given).otherwise(digits)
 
 
 def is_dialable(phone: ColumnOrName) -> Column:

@@ -36,8 +36,12 @@ def truncated(value: ColumnOrName) -> Column:
 
 
 def truncated_or_zero(value: ColumnOrName) -> Column:
-    """The rule for every sales measure: cut toward zero, and 0 if missing or unusable."""
-    return truncated(value).otherwise(0)
+    """The rule for every sales measure: cut toward zero, and 0 if missing or not finite.
+
+    A number that no bigint can hold raises, as a sum that overflows does.
+    """
+    value = as_column(value)
+    return F.when(is_finite(value), value.cast("bigint")).otherwise(0)
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
@@ -67,6 +71,11 @@ def round_half_even(value: ColumnOrName, places: int) -> Column:
     return F.rint(as_column(value) * scale) / scale + 0.0
 
 
+def number_array(values: Iterable[int]) -> Column:
+    """A constant array of bigints. As text it takes one call to the JVM, not one per element."""
+    return F.from_json(F.lit(str(list(values))), "array<bigint>")
+
+
 def sums(names: Iterable[str]) -> list[Column]:
     """One sum per column, each under the column's own name."""
     return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]

@@ -1,12 +1,46 @@
-"""A join that holds up when very many rows share a key."""
+"""Joins that hold up when very many rows share a key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcards.session import SPLIT_HOT_KEYS, shuffle_partitions
+
+# A key with up to this many partners multiplies its rows little enough for a plain join.
+FEW_PARTNERS = 16
+
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
+
+def plain_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """The `Join` for where one side has each key once."""
+    return rows.join(others, [*keys], how)
+
+
+def spread_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left `Join` for where both sides may repeat a key, and all pairs are wanted.
+
+    Spark splits a key by the size of its input, but here a small input can make a huge output. So
+    the rows of a key with many partners are dealt over several tasks, and each of those gets all
+    the partners. Finding out whether there is such a key takes a pass over the keys of `others`.
+    """
+    crowded = others.groupBy(*keys).count().where(F.col("count") > FEW_PARTNERS)
+    if crowded.isEmpty():
+        return plain_join(rows, others, keys, how)
+    tasks = shuffle_partitions(rows.sparkSession)
+    splits = crowded.select(*keys, F.least("count", F.lit(tasks)).alias("ways"))
+    ways = F.coalesce("ways", F.lit(1))
+    # Equal rows are numbered, so that they too are dealt out, and in the same way on a retry.
+    copy = F.row_number().over(Window.partitionBy(*rows.columns).orderBy(F.lit(0)))
+    way = F.pmod(F.hash(*rows.columns).cast("bigint") + copy, ways)
+    dealt = look_up(rows, splits, keys, "left").withColumn("way", way).drop("ways")
+    every_way = F.explode(F.sequence(F.lit(0), ways - 1))
+    partners = look_up(others, splits, keys, "left").withColumn("way", every_way).drop("ways")
+    return dealt.repartition(tasks, *keys, "way").join(partners, [*keys, "way"], how).drop("way")
+
 
 def look_up(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -15,6 +49,9 @@ def look_up(
 
     Spark splits a hot key over several tasks only if both sides of the join are shuffled for it,
     and it sees no need to shuffle a summary that is already laid out by key. Passing the keys
-    through an expression hides that layout. A small summary is still broadcast.
+    through an expression hides that layout. A small summary is still broadcast. The session is
+    told to split hot keys, unless it has been told otherwise.
     """
+    settings = rows.sparkSession.conf
+    settings.set(SPLIT_HOT_KEYS, settings.get(SPLIT_HOT_KEYS, "true"))
     return rows.join(summary.withColumns({key: F.least(key, key) for key in keys}), [*keys], how)

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import canonical_code, integer_code, phone_digits, resolve_alias
+from tillcards.functions.codes import canonical_code, integer_code, phone_text, resolve_alias
+from tillcards.operators.joins import Join, spread_join
 
 
 def store_entries(store_master: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def employee_roster(employeedata: DataFrame, aliases: Mapping[str, str]) -> Data
         .agg(
             F.min("src_order").alias("src_order"),
             F.min_by("empname", "src_order").alias("empname"),
-            phone_digits(F.min_by("wtspnumber", "src_order")).alias("wtspnumber"),
+            phone_text(F.min_by("wtspnumber", "src_order")).alias("wtspnumber"),
             F.count("*").alias("entries"),
         )
     )
@@ -63,8 +64,10 @@ def with_employee_details(rows: DataFrame, roster: DataFrame) -> DataFrame:
     return rows.join(details, same_employee, "left").drop("roster_code")
 
 
-def with_store_details(rows: DataFrame, stores: DataFrame, keep_unknown: bool) -> DataFrame:
+def with_store_details(
+    rows: DataFrame, stores: DataFrame, keep_unknown: bool, join: Join = spread_join
+) -> DataFrame:
     """Rows with the names of their `store`, once for each of its entries in the master."""
     details = [name for name in stores.columns if name != "store"]
-    named = rows.join(stores, "store", "left" if keep_unknown else "inner")
+    named = join(rows, stores, ["store"], "left" if keep_unknown else "inner")
     return named.selectExpr(*rows.columns, *details)

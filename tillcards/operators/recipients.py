@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.functions import ColumnOrName, as_column
-from tillcards.functions.codes import alias_of, phone_digits
+from tillcards.functions.codes import alias_of, phone_text
 from tillcards.functions.messages import card_location, message_json
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
 from tillcards.operators.picking import last_per_key
@@ -70,7 +70,7 @@ def _contacts(
     contacts = master.select(
         as_column(key).alias("card_key"),
         F.lit(kind).alias("kind"),
-        F.coalesce(phone_digits(number), F.lit(settings.fallback_phone)).alias("phone"),
+        F.coalesce(phone_text(number), F.lit(settings.fallback_phone)).alias("phone"),
         "src_order",
         F.lit(priority).alias("priority"),
     )

@@ -27,7 +27,7 @@ def input_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
     counters = [
-        F.struct(F.lit(column), F.count(column), F.count(_usable_value(table, column)))
+        F.struct(F.lit(column), F.count(column), F.count(_usable_value(table, column, rows)))
         for column in SCHEMAS[table]
     ]
     totals = rows.agg(F.count("*").alias("row_count"), F.array(*counters).alias("columns"))
@@ -41,9 +41,9 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _usable_value(table: str, column: str) -> Column:
+def _usable_value(table: str, column: str, rows: DataFrame) -> Column:
     """The value as the report reads it, which is null if the report cannot use it."""
-    kind = SCHEMAS[table][column]
+    kind = dict(rows.dtypes).get(column)
     if kind == "double":
         return finite(column)
     if kind != "string":

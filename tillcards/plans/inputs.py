@@ -46,9 +46,15 @@ class Inputs:
         return self._warehouse.table(table)
 
     def sales(self, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:
-        """Clean till sessions: `billdate, store, empcode, loaded_at` and the given measures."""
-        sales = with_employee_code(clean_sales(self.raw("sales_details"), measures))
-        return sales.selectExpr(*STORE_DAY, "empcode", "loaded_at", *measures)
+        """Clean till sessions: `billdate, store, empcode, loaded_at` and the given measures.
+
+        `empcode` and `loaded_at` are left out if the source has no logins or load times.
+        """
+        sales = clean_sales(self.raw("sales_details"), measures)
+        if "username" in sales.columns:
+            sales = with_employee_code(sales)
+        details = [name for name in ("empcode", "loaded_at") if name in sales.columns]
+        return sales.selectExpr(*STORE_DAY, *details, *measures)
 
     def store_days(self, measures: Sequence[str] = STORE_MEASURES) -> DataFrame:
         """The given measures per day and store."""

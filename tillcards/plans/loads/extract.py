@@ -11,7 +11,6 @@ from tillcards.functions.dates import parse_date, year_month
 from tillcards.periods import ReportPeriods, Span
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sinks.filesystem import qualified
 from tillcards.sinks.tables import replace_table
 from tillcards.sources.schemas import DATE_COLUMNS
 from tillcards.sources.warehouse import Source, Warehouse
@@ -28,8 +27,7 @@ def warehouse_extract(
     all see the same rows, and put no further load on the warehouse.
     """
     warehouse, folder = Warehouse(spark, source), f"{output_folder(spark, output)}/{EXTRACT}"
-    if warehouse.folder and qualified(spark, warehouse.folder) == qualified(spark, folder):
-        raise ValueError(f"{folder} cannot be both the source and the destination of an extract")
+    warehouse.require_other_folder(folder)
     counts = []
     for table, rows in _needed_rows(warehouse, settings.periods).items():
         staged = replace_table(rows, folder, f"{table}.parquet")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcards.functions.codes import integer_code, phone_digits
+from tillcards.functions.codes import integer_code, phone_text
 from tillcards.operators.versions import versions
 from tillcards.session import output_folder
 from tillcards.sinks.tables import replace_table
@@ -20,7 +20,7 @@ def employee_master_history(
     version and the directory its last, so any code with several shows where the two disagree.
     """
     master = Warehouse(spark, source).table("employeedata")
-    phone = phone_digits("wtspnumber").alias("phone")
+    phone = phone_text("wtspnumber").alias("phone")
     entries = master.select("empcode", "src_order", "empname", phone)
     history = versions(entries.where("empcode != ''"), "empcode", ["empname", "phone"])
     return replace_table(history, output_folder(spark, output), "employee_history")
@@ -36,7 +36,7 @@ def store_master_history(
     """
     master = Warehouse(spark, source).table("store_master")
     store = integer_code("storecode").alias("store")
-    phone = phone_digits("phonenumber").alias("phone")
+    phone = phone_text("phonenumber").alias("phone")
     entries = master.select(store, "src_order", "branch", "asms", phone)
     history = versions(entries.where("store IS NOT NULL"), "store", ["branch", "asms", "phone"])
     return replace_table(history, output_folder(spark, output), "store_history")

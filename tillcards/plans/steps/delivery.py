@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.functions import messages
-from tillcards.functions.codes import phone_digits
+from tillcards.functions.codes import phone_text
 from tillcards.operators import recipients
 from tillcards.plans.inputs import Inputs
 from tillcards.plans.report.cards import due_cards
@@ -19,7 +19,7 @@ from tillcards.sources.warehouse import Source, Warehouse
 def clean_phone(spark: SparkSession, source: Source) -> DataFrame:
     """Each employee entry with its phone in plain digits, or null without a usable number."""
     entries = Warehouse(spark, source).table("employeedata")
-    return entries.select("src_order", "empcode", phone_digits("wtspnumber").alias("phone"))
+    return entries.select("src_order", "empcode", phone_text("wtspnumber").alias("phone"))
 
 
 def fill_default_contact(

@@ -10,13 +10,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Split a hot join key even where the next step must then shuffle again.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where the next step must then shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    SPLIT_HOT_KEYS: "true",
     # A daily run generates more classes than the default of 100, and uses many of them again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Let Spark drop a checkpoint's files once nothing refers to it.
@@ -32,6 +33,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tillcards").config(map=config).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles are meant to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in filesystem.listStatus(location))
 
 
+def child_numbers(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The sorted numbers of a folder's entries that are named `<prefix><number>`."""
+    names = [name for name in child_names(spark, folder) if name.startswith(prefix)]
+    return sorted(int(rest) for name in names if (rest := name.removeprefix(prefix)).isdecimal())
+
+
 def require_empty(spark: SparkSession, folder: str) -> str:
     """Return `folder` if it is new or empty; otherwise raise `FileExistsError`."""
     if child_names(spark, folder):
@@ -33,6 +41,28 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the content of a file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path at which there is nothing yet."""
+    (filesystem, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination) or not filesystem.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full spelling of `path`, with the file system on which Spark would look for it."""
     filesystem, location = _locate(spark, path)

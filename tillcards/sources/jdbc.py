@@ -6,20 +6,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import (
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
-from tillcards.sources.schemas import SCHEMAS
-
-# A table is split on the first of these columns that it has. Each expression gives an integer that
-# is neither null nor negative, and `{fn ...}` is JDBC's portable spelling of a function. The second
-# of the day spreads any date range or busy store evenly, which a date or store code would not.
-SPREADING_NUMBERS = {
-    "loaded_at": (
-        "CAST({fn HOUR(loaded_at)} * 3600 + {fn MINUTE(loaded_at)} * 60 + {fn SECOND(loaded_at)}"
-        " AS INTEGER)"
-    ),
-    "src_order": "ABS(src_order)",
-    "store": "CASE WHEN store BETWEEN 0 AND 2000000000 THEN CAST(store AS INTEGER) ELSE 0 END",
-}
+# In a table without `src_order`, a row's connection follows from all of these columns together. No
+# one of them would do: a bulk load has one time, and a busy store may have most rows of a day.
+SPREADING_COLUMNS = (
+    "loaded_at",
+    "alternatestorecode",
+    "store",
+    "username",
+    "productcode",
+    "amount",
+    "quantity",
+)
+PRIME = 1009
+CODE_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -40,15 +48,45 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One table as the database types it. Spark pushes later filters into each query."""
-        return spark.read.jdbc(
-            self.url,
-            f"{self.schema}.{table}" if self.schema else table,
-            predicates=self._slices(table) if self.connections > 1 else None,
-            properties={"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties},
-        )
-
-    def _slices(self, table: str) -> list[str]:
-        """SQL conditions that give each row to exactly one task."""
-        number = next(sql for column, sql in SPREADING_NUMBERS.items() if column in SCHEMAS[table])
+        name = f"{self.schema}.{table}" if self.schema else table
+        properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        whole = spark.read.jdbc(self.url, name, properties=properties)
+        number = _spreading_number(whole.schema)
+        if self.connections == 1 or not number:
+            return whole
         remainder = f"{{fn MOD({number}, {self.connections})}}"
-        return [f"{remainder} = {task}" for task in range(self.connections)]
+        slices = [f"{remainder} = {task}" for task in range(self.connections)]
+        return spark.read.jdbc(self.url, name, predicates=slices, properties=properties)
+
+
+def _spreading_number(schema: StructType) -> str | None:
+    """SQL for an integer that varies from row to row. `{fn ...}` is JDBC's portable spelling."""
+    if "src_order" in map(str.lower, schema.names):
+        return "ABS(src_order)"
+    terms = [_small_number(column) for column in schema if column.name.lower() in SPREADING_COLUMNS]
+    return f"{{fn MOD(({' + '.join(terms)}) * 631, {PRIME})}}" if terms else None
+
+
+def _small_number(column: StructField) -> str:
+    """SQL for an integer below `PRIME` from a column, neither null nor negative."""
+    name = column.name
+    match column.dataType:
+        case NumericType():
+            number = f"CASE WHEN {name} BETWEEN -2000000000 AND 2000000000 THEN ABS({name}) END"
+        case StringType():
+            number = " + ".join(f"{10**at} * {_digit(name, at)}" for at in range(CODE_DIGITS))
+        case TimestampNTZType() | TimestampType():
+            minutes = f"{{fn HOUR({name})}} * 60 + {{fn MINUTE({name})}}"
+            number = f"({minutes}) * 60 + {{fn SECOND({name})}}"
+        case _:
+            number = "0"
+    return f"{{fn MOD(CAST(COALESCE({number}, 0) AS INTEGER), {PRIME})}}"
+
+
+def _digit(text: str, at: int) -> str:
+    """SQL for the value of a text's character, which is 0 unless it is a digit."""
+    character = f"{{fn SUBSTRING({text}, {at + 1}, 1)}}"
+    return (
+        f"CASE WHEN {{fn LENGTH({text})}} <= {at} THEN 0"
+        f" WHEN {character} IN {tuple('123456789')} THEN CAST({character} AS INTEGER) ELSE 0 END"
+    )

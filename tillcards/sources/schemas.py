@@ -6,7 +6,7 @@ any double may be non-finite. `src_order` is unique in its table, and higher mea
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 SCHEMAS: dict[str, dict[str, str]] = {
     # One row per till session. `billnumber` is a count of bills, not an identifier.
@@ -85,6 +85,12 @@ DATE_COLUMNS = {
     "fofo_targets": "target_date",
 }
 
+# These play no part in the daily report, so its tables may lack them.
+UNREPORTED_COLUMNS = ("loaded_at", "genqty", "brandedotcsale", "productname")
+
+# These may also be text, which then stays text: a number has no leading zero, plus or dash.
+PHONE_COLUMNS = ("phonenumber", "wtspnumber")
+
 
 class MissingColumnError(ValueError):
     """An input lacks a declared column, which would otherwise be read as all null."""
@@ -98,6 +104,15 @@ def require_columns(origin: str, found: Iterable[str], needed: Iterable[str]) ->
         raise MissingColumnError(f"{origin} lacks the column(s) {', '.join(missing)}")
 
 
+def read_types(table: str, stored: Mapping[str, str]) -> dict[str, str]:
+    """The types in which jobs get a table's columns, given the types that the source has."""
+    return {
+        column: "string" if column in PHONE_COLUMNS and stored[column] == "string" else kind
+        for column, kind in SCHEMAS[table].items()
+        if column in stored
+    }
+
+
 def schema_ddl(table: str, columns: Iterable[str] | None = None) -> str:
     """A table's declared schema, or that of some of its columns, as Spark DDL."""
     types = SCHEMAS[table]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillcards.sources.schemas import SCHEMAS, schema_ddl
+from tillcards.sources.schemas import SCHEMAS, require_columns, schema_ddl
 from tillcards.sources.warehouse import Warehouse, normalize_name
 
 # RFC 4180 with a header, which every file must have and in the same order.
@@ -40,4 +40,6 @@ def read_franchise_sheet(spark: SparkSession, path: str) -> DataFrame:
         for name in spark.read.csv(path, **CSV_DIALECT).columns
     ]
     sheet = spark.read.csv(path, StructType(fields), mode="FAILFAST", **CSV_DIALECT)
-    return Warehouse(spark, {"fofo_targets": sheet}).table("fofo_targets")
+    targets = Warehouse(spark, {"fofo_targets": sheet}).table("fofo_targets")
+    require_columns(path, targets.columns, SCHEMAS["fofo_targets"])
+    return targets

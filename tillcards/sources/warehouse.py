@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +13,16 @@ from pyspark.sql import functions as F
 from tillcards.functions import any_of
 from tillcards.functions.dates import date_spellings, parse_date
 from tillcards.periods import Span
+from tillcards.session import set_aside
+from tillcards.sinks.filesystem import qualified
 from tillcards.sources.jdbc import JdbcSource
-from tillcards.sources.schemas import DATE_COLUMNS, SCHEMAS, require_columns, schema_ddl
+from tillcards.sources.schemas import (
+    DATE_COLUMNS,
+    SCHEMAS,
+    UNREPORTED_COLUMNS,
+    read_types,
+    require_columns,
+)
 
 CATALOG_PREFIX = "catalog:"
 MAX_LISTED_DAYS = 62
@@ -21,6 +31,9 @@ MAX_LISTED_DAYS = 62
 class Warehouse:
     """The seven input tables, with their declared columns and their values unchanged.
 
+    A table need have only the columns that a job uses; one that it lacks stops the job while that
+    is planned. In a master without `src_order`, the rows' stored order stands for it.
+
     Args:
         source: A folder that holds `<table>.parquet` for each table; `catalog:<database>` for
             tables of the session's catalog; a `JdbcSource`; DataFrames by table name; or another
@@ -42,18 +55,26 @@ class Warehouse:
         return str(source)
 
     def checked(self) -> Warehouse:
-        """Open all seven tables now, so that a missing one stops a job before it writes."""
-        for name in SCHEMAS:
-            self._stored(name)
+        """Raise now, before a job writes, if a table or column of the daily report is missing."""
+        for name, columns in SCHEMAS.items():
+            needed = [column for column in columns if column not in UNREPORTED_COLUMNS]
+            require_columns(name, self._stored(name).columns, needed)
         return self
 
+    def require_other_folder(self, destination: str) -> None:
+        """Raise `ValueError` if copying tables to a folder would overwrite the warehouse itself."""
+        spark = self._spark
+        if self.folder and qualified(spark, self.folder) == qualified(spark, destination):
+            raise ValueError(f"{destination} cannot be both the source and the destination")
+
     def table(self, name: str) -> DataFrame:
-        """A whole table. Raises `MissingColumnError` if it lacks a declared column."""
+        """A whole table, with those of its declared columns that the source has."""
         return _with_declared_types(name, self._stored(name))
 
     def dated(self, name: str, *spans: Span) -> DataFrame:
         """The rows with a valid date in any of the spans, filtered at the source."""
         rows, column = self._stored(name), DATE_COLUMNS[name]
+        require_columns(name, rows.columns, [column])
         lies_in = _text_in if dict(rows.dtypes)[column] == "string" else Span.holds
         wanted = any_of(lies_in(span, column) for span in spans)
         return _with_declared_types(name, rows.where(wanted))
@@ -72,15 +93,15 @@ class Warehouse:
     def _open(self, name: str) -> DataFrame:
         spark, source = self._spark, self._source
         if self.folder is not None:
-            path = f"{self.folder}/{name}.parquet"
-            require_columns(path, spark.read.parquet(path).columns, SCHEMAS[name])
-            return spark.read.schema(schema_ddl(name)).parquet(path)
-        if isinstance(source, Mapping):
+            rows = spark.read.parquet(f"{self.folder}/{name}.parquet")
+        elif isinstance(source, Mapping):
             rows = source[name]
         elif isinstance(source, JdbcSource):
             rows = source.read(spark, name)
         else:
             rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+        if "src_order" in SCHEMAS[name] and "src_order" not in map(normalize_name, rows.columns):
+            rows = _in_file_order(rows) if self.folder else _in_reading_order(rows)
         return _with_declared_names(name, rows)
 
 
@@ -97,24 +118,39 @@ def normalize_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*map(normalize_name, rows.columns))
 
 
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Number rows in `src_order` by the name of their file, and then by their place in it."""
+    file = F.col("_metadata.file_path")
+    sizes = dict(sorted(rows.groupBy(file).count().collect()))
+    starts = json.dumps(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+    start = F.from_json(F.lit(starts), "map<string, bigint>")[file]
+    return rows.withColumn("src_order", start + F.col("_metadata.row_index"))
+
+
+def _in_reading_order(rows: DataFrame) -> DataFrame:
+    """Number rows in `src_order` as the source hands them over, once for all readers."""
+    return set_aside(rows.withColumn("src_order", F.monotonically_increasing_id()))
+
+
 def _with_declared_names(name: str, rows: DataFrame) -> DataFrame:
-    """Databases tend to call a target's day `date`, and may hold any day as a timestamp."""
+    """Warehouses tend to call a target's day `date`, and may hold any day as a timestamp."""
+    if rows.dtypes == list(SCHEMAS[name].items()):
+        return rows
     rows = normalize_names(rows)
     day = DATE_COLUMNS.get(name)
     if day == "target_date" and day not in rows.columns:
         rows = rows.withColumnRenamed("date", day)
-    require_columns(name, rows.columns, SCHEMAS[name])
-    if day and dict(rows.dtypes)[day].startswith("timestamp"):
+    if dict(rows.dtypes).get(day, "").startswith("timestamp"):
         rows = rows.withColumn(day, F.col(day).cast("date"))
     return rows
 
 
 def _with_declared_types(name: str, rows: DataFrame) -> DataFrame:
     """Numbers may come as decimals or text. Malformed text raises rather than count as 0."""
-    declared = SCHEMAS[name].items()
-    if rows.dtypes == list(declared):
+    types = read_types(name, dict(rows.dtypes)).items()
+    if rows.dtypes == list(types):
         return rows
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared))
+    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in types))
 
 
 def _text_in(span: Span, column: str) -> Column:
