@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, physical_plan, rows
-from tillcards.operators.joins import look_up
+from tillcards.operators.joins import FEW_PARTNERS, look_up, spread_join
 from tillcards.operators.links import connected_groups, linked_counts
 from tillcards.operators.neighbours import nearest_neighbours
 from tillcards.operators.ordering import (
@@ -82,7 +82,38 @@ def test_a_long_chain_in_shuffled_order_does_not_stall_the_planning(spark):
 def test_linked_nodes_are_counted_once_however_many_links_they_share(table, holdings):
     counts = {node: len(linked) - 1 for node, linked in neighbours_of(holdings).items()}
     expected = {node: count for node, count in counts.items() if count}
-    assert dict(rows(linked_counts(table(holdings, "node bigint, link string")))) == expected
+    given = table(holdings, "node bigint, link string")
+    assert dict(rows(linked_counts(given, connected_groups(given)))) == expected
+
+
+def test_overlapping_wide_links_are_counted_exactly_on_sparse_codes(table):
+    random, codes = Random(4), range(0, 200_000, 100)
+    holders = [set(random.sample(codes, len(codes) // 3)) for _ in range(20)]
+    holders += [set(random.sample(codes, 3)) for _ in range(500)]
+    expected = {code: set().union(*(held for held in holders if code in held)) for code in codes}
+    held = [(code, link) for link, link_holders in enumerate(holders) for code in link_holders]
+    given = table(held, "node bigint, link int")
+    counts = dict(rows(linked_counts(given, connected_groups(given))))
+    assert counts == {code: len(linked) - 1 for code, linked in expected.items() if linked}
+
+
+def test_a_link_may_span_several_bitmap_blocks(spark):
+    # Nodes below 40,000 share one link, and each node shares another with the one 35,000 away.
+    links = "explode(array(if(id < 40000, -1, NULL), id % 35000)) AS link"
+    given = materialize(spark.range(70_000).selectExpr("id AS node", links))
+    counts = linked_counts(given, connected_groups(given)).groupBy("linked").count()
+    assert rows(counts) == [(1, 30_000), (39_999, 10_000), (40_000, 30_000)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("partners", [FEW_PARTNERS, FEW_PARTNERS + 1])
+def test_a_spread_join_gives_the_rows_of_a_plain_one(table, how, partners):
+    left = table([(1, 0)] * 40 + [(2, 5), (3, 6), (None, 7)], "key int, own int")
+    right = table([(1, n // 2) for n in range(partners)] + [(2, 8), (None, 9)], "key int, other int")
+    joined = spread_join(left, right, ["key"], how)
+    assert rows(joined) == rows(left.join(right, "key", how))
+    tasks = {task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 1}
+    assert (len(tasks) > 1) == (partners > FEW_PARTNERS)
 
 
 @pytest.mark.parametrize("size", [1, 3, 400])

@@ -2,7 +2,7 @@
 
 Both functions take distinct `node, link` rows: a bigint and whatever it holds, such as a store
 and one of its employees. Nodes with a common link are linked. A link may be held by a large part
-of all nodes, so neither function lists the pairs of linked nodes.
+of all nodes, so neither function lists the pairs of its holders.
 """
 
 from __future__ import annotations
@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.functions.numbers import sums
 from tillcards.operators.joins import look_up
+from tillcards.operators.ordering import with_places
 from tillcards.session import materialize, set_aside
 
-# A link whose holders fill more bitmap words than this is handled once for all of them.
-WIDE_LINK_WORDS = 16
+# A link with more holders than this is wide, and is handled once for all of them.
+NARROW_LINK_HOLDERS = 32
 
 
 def connected_groups(holdings: DataFrame) -> DataFrame:
@@ -38,51 +40,53 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     )
 
 
-def linked_counts(holdings: DataFrame) -> DataFrame:
+def linked_counts(holdings: DataFrame, groups: DataFrame) -> DataFrame:
     """Each `node` that shares a link, with the exact number of nodes `linked` to it directly.
 
-    The holders of a link form a bitmap, kept as one row per 64-bit word, and a node's neighbours
-    are the union of its links' bitmaps. Narrow links are merged per node. Wide ones are merged
-    once for each combination of wide links that occurs, and shared by the nodes that hold it.
+    Nodes are numbered densely, one of the `connected_groups` after another, so their codes do not
+    matter to the cost. A node's neighbours are then a bitmap, with a row per block of 32,768
+    numbers. The few holders of a narrow link are entered one by one. The bitmaps of wide links
+    are merged once for each combination of them that occurs, and shared by the nodes that hold it.
     """
-    shared = materialize(_shared_links(holdings))
-    bitmaps = _bitmaps(shared)
+    places = with_places(groups.where("group_size > 1"), ["group_id", "node"]).selectExpr(
+        "node", "bitmap_bucket_number(place) AS block", "bitmap_bit_position(place) AS bit"
+    )
+    sizes = holdings.groupBy("link").count().where("count > 1")
+    links = sizes.select("link", (F.col("count") > NARROW_LINK_HOLDERS).alias("wide"))
+    shared = set_aside(look_up(holdings, links, ["link"]).join(places, "node"))
+    wide, narrow = shared.where("wide"), shared.where("NOT wide")
+    entered, merged = F.bitmap_construct_agg("bit"), F.bitmap_or_agg("bits")
 
     # A 128-bit digest names each combination, because a node's links cannot be listed in one row.
     digest = [F.expr(f"bit_xor(if(wide, xxhash64({seed}, link), 0))") for seed in (1, 2)]
     nodes = shared.groupBy("node").agg(F.struct(*digest).alias("combination"))
-    combinations = look_up(shared.where("wide"), nodes, ["node"]).drop("node").distinct()
-    by_wide = _union(combinations, bitmaps, "combination").withColumnRenamed("bits", "wide_bits")
-    common = by_wide.groupBy("combination").agg(F.expr("sum(bit_count(wide_bits)) AS common"))
+    by_wide = set_aside(
+        look_up(wide, nodes, ["node"])
+        .select("combination", "link")
+        .distinct()
+        .join(wide.groupBy("link", "block").agg(entered.alias("bits")), "link")
+        .groupBy("combination", "block")
+        .agg(merged.alias("wide_bits"))
+        .withColumn("common", F.bitmap_count("wide_bits"))
+    )
     own = (
-        _union(shared.where("NOT wide"), bitmaps, "node")
+        narrow.select("node", "link")
+        .join(narrow.select("link", "block", "bit"), "link")
+        .groupBy("node", "block")
+        .agg(entered.alias("own_bits"))
         .join(nodes, "node")
-        .join(by_wide, ["combination", "word"], "left")
+        .join(by_wide, ["combination", "block"], "left")
+        .withColumn("bits", F.explode(F.array_compact(F.array("own_bits", "wide_bits"))))
+        .groupBy("node", "block")
+        .agg((F.bitmap_count(merged) - F.zeroifnull(F.max("common"))).alias("own"))
         .groupBy("node")
-        .agg(F.expr("sum(bit_count(bits & ~coalesce(wide_bits, 0))) AS own"))
+        .agg(*sums(["own"]))
     )
+    common = by_wide.groupBy("combination").agg(*sums(["common"]))
     counts = look_up(nodes.join(own, "node", "left"), common, ["combination"], "left")
     return counts.selectExpr("node", "coalesce(common, 0) + coalesce(own, 0) - 1 AS linked")
 
 
-def _shared_links(holdings: DataFrame) -> DataFrame:
-    """The holdings of links that have several holders, marked as `wide` or not."""
-    links = _bitmaps(holdings).groupBy("link").agg(
-        (F.count("*") > WIDE_LINK_WORDS).alias("wide"), F.expr("sum(bit_count(bits)) AS holders")
-    )
-    return look_up(holdings, links.where("holders > 1").drop("holders"), ["link"])
-
-
-def _bitmaps(holdings: DataFrame) -> DataFrame:
-    bits = F.expr("bit_or(shiftleft(1L, CAST(node & 63 AS int))) AS bits")
-    return holdings.groupBy("link", F.shiftright("node", 6).alias("word")).agg(bits)
-
-
-def _union(links: DataFrame, bitmaps: DataFrame, owner: str) -> DataFrame:
-    """The bitmaps of each owner's links, merged word by word."""
-    return links.join(bitmaps, "link").groupBy(owner, "word").agg(F.bit_or("bits").alias("bits"))
-
-
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
 

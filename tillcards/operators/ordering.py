@@ -84,6 +84,12 @@ def with_overall_running_sum(
     ).drop("block")
 
 
+def with_places(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add each row's `place` in the whole table, from 1."""
+    numbered = with_overall_running_sum(rows.withColumn("one", F.lit(1)), order, "one")
+    return numbered.drop("one", "running_sum", "total")
+
+
 def with_next_row(
     rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]
 ) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcards.functions.codes import integer_code, phone_digits, resolve_alias
+from tillcards.functions.codes import integer_code, phone_text, resolve_alias
 from tillcards.functions.dates import month_start
 from tillcards.operators.links import connected_groups, linked_counts
 from tillcards.plans.inputs import Inputs
-from tillcards.session import materialize
+from tillcards.session import materialize, set_aside
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sources.warehouse import Source, Warehouse
 
@@ -25,8 +25,8 @@ def staff_sharing_groups(spark: SparkSession, source: Source) -> DataFrame:
     seen = Inputs(spark, source).sales([]).select("store", employee, month).distinct()
     link = F.when(F.isnotnull("employee"), F.struct("employee", "month")).alias("link")
     holdings = materialize(seen.select(F.col("store").alias("node"), link))
-    groups = connected_groups(holdings).join(linked_counts(holdings), "node", "left")
-    return groups.selectExpr(
+    groups = set_aside(connected_groups(holdings))
+    return groups.join(linked_counts(holdings, groups), "node", "left").selectExpr(
         "node AS store", "group_id", "group_size", "coalesce(linked, 0) AS linked_stores"
     )
 
@@ -43,7 +43,7 @@ def employee_identity_groups(
     codes = materialize(entries.groupBy("empcode").agg(F.min("src_order").alias("node")))
     number = integer_code(resolve_alias("empcode", settings.code_aliases)).cast("string")
     links = F.array(
-        F.concat(F.lit("code "), number), F.concat(F.lit("phone "), phone_digits("wtspnumber"))
+        F.concat(F.lit("code "), number), F.concat(F.lit("phone "), phone_text("wtspnumber"))
     )
     held = entries.select("empcode", F.explode(links).alias("link")).distinct()
     holdings = materialize(held.join(codes, "empcode").select("node", "link"))
