@@ -1,4 +1,4 @@
-"""What cards show, who gets a contested key, and how cards are published and exported."""
+"""What cards show, who gets a contested key, and how cards are published."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, defined_rows, rows
 from tests.warehouses import sale
@@ -15,8 +16,7 @@ from tillcards.plans.report.cards import employee_cards, store_cards
 from tillcards.plans.report.drills import publish_cards
 from tillcards.plans.steps.presentation import list_cards, publish_snapshot
 from tillcards.settings import Settings
-from tillcards.sinks.card_files import document_name, export_card_files, list_card_files
-from tillcards.sinks.cards import fetch_card, publish, stored_cards
+from tillcards.sinks.cards import fetch_card, publish, published_cards, stored_cards
 
 ON_REPORT_DATE = "FROM result WHERE report_date = DATE '2024-03-15'"
 
@@ -114,19 +114,9 @@ def test_repeated_targets_and_entries_are_not_paired_on_the_way_to_a_card(spark,
     assert texts('scope="row">', card.html)[-1] == "Salt & <pepper>"
 
 
-def test_exported_files_stay_in_their_folder_whatever_the_key(spark, tmp_path):
-    plain = ["North", "A & <B> 50%", "é", "a", "a/b", "North / East"]
-    hostile = ["../up", "a/../../up", "/root", "a/", "a//b", "a.html/b", "_x", "a\nb", "long" * 100]
-    documents = [(key, f"<p>{key}") for key in plain + hostile]
-    cards, site = spark.createDataFrame(documents, ["card_key", "html"]), tmp_path / "new site"
-    export_card_files(cards, str(site))
-    expected = dict(rows(cards.select(document_name("card_key"), "html")))
-    files = {str(path.relative_to(site)): path.read_text() for path in tmp_path.rglob("*.html")}
-    assert files == expected and len(files) == len(documents)
-    assert {name for name in files if name[0] != "~"} == {f"{key}.html" for key in plain}
-
-    (site / "notes.txt").write_text("not a card")
-    sizes = {name: len(document.encode()) for name, document in expected.items()}
-    assert dict(rows(list_card_files(spark, str(site)))) == sizes
-    with pytest.raises(FileExistsError):
-        export_card_files(cards, str(site))
+def test_a_publication_that_fails_leaves_the_earlier_cards(spark, cards, folder, output):
+    before = publish(stored_cards(spark, folder), output).collect()
+    failing = F.raise_error("disk full").cast("string")
+    with pytest.raises(Exception, match="disk full"):
+        publish(stored_cards(spark, folder).withColumn("html", failing), output)
+    assert_same_rows(published_cards(spark, output).collect(), before)

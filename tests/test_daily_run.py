@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import time
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from unittest.mock import patch
@@ -16,12 +17,13 @@ from tests.compare import rows
 from tests.warehouses import sale
 from tillcards import catalog
 from tillcards.cli import main
+from tillcards.plans.report.cards import store_cards
 from tillcards.plans.report.daily import Stage, StaleCardsError, run_daily_report
 from tillcards.plans.report.delivery import message_outbox, recipient_directory
 from tillcards.settings import Settings
-from tillcards.sinks.cards import published_cards
+from tillcards.sinks.cards import fetch_card, published_cards
 from tillcards.sinks.dispatch import dispatch, send_log
-from tillcards.sinks.outbox import read_outbox
+from tillcards.sinks.outbox import queue_messages, read_outbox
 from tillcards.sinks.senders import API_KEY_VARIABLE, gateway_sender
 from tillcards.sources.schemas import MissingColumnError
 
@@ -75,6 +77,21 @@ def test_a_missing_column_stops_the_run_before_anything_is_written(spark, wareho
     assert not Path(output).exists()
 
 
+def test_repeated_keys_give_the_usual_card_and_a_scorecard_in_parts(spark, warehouse, output):
+    repeats = range(100)
+    source = warehouse(
+        sales_details=[sale()],
+        target_till_dec=[("2024-03-15", 1, n // 10) for n in repeats],
+        offer_otc_target=[("2024-03-15", 1, 0, n // 10, 5) for n in repeats],
+        store_master=[(n, "1", "North", f"Manager {n}") for n in repeats],
+    )
+    run_daily_report(spark, RUN_DATE, source, output)
+    assert fetch_card(spark, output, "North") == store_cards(spark, source).first().html
+    files = Path(output, "store_scorecard").glob("*/part-*.parquet")
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 400_000
+
+
 def test_a_rerun_replaces_its_own_date_even_with_no_messages(spark, chain, warehouse, output):
     message_outbox(spark, chain, Settings(report_date=DAY_BEFORE), output)
     message_outbox(spark, chain, output=output)
@@ -110,32 +127,38 @@ def test_a_dispatch_retries_only_failures_and_under_the_same_id(spark, chain, ou
         return rows(send_log(spark, output, REPORT_DATE).drop("report_date", "phone"))
 
     message_outbox(spark, chain, output=output)
-    dispatch(spark, output, REPORT_DATE, sender, tasks=1)
+    dispatch(spark, output, REPORT_DATE, sender, at_once=1)
     assert standing() == [("107", "sent", 1, None), ("North", "failed", 1, "TimeoutError: ")]
     for _ in range(2):
-        dispatch(spark, output, REPORT_DATE, sender, tasks=1)
+        dispatch(spark, output, REPORT_DATE, sender, at_once=1)
     assert standing() == [("107", "sent", 1, None), ("North", "sent", 2, None)]
     first, retry, other = sorted(calls.read_text().splitlines())
     assert first == retry and first.split()[1] != other.split()[1]
 
 
-def test_a_dispatch_that_dies_keeps_the_log_of_its_finished_tasks(spark, chain, output):
-    log = Path(output, "send_log")
+def test_a_dispatch_that_dies_repeats_at_most_one_part(spark, output, tmp_path):
+    log, calls, died = Path(output, "send_log"), tmp_path / "calls", tmp_path / "died"
 
-    def die_once_the_other_is_logged(payload: str, message_id: str) -> None:
-        if "North" in payload:
+    def die_once_the_other_parts_are_logged(payload: str, message_id: str) -> None:
+        with calls.open("a") as file:
+            file.write(f"{payload}\n")
+        if payload == "124" and not died.exists():
             for _ in range(300):
-                if any(pq.read_metadata(part).num_rows for part in log.glob("*/part-*")):
+                if sum(pq.read_metadata(part).num_rows for part in log.glob("*/part-*")) == 30:
                     break
                 time.sleep(0.1)
+            died.touch()
             os._exit(1)
 
-    queued = message_outbox(spark, chain, output=output).where("has_card")
-    in_tasks = queued.repartition(5, "card_key").selectExpr("spark_partition_id()")
-    assert len(set(in_tasks.collect())) == 2, "the two messages need tasks of their own"
+    columns = "string(id) AS card_key", "string(id) AS payload", "true AS has_card"
+    queue_messages(spark.range(100, 140).selectExpr(*columns), output, REPORT_DATE)
     with pytest.raises(Exception, match="Python worker exited"):
-        dispatch(spark, output, REPORT_DATE, die_once_the_other_is_logged, tasks=5)
-    assert rows(send_log(spark, output, REPORT_DATE), "card_key", "status") == [("107", "sent")]
+        dispatch(spark, output, REPORT_DATE, die_once_the_other_parts_are_logged, part_size=10)
+    assert send_log(spark, output, REPORT_DATE).count() == 30
+    dispatch(spark, output, REPORT_DATE, die_once_the_other_parts_are_logged, part_size=10)
+    assert rows(send_log(spark, output, REPORT_DATE), "status") == [("sent",)] * 40
+    repeated = {int(key) for key, times in Counter(calls.read_text().split()).items() if times > 1}
+    assert 124 in repeated and repeated <= {*range(120, 130)}
 
 
 def test_the_gateway_sender_adds_the_key_and_refuses_plain_http(monkeypatch):
@@ -161,14 +184,14 @@ def test_a_morning_on_the_command_line(spark, chain, output, tmp_path, capsys):
     assert "queued|    2" in capsys.readouterr().out and kept.exists()
     assert ("https://example.org/cards/North.html",) in rows(read_outbox(spark, output), "url")
 
-    main(["export", "--to", str(tmp_path / "site"), *folder])
+    main(["export", *folder])
     main(["card", "107", *folder])
-    assert capsys.readouterr().out == (tmp_path / "site" / "107.html").read_text()
+    assert capsys.readouterr().out == Path(output, "site", "107.html").read_text()
     with pytest.raises(SystemExit, match="South"):
         main(["card", "South", *folder])
 
     # Any function of two texts will do as a sender that always succeeds.
-    main(["send", "--report-date=2024-03-15", "--sender=operator:concat", "--tasks=1", *folder])
+    main(["send", "--report-date=2024-03-15", "--sender=operator:concat", "--at-once=1", *folder])
     assert "sent|    2" in capsys.readouterr().out
 
 

@@ -159,10 +159,27 @@ def test_the_turn_of_a_month_or_year_with_rows_in_any_order(spark, awkward, scor
     assert_matches_sql(found, awkward, f"FROM ({history}) WHERE report_date = DATE '{day}'")
 
 
-def test_a_backfill_replaces_only_the_dates_that_it_covers(spark, example, warehouse, output):
-    day = date(2024, 3, 1)
-    employee_scorecard_backfill(spark, example, output=output, dates=Span(day, date(2024, 3, 2)))
-    corrected = warehouse(**WORKED_EXAMPLE | {"sales_details": [sale("2024-03-01", amount=5)]})
-    employee_scorecard_backfill(spark, corrected, output=output, dates=Span(day, day))
-    stored = spark.read.parquet(f"{output}/employee_scorecard")
-    assert rows(stored, "report_date", "amount") == [(day, 5), (date(2024, 3, 2), 1000)]
+@pytest.mark.parametrize(
+    ("backfill", "table"),
+    [
+        (store_scorecard_backfill, "store_scorecard"),
+        (employee_scorecard_backfill, "employee_scorecard"),
+    ],
+)
+def test_a_backfill_replaces_just_the_dates_it_covers(spark, warehouse, output, backfill, table):
+    first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
+
+    def source(amounts: dict[date, int]) -> str:
+        return warehouse(
+            sales_details=[sale(str(day), amount=amount) for day, amount in amounts.items()],
+            target_till_dec=[(str(day), 1, 50) for day in (first, second, third)],
+            store_master=[(1, "1", "North")],
+        )
+
+    backfill(spark, source({first: 10, second: 20, third: 30}), output=output)
+    # The first day's sales are corrected, and the second day's withdrawn.
+    restated = backfill(spark, source({first: 5}), output=output, dates=Span(first, second))
+    assert rows(restated, "report_date", "amount") == [(first, 5)]
+    stored = spark.read.parquet(f"{output}/{table}")
+    assert rows(stored, "report_date", "amount") == [(first, 5), (third, 30)]
+    assert backfill(spark, source({}), output=output).isEmpty()

@@ -17,10 +17,10 @@ from tillcards.periods import DAY, Span
 from tillcards.plans.report.daily import Stage, run_daily_report
 from tillcards.session import build_session
 from tillcards.settings import Settings
-from tillcards.sinks.card_files import export_card_files
 from tillcards.sinks.cards import fetch_card, published_cards
-from tillcards.sinks.dispatch import dispatch, send_log
+from tillcards.sinks.dispatch import MESSAGES_AT_ONCE, MESSAGES_PER_PART, dispatch, send_log
 from tillcards.sinks.senders import API_KEY_VARIABLE, gateway_sender
+from tillcards.sinks.site import release_site
 from tillcards.sources.jdbc import JdbcSource
 from tillcards.sources.warehouse import Source
 
@@ -47,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     stage = {"type": Stage, "choices": list(Stage)}
     daily.add_argument("--start-at", default=Stage.STORES, help="go on with a stopped run", **stage)
     daily.add_argument("--stop-after", default=Stage.OUTBOX, help="leave the rest undone", **stage)
+    daily.add_argument("--site", action="store_true", help="release the cards to <output>/site")
     daily.set_defaults(command=_daily)
 
     send = commands.add_parser("send", help="hand the queued messages to a sender")
@@ -55,12 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     through = send.add_mutually_exclusive_group(required=True)
     through.add_argument("--gateway", help=f"an address to post to, with ${API_KEY_VARIABLE}")
     through.add_argument("--sender", help="a function of your own, as package.module:name")
-    send.add_argument("--tasks", type=int, help="how many parts to send in")
+    send.add_argument("--part-size", type=int, default=MESSAGES_PER_PART, help="messages per task")
+    send.add_argument("--at-once", type=int, default=MESSAGES_AT_ONCE, help="threads per task")
     send.set_defaults(command=_send)
 
-    export = commands.add_parser("export", help="write the published cards as HTML files")
+    export = commands.add_parser("export", help="release the published cards to <output>/site")
     export.add_argument("--output", required=True, help="the folder of the daily run")
-    export.add_argument("--to", required=True, help="a new or empty folder")
+    export.add_argument("--settings", help="a TOML file of business settings")
     export.set_defaults(command=_export)
 
     card = commands.add_parser("card", help="print one published card")
@@ -93,6 +95,7 @@ def _daily(options: argparse.Namespace) -> None:
         _settings(options),
         options.start_at,
         options.stop_after,
+        options.site,
     )
     if summary is not None:
         _show_statuses(summary)
@@ -102,12 +105,13 @@ def _send(options: argparse.Namespace) -> None:
     own = options.sender
     sender = pkgutil.resolve_name(own) if own else gateway_sender(options.gateway)
     spark = build_session()
-    dispatch(spark, options.output, options.report_date, sender, options.tasks)
+    dispatch(spark, options.output, options.report_date, sender, options.part_size, options.at_once)
     _show_statuses(send_log(spark, options.output, options.report_date))
 
 
 def _export(options: argparse.Namespace) -> None:
-    export_card_files(published_cards(build_session(), options.output), options.to)
+    cards = published_cards(build_session(), options.output)
+    release_site(cards, options.output, _settings(options).card_base_url)
 
 
 def _card(options: argparse.Namespace) -> None:
@@ -129,7 +133,7 @@ def _job(options: argparse.Namespace) -> None:
 
 def _job_arguments(options: argparse.Namespace, parameters: Sequence[str]) -> dict[str, object]:
     """The options as a job's arguments. One that the job would ignore is refused."""
-    first, last, today = options.first_date, options.last_date, date.today()
+    first, last = options.first_date, options.last_date
     dates = Span(first, last) if first or last else None
     chosen = {"output": options.output, "inbox": options.inbox, "dates": dates}
     arguments = {name: value for name, value in chosen.items() if value}
@@ -137,8 +141,9 @@ def _job_arguments(options: argparse.Namespace, parameters: Sequence[str]) -> di
         raise SystemExit(f"{options.name} takes no {' or '.join(ignored)}")
     if options.inbox and not options.output:
         raise SystemExit("--inbox needs --output, where the stream keeps its progress")
-    always = {"settings": _settings(options).on(options.report_date or today - DAY), "today": today}
-    return arguments | {name: value for name, value in always.items() if name in parameters}
+    if "settings" in parameters:
+        arguments["settings"] = _settings(options).on(options.report_date or date.today() - DAY)
+    return arguments
 
 
 def _jobs(options: argparse.Namespace) -> None:

@@ -17,6 +17,9 @@ from tillcards.periods import SUFFIXES
 
 PERIOD_HEADINGS = ("Day", "Month to date", "Last month to date")
 
+# The figures that are kept beside a document, where its scorecard has them.
+FIGURES = ("amount", "amount_mtd", "daytargetmultiplier_mtd", "otctarget_mtd")
+
 STYLE = (
     "body{font:15px/1.4 system-ui,sans-serif;color:#1c2430;max-width:44rem;margin:auto;padding:1em}"
     "dl{display:grid;grid-template-columns:max-content auto;gap:.2em 1em}"
@@ -60,12 +63,18 @@ def card_cells(scorecard: DataFrame, layout: CardLayout) -> DataFrame:
 
 
 def render_cards(scorecard: DataFrame, layout: CardLayout) -> DataFrame:
-    """One HTML document per card key, beside the date, names and day's `amount` that it shows."""
+    """One HTML document per card key, beside the date, names and main figures that it shows."""
     rows = card_rows(scorecard, layout).withColumn("date_text", layout.date_text("report_date"))
-    shown = ["store", "date_text", *layout.details, "report_date", "amount"]
+    figures = [name for name in FIGURES if name in scorecard.columns]
+    shown = ["store", "date_text", *layout.details, "report_date", *figures]
     return rows.select("kind", "card_key", *shown, _joined(_document(layout)).alias("html"))
 
 
+def shown_date(html: str) -> Column:
+    """The date on a rendered card, which is the first entry of its header."""
+    return F.regexp_extract(html, "<dd>([^<]*)</dd>", 1)
+
+
 def one_card_per_key(cards: DataFrame) -> DataFrame:
     """Cards of both kinds in one namespace. Where they share a key, the employee's wins."""
     return last_per_key(cards, ["card_key"], [F.col("kind") == EMPLOYEE, "store"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcards.functions.numbers import sums
 from tillcards.operators.indicators import EMPLOYEE_INDICATORS, INDICATORS, with_indicators
+from tillcards.operators.joins import Join, look_up, spread_join
 from tillcards.operators.masters import with_employee_details, with_store_details
 from tillcards.operators.period_totals import (
     MARKS,
@@ -41,18 +42,14 @@ from tillcards.periods import ReportPeriods
 SUMMED_TARGETS = ("daytargetmultiplier", "offertarget", "otctarget")
 
 
-def store_periods(
-    store_days: DataFrame, totals: DataFrame, day_targets: DataFrame, periods: ReportPeriods
-) -> DataFrame:
-    """Each target row of the report date, with its store's sales and period totals.
+def store_sums(store_days: DataFrame, totals: DataFrame, periods: ReportPeriods) -> DataFrame:
+    """One row per store that counts on the report date, with its sales and period totals.
 
     Only days that have both sales and a target count, and they count once per target row.
-    Fractions of targets and product units are cut after the sums.
 
     Args:
         store_days: One row per `billdate` and `store`; every other column is a measure.
         totals: The `target_totals` of all three periods.
-        day_targets: The target rows of the report date that should be reported.
     """
     actuals = measures_of(store_days)
     # Days that count alike are summed first, so that the large shuffle carries each measure once
@@ -67,7 +64,13 @@ def store_periods(
         *period_sums(actuals, ["day"]),
         *period_sums(_as_counted(actuals), TO_DATE),
     )
-    return _in_whole_numbers(day_targets.join(stores.where("traded"), "store"), actuals)
+    return stores.where("traded").drop("traded")
+
+
+def store_periods(stores: DataFrame, day_targets: DataFrame) -> DataFrame:
+    """Each of the report date's target rows with its `store_sums`, all cut to whole numbers."""
+    actuals = [name for name in stores.columns if f"{name}_mtd" in stores.columns]
+    return _in_whole_numbers(look_up(day_targets, stores, ["store"]), actuals)
 
 
 def store_period_history(store_days: DataFrame, feeds: TargetFeeds) -> DataFrame:
@@ -84,13 +87,13 @@ def selling_stores(totals: DataFrame) -> DataFrame:
     return totals.where("amount > 0")
 
 
-def store_scorecard(totals: DataFrame, stores: DataFrame) -> DataFrame:
+def store_scorecard(totals: DataFrame, stores: DataFrame, join: Join = spread_join) -> DataFrame:
     """`store_periods` with all nine indicators and the names of the store and its manager.
 
     A store that the master lacks stays, without names.
     """
     scored = with_indicators(selling_stores(totals), list(INDICATORS), truncate_day_aov=True)
-    return with_store_details(scored, stores, keep_unknown=True)
+    return with_store_details(scored, stores, keep_unknown=True, join=join)
 
 
 def employee_periods(sales: DataFrame, periods: ReportPeriods, store_cutoff: int) -> DataFrame:
@@ -122,7 +125,9 @@ def employee_period_history(sales: DataFrame, store_cutoff: int) -> DataFrame:
     return totals.withColumnRenamed("billdate", "report_date")
 
 
-def employee_scorecard(totals: DataFrame, roster: DataFrame, stores: DataFrame) -> DataFrame:
+def employee_scorecard(
+    totals: DataFrame, roster: DataFrame, stores: DataFrame, join: Join = spread_join
+) -> DataFrame:
     """`employee_periods` with three indicators and the names of employee, store and manager.
 
     An unknown employee stays, without a name. A row at an unknown store is dropped.
@@ -135,7 +140,8 @@ def employee_scorecard(totals: DataFrame, roster: DataFrame, stores: DataFrame)
         *period_columns(["aov"]),
         *period_columns(["asp", "basketsize"]),
     )
-    return with_store_details(with_employee_details(scored, roster), stores, keep_unknown=False)
+    named = with_employee_details(scored, roster)
+    return with_store_details(named, stores, keep_unknown=False, join=join)
 
 
 def _as_counted(actuals: Sequence[str]) -> dict[str, str]:

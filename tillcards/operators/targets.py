@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcards.functions.dates import parse_date
 from tillcards.functions.numbers import finite, truncated, truncated_or_zero
-from tillcards.operators.joins import look_up
+from tillcards.operators.joins import Join, look_up, plain_join, spread_join
 from tillcards.operators.parsing import with_valid_dates
 from tillcards.operators.picking import last_per_key
 from tillcards.operators.sales import STORE_DAY, measures_of
@@ -82,9 +82,11 @@ def conform_franchise_rows(fofo_targets: DataFrame) -> DataFrame:
     return _as_company_columns(fofo_targets).withColumn("target_date", parse_date("target_date"))
 
 
-def with_category_targets(company: DataFrame, category: DataFrame) -> DataFrame:
+def with_category_targets(
+    company: DataFrame, category: DataFrame, join: Join = spread_join
+) -> DataFrame:
     """Each company sales target with each category row of its store-day, or with nulls."""
-    return company.join(category, TARGET_DAY, "left")
+    return join(company, category, TARGET_DAY, "left")
 
 
 def stack_feeds(company: DataFrame, franchise: DataFrame) -> DataFrame:
@@ -94,9 +96,10 @@ def stack_feeds(company: DataFrame, franchise: DataFrame) -> DataFrame:
     )
 
 
-def unified_targets(feeds: TargetFeeds) -> DataFrame:
+def unified_targets(feeds: TargetFeeds, join: Join = spread_join) -> DataFrame:
     """The three feeds as one table of target rows. Nothing is deduplicated."""
-    stacked = stack_feeds(with_category_targets(feeds.company, feeds.category), feeds.franchise)
+    company = with_category_targets(feeds.company, feeds.category, join)
+    stacked = stack_feeds(company, feeds.franchise)
     ordered = stacked.select(*TARGET_DAY, "feed", "daytargetmultiplier", *CATEGORY_TARGETS)
     return ordered.fillna(0, ["generictarget"])
 
@@ -109,7 +112,8 @@ def leading_targets(feeds: TargetFeeds) -> DataFrame:
     """
     category = last_per_key(feeds.category, TARGET_DAY, ["offertarget", "otctarget"])
     order = ["daytargetmultiplier", *map(truncated_or_zero, ("offertarget", "otctarget"))]
-    return last_per_key(unified_targets(feeds._replace(category=category)), TARGET_DAY, order)
+    rows = unified_targets(feeds._replace(category=category), plain_join)
+    return last_per_key(rows, TARGET_DAY, order)
 
 
 def with_actuals(targets: DataFrame, store_days: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ class Span:
         """A whole calendar month, counted from the month of `day`."""
         return cls(first_of_month(day, months_later), first_of_month(day, months_later + 1) - DAY)
 
+    def __contains__(self, day: date) -> bool:
+        return (self.start or day) <= day <= (self.end or day)
+
     def holds(self, day: ColumnOrName) -> Column:
         """Whether a date lies in the span, as plain comparisons that a scan can use."""
         day = as_column(day)

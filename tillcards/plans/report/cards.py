@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.operators import scorecards
 from tillcards.operators.card_layouts import EMPLOYEE, EMPLOYEE_LAYOUT, STORE, store_layout
-from tillcards.operators.cards import card_cells, card_claims, render_cards
+from tillcards.operators.cards import FIGURES, card_cells, card_claims, render_cards
+from tillcards.operators.joins import plain_join
 from tillcards.operators.masters import with_store_details
 from tillcards.operators.sales import STORE_DAY, in_employee_report
 from tillcards.operators.targets import leading_targets
 from tillcards.plans.inputs import Inputs
-from tillcards.plans.report.scorecards import employee_totals, store_totals
+from tillcards.plans.report.scorecards import employee_totals, store_sums
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.cards import publish, save_cards, stored_cards
 from tillcards.sources.warehouse import Source
 
 # Stored with each card for the sake of the daily run, but not part of a card job's result.
-BOOKKEEPING = ("report_date", "amount")
+BOOKKEEPING = ("report_date", *FIGURES)
 
 
 def store_cards(
@@ -72,7 +73,7 @@ def due_cards(inputs: Inputs, settings: Settings) -> DataFrame:
     day, entries = inputs.during(settings.periods.day), inputs.stores()
     selling = scorecards.selling_stores(day.store_days(["amount"]))
     targeted = selling.join(day.day_targets(), STORE_DAY, "left_semi")
-    stores = with_store_details(targeted, entries, keep_unknown=True)
+    stores = with_store_details(targeted, entries, keep_unknown=True, join=plain_join)
     sellers = day.sales([]).where(in_employee_report(settings.store_cutoff))
     staff = sellers.select("store", "empcode").distinct().join(entries, "store", "left_semi")
     columns = ["kind", "store", "card_key"]
@@ -80,13 +81,24 @@ def due_cards(inputs: Inputs, settings: Settings) -> DataFrame:
     return store_claims.union(card_claims(staff, EMPLOYEE_LAYOUT).select(columns)).distinct()
 
 
+def store_candidates(inputs: Inputs, settings: Settings, sums: DataFrame) -> DataFrame:
+    """The rows of the store scorecard that can get a card, from the `store_sums`."""
+    targets = leading_targets(inputs.during(settings.periods.day).target_feeds())
+    totals = scorecards.store_periods(sums, targets)
+    return scorecards.store_scorecard(totals, inputs.stores(), plain_join)
+
+
+def employee_candidates(inputs: Inputs, settings: Settings, totals: DataFrame) -> DataFrame:
+    """The rows of the employee scorecard that can get a card, from the `employee_totals`."""
+    roster, stores = inputs.roster(settings), inputs.current_stores()
+    return scorecards.employee_scorecard(totals, roster, stores, plain_join)
+
+
 def _store_candidates(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     inputs = Inputs.for_report(spark, source, settings)
-    totals = store_totals(inputs, settings, leading_targets)
-    return scorecards.store_scorecard(totals, inputs.stores())
+    return store_candidates(inputs, settings, store_sums(inputs, settings))
 
 
 def _employee_candidates(spark: SparkSession, source: Source, settings: Settings) -> DataFrame:
     inputs = Inputs.for_report(spark, source, settings)
-    totals = employee_totals(inputs, settings)
-    return scorecards.employee_scorecard(totals, inputs.roster(settings), inputs.current_stores())
+    return employee_candidates(inputs, settings, employee_totals(inputs, settings))

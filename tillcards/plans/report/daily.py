@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.operators.card_layouts import EMPLOYEE_LAYOUT, CardLayout, store_layout
-from tillcards.operators.cards import render_cards
+from tillcards.operators.cards import FIGURES, render_cards
 from tillcards.operators.recipients import address_messages
 from tillcards.periods import DAY
 from tillcards.plans.inputs import Inputs
+from tillcards.plans.report.cards import employee_candidates, store_candidates
 from tillcards.plans.report.delivery import recipient_directory
-from tillcards.plans.report.scorecards import employee_rows, store_rows
-from tillcards.session import output_folder
+from tillcards.plans.report.scorecards import employee_rows, employee_totals, store_rows, store_sums
+from tillcards.session import output_folder, set_aside
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.cards import publish, published_cards, save_cards, stored_cards
-from tillcards.sinks.outbox import queue_messages
+from tillcards.sinks.outbox import queue_messages, read_outbox
+from tillcards.sinks.site import release_site, site_files
 from tillcards.sinks.tables import replace_report_date, write_table
 from tillcards.sources.warehouse import Source, Warehouse
 
@@ -36,6 +38,7 @@ class Stage(StrEnum):
     STORES = "stores"
     EMPLOYEES = "employees"
     PUBLISH = "publish"
+    SITE = "site"
     OUTBOX = "outbox"
 
 
@@ -51,6 +54,7 @@ def run_daily_report(
     settings: Settings = DEFAULTS,
     start_at: Stage = Stage.STORES,
     stop_after: Stage = Stage.OUTBOX,
+    site: bool = False,
 ) -> DataFrame | None:
     """Report on the day before `run_date`, publish the cards and queue their messages.
 
@@ -61,12 +65,14 @@ def run_daily_report(
     Args:
         start_at: The stage at which a stopped run goes on, keeping the work done before it.
         stop_after: The last stage to run, for instance to check the cards before anyone is told.
+        site: Whether to release the cards as files in `<output>/site` too, for a web host.
 
     Returns:
         One row per card or recipient, whose `status` is 'queued', 'no_card' or 'no_recipient'.
         None if the run stopped before the outbox.
     """
-    order = list(Stage)
+    site = site or Stage.SITE in (start_at, stop_after)
+    order = [stage for stage in Stage if site or stage != Stage.SITE]
     stages = order[order.index(start_at) : order.index(stop_after) + 1]
     if not stages:
         raise ValueError(f"Stage '{start_at}' comes after stage '{stop_after}'")
@@ -74,6 +80,8 @@ def run_daily_report(
 
     with _logged("input check", settings.report_date):
         run = _Run(spark, source, output, settings, resumed=start_at != Stage.STORES)
+        if site and start_at == Stage.OUTBOX:
+            run.check_site()
     for stage in stages:
         with _logged(stage, settings.report_date):
             run.do(stage)
@@ -88,6 +96,21 @@ def daily_report_run(
     return run_daily_report(spark, run_date, source, output_folder(spark, output), settings)
 
 
+def queued_figures(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Run the daily job, and return each queued message with the main figures of its card.
+
+    It shows who is about to be told what, for instance when a new warehouse is first connected.
+    """
+    output = output_folder(spark, output)
+    daily_report_run(spark, source, settings, output)
+    messages = read_outbox(spark, output).where(F.col("report_date") == settings.report_date)
+    return messages.join(published_cards(spark, output), ["report_date", "card_key"]).select(
+        "report_date", "card_key", "phone", "kind", "store", *FIGURES
+    )
+
+
 class _Run:
     """The work of each stage. Stages pass results on only through the output folder."""
 
@@ -102,20 +125,30 @@ class _Run:
         self._resumed = resumed
 
     def do(self, stage: Stage) -> None:
-        spark, output, settings = self._spark, self._output, self._settings
+        spark, inputs, output, settings = self._spark, self._inputs, self._output, self._settings
         match stage:
             case Stage.STORES:
-                self._write_report(store_rows(self._inputs, settings), store_layout(settings))
+                basis = inputs, settings, set_aside(store_sums(inputs, settings))
+                layout = store_layout(settings)
+                self._write_report(store_rows(*basis), store_candidates(*basis), layout)
             case Stage.EMPLOYEES:
-                self._write_report(employee_rows(self._inputs, settings), EMPLOYEE_LAYOUT)
+                basis = inputs, settings, set_aside(employee_totals(inputs, settings))
+                layout = EMPLOYEE_LAYOUT
+                self._write_report(employee_rows(*basis), employee_candidates(*basis), layout)
             case Stage.PUBLISH:
                 publish(self._of_this_run(stored_cards(spark, output)), output)
+            case Stage.SITE:
+                cards = self._of_this_run(published_cards(spark, output))
+                release_site(cards, output, settings.card_base_url)
             case Stage.OUTBOX:
                 cards = self._of_this_run(published_cards(spark, output))
                 write_table(recipient_directory(spark, self._tables, settings), output, RECIPIENTS)
                 messages = address_messages(self._phones(), cards, settings)
                 queue_messages(messages, output, settings.report_date)
 
+    def check_site(self) -> None:
+        self._of_this_run(site_files(self._spark, self._output))
+
     def summary(self) -> DataFrame:
         status = (
             F.when(F.isnull("kind"), "no_card")
@@ -133,11 +166,14 @@ class _Run:
             status.alias("status"),
         )
 
-    def _write_report(self, rows: DataFrame, layout: CardLayout) -> None:
-        """Store a scorecard under its date, so that every card can be traced, and its cards."""
+    def _write_report(self, scorecard: DataFrame, candidates: DataFrame, layout: CardLayout) -> None:
+        """Store a whole scorecard under its date, so that every card can be traced, and the cards.
+
+        Both come from the same stored sums. The cards need only the scorecard's `candidates`.
+        """
         table, report_date = f"{layout.kind}_scorecard", self._settings.report_date
-        scorecard = replace_report_date(rows, self._output, table, report_date)
-        save_cards(render_cards(scorecard, layout), self._output, layout.kind)
+        replace_report_date(scorecard, self._output, table, report_date)
+        save_cards(render_cards(candidates, layout), self._output, layout.kind)
 
     def _phones(self) -> DataFrame:
         reader = self._spark.read.schema("card_key string, phone string")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcards.operators.cards import shown_date
 from tillcards.periods import DAY
 from tillcards.plans.report.cards import make_and_publish
 from tillcards.plans.report.daily import Stage, run_daily_report
@@ -20,6 +21,7 @@ from tillcards.sinks.dispatch import dispatch, send_log
 from tillcards.sinks.filesystem import require_empty
 from tillcards.sinks.outbox import read_outbox
 from tillcards.sinks.senders import Sender, dry_run_sender
+from tillcards.sinks.site import site_files
 from tillcards.sources.warehouse import Source, Warehouse
 
 
@@ -59,6 +61,33 @@ def daily_run_restart(
     return messages.select("report_date", "card_key", "phone", "url", still_published)
 
 
+def daily_site_release(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Run the day before and then the report date twice into one site, and read the site back.
+
+    Each file must show the report date in `date_text`, and each queued link must have its file.
+    `queued` tells whether the report date's outbox links to a file.
+    """
+    tables, output = Warehouse(spark, source).checked(), _drill_folder(spark, output)
+    run_date = settings.report_date + DAY
+    for day in (run_date - DAY, run_date, run_date):
+        run_daily_report(spark, day, tables, output, settings, site=True)
+
+    messages = read_outbox(spark, output).where(F.col("report_date") == settings.report_date)
+    return (
+        site_files(spark, output, read_content=True)
+        .withColumn("date_text", shown_date("html"))
+        .drop("html")
+        .join(messages.select("url", F.lit(True).alias("queued")), "url", "left")
+        .fillna(False, ["queued"])
+        .select(
+            *("card_key", "kind", "store", "url"),
+            *("renamed", "stored_as", "size_bytes", "date_text", "queued"),
+        )
+    )
+
+
 def outbox_dispatch(
     spark: SparkSession,
     source: Source,

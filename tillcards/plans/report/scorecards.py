@@ -2,37 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.operators import scorecards
 from tillcards.operators.sales import EMPLOYEE_MEASURES
-from tillcards.operators.targets import TargetFeeds, target_totals, unified_targets
+from tillcards.operators.targets import target_totals, unified_targets
 from tillcards.periods import Span, first_of_month
 from tillcards.plans.inputs import Inputs
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sinks.tables import replace_partitions
+from tillcards.sinks.tables import replace_report_dates
 from tillcards.sources.warehouse import Source
 
 
-def store_totals(
-    inputs: Inputs,
-    settings: Settings,
-    target_rows: Callable[[TargetFeeds], DataFrame] = unified_targets,
-) -> DataFrame:
-    """Targets, sales and tracked-product units per store for the three periods.
+def store_sums(inputs: Inputs, settings: Settings) -> DataFrame:
+    """Targets, sales and tracked-product units for the three periods, one row per store."""
+    actuals, targets = inputs.store_days_with_products(settings), inputs.target_feeds()
+    return scorecards.store_sums(actuals, target_totals(targets), settings.periods)
 
-    A store has one row for each of the report date's `target_rows`.
-    """
-    return scorecards.store_periods(
-        inputs.store_days_with_products(settings),
-        target_totals(inputs.target_feeds()),
-        target_rows(inputs.during(settings.periods.day).target_feeds()),
-        settings.periods,
-    )
+
+def store_totals(inputs: Inputs, settings: Settings, sums: DataFrame | None = None) -> DataFrame:
+    """The `store_sums`, which the caller may have at hand, beside each target row of the day."""
+    targets = unified_targets(inputs.during(settings.periods.day).target_feeds())
+    return scorecards.store_periods(sums or store_sums(inputs, settings), targets)
 
 
 def employee_totals(inputs: Inputs, settings: Settings) -> DataFrame:
@@ -41,14 +34,13 @@ def employee_totals(inputs: Inputs, settings: Settings) -> DataFrame:
     return scorecards.employee_periods(sales, settings.periods, settings.store_cutoff)
 
 
-def store_rows(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The store scorecard with its `store_entry`, as cards need it."""
-    return scorecards.store_scorecard(store_totals(inputs, settings), inputs.stores())
+def store_rows(inputs: Inputs, settings: Settings, sums: DataFrame) -> DataFrame:
+    """The store scorecard with its `store_entry`, from the `store_sums`."""
+    return scorecards.store_scorecard(store_totals(inputs, settings, sums), inputs.stores())
 
 
-def employee_rows(inputs: Inputs, settings: Settings) -> DataFrame:
-    """The employee scorecard with its `store_entry`, as cards need it."""
-    totals = employee_totals(inputs, settings)
+def employee_rows(inputs: Inputs, settings: Settings, totals: DataFrame) -> DataFrame:
+    """The employee scorecard with its `store_entry`, from the `employee_totals`."""
     return scorecards.employee_scorecard(totals, inputs.roster(settings), inputs.stores())
 
 
@@ -60,7 +52,8 @@ def store_scorecard(
     A store appears if it has a target and sales above 0 on the report date: once for each of its
     target rows that day and each of its entries in the store master.
     """
-    return store_rows(Inputs.for_report(spark, source, settings), settings).drop("store_entry")
+    inputs = Inputs.for_report(spark, source, settings)
+    return store_rows(inputs, settings, store_sums(inputs, settings)).drop("store_entry")
 
 
 def employee_scorecard(
@@ -71,7 +64,8 @@ def employee_scorecard(
     There is a row for each store at which they sold on the report date. The day's figures are
     that store's; the period totals cover all stores below the cut-off.
     """
-    return employee_rows(Inputs.for_report(spark, source, settings), settings).drop("store_entry")
+    inputs = Inputs.for_report(spark, source, settings)
+    return employee_rows(inputs, settings, employee_totals(inputs, settings)).drop("store_entry")
 
 
 def employee_preview(
@@ -100,8 +94,8 @@ def store_scorecard_backfill(
 ) -> DataFrame:
     """The store scorecard of every date in one job, stored by report date.
 
-    Use it to restate history after targets were corrected. A rerun replaces the dates for which
-    it has rows; `dates` limits it to a part of the history.
+    Use it to restate history after targets were corrected. A rerun replaces all `dates`, by default
+    the whole history, also those that no longer have a row.
     """
     inputs = Inputs(spark, source, _with_month_before(dates))
     actuals = inputs.store_days_with_products(settings)
@@ -119,8 +113,8 @@ def employee_scorecard_backfill(
 ) -> DataFrame:
     """The employee scorecard of every date in one job, stored by report date.
 
-    The cost is that of one pass over the sales, not of one report per date. A rerun replaces the
-    dates for which it has rows; `dates` limits it to a part of the history.
+    The cost is that of one pass over the sales, not of one report per date. A rerun replaces all
+    `dates`, by default the whole history, also those that no longer have a row.
     """
     inputs = Inputs(spark, source, _with_month_before(dates))
     sales = inputs.sales(EMPLOYEE_MEASURES)
@@ -135,7 +129,5 @@ def _with_month_before(dates: Span) -> Span:
 
 
 def _store_history(history: DataFrame, output: str | None, table: str, dates: Span) -> DataFrame:
-    wanted = dates.holds("report_date")
     folder = output_folder(history.sparkSession, output)
-    stored = replace_partitions(history.where(wanted), folder, table, "report_date")
-    return stored.where(wanted).drop("store_entry")
+    return replace_report_dates(history, folder, table, dates).drop("store_entry")

@@ -12,8 +12,8 @@ from tillcards.plans.report.cards import make_and_publish
 from tillcards.plans.report.scorecards import store_scorecard
 from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
-from tillcards.sinks.card_files import document_name, export_card_files, list_card_files
 from tillcards.sinks.cards import manifest
+from tillcards.sinks.site import live_release, release_site, site_files
 from tillcards.sources.warehouse import Source
 
 
@@ -51,21 +51,21 @@ def publish_snapshot(
 def write_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the cards, export each to `<output>/site/<date>`, and tell which file it got."""
+    """Publish the cards, release them as the files of `<output>/site`, and list those."""
     output = output_folder(spark, output)
-    cards = make_and_publish(spark, source, settings, output)
-    export_card_files(cards, _site(output, settings))
-    return cards.select("card_key", "kind", "store", document_name("card_key").alias("filename"))
+    release_site(make_and_publish(spark, source, settings, output), output, settings.card_base_url)
+    return _listing(spark, output)
 
 
 def list_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Export the cards, and list the files that the folder then holds with their cards."""
-    output = output_folder(spark, output)
-    cards = write_cards(spark, source, settings, output)
-    return list_card_files(spark, _site(output, settings)).join(cards, "filename", "left")
+    """List the card files of `<output>/site`. They are written only if there is no site yet."""
+    if output and live_release(spark, output):
+        return _listing(spark, output)
+    return write_cards(spark, source, settings, output)
 
 
-def _site(output: str, settings: Settings) -> str:
-    return f"{output}/site/{settings.report_date}"
+def _listing(spark: SparkSession, output: str) -> DataFrame:
+    files = site_files(spark, output).withColumnRenamed("stored_as", "filename")
+    return files.select("card_key", "kind", "store", "filename", "size_bytes", "renamed")

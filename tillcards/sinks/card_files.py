@@ -1,34 +1,49 @@
-"""Exports cards as single HTML files, for a web host that serves a folder or a bucket."""
+"""Cards as single HTML files in one folder, for a web host to serve.
+
+Spark's writers cannot choose file names, and its readers pass over some. So the tasks write and
+read the files through Arrow, in closures, so that executors need not have this package.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillcards.functions import ColumnOrName, as_column
 from tillcards.functions.messages import CARD_EXTENSION
 from tillcards.sinks.filesystem import qualified, require_empty
 
-# A slash in a key makes a subfolder, as it does in the card's link. But no part of a key may be
-# empty, be named like a card, or start so that it is hidden or leads out of the folder. The tilde
-# is kept for the names that stand in for such keys.
-UNSAFE_NAME = r"(\A|/)([._~/]|\z)|\.html/|[\\:\p{Cntrl}]"
-MAX_NAME_BYTES = 240
+# What no file system takes in a name. A card whose key breaks that gets another extension, which
+# keeps its name apart from all others.
+FORBIDDEN_IN_NAME = r"[/\x00]"
+MAX_NAME_BYTES = 255
+RENAMED_EXTENSION = ".htm"
 
 HEADERS = {"Content-Type": "text/html; charset=utf-8"}
+FILES_AT_ONCE = 8
 
+Batches = Iterable[pa.RecordBatch]
 
-def document_name(card_key: ColumnOrName) -> Column:
-    """`<key>.html`, or `~<SHA-256 of the key>.html` if the key cannot be a path."""
+
+def is_renamed(card_key: ColumnOrName) -> Column:
+    """Whether `<key>.html` cannot be the name of a file."""
     key = as_column(card_key)
-    unsafe = key.rlike(UNSAFE_NAME) | (F.octet_length(key) > MAX_NAME_BYTES)
-    stem = F.when(unsafe, F.concat(F.lit("~"), F.sha2(key, 256))).otherwise(key)
-    return F.concat(stem, F.lit(CARD_EXTENSION))
+    too_long = F.octet_length(key) + len(CARD_EXTENSION) > MAX_NAME_BYTES
+    return key.rlike(FORBIDDEN_IN_NAME) | too_long
+
+
+def document_name(card_key: ColumnOrName) -> Column:
+    """`<key>.html`, or `<SHA-256 of the key>.htm` if the card `is_renamed`."""
+    hashed = F.concat(F.sha2(card_key, 256), F.lit(RENAMED_EXTENSION))
+    return F.when(is_renamed(card_key), hashed).otherwise(F.concat(card_key, F.lit(CARD_EXTENSION)))
 
 
 def export_card_files(cards: DataFrame, folder: str) -> None:
@@ -38,27 +53,51 @@ def export_card_files(cards: DataFrame, folder: str) -> None:
         cards: One row per `card_key`, with its `html`.
         folder: An empty or new folder, so that no card of an earlier run is served again.
     """
-    spark = cards.sparkSession
-    require_empty(spark, folder)
-    # Spark's writers cannot choose file names, so the tasks write through Arrow, which knows
-    # Hadoop's `s3a` scheme as `s3`.
-    address = re.sub("^s3a:", "s3:", qualified(spark, folder))
-    filesystem, path = FileSystem.from_uri(quote(address, safe=":/@"))
+    filesystem, path = _open(cards.sparkSession, require_empty(cards.sparkSession, folder))
     filesystem.create_dir(path)
 
-    def write(documents: Iterable[Row]) -> None:
-        for name, html in documents:
-            if subfolder := name.rpartition("/")[0]:
-                filesystem.create_dir(f"{path}/{subfolder}")
-            with filesystem.open_output_stream(f"{path}/{name}", metadata=HEADERS) as stream:
-                stream.write(html.encode())
+    def write_file(name: str, html: str) -> str:
+        with filesystem.open_output_stream(f"{path}/{name}", metadata=HEADERS) as stream:
+            stream.write(html.encode())
+        return name
+
+    def write(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            for batch in batches:
+                yield pa.record_batch({"name": [*pool.map(write_file, *batch.to_pydict().values())]})
 
-    cards.select(document_name("card_key"), "html").foreachPartition(write)
+    documents = cards.select(document_name("card_key").alias("name"), "html")
+    documents.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def list_card_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The `filename` and `size_bytes` of each exported card. No file's content is read."""
-    cards_only = {"pathGlobFilter": f"*{CARD_EXTENSION}", "recursiveFileLookup": True}
-    files = spark.read.load(folder, "binaryFile", **cards_only)
-    filename = F.substr("path", F.lit(len(f"{qualified(spark, folder)}/") + 1))
-    return files.select(filename.alias("filename"), F.col("length").alias("size_bytes"))
+def with_card_files(names: DataFrame, folder: str, read_content: bool = False) -> DataFrame:
+    """Add the `size_bytes` of the file that each row is `stored_as`, and on request its `html`.
+
+    Both are null where there is no such file. The tasks look each file up, so nothing lists the
+    whole folder.
+    """
+    filesystem, path = _open(names.sparkSession, folder)
+
+    def look(name: str) -> tuple[int | None, str | None]:
+        size = filesystem.get_file_info(f"{path}/{name}").size
+        if size is None or not read_content:
+            return size, None
+        with filesystem.open_input_stream(f"{path}/{name}") as stream:
+            return size, stream.read().decode()
+
+    def look_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+            for batch in batches:
+                sizes, texts = zip(*pool.map(look, batch["stored_as"].to_pylist()))
+                sized = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+                yield sized.append_column("html", pa.array(texts, pa.string()))
+
+    schema = StructType([*names.schema, *StructType.fromDDL("size_bytes bigint, html string")])
+    found = names.mapInArrow(look_up, schema)
+    return found if read_content else found.drop("html")
+
+
+def _open(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    # Arrow knows Hadoop's `s3a` scheme as `s3`.
+    address = re.sub("^s3a:", "s3:", qualified(spark, folder))
+    return FileSystem.from_uri(quote(address, safe=":/@"))

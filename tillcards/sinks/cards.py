@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from tillcards.functions.messages import card_location
 from tillcards.operators.card_layouts import EMPLOYEE, STORE
-from tillcards.operators.cards import one_card_per_key
-from tillcards.sinks.tables import replace_table, write_table
+from tillcards.operators.cards import FIGURES, one_card_per_key
+from tillcards.sinks.tables import replace_table
+from tillcards.sinks.versioned import latest_version, version_path, write_version
 
 CARD_SCHEMA = (
-    "card_key string, kind string, store bigint, report_date date, amount bigint, html string"
+    "card_key string, kind string, store bigint, report_date date,"
+    f" {', '.join(f'{name} bigint' for name in FIGURES)}, html string"
 )
 CARD_TABLES = {STORE: "store_cards", EMPLOYEE: "employee_cards"}
 PUBLISHED = "published_cards"
@@ -32,14 +34,20 @@ def stored_cards(spark: SparkSession, output: str) -> DataFrame:
 
 
 def publish(cards: DataFrame, output: str) -> DataFrame:
-    """Replace all published cards with the given ones, and return what is then published."""
-    write_table(one_card_per_key(cards).sortWithinPartitions("card_key"), output, PUBLISHED)
+    """Replace all published cards with the given ones, and return what is then published.
+
+    Readers get the earlier cards until all new ones are written.
+    """
+    write_version(one_card_per_key(cards).sortWithinPartitions("card_key"), f"{output}/{PUBLISHED}")
     return published_cards(cards.sparkSession, output)
 
 
 def published_cards(spark: SparkSession, output: str) -> DataFrame:
     """The cards that are published now."""
-    return _read_cards(spark, f"{output}/{PUBLISHED}")
+    folder = f"{output}/{PUBLISHED}"
+    if (version := latest_version(spark, folder)) is None:
+        raise FileNotFoundError(f"No cards have been published in {output}")
+    return _read_cards(spark, version_path(folder, version))
 
 
 def manifest(cards: DataFrame, base_url: str) -> DataFrame:
@@ -58,7 +66,10 @@ def fetch_card(
 
     The files are sorted by key, so their page indexes lead straight to the card.
     """
-    cards = _read_cards(spark, f"{output}/{CARD_TABLES[kind] if kind else PUBLISHED}")
+    if kind:
+        cards = _read_cards(spark, f"{output}/{CARD_TABLES[kind]}")
+    else:
+        cards = published_cards(spark, output)
     card = cards.where(F.col("card_key") == card_key).select("html").first()
     return card.html if card else None
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcards.operators.ordering import with_places
 from tillcards.operators.picking import last_per_key
 from tillcards.sinks.filesystem import exists
 from tillcards.sinks.outbox import read_outbox
@@ -17,10 +20,17 @@ from tillcards.sinks.tables import date_partition
 
 SEND_LOG = "send_log"
 ATTEMPT_SCHEMA = "card_key string, phone string, attempt int, error string"
+MESSAGES_PER_PART = 500
+MESSAGES_AT_ONCE = 8
 
 
 def dispatch(
-    spark: SparkSession, output: str, report_date: date, sender: Sender, tasks: int | None = None
+    spark: SparkSession,
+    output: str,
+    report_date: date,
+    sender: Sender,
+    part_size: int = MESSAGES_PER_PART,
+    at_once: int = MESSAGES_AT_ONCE,
 ) -> None:
     """Try every queued message of a date that the log does not show as sent.
 
@@ -29,8 +39,8 @@ def dispatch(
     its messages again; a message's id never changes, so a gateway can use it to drop such repeats.
 
     Args:
-        tasks: How many parts to send the messages in. More parts send more at once, and repeat
-            less when one is lost. By default there is one per core of the cluster.
+        part_size: The most messages that a task sends, and so that a lost one can repeat.
+        at_once: How many messages each task has under way at a time, in threads.
     """
     pending = _pending(spark, output, report_date).select(
         "card_key",
@@ -39,9 +49,11 @@ def dispatch(
         "payload",
         F.sha2(F.concat_ws("/", "report_date", "card_key"), 256).alias("message_id"),
     )
-    parts = pending.repartition(tasks or spark.sparkContext.defaultParallelism, "card_key")
+    numbered = with_places(pending, ["card_key"])
+    part = F.expr(f"CAST((place - 1) DIV {part_size} AS int)")
     (
-        parts.mapInArrow(_sending(sender), ATTEMPT_SCHEMA)
+        numbered.repartitionById(max(math.ceil(numbered.count() / part_size), 1), part)
+        .mapInArrow(_sending(sender, at_once), ATTEMPT_SCHEMA)
         .write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         .parquet(_log_path(output, report_date), mode="append")
     )
@@ -74,7 +86,9 @@ def _pending(spark: SparkSession, output: str, report_date: date) -> DataFrame:
     )
 
 
-def _sending(sender: Sender) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sending(
+    sender: Sender, at_once: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work of one task. It is a closure so that executors need not have this package."""
 
     def error_of(payload: str, message_id: str) -> str | None:
@@ -85,10 +99,11 @@ def _sending(sender: Sender) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
         return None
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            errors = map(error_of, batch["payload"].to_pylist(), batch["message_id"].to_pylist())
-            tried = batch.select(["card_key", "phone", "attempt"])
-            yield tried.append_column("error", pa.array(errors, pa.string()))
+        with ThreadPoolExecutor(at_once) as pool:
+            for batch in batches:
+                messages = batch.select(["payload", "message_id"]).to_pydict().values()
+                errors = pa.array(pool.map(error_of, *messages), pa.string())
+                yield batch.select(["card_key", "phone", "attempt"]).append_column("error", errors)
 
     return send
 

@@ -10,8 +10,9 @@ from urllib import request
 
 from tillcards.functions.codes import PHONE_DIGITS
 
-# Called on the executors with a message's JSON payload and its id. It raises if the message was
-# not delivered. It should fetch its own credential, and keep that out of its error texts.
+# Called on the executors, from several threads, with a message's JSON payload and its id. It raises
+# if the message was not delivered. It should fetch its own credential, and keep that out of its
+# error texts.
 Sender = Callable[[str, str], None]
 
 API_KEY_VARIABLE = "TILLCARDS_API_KEY"

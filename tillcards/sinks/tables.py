@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcards.periods import Span
+from tillcards.sinks.filesystem import exists
+
 # The partition column of tables that are filed by the month of a date.
 MONTH = "month"
 
@@ -23,15 +27,21 @@ def replace_table(rows: DataFrame, output: str, name: str, *partition_by: str) -
     return _read_like(rows, f"{output}/{name}")
 
 
-def replace_partitions(rows: DataFrame, output: str, name: str, partition_by: str) -> DataFrame:
-    """Replace the partitions that `rows` covers, and return the whole table.
+def replace_report_dates(rows: DataFrame, output: str, name: str, dates: Span) -> DataFrame:
+    """Replace every `report_date` partition in a span, even with no rows, and return those.
 
     The rebalance gives a small partition one file and splits a large one across tasks.
     """
-    path = f"{output}/{name}"
-    writer = rows.hint("rebalance", partition_by).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=partition_by)
-    return _read_like(rows, path)
+    spark, path, wanted = rows.sparkSession, f"{output}/{name}", dates.holds("report_date")
+    earlier_files = set(_read_like(rows, path).inputFiles() if exists(spark, path) else ())
+    writer = rows.where(wanted).hint("rebalance", "report_date").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy="report_date")
+    # A date that got no rows still has its earlier files.
+    untouched = earlier_files.intersection(_read_like(rows, path).inputFiles())
+    for folder in {file.split("/")[-2] for file in untouched}:
+        if (day := date.fromisoformat(folder.removeprefix("report_date="))) in dates:
+            replace_report_date(rows.limit(0), output, name, day)
+    return _read_like(rows, path).where(wanted)
 
 
 def replace_report_date(rows: DataFrame, output: str, name: str, report_date: date) -> DataFrame:
@@ -50,20 +60,24 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
-def on_dates_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose date in `column`, or lack of one, also occurs in a batch.
+def dates_of(batch: DataFrame, column: str) -> list[str | None]:
+    """The distinct dates in a column, as text. The calendar bounds their number."""
+    texts = batch.select(column).distinct().selectExpr(f"CAST({column} AS string)")
+    return [day for (day,) in texts.collect()]
+
 
-    The batch's distinct dates, which the calendar bounds, become literals. The folders of other
-    months are then not opened, and the files' statistics skip most other days.
+def on_dates(stored: DataFrame, column: str, dates: Collection[str | None]) -> DataFrame:
+    """The rows whose date in `column`, or lack of one, is among `dates`.
+
+    As literals they keep the folders of other months shut, and let the files' statistics skip
+    most other days.
     """
-    texts = batch.select(column).distinct().selectExpr(f"CAST({column} AS string)")
-    found = [day for (day,) in texts.collect()]
-    days = [f"DATE '{day}'" for day in found if day] or ["CAST(NULL AS date)"]
+    days = [f"DATE '{day}'" for day in dates if day] or ["CAST(NULL AS date)"]
     wanted = {column: days}
     if MONTH in stored.columns:
         wanted[MONTH] = [f"trunc({day}, 'month')" for day in days]
     for name, values in wanted.items():
-        undated = f" OR {name} IS NULL" if None in found else ""
+        undated = f" OR {name} IS NULL" if None in dates else ""
         stored = stored.where(f"{name} IN ({', '.join(values)}){undated}")
     return stored
 
