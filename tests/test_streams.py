@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from math import nan
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.warehouses import deliver, product, sale
+from tillcards.definitions import sql_definition
 from tillcards.settings import DEFAULTS
 from tillcards.streaming.alerts import TargetAlerts
 from tillcards.streaming.base import StreamJob
 from tillcards.streaming.dedup import SalesDedup, stream_sales_dedup
 from tillcards.streaming.directory import RecipientDirectory
 from tillcards.streaming.monitors import FeedArrivals, StoreSilences
-from tillcards.streaming.totals import EmployeePeriods, StoreDayAchievement
+from tillcards.streaming.mornings import MorningReports
+from tillcards.streaming.totals import (
+    EmployeePeriods,
+    StoreDayAchievement,
+    stream_employee_periods,
+)
 
 DAY = date(2024, 3, 15)
 
@@ -157,3 +164,74 @@ def test_a_silence_is_more_than_48_hours_and_may_span_batches(spark, output, fee
         (1, datetime(2024, 3, 3), datetime(2024, 3, 5, 0, 0, 1, 500_000), 48 * 3600 + 1),
         (2, datetime(2024, 3, 2), None, 5 * 24 * 3600),
     ]
+
+
+def test_silences_are_the_same_in_whatever_order_loads_arrive(spark, warehouse, output, tmp_path):
+    random, start = Random(5), datetime(2024, 1, 20)
+    times = [start + timedelta(hours=random.randrange(0, 70 * 24, 4)) for _ in range(90)]
+    loads = [sale(store=number % 3, loaded=str(time)) for number, time in enumerate(times)]
+    job = StoreSilences(spark, output, end=datetime(2024, 4, 1))
+    for delivery in (loads[:6], loads[6:40], loads[30:]):
+        job.catch_up(deliver(tmp_path / "inbox", **sales(*delivery)))
+    history = warehouse(**sales(*loads))
+    assert_matches_sql(job.result(), history, sql_definition("stream_store_silences"))
+
+
+def test_employee_periods_move_on_without_reading_an_old_file(spark, warehouse, output, tmp_path):
+    def totals(day: date, *sessions) -> list[tuple]:
+        inbox = deliver(tmp_path / "inbox", **sales(*sessions))
+        found = stream_employee_periods(spark, warehouse(), DEFAULTS.on(day), output, inbox)
+        # The files are spoilt on purpose, so that reading one again would fail.
+        for file in Path(inbox).rglob("*.parquet"):
+            file.write_text("read before")
+        return rows(found, "amount", "amount_mtd", "amount_lmtd")
+
+    assert totals(DAY, sale(amount=30), sale("2024-02-16", amount=7)) == [(30, 30, 0)]
+    assert totals(date(2024, 3, 16), sale("2024-03-16", amount=2)) == [(2, 32, 7)]
+    assert totals(date(2024, 4, 15), sale("2024-04-01", amount=4)) == [(0, 4, 30)]
+
+
+def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, output, tmp_path, targets):
+    job = StoreDayAchievement(spark, output, targets)
+    job.bytes_per_batch = 1
+    for amount in (1, 2, 4):
+        inbox = deliver(tmp_path / "inbox", **sales(sale(amount=amount)))
+    job.catch_up(inbox)
+    assert job.table.last_batch() == 2 and rows(job.result(), "amount") == [(7,)]
+
+
+def test_an_ordered_backlog_is_cut_between_times_and_not_files(spark, output, tmp_path, targets):
+    job = TargetAlerts(spark, output, targets)
+    job.bytes_per_batch = job.rows_per_batch = 1
+    for amount, time in [(60, "11:00"), (150, "10:00"), (-100, "10:00")]:
+        inbox = deliver(tmp_path / "inbox", **sales(sale(amount=amount, loaded=f"{DAY} {time}")))
+    job.catch_up(inbox)
+    assert job.alerts.last_batch() == 1
+    assert rows(job.result()) == [(DAY, 1, 100, datetime(2024, 3, 15, 11), 110)]
+
+
+def test_text_phones_reach_the_streamed_directory(spark, output):
+    source = {
+        "store_master": spark.sql("SELECT 1 src_order, 'North' branch, '+1202.0' phonenumber"),
+        "employeedata": spark.sql("SELECT 1 src_order, '7' empcode, 55d wtspnumber"),
+    }
+    directory = RecipientDirectory(spark, output, DEFAULTS).run(source)
+    assert rows(directory, "card_key", "phone") == [("7", "55"), ("North", "+1202")]
+
+
+def test_a_morning_is_issued_once_and_late_rows_count_from_then_on(spark, output, feed):
+    first = sales(
+        sale("2024-02-15", amount=7, loaded="2024-02-15 22:00"),
+        sale("2025-03-15", amount=9, loaded="2024-03-14 12:00"),
+        sale("2024-03-14", amount=10, loaded="2024-03-15 05:59:59"),
+    )
+    second = sales(
+        sale("2024-03-14", amount=200, loaded="2024-03-15 06:00"),
+        sale("2024-03-15", amount=3, loaded="2024-03-15 22:00"),
+        sale("2024-03-15", 2, amount=-3, loaded="2024-03-15 22:00"),
+    )
+    job, shown = MorningReports(spark, output), ("report_date", "amount", "amount_mtd", "amount_lmtd")
+    closed = [(date(2024, 2, 15), 7, 7, 0), (date(2024, 3, 14), 10, 10, 0)]
+    assert rows(feed(job, first, second), *shown) == closed
+    job.close()
+    assert rows(job.result(), *shown) == [*closed, (DAY, 3, 213, 7), (date(2025, 3, 15), 9, 9, 0)]

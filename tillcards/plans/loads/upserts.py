@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +11,31 @@ from tillcards.functions.dates import local_time
 from tillcards.functions.numbers import sums
 from tillcards.operators.sales import STORE_DAY, STORE_MEASURES
 from tillcards.operators.targets import TARGET_DAY, largest_targets
-from tillcards.periods import first_of_month
 from tillcards.plans.inputs import Inputs
 from tillcards.session import output_folder
 from tillcards.sinks.keyed_table import KeyedTable, add
-from tillcards.sinks.tables import replace_table
+from tillcards.sinks.tables import dates_of, replace_table
 from tillcards.sources.warehouse import Source
 
 ADDED_UP = (*STORE_MEASURES, "row_count", "batches")
 
+# A batch's number is its month of loads times this, plus how often that month was merged before.
+MERGES_PER_MONTH = 1_000_000
+
 
 def store_day_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored totals per day and store."""
+    """The stored totals per day and store, with what they were `before` their last month's loads."""
     totals = ", ".join(f"{name} bigint" for name in ADDED_UP)
-    schema = f"billdate date, store bigint, {totals}, last_loaded_at timestamp_ntz"
+    schema = (
+        f"billdate date, store bigint, {totals}, last_loaded_at timestamp_ntz,"
+        f" before struct<{totals}>"
+    )
     return KeyedTable(spark, f"{output}/store_days", schema, STORE_DAY, date_key="billdate")
 
 
 def batch_totals(sales: DataFrame) -> DataFrame:
     """Clean sales summed per store-day and `load_month`, a number like 202403."""
-    load_month = (F.year("loaded_at") * 100 + F.month("loaded_at")).alias("load_month")
-    return sales.groupBy(load_month, *STORE_DAY).agg(
+    return sales.groupBy(_month_number("loaded_at").alias("load_month"), *STORE_DAY).agg(
         *sums(STORE_MEASURES),
         F.count("*").alias("row_count"),
         F.lit(1).cast("bigint").alias("batches"),
@@ -40,36 +44,46 @@ def batch_totals(sales: DataFrame) -> DataFrame:
 
 
 def merge_batch(table: KeyedTable, totals: DataFrame, load_month: int) -> bool:
-    """Add one month of `batch_totals` to the stored totals. False if it was added before."""
-    combine = {**dict.fromkeys(ADDED_UP, add), "last_loaded_at": F.greatest}
-    return table.merge(load_month, totals.where(F.col("load_month") == load_month), combine)
+    """Add one month of `batch_totals` to the stored totals. False if a later month is there.
+
+    The newest month stays open. Merged again, its totals take the place of what it added before,
+    so further loads count and a repeated batch changes nothing.
+    """
+    last_batch = table.last_batch()
+    if load_month < last_batch // MERGES_PER_MONTH:
+        return False
+    batch = totals.where(F.col("load_month") == load_month)
+    standing = F.struct(*ADDED_UP, "last_loaded_at")
+    has_month = _month_number("last_loaded_at") == load_month
+    before = F.when(has_month, F.col("before")).otherwise(F.struct(*ADDED_UP))
+    stored = table.read(dates_of(batch, "billdate")).select(
+        *STORE_DAY, standing.alias("was"), before.alias("before")
+    )
+    merged = batch.join(stored, STORE_DAY, "left").withColumns(
+        {name: add(F.col(f"before.{name}"), F.col(name)) for name in ADDED_UP}
+    )
+    changed = merged.where(~standing.eqNullSafe(F.col("was")))
+    return table.upsert(max(last_batch + 1, load_month * MERGES_PER_MONTH), changed)
 
 
-def store_day_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, today: date | None = None
-) -> DataFrame:
+def store_day_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring the stored store-day totals up to date, one month of loads at a time.
 
-    Only loads after the last merged month are read, so a stopped job resumes where it was, and a
-    late row is added to its own store-day without reading earlier sales again.
-
-    Args:
-        today: A month is merged only once, so on a live warehouse give the current date. The loads
-            of its month then wait until that month is over.
+    Only loads from the last merged month on are read, so a stopped job resumes where it was, and a
+    late row is added to its own store-day without reading earlier sales again. It can run as
+    often as wanted on a warehouse that is still being loaded.
     """
     output = output_folder(spark, output)
     table = store_day_table(spark, output)
     sales = Inputs(spark, source).sales()
-    if (merged := table.last_batch()) > 0:
-        sales = sales.where(_loaded_from(first_of_month(date(*divmod(merged, 100), 1), 1)))
-    if today:
-        sales = sales.where(~_loaded_from(first_of_month(today)))
+    if (open_month := table.last_batch() // MERGES_PER_MONTH) > 0:
+        sales = sales.where(F.col("loaded_at") >= local_time(datetime(*divmod(open_month, 100), 1)))
     totals = replace_table(batch_totals(sales), output, "store_day_batches", "load_month")
     months = sorted(month for (month,) in totals.select("load_month").distinct().collect())
-    # The last batch is offered twice, as a loader that retries would; the table ignores it.
+    # The last batch is offered twice, as a loader that retries would.
     for month in [*months, *months[-1:]]:
         merge_batch(table, totals, month)
-    return table.read()
+    return table.read().drop("before")
 
 
 def target_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -109,8 +123,8 @@ def target_table_merge(spark: SparkSession, source: Source, output: str | None =
     return table.read()
 
 
-def _loaded_from(day: date) -> Column:
-    return F.col("loaded_at") >= local_time(datetime.combine(day, time()))
+def _month_number(moment: str) -> Column:
+    return F.year(moment) * 100 + F.month(moment)
 
 
 def _one_per_day(feed: DataFrame) -> DataFrame:

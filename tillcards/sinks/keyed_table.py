@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcards.functions.dates import month_start
-from tillcards.sinks.filesystem import child_names, create_marker
-from tillcards.sinks.tables import MONTH, empty_table, on_dates_of, write_table
+from tillcards.sinks.filesystem import (
+    child_names,
+    child_numbers,
+    create_marker,
+    read_text,
+    write_text,
+)
+from tillcards.sinks.tables import MONTH, dates_of, empty_table, on_dates, write_table
 
 Combine = Callable[[Column, Column], Column]
 
+# The folders that hold each month's rows, relative to the table.
+Pieces = dict[str, list[str]]
+
+RECORDS_PER_FOLDER = 1000
+
 
 def add(stored: Column, new: Column) -> Column:
     """The `Combine` for sums and counts. `least` and `greatest` serve for extremes."""
@@ -23,20 +34,18 @@ def add(stored: Column, new: Column) -> Column:
 class KeyedTable:
     """A table with one current row per key, changed by batches with rising numbers.
 
-    A batch writes only the rows it changed, to `<base>/batch=<n>`, and then records itself in
-    `<base>/_applied`. Readers take each key's row from the latest recorded batch, so one that was
-    cut short is invisible and can run again. A batch whose number is not above the last recorded
+    A batch writes only the rows it changed, as one piece for each month that it touches. It then
+    records in `_applied` which pieces make up the table, and readers take each key's latest row
+    from those. So a batch that was cut short is invisible and can run again, and folders that the
+    last record does not name may be dropped. A batch whose number is not above the last recorded
     one is ignored, and the call returns False. One job at a time may write.
 
-    `<base>` is the number of a batch that wrote the whole table. Only the latest is ever read, so
-    the folders of earlier ones may be dropped.
-
     Args:
         schema: The columns, as Spark DDL.
         keys: The columns that identify a row.
-        date_key: A date among the keys, never null. Rows are filed by its month, so that a batch
-            reads only the dates that it touches.
-        rewrite_after: When reading takes this many batches, the next writes the whole table.
+        date_key: A date that the keys determine, never null. Rows are filed by its month, so that
+            a batch costs only the months that it touches. A table that grows with time needs one.
+        rewrite_after: A month that gets more pieces than this is rewritten as one.
     """
 
     def __init__(
@@ -58,31 +67,31 @@ class KeyedTable:
 
     def last_batch(self) -> int:
         """The number of the latest batch in the table, or -1 if there is none."""
-        return max(self._batches(), default=-1)
-
-    def read(self, dates_of: DataFrame | None = None) -> DataFrame:
-        """The current rows. With `dates_of`, only dates that occur there need to be read."""
-        batches = self._batches()
-        if not batches:
-            return empty_table(self._spark, self._schema)
-        changes = self._changes(batches)
-        if dates_of is not None and self._date_key:
-            changes = on_dates_of(changes, dates_of, self._date_key)
-        return self._latest(changes) if len(batches) > 1 else changes.select(*self._fields.names)
+        records = f"{self._path}/_applied"
+        for folder in reversed(child_numbers(self._spark, records)):
+            if batches := child_numbers(self._spark, f"{records}/{folder}"):
+                return batches[-1]
+        return -1
+
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or only those of some dates, which are given as ISO text."""
+        if dates is None:
+            return self._current(self._pieces())
+        months = {_month_of(day) for day in dates}
+        return on_dates(self._in_months(months.__contains__), self._date_key, dates)
+
+    def read_since(self, day: str) -> DataFrame:
+        """The current rows from a date on."""
+        rows = self._in_months(lambda month: month >= _month_of(day))
+        return rows.where(f"{self._date_key} >= DATE '{day}'")
 
     def replace(self, batch: int, rows: DataFrame) -> bool:
         """Make `rows`, one per key, the whole table."""
-        return self._write(batch, rows, base=batch)
+        return self._apply(batch, rows, {})
 
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Insert rows, one per key, or put them in place of those stored."""
-        batches = self._batches()
-        if len(batches) < self._rewrite_after:
-            return self._write(batch, rows, base=min(batches, default=batch))
-        columns = [*self._fields.names, "batch"]
-        changed = rows.withColumn("batch", F.lit(batch)).select(columns)
-        everything = self._changes(batches).select(columns).union(changed)
-        return self.replace(batch, self._latest(everything))
+        return self._apply(batch, rows, self._pieces())
 
     def merge(self, batch: int, rows: DataFrame, combine: Mapping[str, Combine]) -> bool:
         """Insert rows with new keys and fold the others into the stored ones.
@@ -92,38 +101,55 @@ class KeyedTable:
         """
         if batch <= self.last_batch():
             return False
-        stored = self.read(dates_of=rows).select(*self._keys, F.struct(*combine).alias("was"))
+        touched = self.read(self._date_key and dates_of(rows, self._date_key))
+        stored = touched.select(*self._keys, F.struct(*combine).alias("was"))
         merged = rows.join(stored, self._keys, "left").withColumns(
             {name: fold(F.col(f"was.{name}"), F.col(name)) for name, fold in combine.items()}
         )
         return self.upsert(batch, merged)
 
-    def _batches(self) -> list[int]:
-        """The batches that make up the table: its base, and those recorded since."""
-        for base in reversed(self._numbers_in(self._path)):
-            if recorded := self._numbers_in(f"{self._path}/{base}/_applied"):
-                return recorded
-        return []
+    def _apply(self, batch: int, rows: DataFrame, pieces: Pieces) -> bool:
+        if batch <= self.last_batch():
+            return False
+        for month, added in self._write(batch, rows, "changes").items():
+            pieces[month] = pieces.get(month, []) + added
+        crowded = {month: own for month, own in pieces.items() if len(own) > self._rewrite_after}
+        if crowded:
+            pieces |= self._write(batch, self._current(crowded), "rewrites")
+        write_text(self._spark, f"{self._record(batch)}.json", json.dumps(pieces))
+        create_marker(self._spark, self._record(batch))
+        return True
 
-    def _numbers_in(self, folder: str) -> list[int]:
-        return sorted(int(name) for name in child_names(self._spark, folder) if name.isdecimal())
+    def _write(self, batch: int, rows: DataFrame, kind: str) -> Pieces:
+        day = F.col(self._date_key).cast("string") if self._date_key else F.lit("any")
+        filing = {"batch": F.lit(batch).cast("bigint"), MONTH: F.substring_index(day, "-", 2)}
+        folder = f"{kind}/{batch}"
+        write_table(rows.to(self._fields).withColumns(filing), self._path, folder, MONTH)
+        names = child_names(self._spark, f"{self._path}/{folder}")
+        return {name.split("=")[1]: [f"{folder}/{name}"] for name in names if "=" in name}
 
-    def _changes(self, batches: Sequence[int]) -> DataFrame:
-        folder = f"{self._path}/{batches[0]}"
-        filed_by = f"batch bigint, {MONTH} date" if self._date_key else "batch bigint"
-        reader = self._spark.read.schema(f"{self._schema}, {filed_by}").option("basePath", folder)
-        return reader.parquet(*(f"{folder}/batch={batch}" for batch in batches))
+    def _record(self, batch: int) -> str:
+        return f"{self._path}/_applied/{batch // RECORDS_PER_FOLDER}/{batch}"
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in self._fields.names if name not in self._keys]
-        latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in values]
-        return changes.groupBy(*self._keys).agg(*latest).select(*self._fields.names)
+    def _pieces(self) -> Pieces:
+        if (batch := self.last_batch()) < 0:
+            return {}
+        return json.loads(read_text(self._spark, f"{self._record(batch)}.json"))
 
-    def _write(self, batch: int, rows: DataFrame, base: int) -> bool:
-        if batch <= self.last_batch():
-            return False
-        filed_by = {MONTH: month_start(self._date_key)} if self._date_key else {}
-        filed = rows.to(self._fields).withColumns(filed_by)
-        write_table(filed, self._path, f"{base}/batch={batch}", *filed_by)
-        create_marker(self._spark, f"{self._path}/{base}/_applied/{batch}")
-        return True
+    def _in_months(self, wanted: Callable[[str], bool]) -> DataFrame:
+        return self._current({month: own for month, own in self._pieces().items() if wanted(month)})
+
+    def _current(self, pieces: Pieces) -> DataFrame:
+        paths = [f"{self._path}/{piece}" for own in pieces.values() for piece in own]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        rows = self._spark.read.schema(f"{self._schema}, batch bigint").parquet(*paths)
+        if len(paths) > len(pieces):
+            values = [name for name in self._fields.names if name not in self._keys]
+            latest = [F.expr(f"max_by({name}, batch) AS {name}") for name in values]
+            rows = rows.groupBy(*self._keys).agg(*latest)
+        return rows.select(*self._fields.names)
+
+
+def _month_of(day: str) -> str:
+    return "-".join(day.split("-")[:2])

@@ -1,9 +1,9 @@
 """Structured Streaming jobs that keep stored tables current between daily runs.
 
 Sales rows arrive weeks late and some are dated a year ahead, so no job uses a watermark: it would
-drop the first kind and be pushed ahead by the second. Jobs whose keys are bounded (employees, card
-keys) keep their totals in Spark's state store. Jobs whose keys grow with the calendar keep them in
-their stored table instead, and read only the dates that a batch touches.
+drop the first kind and be pushed ahead by the second. The directory, whose keys are bounded, lives
+in Spark's state store. Jobs whose keys grow with the calendar keep their totals in their stored
+table instead, and read and rewrite only the months that a batch touches.
 
 Given an `inbox`, a job processes the Parquet files that have landed in `<inbox>/<table>` since it
 last ran into the same `output`. Without one, it replays the history of its `source`.

@@ -12,7 +12,7 @@ from tillcards.operators.sales import STORE_DAY, clean_sales
 from tillcards.plans.inputs import Inputs
 from tillcards.session import cached, output_folder
 from tillcards.sinks.keyed_table import KeyedTable
-from tillcards.sinks.tables import on_dates_of, replace_table
+from tillcards.sinks.tables import dates_of, on_dates, replace_table
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
 
@@ -20,12 +20,13 @@ from tillcards.streaming.base import StreamJob
 class TargetAlerts(StreamJob):
     """One alert per store-day, at the load that first takes its sales to the target.
 
-    Rows must arrive in the order of `loaded_at`, with equal times in one batch. `targets` holds one
-    target per store-day and is read for every batch.
+    Rows must arrive in the order of `loaded_at`, with equal times in one delivery. `targets` holds
+    one target per store-day and is read for every batch.
     """
 
     name = "target_alerts"
     inputs = {"sales_details": ("billdate", "alternatestorecode", "loaded_at", "amount")}
+    ordered = True
     # A batch with more rows than this for one store-day is summed in blocks, not in plain windows.
     window_limit = 50_000
 
@@ -35,7 +36,7 @@ class TargetAlerts(StreamJob):
         standing = f"{day}, amount bigint, alerted boolean"
         alert = f"{day}, target bigint, reached_at timestamp_ntz, amount_at_alert bigint"
         self.standings = KeyedTable(spark, f"{self.folder}/totals", standing, STORE_DAY, "billdate")
-        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", alert, STORE_DAY)
+        self.alerts = KeyedTable(spark, f"{self.folder}/alerts", alert, STORE_DAY, "billdate")
         self.targets = targets.where("target > 0")
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -54,9 +55,10 @@ class TargetAlerts(StreamJob):
 
     def _progress(self, batch: DataFrame) -> DataFrame:
         """For each store-day still short of target: its new amount, and when it got there."""
+        dates = dates_of(batch, "billdate")
         open_days = (
-            on_dates_of(self.targets, batch, "billdate")
-            .join(self.standings.read(dates_of=batch), STORE_DAY, "left")
+            on_dates(self.targets, "billdate", dates)
+            .join(self.standings.read(dates), STORE_DAY, "left")
             .where("alerted IS NOT TRUE")
             .selectExpr(*STORE_DAY, "target", "coalesce(amount, 0) AS before_batch")
         )

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcards.sinks.filesystem import require_empty
+from tillcards.functions.dates import time_slot
+from tillcards.functions.numbers import number_array
+from tillcards.session import cached
+from tillcards.sinks.filesystem import child_names, create_marker, exists, move, require_empty
 from tillcards.sinks.keyed_table import KeyedTable
-from tillcards.sources.schemas import schema_ddl
+from tillcards.sources.schemas import PHONE_COLUMNS, SCHEMAS, read_types
 from tillcards.sources.warehouse import Source, Warehouse
 
+# Arrivals are counted in this many slots of equal length, and cut into parts between slots.
+ARRIVAL_SLOTS = 10_000
+
 
 class StreamJob(ABC):
     """A streaming query and the table that it keeps.
@@ -31,6 +38,11 @@ class StreamJob(ABC):
     # The input column that tells when a row reached the warehouse.
     arrival: ClassVar[str] = "loaded_at"
     output_mode: ClassVar[str] = "append"
+    # Whether `store` needs rows in the order of arrival, with equal times together. Batches are
+    # then cut between times, by `rows_per_batch`, and otherwise between files, by their bytes.
+    ordered: ClassVar[bool] = False
+    rows_per_batch = 2_000_000_000
+    bytes_per_batch = 64 << 30
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
@@ -49,15 +61,16 @@ class StreamJob(ABC):
         """The stored table as it stands."""
 
     def file_streams(self, inbox: str, **options: Any) -> dict[str, DataFrame]:
-        """The inputs as streams of the Parquet files that land in `<inbox>/<table>`.
+        """The inputs as streams of the Parquet files that land in or below `<inbox>/<table>`.
 
-        `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
+        `options` go to Spark's file source, in place of the limit on the bytes of a batch.
         """
+        limit = {} if self.ordered else {"maxBytesPerTrigger": self.bytes_per_batch}
         return {
-            table: self.spark.readStream.schema(schema_ddl(table, columns))
-            .options(**options)
+            table: self.spark.readStream.schema(self._schema(table, f"{inbox}/{table}"))
+            .options(recursiveFileLookup=True, **(options or limit))
             .parquet(f"{inbox}/{table}")
-            for table, columns in self.inputs.items()
+            for table in self.inputs
         }
 
     def start(self, streams: Mapping[str, DataFrame], **trigger: Any) -> StreamingQuery:
@@ -65,7 +78,7 @@ class StreamJob(ABC):
         return (
             self.transform(streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_in_order if self.ordered else self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -78,16 +91,22 @@ class StreamJob(ABC):
     def replay(self, source: Source, deliveries: int = 3) -> None:
         """Build the table from the warehouse's history.
 
-        The history lands in the job's own inbox in several deliveries, in the order in which it
-        first arrived. The query stops after each and resumes from its saved progress for the next.
+        One pass cuts the history, in the order in which it first arrived, into `deliveries` parts,
+        or more if those would be larger than a batch. They land in the job's own inbox one by
+        one. The query stops after each and resumes from its saved progress for the next.
         """
-        inbox = f"{require_empty(self.spark, self.folder)}/inbox"
+        inbox, waiting = f"{require_empty(self.spark, self.folder)}/inbox", f"{self.folder}/waiting"
         warehouse = Warehouse(self.spark, source)
         history = {table: warehouse.table(table) for table in self.inputs}
-        for delivered in _arrival_ranges(list(history.values()), self.arrival, deliveries):
-            for table, rows in history.items():
-                files = rows.where(delivered).select(*self.inputs[table])
-                files.write.parquet(f"{inbox}/{table}", mode="append")
+        count, delivery = self._parts(list(history.values()), deliveries)
+        for table, rows in history.items():
+            files = rows.select(*self.inputs[table], delivery.alias("delivery"))
+            files.write.parquet(f"{waiting}/{table}", partitionBy="delivery")
+            create_marker(self.spark, f"{inbox}/{table}/_replayed")
+        for number in range(count):
+            for table in history:
+                if exists(self.spark, part := f"{waiting}/{table}/delivery={number}"):
+                    move(self.spark, part, f"{inbox}/{table}/delivery-{number}")
             self.catch_up(inbox)
 
     def run(self, source: Source, inbox: str | None = None) -> DataFrame:
@@ -98,6 +117,39 @@ class StreamJob(ABC):
             self.replay(source)
         return self.result()
 
+    def _schema(self, table: str, folder: str) -> str:
+        """The declared columns of an input. Files that have landed tell whether phones are text."""
+        types = {column: SCHEMAS[table][column] for column in self.inputs[table]}
+        if not types.keys().isdisjoint(PHONE_COLUMNS):
+            if any(name[0] not in "._" for name in child_names(self.spark, folder)):
+                stored = self.spark.read.parquet(folder, recursiveFileLookup=True).select(*types)
+                types = read_types(table, dict(stored.dtypes))
+        return ", ".join(f"{column} {kind}" for column, kind in types.items())
+
+    def _store_in_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a backlog part by part. A batch that runs again is cut in the same places."""
+        with cached(batch):
+            count, part = self._parts([batch])
+            for number in range(count):
+                self.store(batch.where(part == number), batch_id * ARRIVAL_SLOTS + number)
+
+    def _parts(self, tables: Sequence[DataFrame], at_least: int = 1) -> tuple[int, Column]:
+        """Cut rows by arrival into parts of about a batch or less: how many, and each row's."""
+        moment = time_slot(self.arrival, 1) if self.arrival == "loaded_at" else F.col(self.arrival)
+        arrivals = reduce(DataFrame.union, (table.select(self.arrival) for table in tables))
+        first, last, total = arrivals.agg(F.min(moment), F.max(moment), F.count("*")).first()
+        size = min(math.ceil(total / at_least), self.rows_per_batch)
+        if total <= size:
+            return 1, F.lit(0)
+        slot = F.floor((moment - first) / ((last - first + 1) / ARRIVAL_SLOTS))
+        starts, filled = [], size
+        for number, rows in sorted(arrivals.groupBy(slot).count().collect()):
+            if filled >= size:
+                starts, filled = [*starts, number], 0
+            filled += rows
+        parts = [bisect_right(starts, number) - 1 for number in range(ARRIVAL_SLOTS + 1)]
+        return len(starts), number_array(parts)[slot.cast("int")]
+
 
 class AggregatingJob(StreamJob):
     """A job whose `transform` is a streaming aggregation, with changed rows kept in `table`."""
@@ -112,15 +164,3 @@ class AggregatingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-def _arrival_ranges(tables: Sequence[DataFrame], column: str, count: int) -> list[Column]:
-    """Conditions that cut the span of a column into equal ranges, which a scan can use."""
-    values = reduce(DataFrame.union, (table.select(column) for table in tables))
-    low, high = values.agg(F.min(column), F.max(column)).first()
-    if low is None:
-        return [F.lit(True)]
-    kind = values.schema[column].dataType
-    cuts = [F.lit(str(low + (high - low) * n // count)).cast(kind) for n in range(1, count)]
-    reached = [F.lit(True), *[F.col(column) >= cut for cut in cuts], F.lit(False)]
-    return [this & ~following for this, following in pairwise(reached)]

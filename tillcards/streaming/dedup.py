@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.dates import month_start
 from tillcards.session import output_folder
 from tillcards.sinks.filesystem import exists
-from tillcards.sinks.tables import MONTH, empty_table, on_dates_of
+from tillcards.sinks.tables import MONTH, dates_of, empty_table, on_dates
 from tillcards.sources.schemas import SCHEMAS, schema_ddl
 from tillcards.sources.warehouse import Source
 from tillcards.streaming.base import StreamJob
@@ -57,7 +57,8 @@ class SalesDedup(StreamJob):
     def _likely_originals(self, batch: DataFrame) -> DataFrame:
         """The stored rows whose hash occurs in the batch: the few that need an exact comparison."""
         digest = F.xxhash64(*SESSION).alias("digest")
-        stored = on_dates_of(self._stored(), batch, "billdate").select(*SESSION, digest)
+        same_days = on_dates(self._stored(), "billdate", dates_of(batch, "billdate"))
+        stored = same_days.select(*SESSION, digest)
         return stored.join(batch.select(digest).distinct(), "digest", "left_semi").drop("digest")
 
 

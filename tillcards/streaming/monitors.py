@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,12 +77,14 @@ class FeedArrivals(StreamJob):
 class StoreSilences(StreamJob):
     """The times, up to `end`, at which a store uploaded nothing for longer than `patience`.
 
-    The table holds every ended silence and, with a null `resumed_at`, each store's latest load.
-    Rows must arrive in the order of `loaded_at`; one older than the store's latest is ignored.
+    The table holds the gaps between a store's loads, filed by the day on which they end: every
+    silence, the gap since its latest load (null `resumed_at`) and that before its first (null
+    `silent_from`). A load splits the gap that it falls in, so loads may come in any order.
     """
 
     name = "store_silences"
     inputs = {"sales_details": ("alternatestorecode", "loaded_at")}
+    keys = ("store", "resumed_at")
 
     def __init__(
         self,
@@ -92,8 +94,8 @@ class StoreSilences(StreamJob):
         patience: timedelta = timedelta(hours=48),
     ) -> None:
         super().__init__(spark, output)
-        schema = "store bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
-        self.table = KeyedTable(spark, f"{self.folder}/silences", schema, ["store", "resumed_at"])
+        schema = "store bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz, ends_on date"
+        self.table = KeyedTable(spark, f"{self.folder}/silences", schema, self.keys, "ends_on")
         self.end = end
         self.patience = patience
 
@@ -102,26 +104,35 @@ class StoreSilences(StreamJob):
         return loads.where(F.col("store").isNotNull() & (F.col("loaded_at") < local_time(self.end)))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        latest = self.table.read().where("resumed_at IS NULL").select("store", "silent_from")
+        (first_day,) = batch.agg(F.min("loaded_at").cast("date").cast("string")).first()
+        # A gap that lacks an end counts as long.
+        is_long = F.coalesce(self._too_long(F.col("resumed_at")), F.lit(True))
+        gaps = self.table.read_since(first_day or str(date.max)).where(is_long)
         # No silence fits inside a slot, so only the first and last load of each slot matter. That
         # leaves a busy store as few rows in the window as a quiet one.
         slot = time_slot("loaded_at", self.patience.total_seconds() / 2)
+        in_gap = Window.partitionBy(*self.keys).orderBy("first_load")
         spells = (
-            batch.join(latest, "store", "left")
-            .where("silent_from IS NULL OR loaded_at > silent_from")
-            .select("store", "loaded_at")
-            .union(latest)
-            .groupBy("store", slot)
-            .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("silent_from"))
+            batch.join(gaps, "store", "left")
+            .where("(loaded_at <= silent_from OR loaded_at >= resumed_at) IS NOT TRUE")
+            .groupBy("store", "silent_from", "resumed_at", slot)
+            .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load"))
+            .withColumn("earlier_load", F.coalesce(F.lag("last_load").over(in_gap), "silent_from"))
+            .withColumn("is_last", F.lead("first_load").over(in_gap).isNull())
         )
-        in_order = Window.partitionBy("store").orderBy("first_load")
-        gaps = spells.withColumn("resumed_at", F.lead("first_load").over(in_order))
-        still_open = F.col("resumed_at").isNull()
-        self.table.upsert(batch_id, gaps.where(still_open | self._too_long(F.col("resumed_at"))))
+        # What is left of a gap after its last new load keeps its key, however short it is.
+        pieces = spells.selectExpr(
+            "store",
+            "stack(2, earlier_load, first_load, NULL, last_load, resumed_at, is_last)"
+            " AS (silent_from, resumed_at, kept)",
+        )
+        ends_on = F.coalesce(F.col("resumed_at").cast("date"), F.lit(date.max))
+        kept = pieces.where(F.coalesce("kept", is_long))
+        self.table.upsert(batch_id, kept.withColumn("ends_on", ends_on))
 
     def result(self) -> DataFrame:
         until = F.coalesce("resumed_at", local_time(self.end))
-        silences = self.table.read().where(self._too_long(until))
+        silences = self.table.read().where(self._too_long(until)).drop("ends_on")
         return silences.withColumn("silent_seconds", seconds_between("silent_from", until))
 
     def _too_long(self, until: Column) -> Column:

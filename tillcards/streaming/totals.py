@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcards.functions.numbers import percent_of_positive
-from tillcards.operators.period_totals import mark_periods, period_columns, period_sums
+from tillcards.functions.numbers import percent_of_positive, sums
+from tillcards.operators.period_totals import mark_periods, period_sums
 from tillcards.operators.sales import (
     STORE_DAY,
     clean_sales,
@@ -20,7 +20,7 @@ from tillcards.session import output_folder
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.keyed_table import KeyedTable, add
 from tillcards.sources.warehouse import Source
-from tillcards.streaming.base import AggregatingJob, StreamJob
+from tillcards.streaming.base import StreamJob
 
 
 class StoreDayAchievement(StreamJob):
@@ -51,27 +51,37 @@ class StoreDayAchievement(StreamJob):
         return days.withColumn("achievement", percent_of_positive("amount", "target"))
 
 
-class EmployeePeriods(AggregatingJob):
-    """Each employee's totals for the three periods of one report date."""
+class EmployeePeriods(StreamJob):
+    """Each employee's totals for the three periods of a report date.
+
+    The table holds totals per day, and the periods are summed on reading. So one table and one
+    saved progress serve every report date, as long as the store cut-off stays the same.
+    """
 
     name = "employee_periods"
     measures = ("amount", "billnumber", "quantity")
     inputs = {"sales_details": ("billdate", "alternatestorecode", "username", *measures)}
+    keys = ("billdate", "empcode")
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings) -> None:
         super().__init__(spark, output)
-        # The state belongs to one report date, so each date has a folder of its own.
-        self.folder = f"{self.folder}/{settings.report_date}"
-        totals = ", ".join(f"{name} bigint" for name in period_columns(self.measures))
-        schema = f"empcode string, {totals}"
-        self.table = KeyedTable(spark, f"{self.folder}/totals", schema, ["empcode"])
+        totals = ", ".join(f"{name} bigint" for name in self.measures)
+        schema = f"billdate date, empcode string, {totals}"
+        self.table = KeyedTable(spark, f"{self.folder}/totals", schema, self.keys, "billdate")
         self.settings = settings
 
     def transform(self, streams: Mapping[str, DataFrame]) -> DataFrame:
         sales = with_employee_code(clean_sales(streams["sales_details"], self.measures))
-        reported = sales.where(in_employee_report(self.settings.store_cutoff))
-        marked = mark_periods(reported, self.settings.periods)
-        return marked.groupBy("empcode").agg(*period_sums(self.measures))
+        return sales.where(in_employee_report(self.settings.store_cutoff))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*self.keys).agg(*sums(self.measures))
+        self.table.merge(batch_id, totals, dict.fromkeys(self.measures, add))
+
+    def result(self) -> DataFrame:
+        periods = self.settings.periods
+        days = self.table.read([str(day) for day in periods.lmtd.days() + periods.mtd.days()])
+        return mark_periods(days, periods).groupBy("empcode").agg(*period_sums(self.measures))
 
 
 def stream_store_day_achievement(
