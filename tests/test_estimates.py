@@ -158,13 +158,28 @@ def test_the_risk_beats_the_past_miss_rate_and_does_not_peek(spark, chain):
     assert rows(earlier, "store", "risk") == rows(risks, "store", "risk")
 
 
-def test_without_a_history_the_risk_follows_the_pace(spark, warehouse):
+@pytest.mark.parametrize(
+    ("past_sales", "risk"), [([], 1 / 2), ([10] * 3, 4 / 5), ([900] * 8, 1 / 10)]
+)
+def test_a_history_of_one_outcome_gives_its_smoothed_rate(spark, warehouse, past_sales, risk):
+    risks = risks_after(spark, warehouse, past_sales)
+    assert risks == pytest.approx({1: risk, 2: risk}, abs=0.01)
+
+
+def test_with_both_outcomes_the_risk_follows_the_pace(spark, warehouse):
+    risks = risks_after(spark, warehouse, [10, 900] * 10)
+    assert risks[1] > 0.9 and risks[2] < 0.1
+
+
+def risks_after(spark, warehouse, past_sales: list[int]) -> dict[int, float]:
+    """The risks of a slow and a fast store, after a February with these sales against 500."""
+    months = [("2024-02-15", store, amount) for store, amount in enumerate(past_sales)]
+    months += [("2024-03-15", 1, 10), ("2024-03-15", 2, 900)]
     source = warehouse(
-        sales_details=[sale(store=1, amount=10), sale(store=2, amount=900)],
-        target_till_dec=[("2024-03-15", 1, 500), ("2024-03-15", 2, 500)],
+        sales_details=[sale(day, store, amount=amount) for day, store, amount in months],
+        target_till_dec=[(day, store, 500) for day, store, _ in months],
     )
-    risks = dict(rows(month_target_miss_risk(spark, source), "store", "risk"))
-    assert risks[1] > 0.9 and risks[2] < 0.1
+    return dict(rows(month_target_miss_risk(spark, source), "store", "risk"))
 
 
 def test_segments_are_tight_and_stores_lie_nearest_their_own(spark, source):
@@ -234,3 +249,14 @@ def test_a_store_is_offered_all_candidates_if_there_are_few(spark, warehouse):
     feed += [product(day, store, "5") for day, store in other_days]
     suggestions = store_product_suggestions(spark, warehouse(offer_otc_sale=feed))
     assert rows(suggestions.drop("score")) == [(2, 1, 7, False), (2, 2, 5, True), (3, 1, 5, False)]
+
+
+@pytest.mark.parametrize("stores", [18, 180])
+def test_small_and_large_chains_get_suggestions_by_kind_of_store(spark, warehouse, stores):
+    # The odd stores' range is the more common, since store 0 lacks product 19 of the even ones'.
+    ranges = [range(10, 20), range(20, 30)]
+    sold = [(store, code) for store in range(stores) for code in ranges[store % 2]]
+    feed = [product("2024-2-1", store, str(code)) for store, code in sold if (store, code) != (0, 19)]
+    source = warehouse(offer_otc_sale=feed)
+    suggestions = store_product_suggestions(spark, source, count=1, clusters=4, profile_slots=512)
+    assert rows(suggestions.where("store = 0"), "productcode") == [(19,)]

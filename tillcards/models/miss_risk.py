@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 # At under half or over twice the needed pace the outcome is settled, and more says nothing new.
 PACE_LIMIT = 2.0
-# The intercept and weights that serve until the history holds both met and missed months.
-STARTING_MODEL = (0.0, [-5.0, -5.0, 0.0])
 
 
 def with_miss_risk(past: DataFrame, running: DataFrame) -> DataFrame:
@@ -19,6 +17,9 @@ def with_miss_risk(past: DataFrame, running: DataFrame) -> DataFrame:
     Both tables have `month_target`, `target_to_date`, `amount_to_date`, `elapsed` (the share of
     the month that has passed) and `idle` (the share of it since the last sale). `past` also has
     the outcome, `missed`.
+
+    The history is smoothed by one more missed and one more met month, spread over all its rows.
+    So if all n months ended alike, the other outcome keeps a chance of 1 in n + 2.
     """
     intercept, weights = _fit(past)
     score = intercept + sum(feature * weight for feature, weight in zip(_features(), weights))
@@ -37,11 +38,13 @@ def _features() -> list[Column]:
 
 
 def _fit(past: DataFrame) -> tuple[float, list[float]]:
-    if past.select("missed").distinct().count() < 2:
-        return STARTING_MODEL
-    examples = past.select(
+    if not (months := past.count()):
+        return 0.0, [0.0] * len(_features())
+    examples = past.withColumn("label", F.explode(F.lit([0.0, 1.0]))).select(
         array_to_vector(F.array(*_features())).alias("features"),
-        F.col("missed").cast("double").alias("label"),
+        "label",
+        (F.expr("double(label = double(missed))") + 1 / months).alias("weight"),
     )
-    model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(examples)
+    regression = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4, weightCol="weight")
+    model = regression.fit(examples)
     return model.intercept, model.coefficients.toArray().tolist()

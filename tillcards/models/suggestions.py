@@ -17,24 +17,26 @@ from tillcards.operators.ordering import range_blocks, with_running_sums
 from tillcards.operators.picking import top_per_key
 from tillcards.session import materialize
 
-# Products are hashed into this many slots, which bounds a store's profile and a cluster's centre.
+CLUSTERS = 16
 PROFILE_SLOTS = 8192
-MAX_CLUSTERS = 16
-STORES_PER_CLUSTER = 10
 # A cluster's share of sellers starts from this many stores that behave like the whole chain.
 PRIOR_STORES = 5.0
 
 
-def suggest_products(sold: DataFrame, count: int) -> DataFrame:
+def suggest_products(sold: DataFrame, count: int, clusters: int, profile_slots: int) -> DataFrame:
     """The best `count` products that each store has not sold: `store, place, productcode, score`.
 
     `score` is the share of the store's cluster that sells the product.
 
     Args:
         sold: Distinct `store, productcode` rows.
+        clusters: How many kinds of store to tell apart, 2 or more. A chain with fewer different
+            ranges gets fewer, and a small cluster leans on what the whole chain sells.
+        profile_slots: For clustering only, products are hashed into this many slots, which bounds
+            a store's profile and a cluster's centre. Take a few for each product.
     """
     sold = materialize(sold)
-    stores = materialize(_clustered_stores(sold))
+    stores = materialize(_clustered_stores(sold, clusters, profile_slots))
     lists = _ranked_products(sold, stores)
     # A store has sold `range_size` products, so its best unsold ones lie no further down than this.
     depth = F.explode(F.sequence(F.lit(1), F.col("range_size") + count))
@@ -47,15 +49,13 @@ def suggest_products(sold: DataFrame, count: int) -> DataFrame:
     return best.select("store", "place", "productcode", "score")
 
 
-def _clustered_stores(sold: DataFrame) -> DataFrame:
+def _clustered_stores(sold: DataFrame, clusters: int, profile_slots: int) -> DataFrame:
     """`store, cluster, range_size`, by the cosine between the stores' sets of products."""
-    slots = F.collect_set(F.pmod(F.xxhash64("productcode"), F.lit(PROFILE_SLOTS)))
+    slots = F.collect_set(F.pmod(F.xxhash64("productcode"), F.lit(profile_slots)))
     ranges = sold.groupBy("store").agg(F.count("*").alias("range_size"), slots.alias("slots"))
-    profiler = HashingTF(numFeatures=PROFILE_SLOTS, binary=True, inputCol="slots")
+    profiler = HashingTF(numFeatures=profile_slots, binary=True, inputCol="slots")
     profiles = materialize(profiler.setOutputCol("features").transform(ranges).drop("slots"))
-    store_count = profiles.count()
-    clusters = min(MAX_CLUSTERS, store_count // STORES_PER_CLUSTER)
-    if clusters < 2:
+    if not (store_count := profiles.count()):
         return profiles.select("store", F.lit(0).alias("cluster"), "range_size")
     # The default seeding favours unusual stores, each of which would stay a cluster of one.
     kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=10, seed=1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcards.models.phasing import phase_targets
-from tillcards.models.suggestions import suggest_products
+from tillcards.models.suggestions import CLUSTERS, PROFILE_SLOTS, suggest_products
 from tillcards.periods import Span
 from tillcards.plans.inputs import Inputs
 from tillcards.settings import DEFAULTS, Settings
@@ -41,18 +41,23 @@ def day_target_phasing(
 
 
 def store_product_suggestions(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, count: int = 10
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    count: int = 10,
+    clusters: int = CLUSTERS,
+    profile_slots: int = PROFILE_SLOTS,
 ) -> DataFrame:
     """Offer and OTC products that each store has not sold yet and is likely to sell.
 
     It learns from the months before the report's. `sold_next_month` tells whether the store went
-    on to sell the product in the report's month.
+    on to sell the product in the report's month. `suggest_products` explains the model's settings.
     """
     periods = settings.periods
     inputs = Inputs(spark, source, Span(end=periods.last_month.end))
     later = _sold(inputs.during(periods.this_month)).withColumn("sold", F.lit(True))
     return (
-        suggest_products(_sold(inputs), count)
+        suggest_products(_sold(inputs), count, clusters, profile_slots)
         .join(later, ["store", "productcode"], "left")
         .selectExpr("store", "place", "productcode", "score", "sold IS NOT NULL AS sold_next_month")
     )
