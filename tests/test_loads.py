@@ -14,7 +14,9 @@ from tillcards.plans.inputs import Inputs
 from tillcards.plans.loads import upserts
 from tillcards.plans.loads.extract import warehouse_extract
 from tillcards.plans.loads.files import load_franchise_sheet, load_sales_files
+from tillcards.plans.loads.purge import leaver_data_purge
 from tillcards.plans.loads.quarantine import sales_quarantine
+from tillcards.plans.report.facts import employee_day_sales
 from tillcards.plans.report.scorecards import employee_scorecard
 from tillcards.sinks.keyed_table import KeyedTable, add
 from tillcards.sources.schemas import SCHEMAS, MissingColumnError
@@ -76,16 +78,45 @@ def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward, outpu
     assert_same_rows(clean.union(quarantined).drop("reasons").collect(), original.collect())
 
 
-def test_store_day_totals_resume_and_wait_for_a_month_to_end(spark, warehouse, output):
-    on_time = sale("2024-02-09", amount=10, loaded="2024-02-29 23:59:59")
-    late = sale("2024-02-09", amount=5, loaded="2024-03-01 00:00")
-    shown = "billdate", "amount", "row_count", "batches"
-    source = warehouse(sales_details=[on_time, late, sale()])
-    first = upserts.store_day_upsert(spark, source, output, today=MARCH)
-    assert rows(first, *shown) == [(FEBRUARY, 10, 1, 1)]
-    for _ in range(2):
-        totals = upserts.store_day_upsert(spark, source, output)
-        assert rows(totals, *shown) == [(FEBRUARY, 15, 2, 2), (MARCH, 100, 1, 1)]
+def test_store_day_totals_follow_a_warehouse_that_is_still_being_loaded(spark, warehouse, output):
+    def totals(*loads: tuple[int, str]) -> list[tuple]:
+        sales = [sale("2024-02-09", amount=amount, loaded=loaded) for amount, loaded in loads]
+        table = upserts.store_day_upsert(spark, warehouse(sales_details=sales), output)
+        return rows(table, "billdate", "amount", "row_count", "batches")
+
+    loads = [(10, "2024-02-09 22:00"), (5, "2024-02-29 23:59:59"), (1, "2024-03-01 00:00")]
+    assert totals(loads[0]) == [(FEBRUARY, 10, 1, 1)]
+    assert totals(*loads) == totals(*loads) == [(FEBRUARY, 16, 3, 2)]
+    # February's loads are closed now, so they are not read again.
+    assert totals(loads[2], (2, "2024-03-02 08:00")) == [(FEBRUARY, 18, 4, 2)]
+
+
+def test_a_purge_takes_out_only_leavers_names(spark, warehouse, output):
+    sales = [
+        *[sale("2024-01-31", login=login) for login in ("107_robin", "0107_r_2", "107", "admin_x")],
+        *[sale(None, login="107_robin"), sale(None, login="9_kim"), sale(login=None)],
+        *[sale("2024-01-05", login="8_sam"), sale("2024-02-01", None, "8_sam")],
+    ]
+    staff = [(1, "E107", "Robin"), (2, " 107", "Robin"), (3, "8", "Sam"), (4, "9", "Kim"), (5,)]
+    source = warehouse(sales_details=sales, employeedata=staff)
+    leavers = leaver_data_purge(spark, source, output=output)
+    assert rows(leavers) == [(107, date(2024, 1, 31), 2, 4, 3)]
+    copies = Warehouse(spark, f"{output}/purged")
+    logins = [login for (login,) in rows(copies.table("sales_details"), "username")]
+    assert logins == [None, "0107", "107", "107", "107", "8_sam", "8_sam", "9_kim", "admin_x"]
+    assert rows(copies.table("employeedata"), "src_order") == [(3,), (4,), (5,)]
+
+
+def test_a_purge_changes_no_number_and_a_second_one_no_row(spark, awkward, output):
+    once, twice = f"{output}/1/purged", f"{output}/2/purged"
+    leaver_data_purge(spark, awkward, output=f"{output}/1")
+    assert_matches_sql(employee_day_sales(spark, once), awkward, sql_definition("employee_day_sales"))
+    again = leaver_data_purge(spark, once, output=f"{output}/2")
+    assert set(rows(again, "entries_removed", "logins_cut")) == {(0, 0)}
+    for table in ("sales_details", "employeedata"):
+        assert_same_rows(*(Warehouse(spark, copy).table(table).collect() for copy in (once, twice)))
+    with pytest.raises(ValueError, match="both the source and the destination"):
+        leaver_data_purge(spark, once, output=f"{output}/1")
 
 
 def test_merging_the_franchise_feed_again_changes_nothing(spark, awkward, output):
@@ -113,11 +144,22 @@ class TestKeyedTable:
         assert merge(8, (FEBRUARY, 1), (MARCH, 2)) and merge(9, (MARCH, 10))
         assert merge(10, (MARCH, 100)) and not merge(10, (MARCH, 100)) and not merge(8, (MARCH, 2))
         assert rows(table.read()) == [(FEBRUARY, 1), (MARCH, 112)]
-        assert all("/10/batch=10/" in path for path in table.read().inputFiles())
+
+    def test_only_a_month_with_many_pieces_is_rewritten(self, table, merge):
+        def pieces(*dates: date) -> set[str]:
+            files = table.read([str(day) for day in dates]).inputFiles()
+            return {"/".join(file.split("/")[-4:-2]) for file in files}
+
+        merge(0, (FEBRUARY, 1), (MARCH, 1))
+        for batch in range(1, 5):
+            merge(batch, (MARCH, 1))
+        assert pieces(FEBRUARY) == {"changes/0"} and pieces(MARCH) == {"rewrites/4"}
+        assert rows(table.read()) == [(FEBRUARY, 1), (MARCH, 5)]
+        assert rows(table.read_since("2024-02-10")) == [(MARCH, 5)]
 
     def test_a_batch_that_was_cut_short_is_invisible_and_can_run_again(self, table, merge):
         merge(0, (MARCH, 1))
-        # Batch 1 writes only its changes, and batch 2 the whole table.
+        # Batch 1 writes only its changes, and batch 2 the whole month.
         for batch in (1, 2):
             with patch("tillcards.sinks.keyed_table.create_marker", side_effect=OSError):
                 with pytest.raises(OSError):

@@ -5,17 +5,23 @@ from __future__ import annotations
 import re
 from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import AnalysisException, NumberFormatException
 from pyspark.sql import functions as F
 
 from tests.awkward import DAY_TEXTS
 from tests.compare import assert_same_rows, rows
 from tests.warehouses import sale
 from tillcards.periods import Span
+from tillcards.plans.report.daily import queued_figures
 from tillcards.plans.report.scorecards import employee_scorecard, store_scorecard
+from tillcards.plans.staff.careers import top_employees_per_store
+from tillcards.plans.stores.comparison import approx_order_value_quantiles
+from tillcards.plans.stores.growth import like_for_like_growth
 from tillcards.sources.jdbc import JdbcSource
-from tillcards.sources.schemas import SCHEMAS
+from tillcards.sources.schemas import DATE_COLUMNS, SCHEMAS
 from tillcards.sources.warehouse import Warehouse
 
 
@@ -119,3 +125,54 @@ def test_jdbc_connections_share_the_rows_without_losing_or_doubling_any(spark, w
         assert_same_rows(database.table(name).collect(), original.collect())
         assert database.table(name).select(F.spark_partition_id()).distinct().count() == 3
     assert database.dated("offer_otc_target", Span.month_of(date(2024, 3, 1))).count() == 7
+
+
+def test_jdbc_connections_stay_even_for_a_bulk_load_at_one_store(spark):
+    url = "jdbc:derby:memory:bulk;create=true"
+    loaded = "TIMESTAMP_NTZ '2024-03-15 22:00' AS LOADED_AT", "1 AS ALTERNATESTORECODE"
+    spark.range(1600).selectExpr(*loaded, "id * 160d AS AMOUNT").write.jdbc(url, "sales_details")
+    products = spark.range(1600).selectExpr(loaded[1], "string(19000 + id) AS PRODUCTCODE").write
+    products.option("createTableColumnTypes", "PRODUCTCODE VARCHAR(9)").jdbc(url, "offer_otc_sale")
+    for table in ("sales_details", "offer_otc_sale"):
+        read = Warehouse(spark, JdbcSource(url, connections=16)).table(table)
+        sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 16 and sum(sizes) == 1600 and max(sizes) < 160
+
+
+@pytest.mark.parametrize(
+    "job", [top_employees_per_store, approx_order_value_quantiles, like_for_like_growth]
+)
+def test_jobs_with_two_levels_read_the_sales_once(spark, awkward, capsys, job):
+    assert len(scans(job(spark, awkward), "sales_details", capsys)) == 1
+
+
+def test_a_job_needs_only_its_own_columns(spark):
+    sales = spark.sql("SELECT DATE '2024-03-15' billdate, 1 alternatestorecode, 2.5 amount")
+    assert like_for_like_growth(spark, {"sales_details": sales}).isEmpty()
+    with pytest.raises(AnalysisException, match="billnumber"):
+        approx_order_value_quantiles(spark, {"sales_details": sales})
+
+
+def test_the_daily_run_reads_parquet_as_a_warehouse_holds_it(spark, warehouse, tmp_path):
+    given = warehouse(
+        sales_details=[sale()],
+        fofo_targets=[("2024-03-15", 1, 300, 0, 12.75), ("2024-03-15", 1, 200, 0, 0.25)],
+    )
+    native_names = {"target_date": "date", "otc_ext": "otc ext"}
+    for name in DATE_COLUMNS:
+        table = pq.read_table(f"{given}/{name}.parquet")
+        table = table.select([column for column in table.column_names if column != "loaded_at"])
+        table = table.rename_columns([native_names.get(name, name) for name in table.column_names])
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    store = {"storecode": ["1"], "branch": ["North"], "asms": ["Kim"], "phonenumber": ["0202.0"]}
+    pq.write_table(pa.table(store), tmp_path / "store_master.parquet")
+    # The later file is the larger, so Spark reads it first. Its last row must still win.
+    (staff := tmp_path / "employeedata.parquet").mkdir()
+    for file, phones in {"a": ["1"], "b": [*map(str, range(500)), "+1202-555"]}.items():
+        entries = [{"empcode": "107", "empname": "Robin", "wtspnumber": phone} for phone in phones]
+        pq.write_table(pa.Table.from_pylist(entries), staff / f"{file}.parquet")
+
+    assert rows(queued_figures(spark, str(tmp_path)).drop("report_date")) == [
+        ("107", "+1202-555", "employee", 1, 100, 100, None, None),
+        ("North", "0202", "store", 1, 100, 200, 500, 13),
+    ]

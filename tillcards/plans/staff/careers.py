@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcards.functions.codes import integer_code
 from tillcards.functions.dates import month_start, week_start
 from tillcards.functions.numbers import percent_of_positive, sums
 from tillcards.operators.picking import first_per_key, top_per_key
@@ -27,12 +28,23 @@ def top_employees_per_store(
     inputs = Inputs(spark, source)
     measures = ["amount", "billnumber"]
     sales = inputs.sales(measures).withColumn("month_start", month_start("billdate"))
-    sellers = staff_sales(sales).groupBy(*STORE_MONTH, "empcode").agg(*sums(measures))
-    best = top_per_key(sellers, STORE_MONTH, [F.desc("amount"), "empcode"], count)
-    totals = sales.groupBy(*STORE_MONTH).agg(F.sum("amount").alias("store_amount"))
+    logins = sales.groupBy(*STORE_MONTH, "empcode").agg(*sums(measures))
+    seller = [*STORE_MONTH, "empcode"]
+    totals = (
+        logins.withColumn("empcode", integer_code("empcode"))
+        .groupingSets([STORE_MONTH, seller], *seller)
+        .agg(*sums(measures), F.grouping("empcode").alias("whole_store"))
+        .where("whole_store = 1 OR empcode IS NOT NULL")
+    )
+    # The store's own row takes the first place, from where its sellers can see it.
+    order = [F.desc("whole_store"), F.desc("amount"), "empcode"]
+    store_amount = F.first("amount").over(Window.partitionBy(*STORE_MONTH).orderBy("place"))
     share = percent_of_positive("amount", "store_amount").alias("store_share")
     return (
-        best.join(totals, STORE_MONTH)
+        top_per_key(totals, STORE_MONTH, order, count + 1)
+        .withColumn("store_amount", store_amount)
+        .where("whole_store = 0")
+        .withColumn("place", F.col("place") - 1)
         .join(inputs.roster(settings), "empcode", "left")
         .select(*STORE_MONTH, "place", "empcode", "empname", *measures, share)
     )

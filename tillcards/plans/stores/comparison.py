@@ -61,8 +61,8 @@ def approx_order_value_quantiles(
         F.count("*").alias("sessions"),
         *[estimates[index].alias(name) for index, name in enumerate(PERCENTILES)],
     ]
-    stores = sessions.groupBy("month_start", "store").agg(*summary)
-    return stores.unionByName(sessions.groupBy("month_start").agg(*summary), True)
+    keys = ["month_start", "store"]
+    return sessions.groupingSets([keys, ["month_start"]], *keys).agg(*summary)
 
 
 def _selling_stores(spark: SparkSession, source: Source) -> DataFrame:
