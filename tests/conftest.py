@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.warehouses import read_warehouse, write_warehouse
+from tests.ordinary import ordinary_tables
+from tests.warehouses import write_warehouse
 from tillcards.session import SHARED_FOLDER_SETTING, build_session
 
 
@@ -36,14 +37,16 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def samples() -> str:
     """The folder that holds the sample warehouses sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def awkward(samples: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The smallest sample warehouse with awkward rows added to every table."""
-    sample, extra = read_warehouse(f"{samples}/sf0.001"), awkward_tables()
-    tables = {name: rows + extra[name] for name, rows in sample.items()}
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small chain's warehouse with awkward rows added to every table."""
+    ordinary, extra = ordinary_tables(), awkward_tables()
+    tables = {name: rows + extra[name] for name, rows in ordinary.items()}
     return write_warehouse(tmp_path_factory.mktemp("awkward"), **tables)
 
 

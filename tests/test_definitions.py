@@ -19,14 +19,13 @@ UNSCALABLE = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, awkward, samples):
+def checks(request, spark, awkward):
     """The selected checks, run side by side, since a small job mostly waits on one thread."""
-    folders = {"awkward": awkward, "sample": f"{samples}/sf0.01"}
 
-    def check(name: str, tables: str) -> None:
-        result = jobs()[name](spark, folders[tables])
+    def check(name: str) -> None:
+        result = jobs()[name](spark, awkward)
         assert not re.search(UNSCALABLE, physical_plan(result))
-        assert_matches_sql(result, folders[tables], sql_definition(name))
+        assert_matches_sql(result, awkward, sql_definition(name))
 
     selected = [item for item in request.session.items if "checks" in item.fixturenames]
     with ThreadPoolExecutor(6) as pool:
@@ -34,14 +33,17 @@ def checks(request, spark, awkward, samples):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    ("name", "tables"),
-    [*((name, "awkward") for name in DEFINED), *((name, "sample") for name in DAILY)],
-)
-def test_job_matches_its_definition(request, checks, name, tables):
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_definition(request, checks, name):
     checks[request.node.name].result()
 
 
+@pytest.mark.parametrize("name", DAILY)
+def test_the_daily_jobs_match_their_definitions_on_the_sample_warehouse(spark, samples, name):
+    folder = f"{samples}/sf0.01"
+    assert_matches_sql(jobs()[name](spark, folder), folder, sql_definition(name))
+
+
 def test_every_sql_file_is_used():
     used = "\n".join(map(sql_definition, DEFINED))
     assert [name for name in definition_files() if f"{name} AS (" not in used] == []

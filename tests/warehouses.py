@@ -73,11 +73,6 @@ def write_warehouse(folder: Path, **tables: Iterable[Record | tuple]) -> str:
     return str(folder)
 
 
-def read_warehouse(folder: str) -> dict[str, list[Record]]:
-    """The rows of all seven tables."""
-    return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
-
-
 def deliver(inbox: Path, **tables: Iterable[Record | tuple]) -> str:
     """Land one more file for each given table in a stream's inbox, and return the inbox."""
     for name, rows in tables.items():
