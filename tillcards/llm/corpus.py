@@ -39,12 +39,10 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the rows' own columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def with_neutral_names(rows: DataFrame, **working: Column) -> tuple[DataFrame, list[str]]:
+    """Add working columns, and rename the rows' own out of their way. Returns the new names too."""
+    own = [f"own_{place}" for place in range(len(rows.columns))]
+    return rows.select("*", *working.values()).toDF(*own, *working), own
 
 
 def broadcast_if_small(rows: DataFrame, varying_bytes: Column | int = 0) -> DataFrame:
@@ -59,9 +57,9 @@ def broadcast_if_small(rows: DataFrame, varying_bytes: Column | int = 0) -> Data
 
 def match_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     """The documents whose `row_key` is (`semi`) or is not (`anti`) a `key` of `listed`."""
-    key = unused_name(docs, "key")
-    keys = broadcast_if_small(listed.select(F.col("key").alias(key)).distinct())
-    return docs.join(keys, row_key() == F.col(key), how)
+    keyed, own = with_neutral_names(docs, key=row_key())
+    keys = broadcast_if_small(listed.select("key").distinct())
+    return keyed.join(keys, "key", how).select(own).toDF(*docs.columns)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcards.llm.corpus import broadcast_if_small, match_rows, row_key, text_or_empty
@@ -28,8 +28,6 @@ SHINGLE_WORDS = 5
 # benchmark's size. It is all that must be broadcast.
 BITMAP_ROWS = 1 << 20
 
-SPANS = "array<struct<start: int, stop: int>>"
-
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
@@ -49,9 +47,6 @@ def contamination(
     shingles = _corpus_shingles(docs, windows, window_words)
     found = set_aside(_occurrences(shingles, windows))
 
-    spans = found.groupBy("key").agg(
-        _merged(F.sort_array(F.collect_set(F.struct("start", "stop")))).alias("hit_spans")
-    )
     owners = windows.select("window_id", "item_id")
     items = (
         found.join(broadcast_if_small(owners, F.octet_length("item_id")), "window_id")
@@ -59,14 +54,12 @@ def contamination(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     rows = shingles.where("opens_row").select("key", "n_words")
-    hits = look_up(rows, spans.join(items, "key"), ["key"], "left")
-    hit_spans = F.coalesce("hit_spans", F.array())
-    n_hit = F.aggregate(hit_spans, F.lit(0), lambda n, span: n + span["stop"] - span["start"])
+    hits = look_up(rows, _hit_spans(found).join(items, "key"), ["key"], "left")
     return hits.select(
         "key.doc_id",
         F.col("n_words").cast("long"),
-        n_hit.cast("long").alias("n_hit"),
-        hit_spans.alias("hit_spans"),
+        F.zeroifnull("n_hit").alias("n_hit"),
+        F.coalesce("hit_spans", F.array()).alias("hit_spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
@@ -178,14 +171,20 @@ def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _merged(ordered_spans: Column) -> Column:
-    """Spans that overlap or touch, made into one."""
-
-    def add_span(spans: Column, span: Column) -> Column:
-        last = F.try_element_at(spans, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last["stop"], span["stop"]))
-        extended = F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(longer))
-        added = F.concat(spans, F.array(span))
-        return F.when(span["start"] <= last["stop"], extended).otherwise(added)
-
-    return F.aggregate(ordered_spans, F.array().cast(SPANS), add_span)
+def _hit_spans(found: DataFrame) -> DataFrame:
+    """Each document's occurrences, with those that overlap or touch made into one span."""
+    in_order = Window.partitionBy("key").orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.groupBy("key", "start")
+        .agg(F.max("stop").alias("stop"))
+        .withColumn("opens_span", F.col("start") > reached)
+        .withColumn("span", F.count_if("opens_span").over(in_order))
+        .groupBy("key", "span")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .groupBy("key")
+        .agg(
+            F.expr("sum(stop - start) AS n_hit"),
+            F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("hit_spans"),
+        )
+    )

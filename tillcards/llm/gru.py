@@ -67,7 +67,7 @@ class Gru:
 
         Each text has a column, whose state is carried from window to window until the text ends.
         """
-        weights = self._weights()
+        weights = self.weights()
         stops = np.flatnonzero(stream == END) + 1
         lengths = np.diff(stops, prepend=0)
         totals, longest_first = np.zeros(len(stops)), np.argsort(-lengths, kind="stable")
@@ -89,7 +89,7 @@ class Gru:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's mean cross-entropy, and the state after the window."""
-        weights = self._weights()
+        weights = self.weights()
         slope = Weights.of(_shapes(self.classes, self.hidden), np.zeros_like(self.flat))
         states, trace = _run(weights, inputs, state)
         output = _Output(weights, states.reshape(-1, self.hidden), targets.ravel())
@@ -119,7 +119,8 @@ class Gru:
         slope.embedding[:] = sums.reshape(-1, self.hidden)
         return slope.flat / inputs.size, states[-1]
 
-    def _weights(self) -> Weights:
+    def weights(self) -> Weights:
+        """The weights by name."""
         return Weights.of(_shapes(self.classes, self.hidden), self.flat)
 
 

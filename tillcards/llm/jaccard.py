@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.llm.corpus import match_rows, row_key, unused_name
+from tillcards.llm.corpus import match_rows, row_key, with_neutral_names
 from tillcards.llm.shingle_sets import shingle_sets
 from tillcards.llm.words import counted, find, owners_of, utf8
 from tillcards.operators.joins import look_up
@@ -78,9 +78,9 @@ def drop_near_duplicates(
     """
     rows = _grouped_rows(docs, shingle_words, threshold, None)
     linked = set_aside(rows.where("n_links > 0").select("key", "first"))
-    key = unused_name(docs, "key")
-    firsts = match_rows(docs, linked.where("key = first"), "semi").withColumn(key, row_key())
-    return match_rows(docs, linked, "anti").union(firsts.dropDuplicates([key]).drop(key))
+    firsts = match_rows(docs, linked.where("key = first"), "semi")
+    keyed, own = with_neutral_names(firsts, key=row_key())
+    return match_rows(docs, linked, "anti").union(keyed.dropDuplicates(["key"]).select(own))
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcards.llm.corpus import with_neutral_names
 from tillcards.llm.words import CHUNK_BYTES, SPACE, chunks, counted, each_utf8, find, run_offsets
 
 UNDETERMINED = "und"
@@ -98,10 +99,10 @@ def keep_languages(
 
     Texts without letters go, and so do those that fit no profile with at least `min_score`.
     """
-    packed = docs.select(F.struct("*").alias("row"), "text")
+    rows, own = with_neutral_names(docs, text=F.col("text"))
     wanted = F.col("lang_pred").isin(*(profiles if languages is None else languages))
-    judged = identify_language(packed, profiles)
-    return judged.where(wanted & (F.col("score") >= min_score)).select("row.*")
+    kept = identify_language(rows, profiles).where(wanted & (F.col("score") >= min_score))
+    return kept.select(own).toDF(*docs.columns)
 
 
 def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

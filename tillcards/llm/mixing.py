@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.llm.corpus import broadcast_if_small, text_bytes
+from tillcards.llm.corpus import broadcast_if_small, text_bytes, with_neutral_names
 from tillcards.session import set_aside
 
 # The copies of one document are made in runs of this many, so that no task makes them all.
@@ -40,14 +40,14 @@ def mix_sources(
     rates = source_rates(docs, weights, exponent=exponent, epochs=epochs, size=size)
     (highest_rate,) = rates.agg(F.max("rate")).first()
     rates = broadcast_if_small(rates, F.octet_length("source"))
+    shown = DRAW_COLUMNS if show_draws else ()
+    docs = docs.drop(*shown)
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / float(1 << 52)
-    drawn = (
-        docs.select(F.struct("*").alias("row"), draw.alias("draw"))
-        .join(rates, F.expr("row.source <=> source"))
-        .withColumn("copies", poisson_quantile(uniform, F.col("rate")))
-    )
+    rows, own = with_neutral_names(docs, draw=draw, origin=F.col("source"))
+    rated = rows.join(rates, F.expr("origin <=> source"))
+    drawn = rated.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
     last = F.col("copies") - 1
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN)))
     runs = drawn.withColumn("start", F.explode(starts))
@@ -59,9 +59,7 @@ def mix_sources(
         .withColumn("shuffle_key", F.xxhash64("draw", "copy"))
         .orderBy("shuffle_key")
     )
-    shown = DRAW_COLUMNS if show_draws else ()
-    own = [F.col("row")[name].alias(name) for name in docs.drop(*shown).columns]
-    return shuffled.select(*own, *shown)
+    return shuffled.select(*own, *shown).toDF(*docs.columns, *shown)
 
 
 def source_rates(

@@ -15,8 +15,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillcards.functions.numbers import number_array
 from tillcards.llm.corpus import text_bytes, text_or_empty
-from tillcards.sinks.filesystem import child_names, exists
+from tillcards.sinks.versioned import latest_version, version_path, write_version
 
 VIRTUAL_SLOTS = 4096
 RECORD_OVERHEAD = 8
@@ -57,8 +58,9 @@ def shard_documents(
     from 0) and `map_version`, which replace columns of those names. Positions are counted slot by
     slot, so no task holds a shard. Take a hundred or more slots per shard.
 
-    A null text is empty. Repeated rows are all kept, at adjacent positions, and null ids come
-    first in their slot. An empty table gives an empty result and an even map.
+    A null text is empty, and a null id is one like any other. Repeated rows are all kept, and are
+    shuffled among the other rows of their slot. An empty table gives an empty result and an even
+    map.
     """
     spark = docs.sparkSession
     stored = load_map(spark, map_folder)
@@ -80,17 +82,18 @@ def shard_documents(
     for owner, count in zip(owners, counts):
         first_positions.append(filled[owner])
         filled[owner] += count
-    # Until the rows are numbered, `position` holds the hash that orders those with one id.
-    in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "position"))
+    # Until the rows are numbered, `position` holds the hash that shuffles them within their slot.
     slot = F.col("virtual_slot")
-    return docs.withColumns(
-        {"size": record_size(), "virtual_slot": shard_map.virtual_slot(), "position": _text_hash()}
-    ).withColumns(
-        {
-            "shard": _numbers(owners)[slot].cast("int"),
-            "position": _numbers(first_positions)[slot] + in_slot - 1,
-            "map_version": F.lit(shard_map.version),
-        }
+    repeat = F.row_number().over(Window.partitionBy(slot, "position").orderBy("doc_id"))
+    in_slot = F.row_number().over(Window.partitionBy(slot).orderBy("position"))
+    return (
+        docs.withColumns({"size": record_size(), "virtual_slot": shard_map.virtual_slot()})
+        .withColumn("shard", number_array(owners)[slot].cast("int"))
+        .withColumn("position", F.xxhash64("doc_id", "text"))
+        .repartition(slot)
+        .withColumn("position", F.xxhash64("position", repeat))
+        .withColumn("position", number_array(first_positions)[slot] + in_slot - 1)
+        .withColumn("map_version", F.lit(shard_map.version))
     )
 
 
@@ -129,27 +132,19 @@ def rebalance(owners: Sequence[int], sizes: Sequence[int], shards: int) -> tuple
 
 def load_map(spark: SparkSession, folder: str, version: int | None = None) -> ShardMap | None:
     """A stored version of the map, by default the newest complete one; None if there is none."""
-    for number in reversed(_versions(spark, folder)):
-        path = f"{folder}/version={number}"
-        if version in (None, number) and exists(spark, f"{path}/_SUCCESS"):
-            row = spark.read.parquet(path).first()
-            return ShardMap(number, row.shards, tuple(row.owners), tuple(row.spread_texts))
-    return None
+    if not (version := version or latest_version(spark, folder)):
+        return None
+    row = spark.read.parquet(version_path(folder, version)).first()
+    return ShardMap(version, row.shards, tuple(row.owners), tuple(row.spread_texts))
 
 
 def _store_map(spark: SparkSession, shard_map: ShardMap, folder: str) -> ShardMap:
-    version = max(_versions(spark, folder), default=0) + 1
-    spark.range(1, numPartitions=1).select(
+    row = spark.range(1, numPartitions=1).select(
         F.lit(shard_map.shards).alias("shards"),
-        _numbers(shard_map.owners).alias("owners"),
-        _numbers(shard_map.spread_texts).alias("spread_texts"),
-    ).write.parquet(f"{folder}/version={version}")
-    return replace(shard_map, version=version)
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    names = [name for name in child_names(spark, folder) if name.startswith("version=")]
-    return sorted(int(name.removeprefix("version=")) for name in names)
+        number_array(shard_map.owners).alias("owners"),
+        number_array(shard_map.spread_texts).alias("spread_texts"),
+    )
+    return replace(shard_map, version=write_version(row, folder))
 
 
 def _slot_loads(docs: DataFrame, shard_map: ShardMap) -> tuple[list[int], list[int]]:
@@ -168,8 +163,3 @@ def _texts_larger_than(docs: DataFrame, size: float) -> list[int]:
 
 def _text_hash() -> Column:
     return F.xxhash64(text_or_empty())
-
-
-def _numbers(values: Sequence[int]) -> Column:
-    """An array constant. As text it takes one call to the JVM, not one for each element."""
-    return F.from_json(F.lit(str(list(values))), "array<bigint>")

@@ -30,7 +30,7 @@ from tillcards.llm.words import (
     shingle_hashes,
     utf8,
 )
-from tillcards.session import set_aside
+from tillcards.session import set_aside, shuffle_partitions
 
 CHUNK_BYTES = 4 << 20
 SHINGLES_PER_BUCKET = 4_000_000
@@ -88,7 +88,7 @@ def shingle_sets(
     order = np.argsort(hashes)
 
     (total,) = members.agg(F.sum("n_shingles")).first()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(docs.sparkSession)
     buckets = max(partitions, math.ceil((total or 0) / SHINGLES_PER_BUCKET))
     common_tokens = _tokens(common["count"].to_numpy()[order], buckets)
     post = partial(_post_shingles, shingle_words, buckets, hashes[order], common_tokens)
