@@ -80,7 +80,7 @@ def test_cards_can_be_written_again_and_listing_them_writes_nothing(spark, wareh
     source = warehouse(**CHAIN)
     write_cards(spark, source, output=output)
     written, before = rows(write_cards(spark, source, output=output)), {*Path(output).rglob("*")}
-    assert rows(list_cards(spark, warehouse(), output=output)) == written
+    assert rows(list_cards(spark, warehouse(), output=output).drop("size_bytes")) == written
     assert {*Path(output).rglob("*")} == before
     assert sorted(served(output)) == ["107.html", "108.html", "North.html"]
 

@@ -51,19 +51,20 @@ def publish_snapshot(
 def write_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Publish the cards, release them as the files of `<output>/site`, and list those."""
+    """Publish the cards, release them as the files of `<output>/site`, and name each one's."""
     output = output_folder(spark, output)
     release_site(make_and_publish(spark, source, settings, output), output, settings.card_base_url)
-    return _listing(spark, output)
+    return _listing(spark, output).drop("size_bytes")
 
 
 def list_cards(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """List the card files of `<output>/site`. They are written only if there is no site yet."""
-    if output and live_release(spark, output):
-        return _listing(spark, output)
-    return write_cards(spark, source, settings, output)
+    output = output_folder(spark, output)
+    if not live_release(spark, output):
+        write_cards(spark, source, settings, output)
+    return _listing(spark, output)
 
 
 def _listing(spark: SparkSession, output: str) -> DataFrame:

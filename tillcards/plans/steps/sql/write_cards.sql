@@ -1,6 +1,5 @@
 -- uses: published_cards
-SELECT card_key, kind, store,
-       if(regexp_matches('/' || card_key || '/', '/[._~/]|[\\:[:cntrl:]]')
-              OR contains(card_key, '.html/') OR strlen(card_key) > 240,
-          '~' || sha256(card_key), card_key) || '.html' AS filename
+SELECT card_key, kind, store, contains(card_key, '/') OR contains(card_key, chr(0))
+                              OR strlen(card_key) > 250 AS renamed,
+       if(renamed, sha256(card_key) || '.htm', card_key || '.html') AS filename
 FROM published_cards
