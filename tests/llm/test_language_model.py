@@ -30,12 +30,12 @@ def log_likelihood(network: Gru, text: list[int]) -> float:
     """One symbol at a time, with the probabilities of all symbols spelled out."""
     weights, state, total = network.weights(), np.zeros(network.hidden), 0.0
     for before, symbol in zip([END, *text], text):
-        fed = weights.embedding[before] @ weights.from_input + weights.gate_bias[:, 0]
-        recalled = state @ weights.from_state
+        fed = weights.from_input @ weights.embedding[:, before] + weights.gate_bias[:, 0]
+        fed, recalled = fed.reshape(3, -1), (weights.from_state @ state).reshape(3, -1)
         reset, update = 1 / (1 + np.exp(-fed[:2] - recalled[:2]))
         state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
-        classes = np.exp(weights.to_class @ state + weights.class_bias[:, 0])
-        members = np.exp(weights.to_member @ state + weights.member_bias).T
+        classes = np.exp(weights.to_class @ [*state, 1])
+        members = np.exp(weights.to_member @ [*state, 1]).T
         total += math.log((classes / classes.sum() * members / members.sum(axis=0)).ravel()[symbol])
     return total
 
@@ -57,7 +57,7 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
 
     steps = 1e-6 * np.eye(len(network.flat))
     slopes = [(loss(network.flat + step) - loss(network.flat - step)) / 2e-6 for step in steps]
-    gradient, _ = network.gradient(np.roll(targets, 1).T, targets.T, np.ones((2, 4)))
+    gradient, _ = network.gradient(np.roll(targets, 1).T, targets.T, np.ones((4, 2)))
     assert gradient == pytest.approx(slopes, abs=1e-7)
 
 

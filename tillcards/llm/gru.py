@@ -5,7 +5,8 @@ Maximum Entropy Training" (2001): symbol `s` is member `s // classes` of class `
 prediction costs two small softmaxes and not one over all symbols.
 
 Texts come as one stream, in which each ends with `END`. The state is cleared there and nowhere
-else. Many stretches of the stream advance side by side, as the columns of a window.
+else. Many stretches of the stream advance side by side, as the columns of a window. States and
+logits are columns too, which gives numpy long rows to work along.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tillcards.llm.learning import Adam, Shapes, Weights, sigmoid
+from tillcards.llm.learning import Adam, Shapes, Weights
+from tillcards.llm.words import run_offsets
 
 END = 0
 
@@ -40,11 +42,16 @@ class Gru:
         for matrix in (weights.embedding, weights.from_input, weights.from_state):
             matrix[:] = random.normal(0, hidden**-0.5, matrix.shape)
         # The units start with memories of different lengths.
-        weights.gate_bias[1] = np.linspace(-1, 3, hidden)
+        weights.gate_bias[hidden : 2 * hidden, 0] = np.linspace(-1, 3, hidden)
         table = counts.reshape(classes, classes).T
-        weights.class_bias[:, 0], weights.member_bias[:] = np.log(table.sum(axis=1)), np.log(table)
+        weights.to_class[:, -1] = np.log(table.sum(axis=1))
+        weights.to_member[:, :, -1] = np.log(table)
         return cls(classes, hidden, weights.flat)
 
+    def weights(self) -> Weights:
+        """The weights by name."""
+        return Weights.of(_shapes(self.classes, self.hidden), self.flat)
+
     def trained(self, stream: np.ndarray, rate: float) -> Gru:
         """The network after one pass over a stream, by truncated backpropagation through time."""
         network = replace(self, flat=self.flat.copy())
@@ -52,10 +59,10 @@ class Gru:
         steps = -(-len(stream) // (columns * WINDOW))
         # The start of the stream fills up the last column.
         inputs, targets = (
-            np.resize(symbols, (columns, steps, WINDOW)).transpose(1, 2, 0)
+            np.resize(symbols, (columns, steps, WINDOW)).transpose(1, 2, 0).copy()
             for symbols in (np.roll(stream, 1), stream)
         )
-        descent, state = Adam(network.flat), np.zeros((columns, self.hidden), self.flat.dtype)
+        descent, state = Adam(network.flat), np.zeros((self.hidden, columns), self.flat.dtype)
         for step in range(steps):
             gradient, state = network.gradient(inputs[step], targets[step], state)
             gradient /= max(float(np.linalg.norm(gradient)), 1.0)
@@ -68,20 +75,19 @@ class Gru:
         Each text has a column, whose state is carried from window to window until the text ends.
         """
         weights = self.weights()
-        stops = np.flatnonzero(stream == END) + 1
+        cell, stops = _Cell(weights), np.flatnonzero(stream == END) + 1
         lengths = np.diff(stops, prepend=0)
         totals, longest_first = np.zeros(len(stops)), np.argsort(-lengths, kind="stable")
         for first in range(0, len(stops), MAX_COLUMNS):
             texts, done = longest_first[first : first + MAX_COLUMNS], 0
-            state = np.zeros((len(texts), self.hidden), self.flat.dtype)
+            state = np.zeros((self.hidden, len(texts)), self.flat.dtype)
             while len(texts := texts[lengths[texts] > done]):
                 steps = min(WINDOW * MAX_COLUMNS // len(texts), lengths[texts[0]] - done)
-                places = stops[texts] - lengths[texts] + done + np.arange(steps)[:, None]
-                inside = places < stops[texts]
-                inputs = stream[np.where(inside, places, 0) - 1]
-                states, _ = _run(weights, inputs, state[: len(texts)])
-                output = _Output(weights, states[inside], stream[places[inside]])
-                totals[texts] += np.bincount(inside.nonzero()[1], output.log_chances())
+                places = stops[texts] - lengths[texts] + done + np.arange(-1, steps)[:, None]
+                symbols = stream.take(places, mode="wrap")
+                states, _ = cell.run(symbols[:-1], state[:, : len(texts)])
+                chances = _Output(weights, states, symbols[1:]).log_chances()
+                totals[texts] += chances.sum(0, np.float64, where=places[1:] < stops[texts])
                 state, done = states[-1], done + steps
         return totals
 
@@ -90,106 +96,123 @@ class Gru:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of a window's mean cross-entropy, and the state after the window."""
         weights = self.weights()
-        slope = Weights.of(_shapes(self.classes, self.hidden), np.zeros_like(self.flat))
-        states, trace = _run(weights, inputs, state)
-        output = _Output(weights, states.reshape(-1, self.hidden), targets.ravel())
-        by_states = output.backward(slope).reshape(states.shape)
-
-        by_state, by_embedded = np.zeros_like(state), np.empty_like(states)
-        to_input, to_state = weights.from_input.swapaxes(1, 2), weights.from_state.swapaxes(1, 2)
-        by_gates = np.empty((3, *state.shape), state.dtype)
-        ones = np.ones((1, len(state)), state.dtype)
-        for step in reversed(range(len(inputs))):
-            embedded, before, (reset, update), recalled, proposal = trace[step]
-            by_state += by_states[step]
-            by_new = by_state * (1 - update)
-            by_gates[2] = by_new * (1 - proposal * proposal)
-            by_gates[1] = by_new * update * (before - proposal)
-            by_recalled = by_gates[2] * reset
-            by_gates[0] = by_recalled * recalled * (1 - reset)
-            slope.gate_bias += ones @ by_gates
-            slope.from_input += embedded.T @ by_gates
-            by_embedded[step] = (by_gates @ to_input).sum(axis=0)
-            by_gates[2] = by_recalled
-            slope.from_state += before.T @ by_gates
-            by_state = by_state * update + (by_gates @ to_state).sum(axis=0)
-            by_state[inputs[step] == END] = 0
-        cells = inputs.astype(np.intp)[..., None] * self.hidden + np.arange(self.hidden)
-        sums = np.bincount(cells.ravel(), by_embedded.ravel(), slope.embedding.size)
-        slope.embedding[:] = sums.reshape(-1, self.hidden)
+        slope = replace(self, flat=np.zeros_like(self.flat)).weights()
+        cell = _Cell(weights)
+        states, trace = cell.run(inputs, state)
+        cell.backward(inputs, trace, _Output(weights, states, targets).backward(slope), slope)
         return slope.flat / inputs.size, states[-1]
 
-    def weights(self) -> Weights:
-        """The weights by name."""
-        return Weights.of(_shapes(self.classes, self.hidden), self.flat)
-
 
 def _shapes(classes: int, hidden: int) -> Shapes:
-    """Of three in a row, the first is for the reset gate, then the update gate and the proposal."""
+    """The rows of the reset gate, update gate and proposal follow each other in that order.
+
+    The last column of an output matrix is its bias.
+    """
     return {
-        "embedding": (classes * classes, hidden),
-        "from_input": (3, hidden, hidden),
-        "from_state": (3, hidden, hidden),
-        "gate_bias": (3, 1, hidden),
-        "to_class": (classes, hidden),
-        "class_bias": (classes, 1),
-        "to_member": (classes, classes, hidden),
-        "member_bias": (classes, classes),
+        "embedding": (hidden, classes * classes),
+        "from_input": (3 * hidden, hidden),
+        "from_state": (3 * hidden, hidden),
+        "gate_bias": (3 * hidden, 1),
+        "to_class": (classes, hidden + 1),
+        "to_member": (classes, classes, hidden + 1),
     }
 
 
-def _run(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
-    """The state after each row of inputs, and what backpropagation needs to know of each step."""
-    states, trace = np.empty((len(inputs), *state.shape), state.dtype), []
-    cleared = inputs == END
-    for step, embedded in enumerate(weights.embedding.take(inputs, axis=0)):
-        before = state.copy()
-        before[cleared[step]] = 0
-        fed = embedded @ weights.from_input + weights.gate_bias
-        recalled = before @ weights.from_state
-        gates = sigmoid(fed[:2] + recalled[:2])
-        proposal = np.tanh(fed[2] + gates[0] * recalled[2])
-        state = np.add(proposal, gates[1] * (before - proposal), out=states[step])
-        trace.append((embedded, before, gates, recalled[2], proposal))
-    return states, trace
+class _Cell:
+    """The recurrence. What each symbol feeds into it is worked out once, and then looked up."""
+
+    def __init__(self, weights: Weights) -> None:
+        self.weights, self.hidden = weights, len(weights.embedding)
+        # The gates are tanh(x / 2) / 2 + 1 / 2, and the inner halving is done to the weights.
+        halving = np.repeat([0.5, 0.5, 1], self.hidden).astype(weights.flat.dtype)[:, None]
+        self.fed = halving * (weights.from_input @ weights.embedding + weights.gate_bias)
+        self.from_state = halving * weights.from_state
+
+    def run(self, inputs: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], list[tuple]]:
+        """The state after each row of inputs, and what `backward` needs to know of each step."""
+        hidden, states, trace = self.hidden, [], []
+        half = np.array(0.5, state.dtype)
+        for symbols, kept in zip(inputs.astype(np.intp), (inputs != END).astype(state.dtype)):
+            before = state * kept
+            recalled, units = self.from_state @ before, self.fed.take(symbols, 1, mode="clip")
+            gates, proposal, recollection = units[:-hidden], units[-hidden:], recalled[-hidden:]
+            gates += recalled[:-hidden]
+            np.tanh(gates, gates)
+            gates *= half
+            gates += half
+            recollection *= gates[:hidden]
+            proposal += recollection
+            np.tanh(proposal, proposal)
+            remembered = before - proposal
+            remembered *= gates[hidden:]
+            state = proposal + remembered
+            states.append(state)
+            trace.append((kept, before, gates, recollection, proposal, remembered))
+        return states, trace
+
+    def backward(
+        self, inputs: np.ndarray, trace: list[tuple], by_states: np.ndarray, slope: Weights
+    ) -> None:
+        """Put in `slope` the gradient by the cell's weights, from that by each step's state."""
+        hidden, weights = self.hidden, self.weights
+        by_fed, by_state = np.empty((3 * hidden, *inputs.shape), by_states.dtype), 0
+        by_recalled = np.empty_like(by_fed[:, 0])
+        by_reset, by_update, by_recollection = np.split(by_recalled, 3)
+        for step in reversed(range(len(inputs))):
+            kept, before, gates, recollection, proposal, remembered = trace[step]
+            by_state, closed = by_state + by_states[:, step], 1 - gates
+            by_proposal = by_state * closed[hidden:]
+            np.multiply(by_proposal, remembered, by_update)
+            by_proposal *= 1 - proposal * proposal
+            np.multiply(by_proposal, recollection * closed[:hidden], by_reset)
+            np.multiply(by_proposal, gates[:hidden], by_recollection)
+            by_fed[:-hidden, step], by_fed[-hidden:, step] = by_recalled[:-hidden], by_proposal
+            slope.from_state += by_recalled @ before.T
+            by_state = (by_state * gates[hidden:] + weights.from_state.T @ by_recalled) * kept
+        order = np.argsort(inputs.ravel(), kind="stable")
+        symbols = inputs.ravel()[order]
+        starts = run_offsets(symbols)[:-1]
+        by_symbol = np.add.reduceat(_columns(by_fed.reshape(3 * hidden, -1), order), starts, 1)
+        slope.embedding[:, symbols[starts]] = weights.from_input.T @ by_symbol
+        slope.from_input[:] = by_symbol @ _columns(weights.embedding, symbols[starts]).T
+        slope.gate_bias[:, 0] = by_symbol.sum(axis=1)
 
 
 class _Output:
-    """Both softmaxes for some states and their targets, which it sorts by class."""
+    """Both softmaxes for the states of a window and their targets, which it sorts by class."""
+
+    def __init__(self, weights: Weights, states: list[np.ndarray], targets: np.ndarray) -> None:
+        members, classes = np.divmod(targets.ravel(), len(weights.to_class))
+        order = np.argsort(classes, kind="stable")
+        self.weights, self.places = weights, np.empty(targets.shape, np.intp)
+        self.places.ravel()[order] = np.arange(len(order))
+        self.states = np.ones((len(states[0]) + 1, len(order)), weights.flat.dtype)
+        np.hstack(states).take(order, 1, self.states[:-1], "clip")
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
-        members, classes = np.divmod(targets, len(weights.to_class))
-        self.weights, self.order = weights, np.argsort(classes, kind="stable")
-        self.states = states.take(self.order, axis=0)
         stops = np.bincount(classes).cumsum().tolist()
         self.parts = [*enumerate(map(slice, [0, *stops], stops))]
-        member_logits = np.empty((len(weights.to_class), len(states)), states.dtype)
+        class_logits = weights.to_class @ self.states
+        member_logits = np.empty_like(class_logits)
         for number, part in self.parts:
-            logits = weights.to_member[number] @ self.states[part].T
-            np.add(logits, weights.member_bias[number][:, None], out=member_logits[:, part])
-        class_logits = weights.to_class @ self.states.T + weights.class_bias
-        self.classes = _Softmax(class_logits, classes[self.order])
-        self.members = _Softmax(member_logits, members[self.order])
+            np.matmul(weights.to_member[number], self.states[:, part], member_logits[:, part])
+        self.classes = _Softmax(class_logits, classes[order])
+        self.members = _Softmax(member_logits, members[order])
 
     def log_chances(self) -> np.ndarray:
         """The logarithm of each target's probability."""
-        return self._unsorted(self.classes.log_chances() + self.members.log_chances())
+        return (self.classes.log_chances() + self.members.log_chances())[self.places]
 
     def backward(self, slope: Weights) -> np.ndarray:
-        """Put the gradient by the output's weights in `slope`, and return that by the states."""
+        """Put in `slope` the gradient by the output's weights, and return that by the states."""
         by_class, by_member = self.classes.gradient(), self.members.gradient()
-        slope.to_class[:], slope.class_bias[:, 0] = by_class @ self.states, by_class.sum(axis=1)
-        by_states = by_class.T @ self.weights.to_class
+        slope.to_class[:] = by_class @ self.states.T
+        by_states = np.empty_like(self.states[:-1])
         for number, part in self.parts:
-            slope.to_member[number] = by_member[:, part] @ self.states[part]
-            slope.member_bias[number] = by_member[:, part].sum(axis=1)
-            by_states[part] += by_member[:, part].T @ self.weights.to_member[number]
-        return self._unsorted(by_states)
-
-    def _unsorted(self, values: np.ndarray) -> np.ndarray:
-        places = np.empty_like(self.order)
-        places[self.order] = np.arange(len(places))
-        return values.take(places, axis=0)
+            own = by_member[:, part]
+            np.matmul(own, self.states[:, part].T, slope.to_member[number])
+            np.matmul(self.weights.to_member[number, :, :-1].T, own, by_states[:, part])
+        by_states += self.weights.to_class[:, :-1].T @ by_class
+        return _columns(by_states, self.places)
 
 
 class _Softmax:
@@ -197,15 +220,20 @@ class _Softmax:
 
     def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
         logits -= logits.max(axis=0)
-        self.chosen = chosen, np.arange(len(chosen))
-        self.chosen_logits = logits[self.chosen]
-        self.powers = np.exp(logits, out=logits)
+        self.chosen = chosen.astype(np.intp) * len(chosen) + np.arange(len(chosen))
+        self.chosen_logits = logits.take(self.chosen)
+        self.powers = np.exp(logits, logits)
         self.sums = self.powers.sum(axis=0)
 
     def log_chances(self) -> np.ndarray:
         return self.chosen_logits - np.log(self.sums)
 
     def gradient(self) -> np.ndarray:
-        chances = self.powers / self.sums
-        chances[self.chosen] -= 1
-        return chances
+        self.powers *= 1 / self.sums
+        self.powers.ravel()[self.chosen] -= 1
+        return self.powers
+
+
+def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Some columns of a matrix. Clipping is numpy's fastest way to pick them."""
+    return matrix.take(places, 1, mode="clip")

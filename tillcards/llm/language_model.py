@@ -9,7 +9,7 @@ corpus counts, each raised by one, and so has an unseen word. The probabilities
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -24,15 +24,15 @@ from tillcards.llm.gru import END, Gru
 from tillcards.llm.words import Words, chunks, mix, offsets_of
 from tillcards.session import set_aside
 
-CHUNK_BYTES = 4 << 20
-WORDS_PER_MERGE = 1 << 20
+# How much text a task counts, or looks up, with one hash table.
+CHUNK_BYTES = 12 << 20
 
 # Tasks hold the counts of at most so many words, of at most so many bytes. The rest are joined.
-HELD_WORDS = 1 << 18
+HELD_WORDS = 1 << 20
 LONGEST_HELD_WORD = 64
 
-# The rounds of training: where each one's share of the documents ends, and its learning rate.
-ROUNDS = ((1, 0.03), (3, 0.02), (8, 0.015), (16, 0.01))
+# The phases of training: where each one's share of the documents ends, and its learning rate.
+PHASES = ((1, 0.03), (3, 0.02), (8, 0.015), (16, 0.01))
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -44,9 +44,9 @@ class Vocabulary:
     shapes: int
     shortlist: pa.Array
 
-    def encode(self, words: Words, values: pa.Array) -> np.ndarray:
-        """The symbol of each of the words, whose `values` the caller has at hand."""
-        places = pc.index_in(values, self.shortlist).fill_null(-1).to_numpy()
+    def encode(self, words: Words) -> np.ndarray:
+        """The symbol of each word."""
+        places = pc.index_in(words.values(), self.shortlist).fill_null(-1).to_numpy()
         symbols = np.where(places < 0, _shapes(words, self.shapes), self.shapes + places) + 1
         return symbols.astype(np.min_scalar_type(self.shapes + len(self.shortlist)))
 
@@ -72,7 +72,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Count the words of every `text`, and train the network in one pass over them all.
 
-    The pass is made in rounds. In each, every task trains a copy on its part of a fresh share of
+    The pass is made in phases. In each, every task trains a copy on its part of a fresh share of
     the documents, and the copies are averaged by the tokens they saw, so a lost task costs only
     its own part. A null text is empty, repeated rows count each time, and without rows the
     network stays untrained.
@@ -99,10 +99,10 @@ def train_language_model(
 
     vocabulary = Vocabulary(shapes, pa.array([row.word for row in shortlist], pa.large_binary()))
     network = Gru.from_counts(masses, classes, hidden, seed)
-    share, start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(ROUNDS[-1][0])), 0
-    for stop, rate in ROUNDS:
+    share, start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(PHASES[-1][0])), 0
+    for stop, rate in PHASES:
         part = docs.where(share.between(start, stop - 1)).select("text")
-        network, start = _train_round(part, vocabulary, network, rate), stop
+        network, start = _train_phase(part, vocabulary, network, rate), stop
     tokens = texts + sum(row[1] for row in by_shape)
     distinct_tokens = min(texts, 1) + sum(row[2] for row in by_shape)
     return LanguageModel(network, vocabulary, masses, counts, texts, tokens, distinct_tokens)
@@ -119,7 +119,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_words: int = HELD_WO
     """
     short = model.counts.where(F.length("word") <= LONGEST_HELD_WORD)
     held = most_frequent(short, held_words).select("word", "count").toArrow()
-    scorer = _Scorer(model.network, model.vocabulary, np.log10(model.masses), held, model.texts)
+    scorer = _Scorer(model, held)
     columns = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long,"
         " log_counts double, log_symbols double, other_words array<binary>"
@@ -146,52 +146,57 @@ def score_texts(docs: DataFrame, model: LanguageModel, held_words: int = HELD_WO
     )
 
 
-@dataclass(frozen=True)
 class _Scorer:
-    """The part of scoring that a task can do by itself."""
+    """The part of scoring that a task can do by itself, with the `held` words and their counts."""
 
-    network: Gru
-    vocabulary: Vocabulary
-    log_masses: np.ndarray
-    held: pa.Table
-    end_count: int
+    def __init__(self, model: LanguageModel, held: pa.Table) -> None:
+        self.network, self.vocabulary, self.texts = model.network, model.vocabulary, model.texts
+        self.log_masses = np.log10(model.masses)
+        self.words = held["word"].combine_chunks().cast(pa.large_binary())
+        # After those of the held words come an entry for any other word and one for the end.
+        self.symbols = np.pad(self.vocabulary.encode(Words.of(self.words)), (0, 2))
+        self.log_counts = np.log10(np.append(held["count"].to_numpy(), [0, model.texts]) + 1)
 
     def score(self, batches: Batches) -> Batches:
         """Sum up each text, and list the words whose counts the task does not hold."""
         for batch in batches:
             streams, sums, others = zip(*map(self._read, chunks(batch["text"], CHUNK_BYTES)))
-            n_words, n_held, log_counts, log_masses = np.concatenate(sums, axis=1)
+            n_tokens, n_others, log_counts, log_masses = map(np.concatenate, zip(*sums))
             log_chances = self.network.log_likelihoods(np.concatenate(streams)) / math.log(10)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": n_words.astype(np.int64) + 1,
-                    "n_known": n_held.astype(np.int64) + (self.end_count > 0),
-                    "log_counts": log_counts + math.log10(self.end_count + 1),
-                    "log_symbols": log_chances - log_masses - self.log_masses[END],
+                    "n_tokens": n_tokens,
+                    "n_known": n_tokens - n_others - (self.texts == 0),
+                    "log_counts": log_counts,
+                    "log_symbols": log_chances - log_masses,
                     "other_words": pa.concat_arrays(others),
                 }
             )
 
-    def _read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        words = Words.of(texts)
-        values, owners = words.values(), words.owners()
-        symbols = self.vocabulary.encode(words, values)
-        places = pc.index_in(values, self.held["word"].cast(values.type))
-        counts = self.held["count"].take(places).fill_null(0).to_numpy()
-        terms = None, counts > 0, np.log10(counts + 1), self.log_masses[symbols]
-        sums = np.array([np.bincount(owners, term, len(texts)) for term in terms], np.float64)
-        offsets = offsets_of(sums[0] - sums[1]).astype(np.int32)
-        others = pa.ListArray.from_arrays(offsets, values.filter(counts == 0).cast(pa.binary()))
-        return _stream(words, symbols), sums, others
-
-
-def _train_round(docs: DataFrame, vocabulary: Vocabulary, network: Gru, rate: float) -> Gru:
+    def _read(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray], pa.Array]:
+        values, lengths = _word_values(texts)
+        other, word_offsets, offsets = len(self.words), offsets_of(lengths), offsets_of(lengths + 1)
+        found = pc.index_in(values, self.words)
+        others = values.filter(found.is_null()).combine_chunks()
+        places = np.insert(found.fill_null(other).to_numpy(), word_offsets[1:], other + 1)
+        stream, is_other = self.symbols[places], places == other
+        stream[is_other] = self.vocabulary.encode(Words.of(others))
+        sums = [
+            np.add.reduceat(is_other, offsets[:-1]),
+            np.add.reduceat(self.log_counts[places], offsets[:-1]),
+            np.add.reduceat(self.log_masses[stream], offsets[:-1]),
+        ]
+        lists = pa.LargeListArray.from_arrays(offsets_of(sums[0]), others)
+        return stream, [np.diff(offsets), *sums], lists.cast(pa.list_(pa.binary()))
+
+
+def _train_phase(docs: DataFrame, vocabulary: Vocabulary, network: Gru, rate: float) -> Gru:
     def train(batches: Batches) -> Batches:
         trained, tokens = network, 0
         for batch in batches:
             parts = map(Words.of, chunks(batch["text"]))
-            streams = [_stream(words, vocabulary.encode(words, words.values())) for words in parts]
+            streams = [np.insert(vocabulary.encode(part), part.offsets[1:], END) for part in parts]
             trained = trained.trained(np.concatenate(streams), rate)
             tokens += sum(map(len, streams))
         if tokens:
@@ -210,28 +215,12 @@ def _train_round(docs: DataFrame, vocabulary: Vocabulary, network: Gru, rate: fl
 
 
 def _count_words(shapes: int, batches: Batches) -> Batches:
-    for counted in _merged_counts(batches):
-        words, counts = (counted[name].combine_chunks() for name in ("values", "counts_sum"))
-        columns = [words.cast(pa.binary()), _shapes(Words.of(words), shapes), counts]
-        yield pa.record_batch(columns, names=["word", "shape", "count"])
-
-
-def _merged_counts(batches: Batches) -> Iterator[pa.Table]:
-    """The counts of a task's words, summed over as many chunks as fit in bounded memory."""
-
-    def merged(parts: list[pa.Array]) -> pa.Table:
-        table = pa.Table.from_struct_array(pa.chunked_array(parts))
-        return table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-
-    parts = []
     for batch in batches:
         for texts in chunks(batch["text"], CHUNK_BYTES):
-            parts.append(Words.of(texts).values().value_counts())
-            if sum(map(len, parts)) > WORDS_PER_MERGE:
-                yield merged(parts)
-                parts = []
-    if parts:
-        yield merged(parts)
+            values, _ = _word_values(texts)
+            words, counts = values.value_counts().flatten()
+            columns = [words.cast(pa.binary()), _shapes(Words.of(words), shapes), counts]
+            yield pa.record_batch(columns, names=["word", "shape", "count"])
 
 
 def _shapes(words: Words, shapes: int) -> np.ndarray:
@@ -242,5 +231,8 @@ def _shapes(words: Words, shapes: int) -> np.ndarray:
     return (mix((first * 256 + second) * 2 + closes) % shapes).astype(np.int64)
 
 
-def _stream(words: Words, symbols: np.ndarray) -> np.ndarray:
-    return np.insert(symbols, words.offsets[1:], END)
+def _word_values(texts: pa.Array) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of many texts, and how many each has."""
+    parts = [(words.values(), np.diff(words.offsets)) for words in map(Words.of, chunks(texts))]
+    values, lengths = zip(*parts)
+    return pa.chunked_array(values), np.concatenate(lengths)
