@@ -256,7 +256,8 @@ def test_small_and_large_chains_get_suggestions_by_kind_of_store(spark, warehous
     # The odd stores' range is the more common, since store 0 lacks product 19 of the even ones'.
     ranges = [range(10, 20), range(20, 30)]
     sold = [(store, code) for store in range(stores) for code in ranges[store % 2]]
-    feed = [product("2024-2-1", store, str(code)) for store, code in sold if (store, code) != (0, 19)]
+    sold.remove((0, 19))
+    feed = [product("2024-2-1", store, str(code)) for store, code in sold]
     source = warehouse(offer_otc_sale=feed)
     suggestions = store_product_suggestions(spark, source, count=1, clusters=4, profile_slots=512)
     assert rows(suggestions.where("store = 0"), "productcode") == [(19,)]

@@ -110,7 +110,8 @@ def test_a_purge_takes_out_only_leavers_names(spark, warehouse, output):
 def test_a_purge_changes_no_number_and_a_second_one_no_row(spark, awkward, output):
     once, twice = f"{output}/1/purged", f"{output}/2/purged"
     leaver_data_purge(spark, awkward, output=f"{output}/1")
-    assert_matches_sql(employee_day_sales(spark, once), awkward, sql_definition("employee_day_sales"))
+    totals = employee_day_sales(spark, once)
+    assert_matches_sql(totals, awkward, sql_definition("employee_day_sales"))
     again = leaver_data_purge(spark, once, output=f"{output}/2")
     assert set(rows(again, "entries_removed", "logins_cut")) == {(0, 0)}
     for table in ("sales_details", "employeedata"):

@@ -22,7 +22,8 @@ from tillcards.operators.ordering import (
 )
 from tillcards.operators.picking import top_per_key
 from tillcards.operators.versions import versions
-from tillcards.session import materialize
+from tillcards.session import discard, materialize, set_aside
+from tillcards.sinks.filesystem import exists
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -109,10 +110,11 @@ def test_a_link_may_span_several_bitmap_blocks(spark):
 @pytest.mark.parametrize("partners", [FEW_PARTNERS, FEW_PARTNERS + 1])
 def test_a_spread_join_gives_the_rows_of_a_plain_one(table, how, partners):
     left = table([(1, 0)] * 40 + [(2, 5), (3, 6), (None, 7)], "key int, own int")
-    right = table([(1, n // 2) for n in range(partners)] + [(2, 8), (None, 9)], "key int, other int")
+    right = table([(1, n // 2) for n in range(partners)] + [(2, 8), (None, 9)], "key int, n int")
     joined = spread_join(left, right, ["key"], how)
     assert rows(joined) == rows(left.join(right, "key", how))
-    tasks = {task for key, task in joined.select("key", F.spark_partition_id()).collect() if key == 1}
+    placed = joined.select("key", F.spark_partition_id()).collect()
+    tasks = {task for key, task in placed if key == 1}
     assert (len(tasks) > 1) == (partners > FEW_PARTNERS)
 
 
@@ -189,3 +191,12 @@ def test_the_best_rows_are_picked_before_the_shuffle(spark):
     best = top_per_key(spark.range(100).selectExpr("id", "id < 90 AS hot"), ["hot"], ["id"], 2)
     assert "row_number(), 2, Partial" in physical_plan(best)
     assert rows(best, "id", "place") == [(0, 1), (1, 2), (90, 1), (91, 2)]
+
+
+def test_only_tables_that_were_set_aside_can_be_discarded(spark, output):
+    spark.range(3).write.parquet(output)
+    given, own = spark.read.parquet(output), set_aside(spark.range(3))
+    discard(given, own.where("id > 0"))
+    assert given.count() == own.count() == 3
+    discard(own)
+    assert not any(exists(spark, file) for file in own.inputFiles())

@@ -230,7 +230,8 @@ def test_a_morning_is_issued_once_and_late_rows_count_from_then_on(spark, output
         sale("2024-03-15", amount=3, loaded="2024-03-15 22:00"),
         sale("2024-03-15", 2, amount=-3, loaded="2024-03-15 22:00"),
     )
-    job, shown = MorningReports(spark, output), ("report_date", "amount", "amount_mtd", "amount_lmtd")
+    job = MorningReports(spark, output)
+    shown = "report_date", "amount", "amount_mtd", "amount_lmtd"
     closed = [(date(2024, 2, 15), 7, 7, 0), (date(2024, 3, 14), 10, 10, 0)]
     assert rows(feed(job, first, second), *shown) == closed
     job.close()

@@ -45,7 +45,7 @@ def days_from(first: date, count: int, step: int = 1) -> list[str]:
 def test_target_rows_multiply_and_only_franchise_categories_keep_fractions(run):
     assert run(
         "unified_targets",
-        target_till_dec=[("2024-3-5", 1, 10.9)] * 2 + [("2024-03-05", 2, nan), ("2024-02-30", 1, 5)],
+        target_till_dec=[("2024-3-5", 1, 10.9)] * 2 + [("2024-03-05", 2, nan), ("2024-2-30", 1, 5)],
         offer_otc_target=[
             ("2024-03-05", 1.9, 1.9, 2.9, None, 4),
             ("2024-03-5", 1, 0, 0, inf, 0),
@@ -220,17 +220,18 @@ def test_an_alias_does_not_share_a_phone_with_its_own_code(run):
     assert run(
         "shared_phones",
         store_master=[(1, "1", "North", None, 2025550101), (2, "2", "South")],
-        employeedata=[(1, "E107", None, 2025550107), (2, "8", None, 2025550101), (3, "9", None, 55)],
+        employeedata=[(1, "E107", None, 2025550107), (2, "8", None, 2025550101), (3, "9", None, 5)],
     ) == [
         ("2025550101", 1, 1, "8", "North", "shared"),
         ("2025550199", 1, 0, "South", "South", "fallback"),
-        ("55", 0, 1, "9", "9", "malformed"),
+        ("5", 0, 1, "9", "9", "malformed"),
     ]
 
 
 def test_retention_skips_the_months_in_which_nobody_of_a_cohort_sold(run):
     sales = [sale("2024-01-31", login="7"), sale("2024-01-02", login="8", amount=50)]
-    sales += [sale(store=2, login="007_x", amount=9), sale("2024-04-01", login="8"), sale(login="x")]
+    sales += [sale(store=2, login="007_x", amount=9), sale("2024-04-01", login="8")]
+    sales += [sale(login="admin")]
     assert run("staff_retention", sales_details=sales) == [
         (JANUARY, 0, 2, 2, 1.0, 75.0),
         (JANUARY, 2, 2, 1, 0.5, 9.0),
@@ -309,7 +310,7 @@ def test_tracked_products_are_found_by_the_value_of_code_and_date(run):
 
 
 def test_a_gap_is_fourteen_trading_days_after_the_last_sale(run):
-    feed = [product("2024-03-01"), product("2024-3-1"), product("2024-02-01"), product("2024-03-16")]
+    feed = [product(day) for day in ("2024-03-01", "2024-3-1", "2024-02-01", "2024-03-16")]
     feed += [product("2024-03-02", code=code) for code in ("19343", "19344", "19345")]
     assert run(
         "tracked_product_gaps",
@@ -358,3 +359,24 @@ def test_a_sale_can_have_both_an_unknown_store_and_an_unknown_employee(run):
         ("employee", "E107", 1, 1, DAY, DAY),
         ("store", "2", 2, 6, FIFTH, DAY),
     ]
+
+
+def test_an_employees_expected_sales_come_from_the_others_sessions_only(run):
+    sessions = [("7", 10), ("007", 50), ("8", 20), ("9", -20), ("admin", 999)]
+    sales = [sale(login=login, amount=amount) for login, amount in sessions]
+    assert_same_rows(
+        run("employee_peer_index", sales_details=[*sales, sale(store=2, login="7")]),
+        [
+            (7, MARCH, 1, 2, 60, 0.0, None),
+            (8, MARCH, 1, 1, 20, 40 / 3, 150.0),
+            (9, MARCH, 1, 1, -20, 80 / 3, -75.0),
+        ],
+    )
+
+
+def test_comparable_growth_leaves_out_stores_that_opened_or_closed(run):
+    base = [sale("2024-02-16", store, amount=amount) for store, amount in [(1, 50), (2, 30)]]
+    now = [sale(store=store, amount=amount) for store, amount in [(1, 40), (3, 60)]]
+    assert run("like_for_like_growth", sales_details=[*base, *now, sale("2024-03-14")]) == [
+        (DAY, 1, 1, 1, 100, 80, 40, 50, 25.0, -20.0)
+    ]

@@ -19,6 +19,7 @@ from tillcards.session import materialize
 
 CLUSTERS = 16
 PROFILE_SLOTS = 8192
+STORES_PER_CLUSTER = 10
 # A cluster's share of sellers starts from this many stores that behave like the whole chain.
 PRIOR_STORES = 5.0
 
@@ -30,8 +31,8 @@ def suggest_products(sold: DataFrame, count: int, clusters: int, profile_slots:
 
     Args:
         sold: Distinct `store, productcode` rows.
-        clusters: How many kinds of store to tell apart, 2 or more. A chain with fewer different
-            ranges gets fewer, and a small cluster leans on what the whole chain sells.
+        clusters: How many kinds of store to tell apart at most, 2 or more. A store that is alone
+            in its cluster has nobody to learn from, so beyond two clusters each needs ten stores.
         profile_slots: For clustering only, products are hashed into this many slots, which bounds
             a store's profile and a cluster's centre. Take a few for each product.
     """
@@ -58,7 +59,8 @@ def _clustered_stores(sold: DataFrame, clusters: int, profile_slots: int) -> Dat
     if not (store_count := profiles.count()):
         return profiles.select("store", F.lit(0).alias("cluster"), "range_size")
     # The default seeding favours unusual stores, each of which would stay a cluster of one.
-    kmeans = KMeans(k=clusters, distanceMeasure="cosine", initMode="random", maxIter=10, seed=1)
+    kmeans = KMeans(distanceMeasure="cosine", initMode="random", maxIter=10, seed=1)
+    kmeans.setK(min(clusters, max(2, store_count // STORES_PER_CLUSTER)))
     model = kmeans.fit(in_fixed_layout(profiles, "store", store_count))
     return model.transform(profiles).selectExpr("store", "prediction AS cluster", "range_size")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcards.functions.numbers import sums
 from tillcards.operators.joins import look_up
 from tillcards.operators.ordering import with_places
-from tillcards.session import materialize, set_aside
+from tillcards.session import discard, set_aside
 
 # A link with more holders than this is wide, and is handled once for all of them.
 NARROW_LINK_HOLDERS = 32
@@ -31,7 +31,8 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     spokes = look_up(holdings, hubs, ["link"]).where("node > lower").select("node", "lower")
     edges = set_aside(spokes.distinct())
     while not _only_stars(edges):
-        edges = set_aside(_small_star(_large_star(edges)))
+        earlier, edges = edges, set_aside(_small_star(_large_star(edges)))
+        discard(earlier)
     nodes = holdings.select("node").distinct().join(edges, "node", "left")
     members = nodes.select("node", F.coalesce("lower", "node").alias("group_id"))
     sizes = edges.groupBy(F.col("lower").alias("group_id")).agg(F.count("*").alias("others"))

@@ -24,7 +24,7 @@ MERGES_PER_MONTH = 1_000_000
 
 
 def store_day_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The stored totals per day and store, with what they were `before` their last month's loads."""
+    """The stored totals per day and store, and what they were `before` their last load month."""
     totals = ", ".join(f"{name} bigint" for name in ADDED_UP)
     schema = (
         f"billdate date, store bigint, {totals}, last_loaded_at timestamp_ntz,"

@@ -166,13 +166,13 @@ class _Run:
             status.alias("status"),
         )
 
-    def _write_report(self, scorecard: DataFrame, candidates: DataFrame, layout: CardLayout) -> None:
+    def _write_report(self, rows: DataFrame, candidates: DataFrame, layout: CardLayout) -> None:
         """Store a whole scorecard under its date, so that every card can be traced, and the cards.
 
         Both come from the same stored sums. The cards need only the scorecard's `candidates`.
         """
         table, report_date = f"{layout.kind}_scorecard", self._settings.report_date
-        replace_report_date(scorecard, self._output, table, report_date)
+        replace_report_date(rows, self._output, table, report_date)
         save_cards(render_cards(candidates, layout), self._output, layout.kind)
 
     def _phones(self) -> DataFrame:

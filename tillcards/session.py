@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillcards.sinks.filesystem import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Split a hot join key even where the next step must then shuffle again.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -26,6 +30,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that `set_aside` has made in this process, by the table that it returned.
+_SET_ASIDE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's settings. The launcher or `overrides` names the cluster."""
@@ -41,14 +48,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named in `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which lasts
+    as long as the process.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillcards-"))
+    temporary = tempfile.TemporaryDirectory(prefix="tillcards-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    spark.sparkContext.setCheckpointDir(temporary.name)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -75,7 +85,20 @@ def set_aside(rows: DataFrame) -> DataFrame:
     """
     path = output_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _SET_ASIDE[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables from `set_aside` that nothing will read again.
+
+    Any other table is left alone, so this can remove only what this process wrote for itself.
+    """
+    for table in tables:
+        if path := _SET_ASIDE.pop(table, None):
+            filesystem, location = locate(table.sparkSession, path)
+            filesystem.delete(location, True)
 
 
 @contextmanager

@@ -64,7 +64,8 @@ def export_card_files(cards: DataFrame, folder: str) -> None:
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
             for batch in batches:
-                yield pa.record_batch({"name": [*pool.map(write_file, *batch.to_pydict().values())]})
+                names = pool.map(write_file, *batch.to_pydict().values())
+                yield pa.record_batch({"name": list(names)})
 
     documents = cards.select(document_name("card_key").alias("name"), "html")
     documents.mapInArrow(write, "name string").write.format("noop").mode("append").save()

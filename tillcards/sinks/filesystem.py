@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(child.getPath().getName() for child in filesystem.listStatus(location))
@@ -37,27 +37,27 @@ def require_empty(spark: SparkSession, folder: str) -> str:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It is an error if the file exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     filesystem.create(location, False).close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a short text the content of a file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     with closing(filesystem.create(location, True)) as file:
         file.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a short file."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     with closing(filesystem.open(location)) as file:
         return file.readAllBytes().decode()
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a folder a path at which there is nothing yet."""
-    (filesystem, location), (_, destination) = _locate(spark, path), _locate(spark, new_path)
+    (filesystem, location), (_, destination) = locate(spark, path), locate(spark, new_path)
     filesystem.mkdirs(destination.getParent())
     if filesystem.exists(destination) or not filesystem.rename(location, destination):
         raise OSError(f"{path} could not be moved to {new_path}")
@@ -65,10 +65,11 @@ def move(spark: SparkSession, path: str, new_path: str) -> None:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full spelling of `path`, with the file system on which Spark would look for it."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's objects for a path's file system and for the path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

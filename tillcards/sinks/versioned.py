@@ -1,4 +1,4 @@
-"""Tables that are replaced by writing a new version, so a failed write leaves the last one whole."""
+"""Tables that are replaced by a new version, so a failed write leaves the last one whole."""
 
 from __future__ import annotations
 
