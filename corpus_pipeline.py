@@ -6,6 +6,9 @@ read again, so a lost executor never sends the work back past the start of a sta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.llm.corpus import read_table
@@ -14,8 +17,8 @@ from tillcards.llm.jaccard import drop_near_duplicates
 from tillcards.llm.language import keep_languages, learn_profiles
 from tillcards.llm.mixing import mix_sources
 from tillcards.llm.queries import SHARDS
-from tillcards.llm.sharding import shard_documents
-from tillcards.session import output_folder, set_aside
+from tillcards.llm.sharding import shard_documents, write_shards
+from tillcards.session import build_session, discard, output_folder, set_aside
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,5 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = set_aside(stage(spark, docs, sf_dir))
+        earlier, docs = docs, set_aside(stage(spark, docs, sf_dir))
+        discard(earlier)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and write its shards."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and shard a corpus.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("shards", help="a new folder for the result")
+    options = parser.parse_args(arguments)
+    write_shards(run(build_session(), options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()
