@@ -11,6 +11,7 @@ logits are columns too, which gives numpy long rows to work along.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,7 +23,7 @@ END = 0
 
 # Gradients reach back one window. A short stream gets fewer columns, and so still many steps.
 WINDOW = 16
-MAX_COLUMNS = 512
+MAX_COLUMNS = 1000
 MIN_STEPS = 100
 
 
@@ -85,7 +86,7 @@ class Gru:
                 steps = min(WINDOW * MAX_COLUMNS // len(texts), lengths[texts[0]] - done)
                 places = stops[texts] - lengths[texts] + done + np.arange(-1, steps)[:, None]
                 symbols = stream.take(places, mode="wrap")
-                states, _ = cell.run(symbols[:-1], state[:, : len(texts)])
+                states = [after for after, _ in cell.run(symbols[:-1], state[:, : len(texts)])]
                 chances = _Output(weights, states, symbols[1:]).log_chances()
                 totals[texts] += chances.sum(0, np.float64, where=places[1:] < stops[texts])
                 state, done = states[-1], done + steps
@@ -98,7 +99,7 @@ class Gru:
         weights = self.weights()
         slope = replace(self, flat=np.zeros_like(self.flat)).weights()
         cell = _Cell(weights)
-        states, trace = cell.run(inputs, state)
+        states, trace = zip(*cell.run(inputs, state))
         cell.backward(inputs, trace, _Output(weights, states, targets).backward(slope), slope)
         return slope.flat / inputs.size, states[-1]
 
@@ -128,10 +129,9 @@ class _Cell:
         self.fed = halving * (weights.from_input @ weights.embedding + weights.gate_bias)
         self.from_state = halving * weights.from_state
 
-    def run(self, inputs: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], list[tuple]]:
-        """The state after each row of inputs, and what `backward` needs to know of each step."""
-        hidden, states, trace = self.hidden, [], []
-        half = np.array(0.5, state.dtype)
+    def run(self, inputs: np.ndarray, state: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
+        """The state after each row of inputs, and what `backward` needs to know of that step."""
+        hidden, half = self.hidden, np.array(0.5, state.dtype)
         for symbols, kept in zip(inputs.astype(np.intp), (inputs != END).astype(state.dtype)):
             before = state * kept
             recalled, units = self.from_state @ before, self.fed.take(symbols, 1, mode="clip")
@@ -146,12 +146,10 @@ class _Cell:
             remembered = before - proposal
             remembered *= gates[hidden:]
             state = proposal + remembered
-            states.append(state)
-            trace.append((kept, before, gates, recollection, proposal, remembered))
-        return states, trace
+            yield state, (kept, before, gates, recollection, proposal, remembered)
 
     def backward(
-        self, inputs: np.ndarray, trace: list[tuple], by_states: np.ndarray, slope: Weights
+        self, inputs: np.ndarray, trace: Sequence[tuple], by_states: np.ndarray, slope: Weights
     ) -> None:
         """Put in `slope` the gradient by the cell's weights, from that by each step's state."""
         hidden, weights = self.hidden, self.weights
@@ -181,7 +179,7 @@ class _Cell:
 class _Output:
     """Both softmaxes for the states of a window and their targets, which it sorts by class."""
 
-    def __init__(self, weights: Weights, states: list[np.ndarray], targets: np.ndarray) -> None:
+    def __init__(self, weights: Weights, states: Sequence[np.ndarray], targets: np.ndarray) -> None:
         members, classes = np.divmod(targets.ravel(), len(weights.to_class))
         order = np.argsort(classes, kind="stable")
         self.weights, self.places = weights, np.empty(targets.shape, np.intp)

@@ -33,6 +33,7 @@ LONGEST_HELD_WORD = 64
 
 # The phases of training: where each one's share of the documents ends, and its learning rate.
 PHASES = ((1, 0.03), (3, 0.02), (8, 0.015), (16, 0.01))
+TOKENS_PER_TASK = 2_000_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,6 +82,8 @@ def train_language_model(
     counts = set_aside(
         docs.select("text")
         .mapInArrow(partial(_count_words, shapes), "word binary, shape long, count long")
+        # The tasks have summed their own words, so there is nothing to combine before the shuffle.
+        .repartition("word")
         .groupBy("word", "shape")
         .agg(F.sum("count").alias("count"))
     )
@@ -88,23 +91,25 @@ def train_language_model(
     short = counts.where(F.length("word") <= LONGEST_HELD_WORD)
     shortlist = short.orderBy(F.desc("count"), "word").take(classes * classes - shapes - 1)
     texts = docs.count()
+    tokens = texts + sum(occurrences for _, occurrences, _ in by_shape)
+    distinct_tokens = min(texts, 1) + sum(words for _, _, words in by_shape)
 
     masses = np.ones(classes * classes)
     masses[END] += texts
-    for shape, tokens, distinct in by_shape:
-        masses[1 + shape] += tokens + distinct
+    for shape, occurrences, words in by_shape:
+        masses[1 + shape] += occurrences + words
     for symbol, (_, shape, count) in enumerate(shortlist, 1 + shapes):
         masses[symbol] += count
         masses[1 + shape] -= count + 1
 
     vocabulary = Vocabulary(shapes, pa.array([row.word for row in shortlist], pa.large_binary()))
     network = Gru.from_counts(masses, classes, hidden, seed)
-    share, start = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(PHASES[-1][0])), 0
+    shares, start = PHASES[-1][0], 0
+    share = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(shares))
     for stop, rate in PHASES:
-        part = docs.where(share.between(start, stop - 1)).select("text")
+        tasks = tokens * (stop - start) // (shares * TOKENS_PER_TASK) + 1
+        part = docs.where(share.between(start, stop - 1)).select("text").coalesce(tasks)
         network, start = _train_phase(part, vocabulary, network, rate), stop
-    tokens = texts + sum(row[1] for row in by_shape)
-    distinct_tokens = min(texts, 1) + sum(row[2] for row in by_shape)
     return LanguageModel(network, vocabulary, masses, counts, texts, tokens, distinct_tokens)
 
 
