@@ -57,8 +57,8 @@ ODD_DOCUMENTS = [
 
 def prose(random: Random, words: int, language: str = "north") -> str:
     """Words of one to four syllables."""
-    syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    syllables = (random.choices(SYLLABLES[language], k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(random: Random, text: str, edits: int) -> str:

@@ -39,7 +39,8 @@ def test_turns_are_sorted_merged_by_role_and_masked(chats):
 
 def test_any_mix_of_control_strings_and_their_pieces_comes_back_exactly(chats):
     random = Random(1)
-    pieces = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS), *"<[]>\\\\\n$é\U0001f600"]
+    pieces = [*CONTROL_STRINGS, *(control[1:] for control in CONTROL_STRINGS)]
+    pieces += [*"<[]>\\\\\n$é\U0001f600"]
 
     def text() -> str:
         return "".join(random.choices(pieces, k=random.randrange(5)))

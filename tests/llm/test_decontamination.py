@@ -20,8 +20,8 @@ def planted() -> dict[str, list[tuple]]:
     random = Random(1)
     items = [prose(random, size, "south") for size in (1, 2, 4, 5, 6, 9, 10, 11, 30, 30)]
     items += [items[-1][20:], "a " * 12, "a b " * 6, QUESTION, "same row"]
-    copies = [edited(random, f"x y {item}", n % 3) for n in range(9) for item in items]
-    texts = [f"{prose(random, n % 5)},{copy}\n{prose(random, n % 2)}" for n, copy in enumerate(copies)]
+    copies = enumerate([edited(random, f"x y {item}", n % 3) for n in range(9) for item in items])
+    texts = [f"{prose(random, n % 5)},{copy}\n{prose(random, n % 2)}" for n, copy in copies]
     texts += [*items, " ".join(items), "a " * 9, "a " * 30, QUESTION.upper(), QUESTION.lower()]
     odd_items = [(None, "without an id"), (50, None), (51, " ?! "), (3, items[3]), (3, "one id")]
     return {

@@ -56,7 +56,7 @@ def test_the_difference_adds_up_header_and_buckets_within_its_bound(spark):
 def test_likeness_falls_as_edits_grow_and_null_is_empty(table):
     random = Random(2)
     text = prose(random, 400)
-    versions = [text, edited(random, text, 4), edited(random, text, 300), prose(random, 400, "east")]
+    versions = [*(edited(random, text, edits) for edits in (0, 4, 300)), prose(random, 400, "east")]
     docs = table(enumerate([*versions, "", None])).withColumn("digest", fingerprint("text"))
     alike = docs.withColumn("alike", likeness(F.col("digest"), F.lit(digest(text.encode()))))
     _, digests, (same, near, far, other, *_) = zip(*rows(alike, "doc_id", "digest", "alike"))

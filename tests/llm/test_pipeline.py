@@ -70,3 +70,10 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, corpus):
     sharded = corpus_pipeline.run(spark, folder)
     assert rows(sharded, "doc_id", "text") == rows(docs, "doc_id", "text")
     assert len(set(rows(sharded, "shard", "position"))) == len(kept[3])
+
+
+def test_the_command_line_writes_a_folder_per_shard(spark, corpus, output):
+    random = Random(2)
+    docs = [(number, prose(random, 50), "north") for number in range(200)]
+    corpus_pipeline.main([corpus(documents=docs), output])
+    assert set(rows(spark.read.parquet(output), "shard")) == {(n,) for n in range(queries.SHARDS)}

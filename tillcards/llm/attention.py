@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tillcards.llm.learning import Adam, Shapes, Weights, sigmoid
-from tillcards.llm.words import offsets_of, owners_of
+from tillcards.llm.words import offsets_of, owners_of, ranges
 
 HIDDEN = 32
 ATTENTION = 16
@@ -42,9 +42,8 @@ class GatedAttention:
         for step in range(steps if len(labels) else 0):
             bags = random.integers(len(labels), size=BAGS_PER_STEP)
             sizes = offsets[bags + 1] - offsets[bags]
-            drawn = offsets_of(sizes)
-            rows = np.repeat(offsets[bags] - drawn[:-1], sizes) + np.arange(drawn[-1])
-            gradient = model.gradient(instances[rows], drawn, labels[bags])
+            drawn = instances[ranges(offsets[bags], sizes)]
+            gradient = model.gradient(drawn, offsets_of(sizes), labels[bags])
             descent.step(gradient + WEIGHT_DECAY * model.flat, LEARNING_RATE * (1 - step / steps))
         return model
 
@@ -52,7 +51,9 @@ class GatedAttention:
         """Each bag's probability of label 1, and each instance's share of its bag's attention."""
         return self._forward(instances - self.centre, offsets)[:2]
 
-    def gradient(self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
         """The gradient of the bags' mean cross-entropy."""
         shapes, inputs = _shapes(len(self.centre)), instances - self.centre
         weights, slope = Weights.of(shapes, self.flat), Weights.of(shapes, np.zeros_like(self.flat))

@@ -77,7 +77,7 @@ def difference(one: Column, other: Column) -> Column:
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """The `difference` turned round and scaled: 1 for equal digests, down to 0."""
+    """The `difference` as a similarity: 1 for equal digests, down to 0."""
     return 1 - difference(one, other) / MAX_DIFFERENCE
 
 

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcards.llm.corpus import with_neutral_names
-from tillcards.llm.words import CHUNK_BYTES, SPACE, chunks, counted, each_utf8, find, run_offsets
+from tillcards.llm.words import SPACE, counted, each_utf8, find, run_offsets
 
 UNDETERMINED = "und"
 CODE_POINT_BITS = 21
+LETTERS_PER_SORT = 1 << 20
 
 # Each language's n-grams, most frequent first. An n-gram is its code points packed in a number.
 Profiles = Mapping[str, Sequence[int]]
@@ -72,7 +73,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, document_size: int =
         ranks[row, np.searchsorted(known, profiles[language])] = range(len(profiles[language]))
 
     def nearest(data: bytes) -> tuple[str, float]:
-        grams, counts = _count_grams(data)
+        grams, counts = _count_grams([data])
         if not len(grams) or not languages:
             return UNDETERMINED, 0.0
         top = grams[np.argsort(-counts, kind="stable")[:document_size]]
@@ -109,21 +110,22 @@ def _count_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            grams, counts = _summed(
-                counted(np.concatenate([*map(_grams, map(_letters, each_utf8(chunk)))]))
-                for chunk in chunks(texts)
-            )
+            grams, counts = _count_grams(each_utf8(texts))
             columns = [pa.repeat(language, len(grams)), grams, counts]
             yield pa.record_batch(columns, names=["lang", "gram", "count"])
 
 
-def _count_grams(data: bytes) -> Counts:
-    """A text's distinct n-grams with their counts. A long text is counted piece by piece."""
-    letters = _letters(data)
-    if len(letters) <= CHUNK_BYTES:
-        return counted(_grams(letters))
-    starts = range(0, len(letters), CHUNK_BYTES)
-    return _summed(counted(_grams(letters[start:], CHUNK_BYTES)) for start in starts)
+def _count_grams(texts: Iterable[bytes]) -> Counts:
+    """The distinct n-grams of some texts with their counts, sorted a bounded number at a time."""
+    parts, waiting, size = [], [np.zeros(0, np.int64)], 0
+    for letters in map(_letters, texts):
+        for start in range(0, len(letters), LETTERS_PER_SORT):
+            if size >= LETTERS_PER_SORT:
+                parts, waiting, size = [*parts, counted(np.concatenate(waiting))], [], 0
+            waiting.append(_grams(letters[start:], LETTERS_PER_SORT))
+            size += len(letters) - start
+    last = counted(np.concatenate(waiting))
+    return _summed([*parts, last]) if parts else last
 
 
 def _letters(data: bytes) -> np.ndarray:
@@ -137,9 +139,9 @@ def _letters(data: bytes) -> np.ndarray:
     return np.where(is_letter, points, SPACE)[kept]
 
 
-def _grams(letters: np.ndarray, starts: int | None = None) -> np.ndarray:
-    """The n-grams that start in the first `starts` places, by default all, but the lone space."""
-    points = letters[: starts and starts + 2].astype(np.int64)
+def _grams(letters: np.ndarray, starts: int) -> np.ndarray:
+    """The n-grams that start in the first `starts` places, all but the lone space."""
+    points = letters[: starts + 2].astype(np.int64)
     pairs = points[:-1] << CODE_POINT_BITS | points[1:]
     triples = pairs[:-1] << CODE_POINT_BITS | points[2:]
     singles = points[:starts]

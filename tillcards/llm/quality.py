@@ -6,6 +6,7 @@ model learns how much weight each deserves, and the document is scored from the
 
 from __future__ import annotations
 
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tillcards.llm.attention import GatedAttention
 from tillcards.llm.corpus import text_bytes
 from tillcards.llm.words import (
+    CHUNK_BYTES,
     Words,
     chunks,
     mix,
@@ -34,7 +36,7 @@ PHRASE_WORDS = 3
 
 # The kinds of byte that a passage is described by. All other bytes are one more kind.
 BYTE_KINDS = (
-    *(kind.encode() for kind in (ascii_lowercase, ascii_uppercase, digits, " ", "\n", *punctuation)),
+    *map(str.encode, (ascii_lowercase, ascii_uppercase, digits, " ", "\n", *punctuation)),
     bytes(range(128, 256)),
 )
 
@@ -108,34 +110,46 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = owners_of(counts)
     numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
     lengths = (text_lengths[owners] + numbers) // counts[owners]
-    passage_of_byte = owners_of(lengths)
-
-    def shares(passages: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
-        table = np.bincount(passages * width + kinds, minlength=len(owners) * width)
-        table = table.reshape(-1, width).astype(np.float32)
-        return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
-
-    kind_of = np.zeros(256, np.uint8)
-    for number, kind in enumerate(BYTE_KINDS, 1):
-        kind_of[list(kind)] = number
-    kinds = np.frombuffer(raw.translate(kind_of.tobytes()), np.uint8)
+    edges = offsets_of(lengths)
 
     words = Words.of(texts)
-    hashes, passages = words.hashes(), passage_of_byte[words.starts]
+    hashes, passages = words.hashes(), owners_of(np.diff(np.searchsorted(words.starts, edges)))
     in_text = hashes + mix(words.owners().astype(np.uint64))
-    in_passage = hashes + mix(passages.astype(np.uint64))
-    phrases = shingle_hashes(np.pad(in_text, (PHRASE_WORDS - 1, 0)), PHRASE_WORDS)
-    stutters = in_text == np.pad(in_text, (1, 0))[:-1]
+    repeats = (
+        in_text == np.pad(in_text, (1, 0))[:-1],
+        _seen(hashes + mix(passages.astype(np.uint64))),
+        _seen(shingle_hashes(np.pad(in_text, (PHRASE_WORDS - 1, 0)), PHRASE_WORDS)),
+    )
+    word_shares = partial(_shares, len(lengths), passages)
     columns = [
-        shares(passage_of_byte, kinds, len(BYTE_KINDS) + 1),
-        shares(passages, np.minimum(words.ends - words.starts, LONGEST_WORD) - 1, LONGEST_WORD),
-        shares(passages, (hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
-        *(shares(passages, again, 2) for again in (stutters, _seen(in_passage), _seen(phrases))),
+        np.vstack([*_byte_shares(raw, edges)]),
+        word_shares(np.minimum(words.ends - words.starts, LONGEST_WORD) - 1, LONGEST_WORD),
+        word_shares((hashes % WORD_BUCKETS).astype(np.int64), WORD_BUCKETS),
+        *(word_shares(repeated, 2) for repeated in repeats),
         lengths[:, None] / PASSAGE_BYTES,
     ]
     return np.hstack(columns, dtype=np.float32), counts
 
 
+def _byte_shares(raw: bytes, edges: np.ndarray) -> Iterator[np.ndarray]:
+    """The shares of the kinds of byte between each two edges, for a chunk of passages at a time."""
+    kind_of = np.zeros(256, np.uint8)
+    for number, kind in enumerate(BYTE_KINDS, 1):
+        kind_of[list(kind)] = number
+    step = CHUNK_BYTES // PASSAGE_BYTES
+    for first in range(0, len(edges), step):
+        own = edges[first : first + step + 1]
+        kinds = np.frombuffer(raw[own[0] : own[-1]].translate(kind_of.tobytes()), np.uint8)
+        yield _shares(len(own) - 1, owners_of(np.diff(own)), kinds, len(BYTE_KINDS) + 1)
+
+
+def _shares(rows: int, passages: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
+    """Each kind's share of each passage, as a square root, which brings out the rare kinds."""
+    table = np.bincount(passages * width + kinds, minlength=rows * width)
+    table = table.reshape(rows, width).astype(np.float32)
+    return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
+
+
 def _seen(values: np.ndarray) -> np.ndarray:
     """Whether each value has occurred before."""
     order = np.argsort(values)

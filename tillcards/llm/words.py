@@ -117,6 +117,12 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Several ranges of integers in a row."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, and where the last ends."""
     edges = np.ones(len(columns[0]) + 1, bool)
