@@ -15,7 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.llm.corpus import text_or_empty
+from tillcards.llm.corpus import broadcast_if_small, text_or_empty
 
 # The template: what opens and closes a message of each role, and the other control strings.
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("", "</s>")}
@@ -79,36 +79,40 @@ def chat_digests(chats: DataFrame) -> DataFrame:
 
     They let a consumer prove that formatting lost nothing. `turns_sha256` covers role, newline,
     text, newline of each turn, and `loss_sha256` the text under the mask. Such a digest cannot be
-    put together from pieces, so here all parts of a conversation meet in one row.
+    put together from pieces, so the texts of a conversation of several parts meet in one row here.
+    All other texts are digested where they are.
     """
+    later_parts = chats.where("part IS DISTINCT FROM 0")
+    long_ones = broadcast_if_small(later_parts.selectExpr("struct(conv_id) AS long").distinct())
     lines = F.transform(
         "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
     )
-    part = F.struct(
-        F.isnull("part").alias("last"),
-        "part",
-        F.array_join(lines, "").alias("transcript"),
-        F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), "").alias("learned"),
-    )
-    conversations = (
-        chats.withColumn("turns", read_turns(F.col("formatted")))
-        .groupBy("conv_id")
+    texts = {
+        "transcript": F.array_join(lines, ""),
+        "learned": F.array_join(loss_texts(F.col("formatted"), F.col("loss_spans")), ""),
+    }
+    is_long = F.isnotnull("long")
+
+    def digest(name: str) -> Column:
+        piece = F.when(is_long, F.col(name)).otherwise(F.sha2(name, 256)).alias("piece")
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", piece)))
+        whole = F.array_join(pieces["piece"], "")
+        return F.when(is_long, F.sha2(whole, 256)).otherwise(whole)
+
+    return (
+        chats.join(long_ones, F.expr("struct(conv_id) = long"), "left")
+        .withColumn("turns", read_turns(F.col("formatted")))
+        .withColumns(texts)
+        .groupBy("conv_id", "long")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
+            digest("transcript").alias("turns_sha256"),
+            F.sum(F.length("learned")).alias("loss_chars"),
+            digest("learned").alias("loss_sha256"),
             F.sum(F.length("formatted")).alias("formatted_chars"),
             F.sum("n_messages").alias("n_messages"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
         )
-    )
-    learned = F.array_join("parts.learned", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-        F.length(learned).cast("long").alias("loss_chars"),
-        F.sha2(learned, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
+        .drop("long")
     )
 
 
