@@ -9,7 +9,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows
 from tests.llm.corpora import ODD_DOCUMENTS, assert_matches_sql, edited, prose
-from tillcards.llm import jaccard, shingle_sets
+from tillcards.llm import cells, shingle_sets
 from tillcards.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from tillcards.llm.jaccard import cheapest_boundary, drop_near_duplicates, similarity_groups
 from tillcards.llm.queries import near_duplicate_groups
@@ -38,8 +38,7 @@ def brute_force(docs: list[tuple], width: int, threshold: Fraction) -> list[tupl
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         sets.append({tuple(words[start : start + width]) for start in starts})
     linked = [
-        {n for n, other in enumerate(sets) if own and len(own & other) >= threshold * len(own | other)}
-        for own in sets
+        {n for n, b in enumerate(sets) if a and len(a & b) >= threshold * len(a | b)} for a in sets
     ]
     expected = []
     for number, (doc_id, *_) in enumerate(docs):
@@ -63,21 +62,42 @@ def test_the_query_matches_its_sql(spark, corpus, docs):
 def test_lists_subsets_and_split_families_lose_no_link(
     table, docs, monkeypatch, width, threshold, boundary
 ):
-    monkeypatch.setattr(jaccard, "CELL_SETS", 2)
+    monkeypatch.setattr(cells, "CELL_SETS", 2)
     monkeypatch.setattr(shingle_sets, "MAX_COMMON", 50)
     found = similarity_groups(table(docs).repartition(3), width, float(threshold), boundary)
     assert_same_rows(found.collect(), brute_force(docs, width, Fraction(threshold)))
 
 
 def test_a_long_text_is_compared_to_its_end_and_the_threshold_itself_links(table, long_text):
-    short = [f"w{n}" for n in range(24)]
+    short = [" ".join(f"w{n}" for n in range(words)) for words in (24, 20, 16)]
     other_end = long_text[: len(long_text) * 4 // 5] + prose(Random(5), 50_000, "east")
-    texts = [long_text, f"{long_text} more", other_end, *(" ".join(short[:n]) for n in (24, 20, 16))]
+    texts = [long_text, f"{long_text} more", other_end, *short]
     found = rows(similarity_groups(table(enumerate(texts))), "doc_id", "component_id")
     assert found == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 3), (5, 5)]
 
 
-def test_one_whole_row_of_each_group_stays(table, docs):
+@pytest.mark.parametrize(("edits", "job"), [(2, similarity_groups), (5, drop_near_duplicates)])
+def test_the_cells_of_a_large_family_are_not_compared_in_pairs(table, monkeypatch, edits, job):
+    random, compared = Random(6), []
+    origin = prose(random, 300)
+    family = [origin, *(edited(random, origin, edits) for _ in range(3000))]
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.count())
+        return cells.verified_links(candidates, *arguments)
+
+    monkeypatch.setattr(cells, "CELL_SETS", 30)
+    monkeypatch.setattr("tillcards.llm.jaccard.verified_links", counting)
+    result = job(table(enumerate(family)))
+    if job is similarity_groups:
+        assert rows(result, "component_id", "n_links") == [(0, 3000)] * 3001
+    else:
+        assert rows(result, "doc_id") == [(0,)]
+    assert compared == [0]
+
+
+def test_one_whole_row_of_each_group_stays(table, docs, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_SETS", 5)
     groups = brute_force(docs, 5, Fraction("0.8"))
     kept = {doc for doc, (doc_id, _, lowest, _) in zip(docs, groups) if doc_id == lowest}
     assert_same_rows(drop_near_duplicates(table(docs)).collect(), table(kept).collect())

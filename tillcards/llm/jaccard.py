@@ -5,41 +5,35 @@ Theoretical Guarantees" (2018). Small sets enumerate the two-token subsets of th
 meet on those. Large sets scan the inverted lists of their prefix tokens. The boundary between
 them is the size at which the two together cost least.
 
-Pairs of documents are never listed. Equal sets are joined once, and so are sets of one shape.
-The remaining near copies are packed into cells of bounded size, the lists and subsets name cells,
-and a pair of cells is verified by one matrix product, which returns a row per set and not per link.
-Only the number of such products grows with the square of a family of differing near copies.
+Pairs of documents are never listed. Equal sets are joined once, and so are sets of one shape (see
+`shingle_sets`). The remaining near copies are packed into `cells`, and it is those that the lists
+and subsets name. Work grows faster than the input only with the members of one large family that
+are so far from its centre that nothing short of a comparison can tell their links.
 
-Shingles and sets are compared by hashes of more than 48 bits, so the result is exact barring a
+Shingles and sets are compared by hashes of at least 48 bits, so the result is exact barring a
 collision. Words are runs of anything but ASCII white space, with A-Z in lower case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from fractions import Fraction
-from functools import partial
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcards.llm.cells import pack_cells, verified_links
 from tillcards.llm.corpus import match_rows, row_key, with_neutral_names
 from tillcards.llm.shingle_sets import shingle_sets
-from tillcards.llm.words import counted, find, owners_of, utf8
 from tillcards.operators.joins import look_up
 from tillcards.operators.links import connected_groups
-from tillcards.session import set_aside
+from tillcards.session import discard, set_aside
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
-# A cell holds about so many shingles, or so many sets if that is fewer.
-CELL_SHINGLES = 1 << 17
-CELL_SETS = 512
-TOKENS_PER_PRODUCT = 4096
+CELLS_PER_POSTING = 4096
 SIZE_CLASSES_PER_DOUBLING = 4
 
 
@@ -60,7 +54,7 @@ def similarity_groups(
     has none and is linked to nothing. Repeated rows are linked copies, rows that share only an id
     are judged each by its text, and a null id names no component. Other columns are ignored.
     """
-    rows = _grouped_rows(docs, shingle_words, threshold, size_boundary)
+    rows = _grouped_rows(docs, shingle_words, threshold, size_boundary, count_links=True)
     return rows.select(
         "key.doc_id",
         "n_shingles",
@@ -76,7 +70,7 @@ def drop_near_duplicates(
 
     Rows without links all stay, among them those without words.
     """
-    rows = _grouped_rows(docs, shingle_words, threshold, None)
+    rows = _grouped_rows(docs, shingle_words, threshold, None, count_links=False)
     linked = set_aside(rows.where("n_links > 0").select("key", "first"))
     firsts = match_rows(docs, linked.where("key = first"), "semi")
     keyed, own = with_neutral_names(firsts, key=row_key())
@@ -91,9 +85,16 @@ def cheapest_boundary(costs: Iterable[tuple[int, int, int]]) -> int:
 
 
 def _grouped_rows(
-    docs: DataFrame, shingle_words: int, threshold: float, size_boundary: int | None
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    size_boundary: int | None,
+    count_links: bool,
 ) -> DataFrame:
-    """Each row's `key` and `n_shingles` and, if it has links, `n_links` and its group's `first`."""
+    """Each row's `key` and `n_shingles` and, if it has links, `n_links` and its group's `first`.
+
+    Without `count_links`, `n_links` tells only whether it has any.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -102,11 +103,11 @@ def _grouped_rows(
         members.where("n_shingles > 0")
         .groupBy("set_id")
         .agg(F.count("*").alias("copies"), _lowest("key").alias("first"))
-        .join(shared.select("set_id", "shape", "size", "family"), "set_id", "left")
+        .join(shared.select("set_id", "shape", "size", "typical"), "set_id", "left")
         .where("copies > 1 OR shape IS NOT NULL")
     )
-    cells = set_aside(_cells(sets, shared))
-    links = set_aside(_verified(_candidates(cells, least, size_boundary), cells, least))
+    cells = set_aside(pack_cells(sets, shared, least, count_links))
+    links = set_aside(verified_links(_candidates(cells, least, size_boundary), cells, least))
 
     groups = connected_groups(links.selectExpr("shape AS node", "root AS link").distinct())
     shapes = (
@@ -120,6 +121,7 @@ def _grouped_rows(
         .withColumn("n_links", F.expr("coalesce(reached, 0) + if(reaches_own, 0, copies) - 1"))
         .select("set_id", "group_id", "n_links", "first")
     )
+    discard(shared, sets, cells, links)
     firsts = grouped.groupBy("group_id").agg(_lowest("first").alias("first"))
     return members.join(look_up(grouped.drop("first"), firsts, ["group_id"]), "set_id", "left")
 
@@ -129,55 +131,43 @@ def _lowest(key: str) -> Column:
     return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key))
 
 
-def _cells(sets: DataFrame, shared: DataFrame) -> DataFrame:
-    """One set of each shape, standing for `weight` rows, packed by family into bounded cells."""
-    shapes = (
-        sets.where(F.isnotnull("shape"))
-        .groupBy("shape", "size", "family")
-        .agg(F.expr("min(set_id) AS set_id"), F.expr("sum(copies) AS weight"))
-    )
-    load = F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS))
-    families = shapes.groupBy("family").agg(F.ceil(F.sum(load)).alias("parts"))
-    cell = F.xxhash64("family", F.pmod("shape", "parts")).alias("cell")
-    placed = look_up(shapes, families, ["family"]).select("set_id", "weight", cell)
-    return (
-        shared.join(placed, "set_id")
-        .groupBy("cell")
-        .agg(
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.collect_list(F.struct("prefix", "size", "weight")).alias("prefixes"),
-            F.collect_list(F.struct("shape", "size", "weight", "tokens")).alias("sets"),
-        )
-    )
-
-
 def _candidates(cells: DataFrame, threshold: Fraction, size_boundary: int | None) -> DataFrame:
-    """Each `cell, other` that may hold a link, once. A cell may be its own other."""
-    place = ["cell", "smallest", "largest"]
-    prefixes = cells.select(*place, F.inline("prefixes"))
+    """Each `cell, other` that may hold an unproved link, once. A cell may be its own other."""
+    prefixes = cells.select("*", F.inline("prefixes")).drop("prefixes", "sets")
     # A set that one common token can link has no pair of tokens to offer, so it always scans.
     one_token_size = int(1 / threshold)
     listed = F.size("prefix") - (F.col("size") > one_token_size).cast("int")
-
-    def postings(signatures: DataFrame) -> DataFrame:
-        return signatures.groupBy("signature", *place).agg(F.sum("weight").alias("holders"))
-
     tokens = F.explode(F.slice("prefix", 1, listed))
-    lists = set_aside(postings(prefixes.withColumn("signature", tokens)))
+    lists = set_aside(_postings(prefixes.withColumn("signature", tokens)))
     if size_boundary is None:
         size_boundary = cheapest_boundary(_costs(prefixes, lists))
     small = (F.col("largest") <= size_boundary) & (F.col("smallest") > one_token_size)
 
     later_tokens = F.slice("prefix", F.col("place") + 2, F.size("prefix"))
-    subsets = postings(
+    subsets = _postings(
         prefixes.where(small)
         .select("*", F.posexplode("prefix").alias("place", "token"))
         .withColumn("later", F.explode(later_tokens))
         .withColumn("signature", F.xxhash64("token", "later"))
     )
-    met = _meetings(subsets, subsets, threshold)
-    return met.union(_meetings(lists.where(~small), lists, threshold)).distinct()
+    return (
+        _meetings(subsets, subsets, threshold)
+        .union(_meetings(lists.where(~small), lists, threshold))
+        .distinct()
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("other", F.explode("others"))
+        .selectExpr("least(cell, other) AS cell", "greatest(cell, other) AS other")
+        .distinct()
+    )
+
+
+def _postings(signatures: DataFrame) -> DataFrame:
+    """A row for each signature and `owner`: a cell or a centre, with the `cells` that have it."""
+    owner = F.when(F.col("central"), F.col("family")).otherwise(F.col("cell")).alias("owner")
+    page = F.when(F.col("central"), F.floor(F.col("part") / CELLS_PER_POSTING)).alias("page")
+    return signatures.groupBy("signature", owner, page, "central", "smallest", "largest").agg(
+        F.sum("weight").alias("holders"), F.sort_array(F.collect_set("cell")).alias("cells")
+    )
 
 
 def _costs(prefixes: DataFrame, lists: DataFrame) -> list[tuple[int, int, int]]:
@@ -196,88 +186,12 @@ def _costs(prefixes: DataFrame, lists: DataFrame) -> list[tuple[int, int, int]]:
 
 
 def _meetings(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of cells in which two rows have a signature, if their sizes allow a link."""
-    others = postings.select("signature", F.struct("cell", "smallest", "largest").alias("other"))
+    """The `cells` and `others` in which two rows have a signature, if their sizes allow a link."""
+    other = F.struct("owner", "cells", "smallest", "largest").alias("other")
     apart = F.greatest("smallest", "other.smallest") * threshold.numerator
     near = F.least("largest", "other.largest") * threshold.denominator >= apart
     return (
-        probes.join(others, "signature")
-        .where(near & F.expr("cell != other.cell OR holders > 1"))
-        .selectExpr("least(cell, other.cell) AS cell", "greatest(cell, other.cell) AS other")
+        probes.join(postings.select("signature", other), "signature")
+        .where(near & F.expr("owner != other.owner OR holders > 1 AND NOT central"))
+        .selectExpr("cells", "other.cells AS others")
     )
-
-
-def _verified(candidates: DataFrame, cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of cells, a row for each `shape` that has links there.
-
-    They reach `reached` rows, among them the shape's own if `reaches_own`. Shapes that they
-    connect have one `root`.
-    """
-    pairs = candidates.join(cells.select("cell", "sets"), "cell")
-    others = cells.selectExpr("cell AS other", "sets AS other_sets")
-    within = pairs.where("cell = other").select("sets")
-    between = pairs.where("cell != other").join(others, "other").select("sets", "other_sets")
-    columns = "shape long, root long, reached long, reaches_own boolean"
-    verify = partial(_verify, threshold)
-    return within.mapInArrow(verify, columns).union(between.mapInArrow(verify, columns))
-
-
-class _Cell:
-    """The sets of a cell as arrays. `holders` names the set of each of the `tokens`."""
-
-    def __init__(self, sets: pa.ListScalar) -> None:
-        shapes, sizes, weights, tokens = sets.values.flatten()
-        self.shapes, self.sizes, self.weights = map(np.asarray, (shapes, sizes, weights))
-        packed, offsets = utf8(tokens)
-        self.tokens = np.frombuffer(packed, np.int64)
-        self.holders = owners_of(np.diff(offsets) // self.tokens.itemsize)
-
-    def overlaps(self, other: _Cell) -> np.ndarray:
-        """How many tokens each of these sets shares with each of the other's."""
-        tokens, _ = counted(min(self.tokens, other.tokens, key=len))
-        total = np.zeros((len(self.sizes), len(other.sizes)), np.int64)
-        for start in range(0, len(tokens), TOKENS_PER_PRODUCT):
-            some = tokens[start : start + TOKENS_PER_PRODUCT]
-            own = self._incidence(some)
-            total += (own @ (own if other is self else other._incidence(some)).T).astype(np.int64)
-        return total
-
-    def _incidence(self, tokens: np.ndarray) -> np.ndarray:
-        # Tokens that are not asked for fall into a last column, which is cut off.
-        matrix = np.zeros((len(self.sizes), len(tokens) + 1), np.float32)
-        matrix[self.holders, find(self.tokens, tokens)] = 1
-        return matrix[:, :-1]
-
-
-def _verify(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the links within the cell of each row or, if rows have two, between them."""
-    for batch in batches:
-        found = [_links(threshold, *map(_Cell, row)) for row in zip(*batch.columns)]
-        if found:
-            columns = [*map(np.concatenate, zip(*found))]
-            yield pa.record_batch(columns, names=["shape", "root", "reached", "reaches_own"])
-
-
-def _links(threshold: Fraction, *cells: _Cell) -> list[np.ndarray]:
-    one, other = cells[0], cells[-1]
-    overlaps = one.overlaps(other)
-    unions = one.sizes[:, None] + other.sizes - overlaps
-    linked = overlaps * threshold.denominator >= unions * threshold.numerator
-    if other is not one:
-        nothing = [np.zeros((count, count), bool) for count in linked.shape]
-        linked = np.block([[nothing[0], linked], [linked.T, nothing[1]]])
-    shapes = np.concatenate([cell.shapes for cell in cells])
-    reached = linked @ np.concatenate([cell.weights for cell in cells])
-    columns = shapes, shapes[_roots(linked)], reached, linked.diagonal()
-    return [column[reached > 0] for column in columns]
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """The first vertex of each vertex's connected group, by breadth-first search."""
-    roots = np.full(len(linked), -1)
-    for vertex in range(len(linked)):
-        frontier = [vertex] if roots[vertex] < 0 else []
-        while len(frontier):
-            roots[frontier] = vertex
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots

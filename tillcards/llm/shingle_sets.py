@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -32,7 +33,7 @@ from tillcards.llm.words import (
 )
 from tillcards.session import set_aside, shuffle_partitions
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 SHINGLES_PER_BUCKET = 4_000_000
 
 # A shingle that so many sets of one chunk have is common. Up to a fixed number of the commonest
@@ -44,6 +45,7 @@ MAX_COMMON = 1 << 19
 # so tokens sort from rare to common. Below come a bucket and a number within it.
 RARITY_SHIFT = 56
 BUCKET_SHIFT = 32
+TYPICAL_TOKENS = 6
 
 # Within its bucket, six bytes of a shingle's hash tell it from the others.
 HASH_BYTES = 6
@@ -54,7 +56,7 @@ SHARED_SETS = pa.schema(
         "set_id": pa.int64(),
         "size": pa.int64(),
         "shape": pa.int64(),
-        "family": pa.int64(),
+        "typical": pa.list_(pa.int64()),
         "prefix": pa.list_(pa.int64()),
         "tokens": pa.binary(),
     }
@@ -74,7 +76,7 @@ def shingle_sets(
     - `tokens`: its shared shingles from rare to common, packed, and `size`: the number of all;
     - `prefix`: the first tokens, of which any partner has two, and one without the last;
     - `shape`: equal for sets that differ only in shingles of their own, and so join alike;
-    - `family`: a typical token, which is likely to be the same for near copies.
+    - `typical`: the first few tokens of its median rarity, which near copies mostly share.
     """
     keyed = docs.select(row_key().alias("key"), "text")
     key_type = keyed.schema["key"].dataType.simpleString()
@@ -154,20 +156,19 @@ def _post_shingles(
 
 def _return_tokens(buckets: int, batches: Batches) -> Batches:
     """Count one bucket's shingles, and send a token for each shared one back to its holders."""
-    parcels = []
+    holders, hashes = bytearray(), bytearray()
     for batch in batches:
-        ready = batch["are_tokens"].to_numpy(zero_copy_only=False)
-        yield batch.filter(ready)
-        if not ready.all():
-            parcels.append(batch.filter(~ready))
-    if not parcels:
+        yield batch.filter(batch["are_tokens"])
+        if len(own := batch.filter(pc.invert(batch["are_tokens"]))):
+            bucket = own["bucket"][0].as_py()
+            for set_ids in chunks(own["set_ids"]):
+                holders += utf8(set_ids)[0]
+            for values in chunks(own["values"]):
+                hashes += _widened(utf8(values)[0])
+    if not hashes:
         return
-    bucket = parcels[0]["bucket"][0].as_py()
-    holders, hashes = _unpacked(parcels, "set_ids", 8), _unpacked(parcels, "values", HASH_BYTES)
-    parcels.clear()
-    order = np.argsort(hashes)
-    equal_next = np.diff(hashes[order]) == 0
-    repeated = order[np.append(equal_next, False) | np.append(False, equal_next)]
+    holders, hashes = np.frombuffer(holders, np.uint64), np.frombuffer(hashes, np.uint64)
+    repeated, _ = HashIndex(_repeated(hashes)).matches(hashes)
     hashes, holders = _distinct_pairs(hashes[repeated], holders[repeated])
     counts = np.diff(run_offsets(hashes))
     shared = counts > 1
@@ -180,12 +181,11 @@ def _return_tokens(buckets: int, batches: Batches) -> Batches:
 
 def _gather_sets(threshold: Fraction, batches: Batches) -> Batches:
     """Put together the sets of one bucket. A set's size is less than any token, so it is first."""
-    parcels = list(batches)
-    if not parcels:
-        return
-    set_ids, values = _distinct_pairs(
-        *(_unpacked(parcels, column, 8).view(np.int64) for column in ("set_ids", "values"))
-    )
+    columns = {"set_ids": bytearray(), "values": bytearray()}
+    for batch in batches:
+        for name, column in columns.items():
+            column += utf8(batch[name])[0]
+    set_ids, values = _distinct_pairs(*(np.frombuffer(data, np.int64) for data in columns.values()))
     edges, rows = run_offsets(set_ids).tolist(), []
     for start, stop in zip(edges, edges[1:]):
         size, tokens = int(values[start]), values[start + 1 : stop]
@@ -194,12 +194,13 @@ def _gather_sets(threshold: Fraction, batches: Batches) -> Batches:
             continue
         digest = hashlib.blake2b(values[start:stop], digest_size=8).digest()
         typical_rarity = tokens[len(tokens) // 2] >> RARITY_SHIFT << RARITY_SHIFT
+        typical = np.searchsorted(tokens, typical_rarity)
         rows.append(
             {
                 "set_id": set_ids[start],
                 "size": size,
                 "shape": int.from_bytes(digest, signed=True),
-                "family": tokens[np.searchsorted(tokens, typical_rarity)],
+                "typical": tokens[typical : typical + TYPICAL_TOKENS],
                 "prefix": tokens[: spare + 2],
                 "tokens": tokens.tobytes(),
             }
@@ -236,11 +237,15 @@ def _parcels(
     )
 
 
-def _unpacked(parcels: list[pa.RecordBatch], column: str, width: int) -> np.ndarray:
-    data = np.frombuffer(b"".join(utf8(batch[column])[0] for batch in parcels), np.uint8)
-    numbers = np.zeros((len(data) // width, 8), np.uint8)
-    numbers[:, -width:] = data.reshape(-1, width)
-    return numbers.view(np.uint64).ravel()
+def _widened(packed: bytes) -> bytes:
+    """Packed hashes with zeros in place of the bytes that were left out."""
+    kept = np.frombuffer(packed, np.uint8).reshape(-1, HASH_BYTES)
+    return np.hstack([np.zeros((len(kept), 8 - HASH_BYTES), np.uint8), kept]).tobytes()
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return counted(ordered[1:][ordered[1:] == ordered[:-1]])[0]
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
