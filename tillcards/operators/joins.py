@@ -12,7 +12,21 @@ from tillcards.session import SPLIT_HOT_KEYS, shuffle_partitions
 # A key with up to this many partners multiplies its rows little enough for a plain join.
 FEW_PARTNERS = 16
 
+# The most that is ever broadcast, and what a row of a few numbers takes of that.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 64
+
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+Marker = Callable[[DataFrame], DataFrame]
+
+
+def as_small_as(table: DataFrame, row_bytes: int = ROW_BYTES) -> Marker:
+    """For join sides that have no more rows than a stored table, each of at most `row_bytes`.
+
+    The result marks them for broadcast if counting that table shows that they fit, and else leaves
+    them to be shuffled.
+    """
+    return F.broadcast if table.count() * row_bytes <= BROADCAST_BYTES else lambda rows: rows
 
 
 def plain_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Groups of things that are tied together by something they share.
 
-Both functions take distinct `node, link` rows: a bigint and whatever it holds, such as a store
+Both functions take `node, link` rows: a bigint and whatever it holds, such as a store
 and one of its employees. Nodes with a common link are linked. A link may be held by a large part
 of all nodes, so neither function lists the pairs of its holders.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.functions.numbers import sums
-from tillcards.operators.joins import look_up
+from tillcards.operators.joins import Marker, as_small_as, look_up
 from tillcards.operators.ordering import with_places
 from tillcards.session import discard, set_aside
 
@@ -30,13 +30,14 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     hubs = ends.where("lower < upper")
     spokes = look_up(holdings, hubs, ["link"]).where("node > lower").select("node", "lower")
     edges = set_aside(spokes.distinct())
+    small = as_small_as(edges)
     while not _only_stars(edges):
-        earlier, edges = edges, set_aside(_small_star(_large_star(edges)))
+        earlier, edges = edges, set_aside(_small_star(_large_star(edges, small), small))
         discard(earlier)
-    nodes = holdings.select("node").distinct().join(edges, "node", "left")
+    nodes = holdings.select("node").distinct().join(small(edges), "node", "left")
     members = nodes.select("node", F.coalesce("lower", "node").alias("group_id"))
     sizes = edges.groupBy(F.col("lower").alias("group_id")).agg(F.count("*").alias("others"))
-    return look_up(members, sizes, ["group_id"], "left").selectExpr(
+    return look_up(members, small(sizes), ["group_id"], "left").selectExpr(
         "node", "group_id", "coalesce(others, 0) + 1 AS group_size"
     )
 
@@ -44,10 +45,11 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
 def linked_counts(holdings: DataFrame, groups: DataFrame) -> DataFrame:
     """Each `node` that shares a link, with the exact number of nodes `linked` to it directly.
 
-    Nodes are numbered densely, one of the `connected_groups` after another, so their codes do not
-    matter to the cost. A node's neighbours are then a bitmap, with a row per block of 32,768
-    numbers. The few holders of a narrow link are entered one by one. The bitmaps of wide links
-    are merged once for each combination of them that occurs, and shared by the nodes that hold it.
+    The rows must be distinct. Nodes are numbered densely, one of the `connected_groups` after
+    another, so their codes do not matter to the cost. A node's neighbours are then a bitmap, with
+    a row per block of 32,768 numbers. The few holders of a narrow link are entered one by one. The
+    bitmaps of wide links are merged once for each combination of them that occurs, and shared by
+    the nodes that hold it.
     """
     places = with_places(groups.where("group_size > 1"), ["group_id", "node"]).selectExpr(
         "node", "bitmap_bucket_number(place) AS block", "bitmap_bit_position(place) AS bit"
@@ -92,16 +94,16 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, small: Marker) -> DataFrame:
     """Move the lower end of every edge down to that end's own lowest neighbour."""
     below = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    moved = look_up(edges, below, ["lower"], "left")
+    moved = look_up(edges, small(below), ["lower"], "left")
     return moved.selectExpr("node", "coalesce(lowest, lower) AS lower")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, small: Marker) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
-    tied = look_up(edges, _lowest_neighbours(edges), ["node"])
+    tied = look_up(edges, small(_lowest_neighbours(edges)), ["node"])
     return tied.selectExpr("if(lower = lowest, node, lower) AS node", "lowest AS lower").distinct()
 
 
