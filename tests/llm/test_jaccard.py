@@ -64,6 +64,8 @@ def test_lists_subsets_and_split_families_lose_no_link(
 ):
     monkeypatch.setattr(cells, "CELL_SETS", 2)
     monkeypatch.setattr(shingle_sets, "MAX_COMMON", 50)
+    # As if nothing were small enough to broadcast.
+    monkeypatch.setattr("tillcards.operators.joins.BROADCAST_BYTES", -1)
     found = similarity_groups(table(docs).repartition(3), width, float(threshold), boundary)
     assert_same_rows(found.collect(), brute_force(docs, width, Fraction(threshold)))
 

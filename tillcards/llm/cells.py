@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcards.llm.words import counted, each_utf8, find, owners_of, ranges, run_offsets, utf8
-from tillcards.operators.joins import look_up
+from tillcards.operators.joins import Marker, as_small_as, look_up
 from tillcards.session import discard, set_aside
 
 # A cell holds about so many shingles, or so many sets if that is fewer.
@@ -26,6 +26,11 @@ CELL_SHINGLES = 1 << 17
 CELL_SETS = 512
 TOKENS_PER_PRODUCT = 4096
 
+# No table of numbers that is joined here takes more than this for each set.
+BYTES_PER_SET = 256
+
+LINKS = "shape long, root long, reached long, reaches_own boolean"
+
 
 def pack_cells(
     sets: DataFrame, shared: DataFrame, threshold: Fraction, count_links: bool
@@ -36,19 +41,21 @@ def pack_cells(
     With `count_links` every two sets of a centre are linked. Without, it also takes those that are
     linked only to its best member, which is enough to know their group.
     """
-    shapes = set_aside(_in_families(sets))
+    small = as_small_as(sets, BYTES_PER_SET)
+    shapes = set_aside(_in_families(sets, small))
     crowded = _sizes(shapes, ["family"]).where("parts > 1")
     if crowded.isEmpty():
         shapes = shapes.withColumn("central", F.lit(False))
     else:
-        members = look_up(shapes, crowded, ["family"]).select("set_id", "family", "parts")
-        centres = _centres(shared.join(members, "set_id"), threshold, count_links)
-        shapes = set_aside(shapes.join(centres, "shape", "left").fillna(False, ["central"]))
+        members = look_up(shapes, small(crowded), ["family"]).select("set_id", "family", "parts")
+        centres = _centres(shared.join(small(members), "set_id"), threshold, count_links, small)
+        shapes = set_aside(shapes.join(small(centres), "shape", "left").fillna(False, ["central"]))
 
     group = ["family", "central"]
-    placed = look_up(shapes, _sizes(shapes, group), group).withColumn("part", _part())
+    placed = look_up(shapes, small(_sizes(shapes, group)), group).withColumn("part", _part())
     return (
-        placed.join(shared.select("set_id", "prefix", "tokens"), "set_id")
+        shared.select("set_id", "prefix", "tokens")
+        .join(small(placed), "set_id")
         .groupBy(*group, "part", "smallest", "largest", "total")
         .agg(
             F.collect_list(F.struct("prefix", "size", "weight")).alias("prefixes"),
@@ -64,37 +71,34 @@ def verified_links(candidates: DataFrame, cells: DataFrame, threshold: Fraction)
     They reach `reached` rows, among them the shape's own if `reaches_own`. Shapes that they
     connect have one `root`.
     """
-    pairs = candidates.join(cells.select("cell", "sets"), "cell")
-    others = cells.selectExpr("cell AS other", "sets AS other_sets")
-    within = pairs.where("cell = other").select("sets")
-    between = pairs.where("cell != other").join(others, "other").select("sets", "other_sets")
-    proved = cells.where("central").selectExpr("explode(sets.shape)", "family", "total", "true")
-    columns = "shape long, root long, reached long, reaches_own boolean"
-    verify = partial(_verify, threshold)
-    compared = within.mapInArrow(verify, columns).union(between.mapInArrow(verify, columns))
-    return compared.union(proved)
-
-
-def _in_families(sets: DataFrame) -> DataFrame:
+    others = cells.selectExpr("cell AS partner", "sets AS other_sets")
+    return (
+        candidates.join(cells.select("cell", "sets"), "cell")
+        .join(others, F.expr("other = partner AND other != cell"), "left")
+        .select("sets", "other_sets")
+        .mapInArrow(partial(_verify, threshold), LINKS)
+        .union(cells.where("central").selectExpr("explode(sets.shape)", "family", "total", "true"))
+    )
+
+
+def _in_families(sets: DataFrame, small: Marker) -> DataFrame:
     """One row per shape, with a `family` that near copies are likely to have in common.
 
     That is the first of its typical tokens or, since an edit may have cost it one before that, the
     token with which most sets begin that have its first among theirs.
     """
-    shapes = (
-        sets.where(F.isnotnull("shape"))
-        .groupBy("shape", "size", "typical")
-        .agg(F.expr("min(set_id) AS set_id"), F.expr("sum(copies) AS weight"))
-        .withColumn("token", F.get("typical", 0))
+    sharing = sets.where(F.isnotnull("shape")).withColumn("first", F.get("typical", 0))
+    shapes = sharing.groupBy("shape", "size", F.col("first").alias("token")).agg(
+        F.expr("min(set_id) AS set_id"), F.expr("sum(copies) AS weight")
     )
     families = (
-        shapes.select(F.col("token").alias("first"), F.explode("typical").alias("token"))
+        sharing.select("first", F.explode("typical").alias("token"))
         .groupBy("token", "first")
         .count()
         .groupBy("token")
         .agg(F.max_by("first", F.struct("count", "first")).alias("family"))
     )
-    return look_up(shapes, families, ["token"]).drop("token", "typical")
+    return look_up(shapes, small(families), ["token"]).drop("token")
 
 
 def _sizes(shapes: DataFrame, group: list[str]) -> DataFrame:
@@ -112,7 +116,9 @@ def _part() -> Column:
     return F.pmod("shape", "parts")
 
 
-def _centres(members: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+def _centres(
+    members: DataFrame, threshold: Fraction, count_links: bool, small: Marker
+) -> DataFrame:
     """Whether each `shape` of some large families is `central`.
 
     Two sets that have `a` and `b` of a core's `c` tokens share at least `a + b - c`. What that
@@ -143,7 +149,7 @@ def _centres(members: DataFrame, threshold: Fraction, count_links: bool) -> Data
     discard(members, cores)
     best = slacks.groupBy("family").agg(F.max("slack").alias("best"))
     central = F.col("slack") + F.col("slack" if count_links else "best") >= 0
-    return look_up(slacks, best, ["family"]).select("shape", central.alias("central"))
+    return look_up(slacks, small(best), ["family"]).select("shape", central.alias("central"))
 
 
 def _tokens(packed: bytes) -> np.ndarray:
@@ -181,9 +187,10 @@ class _Cell:
 
 
 def _verify(threshold: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the links within the cell of each row or, if rows have two, between them."""
+    """Find the links within the cell of each row or, if it has two, between them."""
     for batch in batches:
-        found = [_links(threshold, *map(_Cell, row)) for row in zip(*batch.columns)]
+        rows = ([_Cell(sets) for sets in row if sets.is_valid] for row in zip(*batch.columns))
+        found = [_links(threshold, *cells) for cells in rows]
         if found:
             columns = [*map(np.concatenate, zip(*found))]
             yield pa.record_batch(columns, names=["shape", "root", "reached", "reaches_own"])

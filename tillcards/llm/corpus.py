@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 32 << 20
-ROW_BYTES = 64
+from tillcards.operators.joins import BROADCAST_BYTES, ROW_BYTES
+
 HELD_OUT_FOLD = 2
 
 

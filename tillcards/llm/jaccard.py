@@ -23,10 +23,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.llm.cells import pack_cells, verified_links
-from tillcards.llm.corpus import match_rows, row_key, with_neutral_names
+from tillcards.llm.cells import BYTES_PER_SET, pack_cells, verified_links
+from tillcards.llm.corpus import broadcast_if_small, match_rows, row_key, with_neutral_names
 from tillcards.llm.shingle_sets import shingle_sets
-from tillcards.operators.joins import look_up
+from tillcards.operators.joins import as_small_as, look_up
 from tillcards.operators.links import connected_groups
 from tillcards.session import discard, set_aside
 
@@ -36,6 +36,10 @@ THRESHOLD = 0.8
 CELLS_PER_POSTING = 4096
 SIZE_CLASSES_PER_DOUBLING = 4
 
+# Roughly what a scanned posting costs in subsets. It rests on one common token and not two, so it
+# is the likelier to end in a comparison that finds nothing.
+SUBSETS_PER_POSTING = 4
+
 
 def similarity_groups(
     docs: DataFrame,
@@ -109,21 +113,24 @@ def _grouped_rows(
     cells = set_aside(pack_cells(sets, shared, least, count_links))
     links = set_aside(verified_links(_candidates(cells, least, size_boundary), cells, least))
 
-    groups = connected_groups(links.selectExpr("shape AS node", "root AS link").distinct())
+    small = as_small_as(sets, BYTES_PER_SET)
+    groups = connected_groups(links.selectExpr("shape AS node", "root AS link"))
     shapes = (
         links.groupBy("shape")
         .agg(F.sum("reached").alias("reached"), F.bool_or("reaches_own").alias("reaches_own"))
-        .join(groups.selectExpr("node AS shape", "group_id"), "shape")
+        .join(small(groups.selectExpr("node AS shape", "group_id")), "shape")
     )
+    shaped = sets.withColumn("shape", F.coalesce("shape", "set_id"))
     grouped = set_aside(
-        look_up(sets.withColumn("shape", F.coalesce("shape", "set_id")), shapes, ["shape"], "left")
+        look_up(shaped, small(shapes), ["shape"], "left")
         .withColumn("group_id", F.coalesce("group_id", "set_id"))
         .withColumn("n_links", F.expr("coalesce(reached, 0) + if(reaches_own, 0, copies) - 1"))
         .select("set_id", "group_id", "n_links", "first")
     )
     discard(shared, sets, cells, links)
     firsts = grouped.groupBy("group_id").agg(_lowest("first").alias("first"))
-    return members.join(look_up(grouped.drop("first"), firsts, ["group_id"]), "set_id", "left")
+    named = look_up(grouped.drop("first"), small(firsts), ["group_id"])
+    return members.join(small(named), "set_id", "left")
 
 
 def _lowest(key: str) -> Column:
@@ -150,9 +157,10 @@ def _candidates(cells: DataFrame, threshold: Fraction, size_boundary: int | None
         .withColumn("later", F.explode(later_tokens))
         .withColumn("signature", F.xxhash64("token", "later"))
     )
+    scanned = broadcast_if_small(lists, 8 * F.size("cells"))
     return (
         _meetings(subsets, subsets, threshold)
-        .union(_meetings(lists.where(~small), lists, threshold))
+        .union(_meetings(lists.where(~small), scanned, threshold))
         .distinct()
         .withColumn("cell", F.explode("cells"))
         .withColumn("other", F.explode("others"))
@@ -171,16 +179,16 @@ def _postings(signatures: DataFrame) -> DataFrame:
 
 
 def _costs(prefixes: DataFrame, lists: DataFrame) -> list[tuple[int, int, int]]:
-    """By class of size: its largest, the subsets it would make and the postings it would scan."""
+    """By class of size: its largest, and what it would cost to make subsets and to scan lists."""
     length = F.size("prefix").cast("long")
     subsets = prefixes.select("largest", F.shiftright(length * (length - 1), 1), F.lit(0))
-    lengths = lists.groupBy("signature").count()
+    lengths = as_small_as(lists)(lists.groupBy("signature").count())
     scans = look_up(lists, lengths, ["signature"]).select("largest", F.lit(0), "count")
     classes = (
         subsets.union(scans)
         .toDF("size", "small", "large")
         .groupBy(F.floor(F.log2("size") * SIZE_CLASSES_PER_DOUBLING))
-        .agg(F.max("size"), F.sum("small"), F.sum("large"))
+        .agg(F.max("size"), F.sum("small"), SUBSETS_PER_POSTING * F.sum("large"))
     )
     return [tuple(row[1:]) for row in classes.collect()]
 
