@@ -78,24 +78,35 @@ def test_a_long_text_is_compared_to_its_end_and_the_threshold_itself_links(table
     assert found == [(0, 0), (1, 0), (2, 2), (3, 3), (4, 3), (5, 5)]
 
 
-@pytest.mark.parametrize(("edits", "job"), [(2, similarity_groups), (5, drop_near_duplicates)])
-def test_the_cells_of_a_large_family_are_not_compared_in_pairs(table, monkeypatch, edits, job):
-    random, compared = Random(6), []
-    origin = prose(random, 300)
-    family = [origin, *(edited(random, origin, edits) for _ in range(3000))]
-
-    def counting(candidates, *arguments):
-        compared.append(candidates.count())
-        return cells.verified_links(candidates, *arguments)
-
-    monkeypatch.setattr(cells, "CELL_SETS", 30)
-    monkeypatch.setattr("tillcards.llm.jaccard.verified_links", counting)
-    result = job(table(enumerate(family)))
-    if job is similarity_groups:
-        assert rows(result, "component_id", "n_links") == [(0, 3000)] * 3001
-    else:
-        assert rows(result, "doc_id") == [(0,)]
-    assert compared == [0]
+class TestLargeFamilies:
+    """Thousands of variants of one text, for which no two cells should need comparing."""
+
+    @pytest.fixture(autouse=True)
+    def nothing_is_compared(self, monkeypatch):
+        def refusing(candidates, *arguments):
+            assert candidates.isEmpty()
+            return cells.verified_links(candidates, *arguments)
+
+        monkeypatch.setattr(cells, "CELL_SETS", 30)
+        monkeypatch.setattr("tillcards.llm.jaccard.verified_links", refusing)
+
+    def copies(self, edits: int) -> list[tuple]:
+        random = Random(6)
+        origin = prose(random, 300)
+        return [*enumerate([origin, *(edited(random, origin, edits) for _ in range(3000))])]
+
+    def test_close_copies_are_all_linked(self, table):
+        groups = similarity_groups(table(self.copies(2)))
+        assert rows(groups, "component_id", "n_links") == [(0, 3000)] * 3001
+
+    def test_looser_copies_are_grouped_through_their_original(self, table):
+        assert rows(drop_near_duplicates(table(self.copies(5))), "doc_id") == [(0,)]
+
+    def test_pages_of_one_template_with_too_much_of_their_own_are_not_linked(self, table):
+        random = Random(7)
+        template = prose(random, 300)
+        pages = [f"{template} {prose(random, 45 + number % 25)}" for number in range(3000)]
+        assert rows(similarity_groups(table(enumerate(pages))), "n_links") == [(0,)] * 3000
 
 
 def test_one_whole_row_of_each_group_stays(table, docs, monkeypatch):

@@ -51,7 +51,9 @@ def pack_cells(
         centres = _centres(shared.join(small(members), "set_id"), threshold, count_links, small)
         shapes = set_aside(shapes.join(small(centres), "shape", "left").fillna(False, ["central"]))
 
-    group = ["family", "central"]
+    # Sets that cannot lead get cells of their own, which need not be compared with each other.
+    group = ["family", "central", "leads"]
+    shapes = shapes.withColumn("leads", F.expr("leads OR central"))
     placed = look_up(shapes, small(_sizes(shapes, group)), group).withColumn("part", _part())
     return (
         shared.select("set_id", "prefix", "tokens")
@@ -88,7 +90,7 @@ def _in_families(sets: DataFrame, small: Marker) -> DataFrame:
     token with which most sets begin that have its first among theirs.
     """
     sharing = sets.where(F.isnotnull("shape")).withColumn("first", F.get("typical", 0))
-    shapes = sharing.groupBy("shape", "size", F.col("first").alias("token")).agg(
+    shapes = sharing.groupBy("shape", "size", "leads", F.col("first").alias("token")).agg(
         F.expr("min(set_id) AS set_id"), F.expr("sum(copies) AS weight")
     )
     families = (

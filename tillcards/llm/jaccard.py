@@ -107,7 +107,7 @@ def _grouped_rows(
         members.where("n_shingles > 0")
         .groupBy("set_id")
         .agg(F.count("*").alias("copies"), _lowest("key").alias("first"))
-        .join(shared.select("set_id", "shape", "size", "typical"), "set_id", "left")
+        .join(shared.select("set_id", "shape", "size", "leads", "typical"), "set_id", "left")
         .where("copies > 1 OR shape IS NOT NULL")
     )
     cells = set_aside(pack_cells(sets, shared, least, count_links))
@@ -172,7 +172,8 @@ def _postings(signatures: DataFrame) -> DataFrame:
     """A row for each signature and `owner`: a cell or a centre, with the `cells` that have it."""
     owner = F.when(F.col("central"), F.col("family")).otherwise(F.col("cell")).alias("owner")
     page = F.when(F.col("central"), F.floor(F.col("part") / CELLS_PER_POSTING)).alias("page")
-    return signatures.groupBy("signature", owner, page, "central", "smallest", "largest").agg(
+    described = ["central", "leads", "smallest", "largest"]
+    return signatures.groupBy("signature", owner, page, *described).agg(
         F.sum("weight").alias("holders"), F.sort_array(F.collect_set("cell")).alias("cells")
     )
 
@@ -194,11 +195,12 @@ def _costs(prefixes: DataFrame, lists: DataFrame) -> list[tuple[int, int, int]]:
 
 def _meetings(probes: DataFrame, postings: DataFrame, threshold: Fraction) -> DataFrame:
     """The `cells` and `others` in which two rows have a signature, if their sizes allow a link."""
-    other = F.struct("owner", "cells", "smallest", "largest").alias("other")
+    other = F.struct("owner", "cells", "leads", "smallest", "largest").alias("other")
     apart = F.greatest("smallest", "other.smallest") * threshold.numerator
     near = F.least("largest", "other.largest") * threshold.denominator >= apart
     return (
         probes.join(postings.select("signature", other), "signature")
-        .where(near & F.expr("owner != other.owner OR holders > 1 AND NOT central"))
+        .where(near & F.expr("leads OR other.leads"))
+        .where("owner != other.owner OR holders > 1 AND NOT central")
         .selectExpr("cells", "other.cells AS others")
     )

@@ -56,6 +56,7 @@ SHARED_SETS = pa.schema(
         "set_id": pa.int64(),
         "size": pa.int64(),
         "shape": pa.int64(),
+        "leads": pa.bool_(),
         "typical": pa.list_(pa.int64()),
         "prefix": pa.list_(pa.int64()),
         "tokens": pa.binary(),
@@ -76,6 +77,7 @@ def shingle_sets(
     - `tokens`: its shared shingles from rare to common, packed, and `size`: the number of all;
     - `prefix`: the first tokens, of which any partner has two, and one without the last;
     - `shape`: equal for sets that differ only in shingles of their own, and so join alike;
+    - `leads`: whether it shares enough to be the smaller set of a link, as one of the two must;
     - `typical`: the first few tokens of its median rarity, which near copies mostly share.
     """
     keyed = docs.select(row_key().alias("key"), "text")
@@ -200,6 +202,7 @@ def _gather_sets(threshold: Fraction, batches: Batches) -> Batches:
                 "set_id": set_ids[start],
                 "size": size,
                 "shape": int.from_bytes(digest, signed=True),
+                "leads": len(tokens) >= threshold * (2 * size - len(tokens)),
                 "typical": tokens[typical : typical + TYPICAL_TOKENS],
                 "prefix": tokens[: spare + 2],
                 "tokens": tokens.tobytes(),
