@@ -45,6 +45,12 @@ def test_copies_that_would_overfill_a_shard_are_spread(table, texts, output):
     assert imbalance(shard_documents(docs, 24, output)) < 1.01
 
 
+def test_copies_that_would_overfill_a_task_are_spread(table, texts, output, monkeypatch):
+    monkeypatch.setattr("tillcards.llm.sharding.TASK_BYTES", 5000)
+    sharded = shard_documents(table(enumerate(texts + ["copy"] * 500)), 2, output)
+    assert len(set(rows(sharded.where("text = 'copy'"), "virtual_slot"))) > 400
+
+
 def test_one_more_shard_edits_few_slots_and_makes_a_new_version(spark, table, texts, output):
     docs = table(enumerate(texts))
     before = rows(shard_documents(docs, 10, output), "doc_id", "shard", "position")

@@ -21,14 +21,16 @@ from tillcards.sinks.versioned import latest_version, version_path, write_versio
 
 VIRTUAL_SLOTS = 4096
 RECORD_OVERHEAD = 8
+TASK_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
 class ShardMap:
     """One version of the map. `owners` holds the shard of each slot, or -1 while it has none.
 
-    `spread_texts` are the hashes of texts whose copies alone would overfill a shard; each version
-    adds fewer of them than there are shards. Their records are hashed by id too.
+    `spread_texts` are the hashes of texts whose copies alone would overfill a shard, or both a
+    task and two usual slots. Their records are hashed by id too. A version adds fewer of them than
+    there are slots.
     """
 
     version: int
@@ -69,8 +71,9 @@ def shard_documents(
         raise ValueError(f"The number of shards must be from 1 to {len(shard_map.owners)}")
 
     sizes, counts = _slot_loads(docs, shard_map)
-    if max(sizes) > (fair_size := sum(sizes) / shards):
-        spread = {*shard_map.spread_texts, *_texts_larger_than(docs, fair_size)}
+    largest_group = min(sum(sizes) / shards, max(2 * sum(sizes) / len(sizes), TASK_BYTES))
+    if max(sizes) > largest_group:
+        spread = {*shard_map.spread_texts, *_texts_larger_than(docs, largest_group)}
         shard_map = replace(shard_map, spread_texts=tuple(sorted(spread)))
         sizes, counts = _slot_loads(docs, shard_map)
     owners = rebalance(shard_map.owners, sizes, shards)
