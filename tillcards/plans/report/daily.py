@@ -19,7 +19,7 @@ from tillcards.plans.inputs import Inputs
 from tillcards.plans.report.cards import employee_candidates, store_candidates
 from tillcards.plans.report.delivery import recipient_directory
 from tillcards.plans.report.scorecards import employee_rows, employee_totals, store_rows, store_sums
-from tillcards.session import output_folder, set_aside
+from tillcards.session import discard, output_folder, set_aside
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.cards import publish, published_cards, save_cards, stored_cards
 from tillcards.sinks.outbox import queue_messages, read_outbox
@@ -128,13 +128,21 @@ class _Run:
         spark, inputs, output, settings = self._spark, self._inputs, self._output, self._settings
         match stage:
             case Stage.STORES:
-                basis = inputs, settings, set_aside(store_sums(inputs, settings))
-                layout = store_layout(settings)
-                self._write_report(store_rows(*basis), store_candidates(*basis), layout)
+                sums = set_aside(store_sums(inputs, settings))
+                self._write_report(
+                    store_rows(inputs, settings, sums),
+                    store_candidates(inputs, settings, sums),
+                    store_layout(settings),
+                )
+                discard(sums)
             case Stage.EMPLOYEES:
-                basis = inputs, settings, set_aside(employee_totals(inputs, settings))
-                layout = EMPLOYEE_LAYOUT
-                self._write_report(employee_rows(*basis), employee_candidates(*basis), layout)
+                sums = set_aside(employee_totals(inputs, settings))
+                self._write_report(
+                    employee_rows(inputs, settings, sums),
+                    employee_candidates(inputs, settings, sums),
+                    EMPLOYEE_LAYOUT,
+                )
+                discard(sums)
             case Stage.PUBLISH:
                 publish(self._of_this_run(stored_cards(spark, output)), output)
             case Stage.SITE:
