@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcards.operators.joins import BROADCAST_BYTES, ROW_BYTES
+from tillcards.session import discard, set_aside
 
 HELD_OUT_FOLD = 2
 
@@ -62,6 +63,32 @@ def match_rows(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return keyed.join(keys, "key", how).select(own).toDF(*docs.columns)
 
 
+def number_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Add `repeat`, which counts from 0 through the rows of each non-null `key`, in no set order.
+
+    No hash can tell equal rows apart. So those whose key repeats are stored with the task that
+    read them, and are counted task by task: none gets all rows of a key, and a retry gives the
+    same numbers. The other rows are not stored.
+    """
+    single = rows.withColumn("repeat", F.lit(0).cast("long"))
+    repeated = set_aside(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        discard(repeated)
+        return single
+    repeated = broadcast_if_small(repeated)
+    arrival = {"task": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}
+    stored = set_aside(rows.join(repeated, key, "semi").withColumns(arrival))
+    so_far = F.sum("count").over(Window.partitionBy(key).orderBy("task"))
+    ends = stored.groupBy(key, "task").count().select(key, "task", so_far.alias("so_far"))
+    from_last = F.row_number().over(Window.partitionBy(key, "task").orderBy(F.desc("arrival")))
+    numbered = (
+        stored.withColumn("from_last", from_last)
+        .join(ends, [key, "task"])
+        .select(*rows.columns, F.expr("so_far - from_last AS repeat"))
+    )
+    return numbered.unionByName(single.join(repeated, key, "anti"))
+
+
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows, those of highest `count`, found by a histogram and not by a sort."""
     level = F.floor(F.log2("count") * 8)
