@@ -71,3 +71,13 @@ def test_odd_rows_come_out_as_they_went_in(table):
     given = table(ODD_DOCUMENTS)
     mixed = mix_sources(given, epochs=40, size=F.lit(1), show_draws=False)
     assert mixed.dtypes == given.dtypes and set(mixed.collect()) == set(given.collect())
+
+
+def test_repeated_rows_draw_apart_and_so_meet_their_weight(table):
+    given = [(number, "some text", "en", "web") for number in range(4000)]
+    docs = table(given + [(None, "same text", "en", "copies")] * 2000)
+    weights = {"web": 0.5, "copies": 0.5}
+    mixed = mix_sources(docs.repartition(5), weights).collect()
+    assert sum(row.source == "copies" for row in mixed) / len(mixed) == pytest.approx(0.5, abs=0.03)
+    assert len({row.shuffle_key for row in mixed}) == len(mixed)
+    assert mix_sources(docs.repartition(2), weights).collect() == mixed

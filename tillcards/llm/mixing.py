@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcards.llm.corpus import broadcast_if_small, text_bytes, with_neutral_names
+from tillcards.llm.corpus import broadcast_if_small, number_repeats, text_bytes, with_neutral_names
 from tillcards.session import set_aside
 
 # The copies of one document are made in runs of this many, so that no task makes them all.
@@ -34,8 +34,9 @@ def mix_sources(
     is partitioned. With `show_draws`, `target_weight`, `rate`, `copies`, `copy` (from 0) and the
     ascending `shuffle_key` follow the documents' columns, and replace those so named.
 
-    Null ids and texts are drawn like any others. Rows with equal id, source and text get equal
-    draws. An empty table gives an empty result.
+    Null ids and texts are drawn like any others. Rows with equal id, source and text each get a
+    draw of their own, and are shuffled apart; which of them gets which is not fixed. An empty table
+    gives an empty result.
     """
     rates = source_rates(docs, weights, exponent=exponent, epochs=epochs, size=size)
     (highest_rate,) = rates.agg(F.max("rate")).first()
@@ -46,6 +47,8 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text")
     uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / float(1 << 52)
     rows, own = with_neutral_names(docs, draw=draw, origin=F.col("source"))
+    own_draw = F.when(F.col("repeat") > 0, F.xxhash64("repeat", "draw")).otherwise(F.col("draw"))
+    rows = number_repeats(rows, "draw").withColumn("draw", own_draw)
     rated = rows.join(rates, F.expr("origin <=> source"))
     drawn = rated.withColumn("copies", poisson_quantile(uniform, F.col("rate")))
     last = F.col("copies") - 1
