@@ -51,6 +51,22 @@ def test_copies_that_would_overfill_a_task_are_spread(table, texts, output, monk
     assert len(set(rows(sharded.where("text = 'copy'"), "virtual_slot"))) > 400
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_third_of_all_rows_may_be_one_repeated_row(spark, table, texts, output, doc_id):
+    given = [*enumerate(texts), *[(doc_id, texts[7])] * 1500]
+    docs = table(given).selectExpr("*", "'own' AS repeat", "'own' AS task", "-1 AS virtual_slot")
+    sharded = shard_documents(docs.repartition(5), 24, output)
+    assert imbalance(sharded) < 1.01
+    placed = rows(sharded, "shard", "position", "doc_id", "text", "repeat", "task")
+    assert Counter(row[2:] for row in placed) == Counter((*row, "own", "own") for row in given)
+    counts = Counter(row[0] for row in placed)
+    assert [row[:2] for row in placed] == [(n, at) for n in range(24) for at in range(counts[n])]
+
+    again = shard_documents(docs.repartition(3), 24, output)
+    assert rows(again, "shard", "position", "doc_id", "text", "repeat", "task") == placed
+    assert load_map(spark, output).version == 1
+
+
 def test_one_more_shard_edits_few_slots_and_makes_a_new_version(spark, table, texts, output):
     docs = table(enumerate(texts))
     before = rows(shard_documents(docs, 10, output), "doc_id", "shard", "position")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcards.functions.numbers import number_array
-from tillcards.llm.corpus import text_bytes, text_or_empty
+from tillcards.llm.corpus import number_repeats, text_bytes, text_or_empty, with_neutral_names
 from tillcards.sinks.versioned import latest_version, version_path, write_version
 
 VIRTUAL_SLOTS = 4096
@@ -29,8 +29,8 @@ class ShardMap:
     """One version of the map. `owners` holds the shard of each slot, or -1 while it has none.
 
     `spread_texts` are the hashes of texts whose copies alone would overfill a shard, or both a
-    task and two usual slots. Their records are hashed by id too. A version adds fewer of them than
-    there are slots.
+    task and two usual slots. Their records are hashed by id too, and those that share even the id
+    take the following slots in turn. A version adds fewer such texts than there are slots.
     """
 
     version: int
@@ -38,11 +38,19 @@ class ShardMap:
     owners: tuple[int, ...]
     spread_texts: tuple[int, ...] = ()
 
-    def virtual_slot(self) -> Column:
-        """The slot of a row with `doc_id` and `text`."""
-        text = _text_hash()
-        key = F.when(text.isin(*self.spread_texts), F.xxhash64(text, "doc_id")).otherwise(text)
-        return F.pmod(key, F.lit(len(self.owners))).cast("int")
+    def with_slots(self, docs: DataFrame) -> DataFrame:
+        """Rows of `doc_id` and `text` with their `virtual_slot`, in place of a column so named."""
+        docs, text = docs.drop("virtual_slot"), _text_hash()
+        whole = docs.withColumn("virtual_slot", self._slot(text))
+        if not self.spread_texts:
+            return whole
+        is_spread = text.isin(*self.spread_texts)
+        rows, own = with_neutral_names(docs.where(is_spread), record=F.xxhash64(text, "doc_id"))
+        slot = self._slot(self._slot(F.col("record")) + F.col("repeat"))
+        return whole.where(~is_spread).union(number_repeats(rows, "record").select(*own, slot))
+
+    def _slot(self, number: Column) -> Column:
+        return F.pmod(number, F.lit(len(self.owners))).cast("int")
 
 
 def record_size() -> Column:
@@ -61,8 +69,8 @@ def shard_documents(
     slot, so no task holds a shard. Take a hundred or more slots per shard.
 
     A null text is empty, and a null id is one like any other. Repeated rows are all kept, and are
-    shuffled among the other rows of their slot. An empty table gives an empty result and an even
-    map.
+    shuffled among the other rows of their slot, or dealt over the slots if they would overfill it.
+    An empty table gives an empty result and an even map.
     """
     spark = docs.sparkSession
     stored = load_map(spark, map_folder)
@@ -70,12 +78,15 @@ def shard_documents(
     if not 1 <= shards <= len(shard_map.owners):
         raise ValueError(f"The number of shards must be from 1 to {len(shard_map.owners)}")
 
-    sizes, counts = _slot_loads(docs, shard_map)
+    docs = docs.withColumn("size", record_size())
+    slotted = shard_map.with_slots(docs)
+    sizes, counts = _slot_loads(slotted, len(shard_map.owners))
     largest_group = min(sum(sizes) / shards, max(2 * sum(sizes) / len(sizes), TASK_BYTES))
     if max(sizes) > largest_group:
         spread = {*shard_map.spread_texts, *_texts_larger_than(docs, largest_group)}
         shard_map = replace(shard_map, spread_texts=tuple(sorted(spread)))
-        sizes, counts = _slot_loads(docs, shard_map)
+        slotted = shard_map.with_slots(docs)
+        sizes, counts = _slot_loads(slotted, len(shard_map.owners))
     owners = rebalance(shard_map.owners, sizes, shards)
     shard_map = replace(shard_map, shards=shards, owners=owners)
     if shard_map != stored:
@@ -90,8 +101,7 @@ def shard_documents(
     repeat = F.row_number().over(Window.partitionBy(slot, "position").orderBy("doc_id"))
     in_slot = F.row_number().over(Window.partitionBy(slot).orderBy("position"))
     return (
-        docs.withColumns({"size": record_size(), "virtual_slot": shard_map.virtual_slot()})
-        .withColumn("shard", number_array(owners)[slot].cast("int"))
+        slotted.withColumn("shard", number_array(owners)[slot].cast("int"))
         .withColumn("position", F.xxhash64("doc_id", "text"))
         .repartition(slot)
         .withColumn("position", F.xxhash64("position", repeat))
@@ -150,17 +160,17 @@ def _store_map(spark: SparkSession, shard_map: ShardMap, folder: str) -> ShardMa
     return replace(shard_map, version=write_version(row, folder))
 
 
-def _slot_loads(docs: DataFrame, shard_map: ShardMap) -> tuple[list[int], list[int]]:
+def _slot_loads(slotted: DataFrame, slots: int) -> tuple[list[int], list[int]]:
     """The bytes and the number of records in each slot."""
-    sizes, counts = [0] * len(shard_map.owners), [0] * len(shard_map.owners)
-    loads = docs.groupBy(shard_map.virtual_slot()).agg(F.sum(record_size()), F.count("*"))
+    sizes, counts = [0] * slots, [0] * slots
+    loads = slotted.groupBy("virtual_slot").agg(F.sum("size"), F.count("*"))
     for slot, size, count in loads.collect():
         sizes[slot], counts[slot] = size, count
     return sizes, counts
 
 
 def _texts_larger_than(docs: DataFrame, size: float) -> list[int]:
-    groups = docs.groupBy(_text_hash().alias("hash")).agg(F.sum(record_size()).alias("size"))
+    groups = docs.groupBy(_text_hash().alias("hash")).agg(F.sum("size").alias("size"))
     return [row.hash for row in groups.where(F.col("size") > size).collect()]
 
 
