@@ -68,6 +68,15 @@ def test_a_run_that_fails_at_the_outbox_can_go_on_from_there(spark, chain, outpu
     assert queued == [(REPORT_DATE, "107"), (REPORT_DATE, "North")]
 
 
+@pytest.mark.parametrize("write", ["replace_report_date", "save_cards"])
+def test_nothing_is_published_if_either_table_of_a_report_fails(spark, chain, output, write):
+    with patch(f"tillcards.plans.report.daily.{write}", side_effect=OSError("disk full")):
+        with pytest.raises(OSError, match="disk full"):
+            run_daily_report(spark, RUN_DATE, chain, output)
+    (other_table,) = Path(output).iterdir()
+    assert other_table.name.startswith("store_") and any(other_table.rglob("_SUCCESS"))
+
+
 def test_a_missing_column_stops_the_run_before_anything_is_written(spark, warehouse, output):
     source = warehouse(**CHAIN)
     path = f"{source}/employeedata.parquet"

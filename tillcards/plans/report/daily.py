@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 from enum import StrEnum
@@ -19,7 +19,7 @@ from tillcards.plans.inputs import Inputs
 from tillcards.plans.report.cards import employee_candidates, store_candidates
 from tillcards.plans.report.delivery import recipient_directory
 from tillcards.plans.report.scorecards import employee_rows, employee_totals, store_rows, store_sums
-from tillcards.session import discard, output_folder, set_aside
+from tillcards.session import discard, output_folder, set_aside, side_by_side
 from tillcards.settings import DEFAULTS, Settings
 from tillcards.sinks.cards import publish, published_cards, save_cards, stored_cards
 from tillcards.sinks.outbox import queue_messages, read_outbox
@@ -31,6 +31,8 @@ logger = logging.getLogger(__name__)
 
 RECIPIENTS = "recipients"
 
+FromSums = Callable[[Inputs, Settings, DataFrame], DataFrame]
+
 
 class Stage(StrEnum):
     """The stages of a daily run, in order."""
@@ -128,21 +130,11 @@ class _Run:
         spark, inputs, output, settings = self._spark, self._inputs, self._output, self._settings
         match stage:
             case Stage.STORES:
-                sums = set_aside(store_sums(inputs, settings))
-                self._write_report(
-                    store_rows(inputs, settings, sums),
-                    store_candidates(inputs, settings, sums),
-                    store_layout(settings),
-                )
-                discard(sums)
+                sums = store_sums(inputs, settings)
+                self._write_report(sums, store_rows, store_candidates, store_layout(settings))
             case Stage.EMPLOYEES:
-                sums = set_aside(employee_totals(inputs, settings))
-                self._write_report(
-                    employee_rows(inputs, settings, sums),
-                    employee_candidates(inputs, settings, sums),
-                    EMPLOYEE_LAYOUT,
-                )
-                discard(sums)
+                sums = employee_totals(inputs, settings)
+                self._write_report(sums, employee_rows, employee_candidates, EMPLOYEE_LAYOUT)
             case Stage.PUBLISH:
                 publish(self._of_this_run(stored_cards(spark, output)), output)
             case Stage.SITE:
@@ -174,14 +166,26 @@ class _Run:
             status.alias("status"),
         )
 
-    def _write_report(self, rows: DataFrame, candidates: DataFrame, layout: CardLayout) -> None:
+    def _write_report(
+        self, sums: DataFrame, rows: FromSums, candidates: FromSums, layout: CardLayout
+    ) -> None:
         """Store a whole scorecard under its date, so that every card can be traced, and the cards.
 
         Both come from the same stored sums. The cards need only the scorecard's `candidates`.
         """
-        table, report_date = f"{layout.kind}_scorecard", self._settings.report_date
-        replace_report_date(rows, self._output, table, report_date)
-        save_cards(render_cards(candidates, layout), self._output, layout.kind)
+        inputs, output, settings = self._inputs, self._output, self._settings
+        stored = set_aside(sums)
+
+        def write_scorecard() -> None:
+            scorecard = rows(inputs, settings, stored)
+            replace_report_date(scorecard, output, f"{layout.kind}_scorecard", settings.report_date)
+
+        def write_cards() -> None:
+            cards = render_cards(candidates(inputs, settings, stored), layout)
+            save_cards(cards, output, layout.kind)
+
+        side_by_side(self._spark, write_scorecard, write_cards)
+        discard(stored)
 
     def _phones(self) -> DataFrame:
         reader = self._spark.read.schema("card_key string, phone string")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcards.sinks.filesystem import locate
@@ -101,6 +103,17 @@ def discard(*tables: DataFrame) -> None:
             filesystem.delete(location, True)
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each uses the cores that the others leave idle.
+
+    A failure is raised only when all have ended, so none is still writing when a rerun starts.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the actions inside a `with` block. Lost blocks are recomputed."""
